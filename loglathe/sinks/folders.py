@@ -1,0 +1,97 @@
+"""Folders that receive whole loads, each exactly once.
+
+A load is written to a hidden staging folder and then renamed to `load=<id>`. Readers never see
+half a load, a retry finds the load in place and does nothing, and stored data is never replaced.
+Like streaming checkpoints, this needs a file system on which renaming a folder is atomic.
+"""
+
+import copy
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+LOAD_COLUMN = "load"
+
+# Opening a file costs more than filling a small one, so small loads still use all cores.
+# Microsecond timestamps, unlike Spark's default, carry statistics that time filters can use.
+WRITE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+class Location:
+    """A file or folder on any file system that Spark is set up to reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    @property
+    def _hadoop_path(self):
+        return self._path_class(self.path)
+
+    def __truediv__(self, name: str) -> "Location":
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
+
+    def uri(self) -> str:
+        """The full address, with the file system's scheme."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toString()
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a new file; fail if there is one."""
+        stream = self._fs.create(self._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish_as(self, target: "Location") -> bool:
+        """Rename to `target`, unless another attempt has put it there already."""
+        if target.exists():
+            return False
+        if not self._fs.rename(self._hadoop_path, target._hadoop_path) and not target.exists():
+            raise OSError(f"could not rename {self.path} to {target.path}")
+        return True
+
+    @contextmanager
+    def staging(self) -> Iterator["Location"]:
+        """A new hidden path in this folder. What is left there unpublished is removed."""
+        staged = self / f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            self._fs.delete(staged._hadoop_path, True)
+
+    def load(self, load_id: str) -> "Location":
+        """Where the load with this id is, or will be."""
+        if not re.fullmatch(r"[A-Za-z0-9._-]+", load_id):
+            raise ValueError(f"a load id may hold only letters, digits, '.', '_' and '-': {load_id!r}")
+        return self / f"{LOAD_COLUMN}={load_id}"
+
+    def load_ids(self) -> list[str]:
+        """The ids of the published loads, sorted."""
+        prefix = f"{LOAD_COLUMN}="
+        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
