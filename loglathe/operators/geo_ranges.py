@@ -51,9 +51,8 @@ class GeoLookup:
 
     def add_geoip(self, events: DataFrame, ip_field: str = "clientip") -> DataFrame:
         """Add the nested `geoip` record of the hit table, null for an unknown address."""
-        record = F.struct(
-            F.col(ip_field).alias("ip"), "country_name", "city_name", F.expr("struct(lat, lon) AS location")
-        )
+        point = F.expr("if(coalesce(lat, lon) IS NULL, NULL, struct(lat, lon)) AS location")
+        record = F.struct(F.col(ip_field).alias("ip"), "country_name", "city_name", point)
         geoip = F.when(F.expr("range_id IS NOT NULL"), record)
         return self.locate(events, ip_field).withColumn("geoip", geoip).drop("range_id", *LOCATION_COLUMNS)
 

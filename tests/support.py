@@ -8,7 +8,21 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from loglathe import build_session
+
+
+def local_session() -> SparkSession:
+    """A session in a zone with summer time, so that any reliance on UTC shows."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("loglathe-tests", "local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
 
 
 def data_folder(scale: str) -> str:
