@@ -12,6 +12,7 @@ from loglathe.operators.agents import add_useragent, invalid_rules
 from loglathe.operators.filters import Match, TimeRange
 from loglathe.operators.geo_ranges import GeoLookup, audit_ranges
 from loglathe.parsers.access import COMMON, EXTENDED, parse_access
+from loglathe.parsers.failures import raw_text_of_failures_only
 from loglathe.plans.lineage import cached
 from loglathe.reports.panels import dashboard
 from loglathe.sinks.dead_letters import DeadLetterQueue, dead_letters
@@ -39,7 +40,7 @@ class HitStore:
 
     def load(self, lines: DataFrame, load_id: str) -> None:
         """Store every line once: as a hit, or as a dead letter with its raw text and reason."""
-        with cached(parse_access(lines.select(*LINE_COLUMNS))) as parsed:
+        with cached(raw_text_of_failures_only(parse_access(lines.select(*LINE_COLUMNS)))) as parsed:
             self.hits.append(self._enriched(parsed), load_id)
             self.dead_letters.add(dead_letters(parsed, FAMILY), load_id)
 

@@ -59,12 +59,9 @@ class IngestJob(ABC):
         source, store = self.input, self.prepare(spark)
 
         def store_batch(batch: DataFrame, load_id: str) -> None:
-            unreadable = source.unreadable(batch)
-            if unreadable is None:
-                store(source.records(batch), load_id)
-                return
             with cached(batch):
-                if unreadable.count():
+                unreadable = source.unreadable(batch)
+                if unreadable is not None and unreadable.count():
                     self.tables(spark).table(UNREADABLE_TABLE, partition_by=()).append(unreadable, load_id)
                 store(source.records(batch), load_id)
 

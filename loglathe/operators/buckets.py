@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.functions.geo import cell_geohash, grid_cell
+from loglathe.functions.sql import identifier
 from loglathe.functions.time import (
     DAY,
     HOUR,
@@ -30,6 +31,8 @@ AUTO_BUCKETS = 100
 # 2^14 registers: at most 16 KB per sketch, for a standard error of about 0.8%.
 SKETCH_LOG2_REGISTERS = 14
 
+_COUNT = "_events"
+
 
 def count() -> Column:
     """The number of events."""
@@ -55,8 +58,8 @@ def cardinality(field: Column | str, approx: bool = False) -> Column:
 class Bucket:
     """One level of a breakdown. Events whose `key` is null form no bucket.
 
-    With `size`, each parent keeps that many buckets, ranked by the metric named `order_by` (by
-    default the first). `label` turns the key into its shown form after aggregation.
+    With `size`, each parent keeps that many buckets, ranked by their number of events or by the
+    metric named `order_by`. `label` turns the key into its shown form after aggregation.
     """
 
     name: str
@@ -107,50 +110,51 @@ def breakdown(events: DataFrame, buckets: Sequence[Bucket], /, **metrics: Column
     """Compute `metrics` for each complete path through the nested `buckets`.
 
     An outer bucket with a size is ranked on all of its events, also those whose inner keys are
-    null or not chosen; the ranking figure is returned as `<bucket>_<metric>`. Each such level is
-    its own pre-aggregated scan, because distinct counts cannot be added up from the inner rows.
+    null or not chosen. The figure that ranked it is returned as `<bucket>_count`, or as
+    `<bucket>_<metric>`. Counts are added up from the innermost level. Any other ranking takes an
+    aggregation of its own, since distinct counts, for one, do not add up.
     """
     if not metrics:
         raise ValueError("a breakdown needs at least one metric")
+    if unknown := {bucket.order_by for bucket in buckets} - {None, *metrics}:
+        raise ValueError(f"buckets are ordered by unknown metrics: {', '.join(sorted(unknown))}")
     if not buckets:
         return events.agg(*(metric.alias(name) for name, metric in metrics.items()))
-    names = [bucket.name for bucket in buckets]
-    result = _chosen_buckets(events, buckets, metrics)
-    figures = list(metrics)
+    names, figures = [bucket.name for bucket in buckets], list(metrics)
+    cells = _aggregated(events, buckets, metrics)
+    result = _chosen(cells, buckets).drop(_COUNT)
     for depth, bucket in enumerate(buckets[:-1], start=1):
         if bucket.size is None and bucket.min_count <= 1:
             continue
-        ranked_by = _ranking_metric(bucket, metrics)
-        figures.append(f"{bucket.name}_{ranked_by}")
-        parents = _chosen_buckets(events, buckets[:depth], {ranked_by: metrics[ranked_by]})
-        result = result.join(parents.withColumnRenamed(ranked_by, figures[-1]), names[:depth])
+        if bucket.order_by:
+            level = _aggregated(events, buckets[:depth], {bucket.order_by: metrics[bucket.order_by]})
+        else:
+            level = cells.groupBy(*names[:depth]).agg(F.sum(_COUNT).alias(_COUNT))
+        figures.append(f"{bucket.name}_{bucket.order_by or 'count'}")
+        figure = F.col(bucket.order_by or _COUNT).alias(figures[-1])
+        result = result.join(_chosen(level, buckets[:depth]).select(*names[:depth], figure), names[:depth])
     labels = {bucket.name: bucket.label(F.col(bucket.name)) for bucket in buckets if bucket.label}
     return result.withColumns(labels).select(*names, *figures)
 
 
-def _ranking_metric(bucket: Bucket, metrics: Mapping[str, Column]) -> str:
-    name = bucket.order_by or next(iter(metrics))
-    if name not in metrics:
-        raise ValueError(f"bucket {bucket.name!r} is ordered by the unknown metric {name!r}")
-    return name
+def _aggregated(events: DataFrame, path: Sequence[Bucket], metrics: Mapping[str, Column]) -> DataFrame:
+    """The metrics per combination of keys. Inner keys may still be null."""
+    rows = events.groupBy(*(bucket.key.alias(bucket.name) for bucket in path)).agg(
+        F.expr(f"count(*) AS {_COUNT}"), *(metric.alias(name) for name, metric in metrics.items())
+    )
+    # A join would add this filter to one of its sides only, which then could not share a scan.
+    return rows.where(f"{identifier(path[0].name)} IS NOT NULL") if path[0].size is not None else rows
 
 
-def _chosen_buckets(events: DataFrame, path: Sequence[Bucket], metrics: Mapping[str, Column]) -> DataFrame:
-    """The buckets of the last level of `path` that are large enough and rank high enough."""
+def _chosen(rows: DataFrame, path: Sequence[Bucket]) -> DataFrame:
+    """The buckets of the last level of `path` that are complete, large enough and rank high enough."""
     *parents, key = names = [bucket.name for bucket in path]
     level = path[-1]
     # Tying the null test to the count keeps it above the aggregation, where it runs once per
     # bucket; below, it would compute every key a second time for every event.
-    complete = " AND ".join(f"`{name}` IS NOT NULL" for name in names)
-    rows = (
-        events.groupBy(*(bucket.key.alias(bucket.name) for bucket in path))
-        .agg(count().alias("_events"), *(metric.alias(name) for name, metric in metrics.items()))
-        .where(f"if({complete}, _events, 0) >= {max(level.min_count, 1):d}")
-        .drop("_events")
-    )
+    complete = " AND ".join(f"{identifier(name)} IS NOT NULL" for name in names)
+    rows = rows.where(f"if({complete}, {_COUNT}, 0) >= {max(level.min_count, 1):d}")
     if level.size is None:
         return rows
-    ranked_by = _ranking_metric(level, metrics)
-    if not parents:
-        return top_k(rows, key, ranked_by, level.size, level.descending)
-    return top_per_parent(rows, parents, key, ranked_by, level.size, level.descending).drop("position")
+    ranking = (key, level.order_by or _COUNT, level.size, level.descending)
+    return top_per_parent(rows, parents, *ranking).drop("position") if parents else top_k(rows, *ranking)

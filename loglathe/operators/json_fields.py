@@ -59,16 +59,19 @@ def decode_json(
     body = F.regexp_replace(text, _UP_TO_NEXT_NUMBER + _JSON_NUMBER, '$1"$2"') if verbatim_numbers else text
     wrapped = F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.concat(F.lit(_BEFORE), body, F.lit(_AFTER)))
 
-    members = []
-    for path, kind in fields.items():
-        choices = ", ".join(f"_parsed.{_ITEMS}[0].{field_path(keys)}" for keys in spellings[path])
-        members.append(f"{kind.result.format(f'coalesce({choices})')} AS {identifier(path)}")
     complete = F.expr(f"size(_parsed.{_ITEMS}) = 2 AND get(_parsed.{_ITEMS}, 1).{_END}")
     # A misfit is a syntax error, or just a scalar where an object was declared. Only for those
     # rare rows a second parse, which declares nothing, tells the two apart.
     sound = F.expr(f"_parsed.{_MISFIT} IS NULL") | _parse(wrapped, {})[_MISFIT].isNull()
-    parsed = compute_once(df, "_parsed", _parse(wrapped, decoded_types))
-    value = F.when(complete & sound, F.expr(f"struct({', '.join(members)})"))
+    parsed = df.withColumn("_parsed", _parse(wrapped, decoded_types)).withColumn(
+        "_parsed", F.when(complete & sound, F.expr(f"_parsed.{_ITEMS}[0]"))
+    )
+
+    members = []
+    for path, kind in fields.items():
+        choices = ", ".join(f"_parsed.{field_path(keys)}" for keys in spellings[path])
+        members.append(f"{kind.result.format(f'coalesce({choices})')} AS {identifier(path)}")
+    value = F.expr(f"if(_parsed IS NULL, NULL, struct({', '.join(members)}))")
     return compute_once(parsed, target, value).drop("_parsed")
 
 

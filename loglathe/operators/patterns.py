@@ -100,16 +100,14 @@ class PatternSet:
         lays out the pattern's number and all captures between separators, and the result is split.
         A text that holds the usual separator is split at its own hash, which it cannot hold.
         """
-        separator = F.when(
-            text.contains(_SEPARATOR), F.format_string("<%s>", F.sha2(text, 256))
-        ).otherwise(_SEPARATOR)
+        clashes, own_separator = text.contains(_SEPARATOR), F.concat(F.md5(text), F.lit(_SEPARATOR))
         laid_out = None
         for number, expression in reversed(list(enumerate(self.expressions, start=1))):
-            groups = "".join(f"|${{capture{at}}}" for at in range(len(self._captures[number - 1])))
-            layout = F.replace(F.lit(f"|{number}{groups}"), F.lit("|"), separator)
+            slots = _SEPARATOR.join(["", str(number), *_capture_references(expression)])
+            layout = F.when(clashes, F.replace(F.lit(slots), F.lit(_SEPARATOR), own_separator)).otherwise(slots)
             attempt = F.regexp_replace(text, f"(?:{expression})(?s:.*)", layout)
             laid_out = attempt if laid_out is None else F.when(text.rlike(expression), attempt).otherwise(laid_out)
-        return F.split(laid_out, separator)
+        return F.split(laid_out, F.when(clashes, own_separator).otherwise(_SEPARATOR))
 
     @staticmethod
     def pattern_number(matched: str) -> Column:
@@ -132,6 +130,13 @@ class PatternSet:
         return values
 
 
+def _capture_references(expression: str) -> list[str]:
+    """How a replacement refers to each capture: by number, which is faster, if it has no other groups."""
+    names = re.findall(r"\(\?<(capture\d+)>", expression)
+    has_other_groups = re.search(r"\((?!\?)|\(\?<(?![=!]|capture)|\\Q", re.sub(r"\\[^Q]", "_", expression))
+    return [f"${{{name}}}" if has_other_groups else f"${number}" for number, name in enumerate(names, start=1)]
+
+
 def extract(df: DataFrame, text: Column, patterns: PatternSet) -> DataFrame:
     """Add `pattern_no` and one column per captured field; all are null where nothing matches."""
     patterns.check(df.sparkSession)

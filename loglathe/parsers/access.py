@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from loglathe.functions.time import http_time
 from loglathe.operators.patterns import PatternSet, extract
 from loglathe.parsers.failures import line_failure
+from loglathe.plans.barrier import compute_once
 
 # The shapes of a whole line: without referrer and agent, with them, and with more after them.
 COMMON = (
-    r"%{TOKEN:clientip} %{TOKEN:ident} %{TOKEN:auth} \[%{IN_BRACKETS:ts}\] "
+    r"%{TOKEN:clientip} %{TOKEN:ident} %{TOKEN:auth} \[%{IN_BRACKETS:time}\] "
     r'"%{QUOTED_TOKEN:verb} %{QUOTED_TOKEN:request} HTTP/%{VERSION:httpversion}" '
     r"%{STATUS:response:int} (?:%{SIZE:bytes:long}|-)"
 )
@@ -40,8 +41,8 @@ def parse_access(lines: DataFrame, shapes: Sequence[str] = (COMBINED,)) -> DataF
         for name in _DASH_MEANS_MISSING
     }
     return (
-        fields.withColumns({"ts": http_time().parse(fields["ts"]), **optional})
-        .withColumn("failure", line_failure())
+        compute_once(fields, "ts", http_time().parse(fields["time"]))
+        .withColumns({**optional, "failure": line_failure()})
         .withColumnRenamed("message", "original")
-        .drop("pattern_no")
+        .drop("pattern_no", "time")
     )

@@ -1,6 +1,6 @@
 """The reasons why a line fails."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARSE_FAILURE = "parse_failure"
@@ -11,3 +11,8 @@ JSON_FAILURE = "Error while parsing JSON"
 def line_failure(misshapen: str = "pattern_no IS NULL") -> Column:
     """A parse failure where the SQL condition `misshapen` holds, else a date failure without `ts`."""
     return F.expr(f"CASE WHEN {misshapen} THEN '{PARSE_FAILURE}' WHEN ts IS NULL THEN '{DATE_FAILURE}' END")
+
+
+def raw_text_of_failures_only(parsed: DataFrame) -> DataFrame:
+    """Empty `original` in the rows whose fields already say all that it does."""
+    return parsed.withColumn("original", F.expr("if(failure IS NULL, NULL, original)"))

@@ -9,8 +9,8 @@ from loglathe.operators.policy import select_streams
 
 
 def enabled_snapshots(snapshots: DataFrame, policy: DataFrame) -> DataFrame:
-    """The snapshots of the metric streams that the policy enables, each `snapshot_id` once."""
-    return select_streams(snapshots, policy, kind="metrics").dropDuplicates(["snapshot_id"])
+    """The snapshots of the metric streams that the policy enables, without redelivered copies."""
+    return select_streams(snapshots, policy, kind="metrics").distinct()
 
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:

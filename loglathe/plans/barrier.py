@@ -1,7 +1,8 @@
 """Single evaluation of costly expressions."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from loglathe.functions.sql import identifier
 
 
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -12,4 +13,5 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     does not do that with a generator's output, so the value leaves a one-element `explode`.
     This adds no shuffle and works on streams; filters on other columns still reach the scan.
     """
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    # The value is computed in a projection of its own, where repeated parts are shared.
+    return df.withColumn("_once", value).selectExpr("* EXCEPT (_once)", f"explode(array(_once)) AS {identifier(name)}")

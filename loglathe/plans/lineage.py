@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglathe.session import configured
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,9 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` inside a block. Lineage is kept, so lost partitions are recomputed."""
-    df.persist()
+    # Compressing log text takes longer than the few passes over a short-lived cache.
+    with configured(df.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        df.persist()
     try:
         yield df
     finally:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,16 @@ from loglathe.queries import live, log_management, operations, parsing, processi
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of the query modules."""
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines."""
     return {
         name: function
-        for module in (parsing, processing, traffic, servers, operations, log_management, storage, live)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all areas."""
+    modules = (parsing, processing, traffic, servers, operations, log_management, storage, live)
+    return {name: query for module in modules for name, query in queries_in(module).items()}

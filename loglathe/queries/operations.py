@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglathe.ingest.loads import SOURCE_POSITION
 from loglathe.operators import inactivity
 from loglathe.operators.combine import union_all, union_labelled
 from loglathe.parsers.access import parse_access
@@ -12,7 +11,7 @@ from loglathe.parsers.syslog import parse_syslog
 from loglathe.plans.lineage import scratch_folder
 from loglathe.reports import operations
 from loglathe.sinks.dead_letters import DeadLetterQueue, dead_letters
-from loglathe.sources.tables import read_table
+from loglathe.sources.tables import read_for_parsing, read_table
 
 SAVED_PHRASE = "connection lost"
 
@@ -28,10 +27,10 @@ def _arrivals(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 
 def _parsed_families(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
-        "access": parse_access(read_table(spark, data_dir, "access_lines")),
+        "access": parse_access(read_for_parsing(spark, data_dir, "access_lines")),
         "syslog": parse_syslog(read_table(spark, data_dir, "syslog_envelopes")),
         "app": parse_app(read_table(spark, data_dir, "app_lines")),
-        "server_json": triage_server_json(read_table(spark, data_dir, "server_json_lines")),
+        "server_json": triage_server_json(read_for_parsing(spark, data_dir, "server_json_lines")),
     }
 
 
@@ -69,7 +68,7 @@ def message_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
         return operations.search_phrase(read_table(spark, data_dir, table), SAVED_PHRASE)
 
     found = {
-        "syslog": found_in("syslog_envelopes").dropDuplicates(list(SOURCE_POSITION)),
+        "syslog": found_in("syslog_envelopes").drop("tags", "shipped_at").distinct(),
         "server_text": found_in("server_text_lines"),
         "app": found_in("app_lines"),
     }

@@ -23,7 +23,7 @@ from loglathe.operators.routing import Routes
 from loglathe.operators.steps import run_steps
 from loglathe.plans.lineage import scratch_folder
 from loglathe.sinks.event_table import EventTable, Warehouse
-from loglathe.sources.tables import read_table
+from loglathe.sources.tables import read_for_parsing, read_table
 
 LOGINS_AND_JOBS = PatternSet(
     [
@@ -76,7 +76,7 @@ def pattern_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_parse_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each JSON server line, and which of three formats it was written in."""
-    lines = read_table(spark, data_dir, "server_json_lines")
+    lines = read_for_parsing(spark, data_dir, "server_json_lines")
     times = (
         decode_json(lines, lines["message"], "payload", {"@timestamp": TEXT}, verbatim_numbers=True)
         .where("payload IS NOT NULL")

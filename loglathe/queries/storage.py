@@ -11,7 +11,7 @@ from loglathe.operators.combine import union_all
 from loglathe.plans.lineage import scratch_folder
 from loglathe.sinks.event_table import Warehouse
 from loglathe.sources.generator import generate
-from loglathe.sources.tables import read_table
+from loglathe.sources.tables import read_for_parsing, read_table
 
 LOAD_TEST_COPIES = 10
 
@@ -74,7 +74,7 @@ def redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each access line ends up after a load and a replay of its failures with looser shapes."""
     store = HitStore(spark, scratch_folder(spark, "hit-store"))
-    store.load(read_table(spark, data_dir, "access_lines"), "initial")
+    store.load(read_for_parsing(spark, data_dir, "access_lines"), "initial")
     store.replay()
     hits = store.hits.read().selectExpr(
         *("file_id", "line_no", "if(load = 'initial', 'loaded', 'recovered') AS state"),

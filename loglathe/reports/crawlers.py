@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.plans.lineage import materialize
-from loglathe.sinks.folders import Location
+from loglathe.storage import Location
 
 # Traits of a single hit. A client is described by the share of its hits that have each.
 HIT_TRAITS = {

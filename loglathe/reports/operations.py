@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglathe.functions.text import phrase_count
 from loglathe.operators.combine import union_labelled
 from loglathe.operators.ranking import top_per_parent
+from loglathe.plans.barrier import compute_once
 
 
 def ingest_accounting(families: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,7 +60,7 @@ def policy_audit(arrivals: DataFrame, policy: DataFrame) -> DataFrame:
 
 def search_phrase(lines: DataFrame, phrase: str) -> DataFrame:
     """The lines whose `message` holds the words of `phrase` in a row, with their `occurrences`."""
-    return lines.withColumn("occurrences", phrase_count("message", phrase)).where("occurrences > 0")
+    return compute_once(lines, "occurrences", phrase_count("message", phrase)).where("occurrences > 0")
 
 
 def noisiest_programs(syslog: DataFrame, size: int = 5) -> DataFrame:

@@ -44,14 +44,17 @@ def non_200_over_time(hits: DataFrame, size: int = 5) -> DataFrame:
 
 def traffic_by_country_device(hits: DataFrame, size: int = 5) -> DataFrame:
     """The top devices of the top countries, without crawlers and unknown devices."""
-    buckets = [terms("country", "geoip.country_name", size), terms("device", "useragent.device", size)]
-    return breakdown(apply_filters(hits, [KNOWN_DEVICE, NO_CRAWLER]), buckets, hits=count())
+    return _by_country(apply_filters(hits, [KNOWN_DEVICE, NO_CRAWLER]), "device", size)
 
 
 def traffic_by_country_os(hits: DataFrame, size: int = 5) -> DataFrame:
     """The top operating systems of the top countries, without unknown systems."""
-    buckets = [terms("country", "geoip.country_name", size), terms("os", "useragent.os", size)]
-    return breakdown(apply_filters(hits, [KNOWN_SYSTEM]), buckets, hits=count())
+    return _by_country(apply_filters(hits, [KNOWN_SYSTEM]), "os", size)
+
+
+def _by_country(hits: DataFrame, attribute: str, size: int) -> DataFrame:
+    buckets = [terms("country", "geoip.country_name", size), terms(attribute, f"useragent.{attribute}", size)]
+    return breakdown(hits, buckets, hits=count()).withColumnRenamed("country_count", "country_hits")
 
 
 def hits_by_city(hits: DataFrame, size: int | None = 10) -> DataFrame:
@@ -61,7 +64,8 @@ def hits_by_city(hits: DataFrame, size: int | None = 10) -> DataFrame:
 
 def unique_visits_by_city(hits: DataFrame, size: int | None = 10) -> DataFrame:
     """The cities with the most distinct client addresses."""
-    return breakdown(hits, [terms("city", "geoip.city_name", size)], visitors=cardinality("clientip"))
+    cities = terms("city", "geoip.city_name", size, order_by="visitors")
+    return breakdown(hits, [cities], visitors=cardinality("clientip"))
 
 
 def unique_visitors(hits: DataFrame) -> DataFrame:

@@ -33,11 +33,8 @@ def request_terms(hits: DataFrame) -> DataFrame:
 
 def visitor_drill_down(hits: DataFrame, size: int = 5) -> DataFrame:
     """From country to city to operating system, each level ranked by distinct visitors."""
-    buckets = [
-        terms("country", "geoip.country_name", size),
-        terms("city", "geoip.city_name", size),
-        terms("os", "useragent.os", size),
-    ]
+    levels = {"country": "geoip.country_name", "city": "geoip.city_name", "os": "useragent.os"}
+    buckets = [terms(name, field, size, order_by="visitors") for name, field in levels.items()]
     return breakdown(hits, buckets, visitors=cardinality("clientip")).select(
         "country", "city", "os", "country_visitors", "city_visitors", "visitors"
     )

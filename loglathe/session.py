@@ -28,11 +28,15 @@ def build_session(
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a block and restore the caller's values afterwards."""
+def configured(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
+    """Apply SQL settings inside a block and restore the caller's values afterwards.
+
+    Without `override`, a setting that the caller has made stays in force.
+    """
     previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
-        spark.conf.set(key, value)
+        if override or previous[key] is None:
+            spark.conf.set(key, value)
     try:
         yield
     finally:

@@ -10,7 +10,7 @@ from loglathe.operators.rollover import with_byte_offsets
 from loglathe.plans.lineage import materialize
 from loglathe.session import configured
 from loglathe.sinks.event_table import EventTable
-from loglathe.sinks.folders import LOAD_COLUMN, WRITE_SETTINGS, Location
+from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
 
 
 class ArchiveStore:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from loglathe.operators.combine import union_labelled
 from loglathe.session import configured
-from loglathe.sinks.folders import LOAD_COLUMN, WRITE_SETTINGS, Location
+from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
 
 BY_DAY = ("event_date",)
 ROUTE_COLUMN = "route"

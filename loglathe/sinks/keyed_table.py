@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.sinks.event_table import EventTable
-from loglathe.sinks.folders import LOAD_COLUMN
+from loglathe.storage import LOAD_COLUMN
 
 _SNAPSHOT = "snapshot"
 

@@ -49,6 +49,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def uri(self) -> str:
         """The full address, with the file system's scheme."""
         return self._fs.makeQualified(self._hadoop_path).toUri().toString()

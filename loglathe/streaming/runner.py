@@ -7,6 +7,11 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loglathe.session import configured
+
+# Spark's own estimate of 4 MB per opened file suits columnar scans. For log text it makes a task of
+# every few small files, and leaves a large file among them to too few tasks.
+_STREAM_DEFAULTS = {"spark.sql.files.openCostInBytes": "256k", "spark.sql.files.maxPartitionBytes": "64m"}
 _POLL_SECONDS = 1
 _START_SECONDS = 600
 
@@ -37,7 +42,8 @@ def start_stream(
         .foreachBatch(store_batch)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start()
+    with configured(rows.sparkSession, _STREAM_DEFAULTS, override=False):
+        query = writer.start()
     stream_id.set_result(query.id)
     return query
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from loglathe.sinks.folders import Location
+from loglathe.storage import Location
 
 
 class Crash(Exception):

@@ -17,7 +17,7 @@ def test_parents_are_ranked_on_all_of_their_events(spark):
     rows = [("a", None)] * 5 + [("b", "x"), ("b", "y"), ("b", "y"), ("b", None)] + [("c", "x")] * 4 + [(None, "x")] * 9
     events = spark.createDataFrame(rows, "parent string, child string")
     found = breakdown(events, [terms("p", "parent", size=2), terms("c", "child", size=1)], hits=count())
-    assert (found.columns, tuples(found)) == (["p", "c", "hits", "p_hits"], [("b", "y", 2, 4)])
+    assert (found.columns, tuples(found)) == (["p", "c", "hits", "p_count"], [("b", "y", 2, 4)])
 
 
 def test_buckets_can_be_ranked_by_any_metric_in_either_direction(spark):

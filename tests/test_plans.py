@@ -94,3 +94,9 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 def test_rankings_are_cut_before_the_shuffle(spark):
     assert "5, Partial" in plan_of(traffic.non_200_over_time(spark, data_folder("sf0.001")))
+
+
+def test_levels_ranked_by_count_share_one_scan(spark):
+    breakdown = traffic.traffic_by_country_device(spark, data_folder("sf0.001"))
+    breakdown.collect()
+    assert plan_of(breakdown).partition("Initial Plan")[0].count("FileScan") == 1
