@@ -56,7 +56,8 @@ def _bracketed(time: Column, logger: Column, *origin: Column) -> Column:
     """The shape both text layouts share. Nulls give empty text; trace lines follow on their own."""
     level = pad_right(F.upper("log_level"), LEVEL_WIDTH)
     between = F.lit("][")
-    header = F.concat_ws("", F.lit("["), time, between, level, between, logger, F.lit("]"), *origin, F.lit(" "), "message")
+    brackets = [F.lit("["), time, between, level, between, logger, F.lit("]")]
+    header = F.concat_ws("", *brackets, *origin, F.lit(" "), "message")
     return F.concat_ws("\n", header, "stack_trace")
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loglathe.functions.time import utc_date
-from loglathe.ingest.job import IngestJob, Store
+from loglathe.ingest.job import IngestJob
 from loglathe.operators.agents import add_useragent, invalid_rules
 from loglathe.operators.filters import Match, TimeRange
 from loglathe.operators.geo_ranges import GeoLookup, audit_ranges
@@ -18,6 +18,7 @@ from loglathe.reports.panels import dashboard
 from loglathe.sinks.dead_letters import DeadLetterQueue, dead_letters
 from loglathe.sinks.event_table import Warehouse
 from loglathe.sources.log_files import LINE_COLUMNS
+from loglathe.streaming.runner import Store
 
 FAMILY = "access"
 

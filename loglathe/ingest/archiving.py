@@ -125,7 +125,11 @@ class LogArchives:
         return (
             self.store.contents()
             .groupBy("host", "sink", "day")
-            .agg(F.sum("records").alias("records"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+            .agg(
+                F.sum("records").alias("records"),
+                F.min("first_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+            )
         )
 
     def expired(self) -> DataFrame:
@@ -133,5 +137,8 @@ class LogArchives:
         keep, files = self.setup.retention, materialize(self.store.listing())
         sized = files.where(files["sink"].isin(list(keep.sized_sinks)))
         counted = files.where(files["sink"].isin(list(keep.counted_sinks)))
-        flagged = [retain_by_size(sized, ["host"], keep.max_bytes), retain_newest(counted, ["host", "sink"], keep.max_files)]
+        flagged = [
+            retain_by_size(sized, ["host"], keep.max_bytes),
+            retain_newest(counted, ["host", "sink"], keep.max_files),
+        ]
         return union_all(flagged).where("expired").select("host", "sink", "file_name", "modified", "bytes")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loglathe.functions.time import utc_date
-from loglathe.ingest.job import RoutedIngest, Store
+from loglathe.ingest.job import RoutedIngest
 from loglathe.operators.routing import Routes
 from loglathe.operators.steps import Step, run_steps
 from loglathe.sinks.event_table import ROUTE_COLUMN
+from loglathe.streaming.runner import Store
 
 
 class JobError(ValueError):

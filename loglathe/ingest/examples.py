@@ -7,8 +7,12 @@ from loglathe.operators.processors import AddTags, Drop, Extract, ParseDate, Ren
 from loglathe.operators.routing import Routes
 from loglathe.sources.landing import Source
 
-_LOGIN = PatternSet(["login %{LETTERS:login.outcome}(?: for (?:unknown user )?%{TOKEN:login.user} from %{TOKEN:login.ip})?"])
-_REQUEST = PatternSet([r'\A%{TOKEN:client.ip} [^\[]*\[%{IN_BRACKETS:time}\] "%{IN_QUOTES:http.line}" %{INT:http.status:int}'])
+_LOGIN = PatternSet(
+    ["login %{LETTERS:login.outcome}(?: for (?:unknown user )?%{TOKEN:login.user} from %{TOKEN:login.ip})?"]
+)
+_REQUEST = PatternSet(
+    [r'\A%{TOKEN:client.ip} [^\[]*\[%{IN_BRACKETS:time}\] "%{IN_QUOTES:http.line}" %{INT:http.status:int}']
+)
 
 
 def logins_job(envelopes: Source, output: str, state: str) -> CustomJob:

@@ -1,7 +1,7 @@
 """The frame that all ingest jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,12 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from loglathe.operators.combine import union_labelled
 from loglathe.operators.routing import Routes
 from loglathe.plans.lineage import cached
+from loglathe.session import configured
 from loglathe.sinks.event_table import BY_DAY, ROUTE_COLUMN, Warehouse
 from loglathe.sources.landing import Source
 from loglathe.sources.log_files import LogFiles
-from loglathe.streaming.runner import await_streams, start_stream
-
-Store = Callable[[DataFrame, str], object]
+from loglathe.streaming.runner import Store, await_streams, start_all, start_stream
 
 UNREADABLE_TABLE = "unreadable"
 
@@ -119,4 +118,14 @@ def run_jobs(spark: SparkSession, jobs: Iterable[IngestJob], every: str | None =
     jobs = list(jobs)
     if len({str(job.state) for job in jobs}) < len(jobs):
         raise ValueError("each job needs a state folder of its own")
-    await_streams(job.start(spark, every) for job in jobs)
+    with configured(spark, _file_settings(spark), override=False):
+        await_streams(start_all(job.start(spark, every) for job in jobs))
+
+
+def _file_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark's defaults suit few, large files that are cheap to decode; log files are the opposite."""
+    return {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.maxPartitionBytes": "64m",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }

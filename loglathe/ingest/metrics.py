@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loglathe.functions.time import utc_date
-from loglathe.ingest.job import IngestJob, Store
+from loglathe.ingest.job import IngestJob
 from loglathe.parsers.metrics import decode_snapshots, enabled_snapshots, measurements, unreadable_snapshots
 from loglathe.plans.lineage import materialize
 from loglathe.sinks.event_table import EventTable
 from loglathe.sources.envelopes import MetricSnapshots
 from loglathe.sources.landing import Source
+from loglathe.streaming.runner import Store
 
 # A redelivered snapshot is a copy, so it only has to be looked for under its own day.
 _SNAPSHOT_KEY = ("event_date", "snapshot_id")

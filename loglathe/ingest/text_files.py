@@ -8,34 +8,28 @@ from pyspark.sql import functions as F
 from loglathe.functions.text import without_carriage_return
 from loglathe.functions.time import utc_date
 from loglathe.ingest.job import TableIngest
-from loglathe.operators.multiline import BLOCK_LINES
-from loglathe.plans.windows import running
+from loglathe.sources.landing import Source
+from loglathe.sources.log_files import BYTE_ORDER_MARK, LogFiles
 
 
 @dataclass(frozen=True)
 class TextFileShipping(TableIngest):
-    """Stores one event per line that is not blank, with its file, `line_no` and `log_offset` in bytes."""
+    """Stores each line that is not blank, unchanged, with its file, `line_no` and `log_offset` in bytes."""
 
     table_name = "text_events"
 
+    def source_at(self, path: str) -> Source:
+        return LogFiles(path, offsets=True)
+
     def transform(self, records: DataFrame) -> DataFrame:
-        lines = running(
-            records.select("file_id", "line_no", "path", "read_at", "file_size", "message"),
-            "next_offset",
-            F.sum,
-            F.expr("octet_length(message) + 1L"),
-            keys=["file_id"],
-            order=["line_no"],
-            slice_by=F.expr(f"line_no DIV {BLOCK_LINES}"),
-        )
         # A carriage return is part of the line ending only if a line feed follows it.
-        unterminated = F.expr("next_offset = file_size + 1")
-        message = F.when(unterminated, lines["message"]).otherwise(without_carriage_return(lines["message"]))
-        return lines.select(
+        text = F.when(records["terminated"], without_carriage_return(records["message"])).otherwise(records["message"])
+        mark = F.when(F.expr("line_no = 1 AND log_offset > 0"), BYTE_ORDER_MARK)
+        return records.select(
             "file_id",
             "path",
             "line_no",
-            F.expr("next_offset - octet_length(message) - 1 AS log_offset"),
-            message.alias("message"),
+            F.expr("if(line_no = 1, 0, log_offset) AS log_offset"),
+            F.concat_ws("", mark, text).alias("message"),
             utc_date("read_at").alias("event_date"),
-        ).where(r"btrim(message, ' \t') != ''")
+        ).where(F.col("message").rlike(r"[^ \t]"))

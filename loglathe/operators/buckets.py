@@ -21,10 +21,10 @@ from loglathe.operators.ranking import top_k, top_per_parent
 
 # The widths, in seconds, that an automatic histogram chooses from.
 AUTO_INTERVALS = (
-    *(1, 5, 10, 30),
-    *(MINUTE, 5 * MINUTE, 10 * MINUTE, 30 * MINUTE),
-    *(HOUR, 3 * HOUR, 12 * HOUR),
-    *(DAY, 7 * DAY, 30 * DAY, 365 * DAY),
+    1, 5, 10, 30,
+    MINUTE, 5 * MINUTE, 10 * MINUTE, 30 * MINUTE,
+    HOUR, 3 * HOUR, 12 * HOUR,
+    DAY, 7 * DAY, 30 * DAY, 365 * DAY,
 )
 AUTO_BUCKETS = 100
 

@@ -67,8 +67,8 @@ class PatternSet:
         self.expressions = [self._expand(*pair) for pair in zip(patterns, self._captures)]
 
     def _expand(self, pattern: str, captures: list[str], enclosing: tuple[str, ...] = ()) -> str:
-        def expand_part(reference: re.Match) -> str:
-            part, field, kind = reference.groups("")
+        def expand_part(used: re.Match) -> str:
+            part, field, kind = used.groups("")
             if part not in self._parts:
                 raise PatternError(f"unknown part {part}")
             if part in enclosing:
@@ -103,7 +103,7 @@ class PatternSet:
         clashes, own_separator = text.contains(_SEPARATOR), F.concat(F.md5(text), F.lit(_SEPARATOR))
         laid_out = None
         for number, expression in reversed(list(enumerate(self.expressions, start=1))):
-            slots = _SEPARATOR.join(["", str(number), *_capture_references(expression)])
+            slots = _SEPARATOR.join(["", str(number), *_replacement_groups(expression)])
             layout = F.when(clashes, F.replace(F.lit(slots), F.lit(_SEPARATOR), own_separator)).otherwise(slots)
             attempt = F.regexp_replace(text, f"(?:{expression})(?s:.*)", layout)
             laid_out = attempt if laid_out is None else F.when(text.rlike(expression), attempt).otherwise(laid_out)
@@ -130,7 +130,7 @@ class PatternSet:
         return values
 
 
-def _capture_references(expression: str) -> list[str]:
+def _replacement_groups(expression: str) -> list[str]:
     """How a replacement refers to each capture: by number, which is faster, if it has no other groups."""
     names = re.findall(r"\(\?<(capture\d+)>", expression)
     has_other_groups = re.search(r"\((?!\?)|\(\?<(?![=!]|capture)|\\Q", re.sub(r"\\[^Q]", "_", expression))

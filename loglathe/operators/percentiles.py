@@ -32,5 +32,5 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], field: str, percents:
     return (
         ranked.join(totals, list(keys))
         .groupBy(*keys, F.expr("size AS count"), "total")
-        .agg(*(F.expr(f"min(if(rank * 100 >= size * {percent:d}, value, NULL)) AS p{percent:d}") for percent in percents))
+        .agg(*(F.expr(f"min(if(rank * 100 >= size * {each:d}, value, NULL)) AS p{each:d}") for each in percents))
     )

@@ -53,7 +53,10 @@ def plan_rollover(
     chunks = materialize(
         with_byte_offsets(records.select(*keys, "ts", "record_id", "size"), keys)
         .groupBy(*keys, F.expr(f"offset DIV {chunk_bytes:d} AS chunk"))
-        .agg(F.expr("sort_array(collect_list(struct(offset, record_id))) AS records"), F.expr("max(offset + size) AS stop"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(offset, record_id))) AS records"),
+            F.expr("max(offset + size) AS stop"),
+        )
     ).selectExpr(
         f"explode(array({', '.join(f'{limit:d}L' for limit in limits)})) AS max_bytes",
         *keys,

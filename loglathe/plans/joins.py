@@ -8,7 +8,7 @@ from loglathe.functions.sql import identifier
 from loglathe.plans.lineage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.loglathe.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 8

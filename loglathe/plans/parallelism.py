@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows out evenly, so that every core gets a share of a small but costly input."""
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows out, evenly or by `keys`, so that every core gets a share of even a small input."""
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism))
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

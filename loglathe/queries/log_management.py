@@ -62,8 +62,8 @@ def json_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = ArchiveStore(spark, scratch_folder(spark, "json-archives"))
     archives.write(_records(spark, data_dir), json_line(), "all", SERVER_ARCHIVE_BYTES)
     return restore_json_lines(archives.lines()).selectExpr(
-        *("record_id", "date(substring_index(archive, '-', 3)) AS archive_day", "line", "ts", "log_level", "logger"),
-        *("cluster_name", "node_name", "message", "opaque_id", "stack_trace"),
+        "record_id", "date(substring_index(archive, '-', 3)) AS archive_day", "line", "ts", "log_level", "logger",
+        "cluster_name", "node_name", "message", "opaque_id", "stack_trace",
     )
 
 

@@ -77,8 +77,8 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     store.load(read_for_parsing(spark, data_dir, "access_lines"), "initial")
     store.replay()
     hits = store.hits.read().selectExpr(
-        *("file_id", "line_no", "if(load = 'initial', 'loaded', 'recovered') AS state"),
-        *("ts", "clientip", "request", "response", "bytes"),
+        "file_id", "line_no", "if(load = 'initial', 'loaded', 'recovered') AS state",
+        "ts", "clientip", "request", "response", "bytes",
     )
     return union_all([hits, store.dead_letters.read().selectExpr("file_id", "position AS line_no", "'dead' AS state")])
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.text import url_path
 from loglathe.plans.lineage import materialize
+from loglathe.session import configured
 
-_STEPS_PER_CHECK = 4
+_STEPS_PER_CHECK = 6
+_LINKS_PER_TASK = 250_000
 
 
 def followed_links(hits: DataFrame, site: str) -> DataFrame:
@@ -32,7 +34,12 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         raise ValueError("damping must lie between 0 and 1")
     totals = links.groupBy("source").agg(F.expr("sum(weight) AS total"))
     shares = materialize(links.join(totals, "source").withColumn("share", F.expr(f"{damping}D * weight / total")))
-    ranks = _ranks_of_sources(shares, tolerance)
+    edges = materialize(_inner_edges(shares))
+    # With a fixed plan the edges stay partitioned by source, and a step shuffles only its inflows.
+    tasks = edges.count() // _LINKS_PER_TASK + 2
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with configured(links.sparkSession, fixed_plan):
+        ranks = _settled_ranks(materialize(edges.repartition("source").sortWithinPartitions("source")), tolerance)
     ends = shares.join(ranks, "source").selectExpr(
         """inline(array(
             struct(target AS page, weight AS links_in, 0L AS links_out, share * rank AS inflow),
@@ -41,13 +48,15 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     )
     pages = materialize(
         ends.groupBy("page").agg(
-            F.expr("sum(links_in) AS links_in"), F.expr("sum(links_out) AS links_out"), F.expr("1 + sum(inflow) AS score")
+            F.expr("sum(links_in) AS links_in"),
+            F.expr("sum(links_out) AS links_out"),
+            F.expr("1 + sum(inflow) AS score"),
         )
     )
     return pages.withColumn("score", F.col("score") / pages.agg(F.sum("score")).scalar())
 
 
-def _ranks_of_sources(shares: DataFrame, tolerance: float) -> DataFrame:
+def _settled_ranks(edges: DataFrame, tolerance: float) -> DataFrame:
     """Iterate until no rank moves by more than `limit`.
 
     Every page gets 1 from jumps, so each rank is then within that fraction of its limit value, and
@@ -55,20 +64,24 @@ def _ranks_of_sources(shares: DataFrame, tolerance: float) -> DataFrame:
     leaves the pages as arrives, which removes the slowest part of the error.
     """
     limit = tolerance / (2 + tolerance)
-    sources = shares.select("source").distinct()
-    # A link of no weight from each page to itself keeps the page, and its last rank, in every step.
-    edges = materialize(
-        shares.join(sources.toDF("target"), "target", "left_semi")
-        .select("source", "target", "share")
-        .unionByName(sources.selectExpr("source", "source AS target", "0D AS share"))
-    )
-    ranks = edges.where("share = 0").selectExpr("source", "1D AS rank")
     step = (F.expr("1 + sum(share * rank) AS rank"), F.expr("max(if(source = target, rank, NULL)) AS before"))
+    ranks = edges.where("share = 0").selectExpr("source", "1D AS rank")
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            ranks = edges.join(ranks, "source").groupBy("target").agg(*step).withColumnRenamed("target", "source")
+            inflows = edges.hint("merge").join(ranks, "source").groupBy("target")
+            ranks = inflows.agg(*step).withColumnRenamed("target", "source")
         ranks = materialize(ranks)
         largest_move, mean_move = ranks.selectExpr("max(abs(rank - before))", "avg(rank - before)").first()
         if largest_move is None or largest_move <= limit:
             return ranks.select("source", "rank")
         ranks = ranks.select("source", (ranks["rank"] / (1 - mean_move)).alias("rank"))
+
+
+def _inner_edges(shares: DataFrame) -> DataFrame:
+    """The links between pages that have outgoing links.
+
+    A link of no weight from each page to itself keeps the page, and its last rank, in every step.
+    """
+    sources = shares.select("source").distinct()
+    inner = shares.join(sources.toDF("target"), "target", "left_semi").select("source", "target", "share")
+    return inner.unionByName(sources.selectExpr("source", "source AS target", "0D AS share"))

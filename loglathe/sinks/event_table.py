@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loglathe.functions.sql import identifier
 from loglathe.operators.combine import union_labelled
 from loglathe.session import configured
 from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
@@ -73,7 +74,20 @@ class EventTable:
         if not folders:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(folder.path for folder in folders)).to(schema)
+        return reader.parquet(*(folder.path for folder in folders)).select(*map(identifier, schema.names))
+
+    def compact_into(self, path: str) -> "EventTable":
+        """Copy all events as one load into a new table, which also refuses the loads seen so far.
+
+        A stream adds files with every batch. Stop it now and then, compact, and point it at the copy.
+        """
+        loads, compacted = self.load_ids(), EventTable(self.spark, path, self.partition_by)
+        if compacted.exists():
+            raise FileExistsError(f"there is a table at {path} already")
+        compacted.append(self.read().drop(LOAD_COLUMN), "compacted")
+        for load_id in loads:
+            compacted.folder.load(load_id).make_folder()
+        return compacted
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose non-null `keys` are not in the table yet.

@@ -9,8 +9,6 @@ from pyspark.sql.streaming import DataStreamReader
 # By default Spark skips files that are a week older than the newest it has seen. A log file that
 # is copied late keeps its old modification time and must still be read.
 _ANY_AGE = "36500d"
-# Unless this is set, Spark looks up the files of each batch with one task per file.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -45,7 +43,5 @@ class Source(ABC):
         return None
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        if spark.conf.get(_LISTING_TASKS, None) is None:
-            spark.conf.set(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
         limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
         return spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True, **limit)

@@ -13,6 +13,8 @@ from loglathe.sources.landing import Source
 # What every table of raw lines has.
 LINE_COLUMNS = ("file_id", "line_no", "host", "path", "message")
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 _RECORD_COLUMNS = {
     "file_id": "bigint",
     "line_no": "bigint",
@@ -21,25 +23,34 @@ _RECORD_COLUMNS = {
     "message": "string",
     "dataset": "string",
     "read_at": "timestamp",
-    "file_size": "bigint",
 }
+_OFFSET_COLUMNS = {"log_offset": "bigint", "terminated": "boolean"}
+_COMPRESSED = "path RLIKE '(?i)[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
 
 
 @dataclass(frozen=True)
 class LogFiles(Source):
     """Finished or rotated log files, one record per line.
 
-    `message` is the line without its line feed, `line_no` counts from 1, `file_id` is a hash of
-    `path` and `read_at` is the file's modification time. `host` is what the group in
-    `host_pattern` finds in the path, by default the name of the file's folder. Every line is
-    stamped with `dataset`.
+    `message` is the line without its line feed or the file's byte order mark, `line_no` counts from
+    1, `file_id` is a hash of `path` and `read_at` is the file's modification time. `host` is what the
+    group in `host_pattern` finds in the path, by default the name of the file's folder. Every line
+    is stamped with `dataset`.
+
+    With `offsets`, which costs a shuffle, `log_offset` is the number of bytes before the line and
+    `terminated` says whether a line feed follows it; in a compressed file that is taken for granted.
     """
 
     dataset: str | None = None
-    host_pattern: str = r"([^/]*)/[^/]*$"
+    host_pattern: str = r"/([^/]*)/[^/]*$"
+    offsets: bool = False
+
+    @property
+    def _columns(self) -> dict[str, str]:
+        return _RECORD_COLUMNS | _OFFSET_COLUMNS if self.offsets else _RECORD_COLUMNS
 
     def record_schema(self, spark: SparkSession) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items())
+        return ", ".join(f"{name} {kind}" for name, kind in self._columns.items())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._scan(self._reader(spark))
@@ -56,23 +67,36 @@ class LogFiles(Source):
         Row ids are consecutive within a split of a file. Counting each split's lines gives one
         shift per split that turns those ids into line numbers.
         """
-        rows = batch.withColumn("row_id", F.monotonically_increasing_id())
-        so_far = Window.partitionBy("file_id").orderBy("split_start")
-        splits = (
-            rows.groupBy("file_id", "split_start", "path")
-            .agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_id"))
+        rows = batch.selectExpr("*", "monotonically_increasing_id() AS row_id", "octet_length(message) + 1L AS bytes")
+        lines = rows.join(broadcast_if_small(self._splits(rows)), ["file_id", "split_start"]).withColumns(
+            {"line_no": F.expr("row_id + shift"), "dataset": F.lit(self.dataset).cast("string")}
+        )
+        if self.offsets:
+            in_split = Window.partitionBy("file_id", "split_start").orderBy("line_no")
+            lines = lines.withColumn("stop", F.sum("bytes").over(in_split) + lines["bytes_before"]).selectExpr(
+                "*", "stop - bytes AS log_offset", "coalesce(stop <= text_size, true) AS terminated"
+            )
+        return lines.select(*self._columns)
+
+    def _splits(self, rows: DataFrame) -> DataFrame:
+        """One row per split, with what its lines need to know about the rest of their file."""
+        mark_size = len(BYTE_ORDER_MARK.encode())
+        so_far = "OVER (PARTITION BY file_id ORDER BY split_start)"
+        # Spark drops a byte order mark silently; it shows as bytes that no line accounts for.
+        marked = "text_size > sum(bytes) OVER (PARTITION BY file_id)"
+        return (
+            rows.groupBy("file_id", "split_start", "path", "file_size")
+            .agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_id"), F.expr("sum(bytes) AS bytes"))
+            .withColumn("text_size", F.expr(f"if({_COMPRESSED}, NULL, file_size)"))
             .select(
                 "file_id",
                 "split_start",
-                (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"),
+                "text_size",
+                F.expr(f"sum(lines) {so_far} - last_id AS shift"),
+                F.expr(f"sum(bytes) {so_far} - bytes + if({marked}, {mark_size}, 0) AS bytes_before"),
                 F.regexp_extract("path", self.host_pattern, 1).alias("host"),
             )
         )
-        return (
-            rows.join(broadcast_if_small(splits), ["file_id", "split_start"])
-            .withColumns({"line_no": F.expr("row_id + shift"), "dataset": F.lit(self.dataset).cast("string")})
-            .select(*_RECORD_COLUMNS)
-        )
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.text(self.path, lineSep="\n").selectExpr(

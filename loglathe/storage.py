@@ -28,6 +28,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -47,7 +48,13 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
+        # Joined in the JVM, since every call into it costs more than a directory entry does.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._hadoop_path))
+        listed = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._hadoop_path)
 
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""

@@ -1,6 +1,6 @@
 """All streams of a collection policy, run side by side, each dataset into its own table."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglathe.operators.buckets import cardinality, count
 from loglathe.operators.policy import enabled_kinds
 from loglathe.sinks.event_table import Warehouse
-from loglathe.streaming.runner import await_streams, start_stream
+from loglathe.streaming.runner import await_streams, start_all, start_stream
 
 _SUMMARY_SCHEMA = "dataset string, kind string, target string, events bigint, hosts bigint"
 
@@ -55,11 +55,11 @@ class Collection:
 
     def start(
         self, policy: DataFrame, streams: Mapping[str, DataFrame], every: str | None = None
-    ) -> Iterator[StreamingQuery]:
+    ) -> list[StreamingQuery]:
         """Check the policy, then start the named streams. Each keeps its own progress."""
         kinds = enabled_kinds(policy)
         if not kinds:
-            return
+            return []
         targets = [f"{kind}-{dataset}-{self.namespace}" for dataset, kind in kinds.items()]
         kind = F.try_element_at(F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values()))), "dataset")
         stamps = {
@@ -71,9 +71,11 @@ class Collection:
         def store(batch: DataFrame, load_id: str) -> None:
             Warehouse(batch.sparkSession, self.output).append_routed(batch, targets, load_id, partition_by=())
 
-        for name, events in streams.items():
+        def start_one(name: str, events: DataFrame) -> StreamingQuery:
             enabled = events.withColumn("kind", kind).where("kind IS NOT NULL").withColumns(stamps)
-            yield start_stream(enabled, name, f"{self.state}/{name}", store, every)
+            return start_stream(enabled, name, f"{self.state}/{name}", store, every)
+
+        return start_all(start_one(name, events) for name, events in streams.items())
 
     def run(self, policy: DataFrame, streams: Mapping[str, DataFrame], every: str | None = None) -> None:
         """Start the streams and wait for all of them."""

@@ -1,17 +1,15 @@
 """Starting and awaiting streams whose batches become table loads."""
 
 import zlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loglathe.session import configured
+# Stores a batch under a load id.
+Store = Callable[[DataFrame, str], object]
 
-# Spark's own estimate of 4 MB per opened file suits columnar scans. For log text it makes a task of
-# every few small files, and leaves a large file among them to too few tasks.
-_STREAM_DEFAULTS = {"spark.sql.files.openCostInBytes": "256k", "spark.sql.files.maxPartitionBytes": "64m"}
 _POLL_SECONDS = 1
 _START_SECONDS = 600
 
@@ -20,7 +18,7 @@ def start_stream(
     rows: DataFrame,
     name: str,
     state: str,
-    store: Callable[[DataFrame, str], None],
+    store: Store,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -42,24 +40,33 @@ def start_stream(
         .foreachBatch(store_batch)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with configured(rows.sparkSession, _STREAM_DEFAULTS, override=False):
-        query = writer.start()
+    query = writer.start()
     stream_id.set_result(query.id)
     return query
 
 
-def await_streams(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for streams that run side by side. If one fails, stop the others and raise its error.
-
-    `queries` may start them lazily; a failure to start one then stops those already running.
-    """
+def start_all(starting: Iterable[StreamingQuery]) -> list[StreamingQuery]:
+    """Run a generator that starts streams. If one cannot start, stop those that did."""
     started: list[StreamingQuery] = []
     try:
-        started.extend(queries)
-        running = started
+        started.extend(starting)
+    except BaseException:
+        _stop(started)
+        raise
+    return started
+
+
+def await_streams(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for streams that run side by side. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
-        for query in started:
-            if query.isActive:
-                query.stop()
+        _stop(queries)
+
+
+def _stop(queries: Iterable[StreamingQuery]) -> None:
+    for query in queries:
+        if query.isActive:
+            query.stop()

@@ -14,7 +14,8 @@ HIT_SCHEMA = """hit_id bigint, ts timestamp, ingested_at timestamp, clientip str
     useragent struct<os: string, device: string>"""
 RECORD_SCHEMA = """record_id bigint, ts timestamp, service string, host string, cluster_name string, node_name string,
     log_level string, logger string, marker string, message string, opaque_id string, stack_trace array<string>"""
-LINE_SCHEMA = "file_id bigint, line_no bigint, host string, path string, message string, dataset string, read_at timestamp"
+LINE_SCHEMA = """file_id bigint, line_no bigint, host string, path string, message string, dataset string,
+    read_at timestamp"""
 SNAPSHOT_SCHEMA = "snapshot_id bigint, host string, dataset string, polled_at timestamp, payload string"
 RANGE_SCHEMA = "range_id bigint, lo bigint, hi bigint, country_name string, city_name string, lat double, lon double"
 RULE_SCHEMA = "rule_id bigint, attribute string, priority int, pattern string, label string"

@@ -48,7 +48,8 @@ def test_iso_times_in_a_zone_and_with_a_short_fraction(spark):
 
 def test_other_time_formats(spark):
     invalid = ["31/Apr/2015:10:00:01 +0000", "01/MAY/2015:10:00:01 +0000", "1/May/2015:10:00:01 +0000"]
-    check(spark, time.http_time().parse, {"01/May/2015:23:00:01 -0800": utc("2015-05-02T07:00:01")} | dict.fromkeys(invalid))
+    valid = {"01/May/2015:23:00:01 -0800": utc("2015-05-02T07:00:01")}
+    check(spark, time.http_time().parse, valid | dict.fromkeys(invalid))
     check(spark, time.unix_millis().parse, {"1500": utc("1970-01-01T00:00:01.5"), "-1": None, "1" * 14: None})
     berlin = time.local_time("dd.MM.yyyy HH:mm", "Europe/Berlin")
     check(spark, berlin.parse, {"01.07.2015 10:00": utc("2015-07-01T08:00:00"), "32.07.2015 10:00": None})
@@ -65,7 +66,8 @@ def test_days_buckets_and_text_are_utc(spark):
 
 def test_ipv4_numbers(spark):
     invalid = ["1.2.3", "1.2.3.4.5", "01.2.3.4", "1.2.3.256", "1.2.3.4\n", "::1", "\N{FULLWIDTH DIGIT ONE}.2.3.4", None]
-    check(spark, ipv4_number, {"0.0.0.0": 0, "1.2.3.4": 16909060, "255.255.255.255": 2**32 - 1} | dict.fromkeys(invalid))
+    valid = {"0.0.0.0": 0, "1.2.3.4": 16909060, "255.255.255.255": 2**32 - 1}
+    check(spark, ipv4_number, valid | dict.fromkeys(invalid))
 
 
 @pytest.mark.parametrize("precision", [1, 2, 5, 6, 11, 12])
@@ -105,7 +107,8 @@ def test_phrases_are_whole_words_in_a_row(spark):
 
 def test_text_helpers(spark):
     check(spark, without_carriage_return, {"a\r": "a", "a\r\r": "a\r", "\r": "", "a\rb": "a\rb", None: None})
-    check(spark, lambda text: pad_right(text, 3), {"": "   ", "\N{GRINNING FACE}": "\N{GRINNING FACE}  ", "long": "long"})
+    face = "\N{GRINNING FACE}"
+    check(spark, lambda text: pad_right(text, 3), {"": "   ", face: f"{face}  ", "long": "long"})
     check(spark, ascii_lower, {"WARN": "warn", "\N{KELVIN SIGN}": "\N{KELVIN SIGN}"})
 
 

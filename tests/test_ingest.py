@@ -66,12 +66,14 @@ def test_text_files_are_shipped_once_with_their_positions(spark, folders, land):
     job = TextFileShipping(*folders)
     land("a.txt", "\N{EURO SIGN} one\r\n\n \t\r\n two \r\r\nlast\r")
     land("empty.txt", "")
+    land("marked.txt", "\N{BYTE ORDER MARK}first\nsecond")
     job.run(spark)
     os.utime(land("old and long.txt", ["x" * 99] * 50), (10**9, 10**9))
     with configured(spark, SMALL_SPLITS):
         job.run(spark)
     job.run(spark)
     expected = [(1, 0, "\N{EURO SIGN} one"), (4, 14, " two \r"), (5, 22, "last\r")]
+    expected += [(1, 0, "\N{BYTE ORDER MARK}first"), (2, 9, "second")]
     expected += [(at + 1, 100 * at, "x" * 99) for at in range(50)]
     assert sorted(tuples(job.events(spark), "line_no", "log_offset", "message")) == sorted(expected)
 
@@ -129,7 +131,11 @@ def test_syslog_goes_to_exactly_one_table(spark, folders, land):
         ("parse_failures", "2015-05-12", ("date_failure",)): 1,
     }
     unreadable = dict(tuples(job.tables(spark).table("unreadable").read(), "original", "reason"))
-    assert unreadable == {'{"file_id": 1, "cut': "misfit", envelope("far", "x"): "misfit", '{"file_id": 1}': "lacks log_offset"}
+    assert unreadable == {
+        '{"file_id": 1, "cut': "misfit",
+        envelope("far", "x"): "misfit",
+        '{"file_id": 1}': "lacks log_offset",
+    }
 
 
 def test_server_json_is_stored_nested(spark, folders, land):
@@ -161,7 +167,8 @@ def test_stack_traces_stay_with_their_header_across_splits(spark, folders, land)
         ("2015-05-01", "\n".join(trace), None, None): 2,
         (None, None, "parse_failure", content[-1]): 2,
     }
-    assert bag(raw.events(spark), "line_no", "line_count", "head") == {(1, 601, content[0]): 2, (602, 1, content[-1]): 2}
+    assembled = bag(raw.events(spark), "line_no", "line_count", "head")
+    assert assembled == {(1, 601, content[0]): 2, (602, 1, content[-1]): 2}
 
 
 def test_both_app_layouts_share_a_table(spark, folders, land):
@@ -169,7 +176,8 @@ def test_both_app_layouts_share_a_table(spark, folders, land):
     land("app.log", ["[2015-05-01T10:00:00Z][info][a] text"])
     land("app.json.gz", ['{"@timestamp": "2015-05-01T10:00:00Z", "log.level": "INFO", "message": "text"}'])
     job.run(spark)
-    assert sorted(tuples(job.events(spark), "layout", "log_level", "message")) == [("json", "INFO", "text"), ("text", "INFO", "text")]
+    stored = sorted(tuples(job.events(spark), "layout", "log_level", "message"))
+    assert stored == [("json", "INFO", "text"), ("text", "INFO", "text")]
 
 
 def test_a_snapshot_redelivered_in_a_later_run_counts_once(spark, tmp_path, folders, land):
@@ -181,19 +189,23 @@ def test_a_snapshot_redelivered_in_a_later_run_counts_once(spark, tmp_path, fold
     spark.createDataFrame(policy, POLICY_SCHEMA).write.parquet(f"{tmp_path}/policy")
     job = MetricIngest(*folders, policy=f"{tmp_path}/policy")
     first = [snapshot(1, "on", '{"a": {"b": 1, "s": "2", "l": [3]}}'), snapshot(2, "on", None), snapshot(3, "on", "{}")]
-    land("1.json", [*first, *first, *(snapshot(4 + at, name, '{"a": 1}') for at, name in enumerate(["off", "log", "new"]))])
+    unwanted = [snapshot(4 + at, name, '{"a": 1}') for at, name in enumerate(["off", "log", "new"])]
+    land("1.json", [*first, *first, *unwanted])
     job.run(spark)
     land("2.json", [*first, snapshot(8, "on", '{"c": 2.5}'), snapshot(9, "on", '{"c": 2')])
     job.run(spark)
-    assert sorted(tuples(job.measurements(spark).read(), "snapshot_id", "metric", "value")) == [(1, "a.b", 1), (8, "c", 2.5)]
-    assert sorted(tuples(job.quarantine(spark).read(), "snapshot_id", "reason")) == [(2, "no payload"), (9, "not a JSON object")]
+    measured = tuples(job.measurements(spark).read(), "snapshot_id", "metric", "value")
+    assert sorted(measured) == [(1, "a.b", 1), (8, "c", 2.5)]
+    set_aside = tuples(job.quarantine(spark).read(), "snapshot_id", "reason")
+    assert sorted(set_aside) == [(2, "no payload"), (9, "not a JSON object")]
 
 
 def test_custom_jobs_are_checked_without_starting(spark, tmp_path, folders):
     job = failed_requests_job(*folders)
     assert "event_date" in job.check(spark).names
-    faults = [{"steps": [Rename("absent", "b")]}, {"routes": Routes("a", {"b": "absent"})}, {"routes": Routes("_hidden")}]
-    for fault in [*faults, {"steps": [*job.steps, Set("load", 1)]}]:
+    faults = [{"routes": Routes("a", {"b": "absent"})}, {"routes": Routes("_hidden")}]
+    faults += [{"steps": [Rename("absent", "b")]}, {"steps": [*job.steps, Set("load", 1)]}]
+    for fault in faults:
         with pytest.raises(JobError, match="failed-requests"):
             replace(job, **fault).start(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["landing"] and not spark.streams.active

@@ -81,7 +81,8 @@ def test_a_path_cannot_be_both_value_and_object(spark):
 
 def test_leaves_at_any_depth(spark):
     deep = '{"k":' * 200 + "1" + "}" * 200
-    text = '{"a.b": 1.50, "a": {"b": 2, "c": "{\\"x\\": 1}", "e": {}}, "n": 1, "n": null, "l": ["x", [1, true], {"y": 1e2}]}'
+    text = r"""{"a.b": 1.50, "a": {"b": 2, "c": "{\"x\": 1}", "e": {}}, "n": 1, "n": null,
+                "l": ["x", [1, true], {"y": 1e2}]}"""
     df = lines(spark, [text, deep, '{"half": "\\ud800"}', None])
     values, numbers = zip(*tuples(df.select(leaf_values("message").alias("a"), leaf_numbers("message").alias("b"))))
     assert dict(values[0]) == {"a.b": "1.50", "a.c": '{"x": 1}', "l": 'x\n1\ntrue\n{"y":1e2}'}

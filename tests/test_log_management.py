@@ -6,7 +6,14 @@ from datetime import timedelta
 import pytest
 
 from loglathe.functions.layouts import app_text, json_line, restore_json_lines, server_text
-from loglathe.ingest.archiving import DEPRECATION_LOGGER, STANDARD_SETUP, ArchiveSink, LogArchives, LoggingSetup, Retention
+from loglathe.ingest.archiving import (
+    DEPRECATION_LOGGER,
+    STANDARD_SETUP,
+    ArchiveSink,
+    LogArchives,
+    LoggingSetup,
+    Retention,
+)
 from loglathe.operators.loggers import ROOT, LoggerRule, ServiceLogging, fan_out, filter_levels
 from loglathe.operators.retention import retain_by_size, retain_newest
 from loglathe.operators.rollover import plan_rollover
@@ -88,7 +95,8 @@ def test_retention_counts_from_the_newest(spark):
     rows = [("h", name, NOON - timedelta(hours=age), size) for name, age, size in listed] + [("g", "e", NOON, 5)]
     files = spark.createDataFrame(rows, "host string, file_name string, modified timestamp, bytes bigint")
     sized = sorted(tuples(retain_by_size(files, ["host"], 100), "file_name", "running_bytes", "expired"))
-    assert sized == [("a", 100, False), ("b", 60, False), ("c", 101, True), ("d", 101, True), ("e", 5, False), ("z", 100, False)]
+    assert [total for _, total, _ in sized] == [100, 60, 101, 101, 5, 100]
+    assert [name for name, _, is_expired in sized if is_expired] == ["c", "d"]
     expired = tuples(retain_newest(files, ["host"], 2).where("expired"), "recency", "file_name")
     assert sorted(expired) == [(3, "z"), (4, "c"), (5, "d")]
 
@@ -111,7 +119,10 @@ def test_archives_roll_keep_order_expire_and_are_written_once(spark, tmp_path):
     rows += [warning | {"message": f"w{at % 6}", "opaque_id": draw.choice([None, ""])} for at in range(30)]
     setup = LoggingSetup(
         STANDARD_SETUP.services,
-        {"server_json": ArchiveSink(json_line, 2000, daily=True), "deprecation": ArchiveSink(json_line, 1, first_only=True)},
+        {
+            "server_json": ArchiveSink(json_line, 2000, daily=True),
+            "deprecation": ArchiveSink(json_line, 1, first_only=True),
+        },
         Retention(["server_json"], 1000, ["deprecation"], 4),
     )
     archives = LogArchives(spark, str(tmp_path), setup)
@@ -124,7 +135,8 @@ def test_archives_roll_keep_order_expire_and_are_written_once(spark, tmp_path):
     assert len(files) > 2 and all(len(text) < 2200 for text in texts)
     assert all(len({time[:10] for time in held}) == 1 for held in times)
     assert sum(times, []) == sorted(sum(times, [])) and len(sum(times, [])) == 80
-    assert dict(tuples(archives.daily_contents().groupBy("sink").sum("records"))) == {"server_json": 80, "deprecation": 6}
+    per_sink = dict(tuples(archives.daily_contents().groupBy("sink").sum("records")))
+    assert per_sink == {"server_json": 80, "deprecation": 6}
 
     sizes = [file.stat().st_size for file in reversed(files)]
     over_budget = sum(sum(sizes[: at + 1]) > 1000 for at in range(len(sizes)))

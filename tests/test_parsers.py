@@ -41,7 +41,7 @@ def test_access_failures(spark):
         access_line(time="31/Apr/2015:10:00:01 +0000"): ("date_failure", 200),
         access_line(time=""): ("date_failure", 200),
     }
-    misshapen = ["", "junk", access_line() + " more", access_line() + "\r\r", access_line() + "\n", access_line(tail="")]
+    misshapen = ["", "junk", access_line(tail=""), *(access_line() + rest for rest in (" more", "\r\r", "\n"))]
     misshapen += [access_line(request="-"), access_line(request="GET /a b HTTP/1.1"), access_line(tail=' "-" "a"b"')]
     misshapen += [access_line(result="20 1"), access_line(result="200 " + "9" * 19), access_line(client="a b")]
     expected |= dict.fromkeys(misshapen, ("parse_failure", None))
@@ -87,8 +87,10 @@ def server_events(spark, payloads, *columns, **stamps):
 def test_old_and_new_server_keys_give_the_same_event(spark):
     old = {"@timestamp": "2015-05-01T12:00:01,042+0200", "level": "WARN", "component": "c", "cluster": {"name": "k"}}
     new = {"@timestamp": "2015-05-01T10:00:01.042Z", "level": "", "log.level": "WARN", "search": {"component": "c"}}
-    payloads = [old | {"error.stack_trace": ["a", "b"]}, new | {"search.cluster.name": "k", "error": {"stack_trace": "a\nb"}}]
-    found = server_events(spark, payloads, "ts", "log_level", "component", "cluster_name", "stack_trace", "service_type")
+    old |= {"error.stack_trace": ["a", "b"]}
+    new |= {"search.cluster.name": "k", "error": {"stack_trace": "a\nb"}}
+    columns = ("ts", "log_level", "component", "cluster_name", "stack_trace", "service_type")
+    found = server_events(spark, [old, new], *columns)
     assert found == [(utc("2015-05-01T10:00:01.042"), "WARN", "c", "k", "a\nb", "search")] * 2
 
 
@@ -180,5 +182,6 @@ def test_events_cross_any_number_of_blocks(spark, block_lines):
             expected[-1][2].append(text)
     draw.shuffle(rows)
     df = spark.createDataFrame(rows, "file_id bigint, line_no bigint, message string")
-    found = tuples(merge_multiline(df, "START", block_lines), "file_id", "line_no", "line_count", "message", "continuation")
+    events = merge_multiline(df, "START", block_lines)
+    found = tuples(events, "file_id", "line_no", "line_count", "message", "continuation")
     assert sorted(found) == [(*key, len(texts), texts[0], "\n".join(texts[1:]) or None) for *key, texts in expected]

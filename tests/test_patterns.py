@@ -14,7 +14,8 @@ def test_the_first_pattern_wins_even_if_a_later_one_matches_further_left(spark):
     patterns = PatternSet(["b=%{INT:number:int}", "a=%{WORD:word} %{NUMBER:share:float}"])
     texts = ["a=x 1.5 b=-2 b=3", "a=x 1.5", "b=99999999999", "neither", "", None]
     nothing = (None, None, None, None)
-    assert extracted(spark, patterns, texts) == [(1, -2, None, None), (2, None, "x", 1.5), (1, None, None, None)] + [nothing] * 3
+    matches = [(1, -2, None, None), (2, None, "x", 1.5), (1, None, None, None)]
+    assert extracted(spark, patterns, texts) == matches + [nothing] * 3
 
 
 def test_parts_nest_and_may_hold_groups_of_their_own(spark):

@@ -35,9 +35,11 @@ def test_a_visit_ends_after_more_than_half_an_hour(spark):
 
 
 def test_broken_links(spark):
-    rows = [{"request": "/gone?a", "response": 404, "referrer": name, "clientip": "c"} for name in ("b", "a", None, None)]
-    rows += [{"request": "/gone", "response": 200}, {"request": "/fine", "response": 200}, {"request": "", "response": 404}]
-    assert sorted(tuples(traffic.broken_links(hits(spark, rows)))) == [("", 1, 0, None, None), ("/gone", 4, 1, "a", NOON)]
+    miss = {"request": "/gone?a", "response": 404, "clientip": "c"}
+    rows = [miss | {"referrer": name} for name in ("b", "a", None, None)]
+    rows += [{"request": page, "response": code} for page, code in (("/gone", 200), ("/fine", 200), ("", 404))]
+    found = tuples(traffic.broken_links(hits(spark, rows)))
+    assert sorted(found) == [("", 1, 0, None, None), ("/gone", 4, 1, "a", NOON)]
 
 
 def test_rushes_and_outages_are_flagged(spark):
@@ -96,7 +98,8 @@ def browsing(spark, declares):
             request = draw.choice(["/robots.txt", "/a", "/b"] if crawls else ["/a", "/a.png", "/b.css"])
             referrer = None if draw.random() < (0.9 if crawls else 0.3) else "http://site.example/"
             agent = ("OS", "Spider" if declares(client) else "Phone")
-            rows.append({"clientip": f"c{client}", "ts": later(step), "request": request, "referrer": referrer, "useragent": agent})
+            hit = {"clientip": f"c{client}", "ts": later(step), "request": request, "referrer": referrer}
+            rows.append(hit | {"useragent": agent})
     return hits(spark, [*rows, {"clientip": "blank", "ts": None}])
 
 
@@ -146,7 +149,8 @@ def test_counter_rates_survive_restarts_gaps_and_twin_polls(spark):
     rows = [{"polled_at": later(at), "payload": json.dumps({"n": {"total": value}})} for at, value in polls]
     table = snapshots(spark, rows)
     rates = metrics.counter_rates(readings(table.union(table), "search.node_stats", "n.total"))
-    assert [row[2:] for row in sorted(tuples(rates))] == [(10, False, 50, 5), (20_000, True, 50, 0.0025), (10, False, 0, 0)]
+    expected = [(10, False, 50, 5), (20_000, True, 50, 0.0025), (10, False, 0, 0)]
+    assert [row[2:] for row in sorted(tuples(rates))] == expected
 
 
 def test_each_problem_gets_the_last_reading_before_it(spark):

@@ -35,7 +35,8 @@ def run(spark):
 def test_a_value_set_beneath_a_null_parent_is_kept(run):
     steps = [Rename("ip", "client.net.ip", ignore_missing=True)]
     found = run("ip string, client struct<os: string>", [("1", None), (None, ("x",)), (None, None)], steps)
-    assert found == [{"client": {"os": None, "net": {"ip": "1"}}}, {"client": {"os": "x", "net": None}}, {"client": None}]
+    assert [row.pop("client") for row in found] == [{"os": None, "net": {"ip": "1"}}, {"os": "x", "net": None}, None]
+    assert found == [{}] * 3
 
 
 def test_rename_fails_on_a_missing_source_or_a_taken_target(run):

@@ -54,8 +54,11 @@ def test_a_visitor_seen_before_a_restart_counts_once(spark, tmp_path):
 
 
 def test_a_lateness_limit_closes_old_buckets_of_a_running_stream(spark, tmp_path):
-    view = live.LiveView("hourly", ["bucket_start"], lambda rows: live.live_histogram(rows, HOUR, lateness="1 hour", n=count()))
-    query = view.start(landed(hits(spark, [{}]), tmp_path / "landing"), f"{tmp_path}/table", f"{tmp_path}/state", "0 seconds")
+    def hourly(rows):
+        return live.live_histogram(rows, HOUR, lateness="1 hour", n=count())
+
+    view, stream = live.LiveView("hourly", ["bucket_start"], hourly), landed(hits(spark, [{}]), tmp_path / "landing")
+    query = view.start(stream, f"{tmp_path}/table", f"{tmp_path}/state", every="0 seconds")
     try:
         for hours in (5, 0, 5):
             query.processAllAvailable()
@@ -67,11 +70,11 @@ def test_a_lateness_limit_closes_old_buckets_of_a_running_stream(spark, tmp_path
 
 
 def test_the_daily_limit_remembers_across_restarts_and_takes_any_lateness(spark, tmp_path):
-    old = NOON - timedelta(days=400)
+    late = {"message": "a", "ts": NOON - timedelta(days=400)}
     waves = [
         [{"record_id": 1, "message": "a"}, {"record_id": 2, "message": "a", "opaque_id": ""}],
-        [{"record_id": 3, "message": "a"}, {"record_id": 4, "message": "A"}, {"record_id": 5, "message": "a", "ts": old}],
-        [{"record_id": 6, "message": "a", "ts": old}],
+        [{"record_id": 3, "message": "a"}, {"record_id": 4, "message": "A"}, {"record_id": 5, **late}],
+        [{"record_id": 6, **late}],
     ]
     for wave in waves:
         stream = landed(log_records(spark, wave), tmp_path / "landing")

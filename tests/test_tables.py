@@ -25,6 +25,18 @@ def test_a_load_is_stored_once_and_late_events_join_their_day(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(within(table.read(), TimeRange(NOON, NOON)))
 
 
+def test_compaction_keeps_the_events_and_the_memory_of_loads(spark, tmp_path):
+    table = EventTable(spark, f"{tmp_path}/many")
+    for load in range(3):
+        append_hits(table, hits(spark, [{"hit_id": load}]), str(load))
+    compacted = table.compact_into(f"{tmp_path}/few")
+    assert not append_hits(compacted, hits(spark, [{"hit_id": 2}]), "2")
+    assert bag(compacted.read().drop("load")) == bag(table.read().drop("load"))
+    assert len(compacted.read().inputFiles()) == 1
+    with pytest.raises(FileExistsError):
+        table.compact_into(f"{tmp_path}/few")
+
+
 def test_a_failed_load_leaves_nothing_behind(spark, tmp_path):
     table = EventTable(spark, str(tmp_path), partition_by=())
     with pytest.raises(Exception, match="made-up fault"):
@@ -95,6 +107,7 @@ def test_redeliveries_vanish_but_identical_lines_stay(spark, tmp_path):
 
 
 def test_generated_lines(spark):
-    assert bag(generate(spark, ["a", "a", ""], 2), "message", "sequence") == {("a", 0): 2, ("a", 1): 2, ("", 0): 1, ("", 1): 1}
+    generated = bag(generate(spark, ["a", "a", ""], 2), "message", "sequence")
+    assert generated == {("a", 0): 2, ("a", 1): 2, ("", 0): 1, ("", 1): 1}
     count = 2 * RUN_LENGTH + 1
     assert sorted(tuples(generate(spark, ["a"], count), "sequence")) == [(number,) for number in range(count)]
