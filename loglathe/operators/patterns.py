@@ -100,7 +100,7 @@ class PatternSet:
         lays out the pattern's number and all captures between separators, and the result is split.
         A text that holds the usual separator is split at its own hash, which it cannot hold.
         """
-        clashes, own_separator = text.contains(_SEPARATOR), F.concat(F.md5(text), F.lit(_SEPARATOR))
+        clashes, own_separator = text.contains(_SEPARATOR), F.concat(F.lit("<"), F.md5(text), F.lit(">"))
         laid_out = None
         for number, expression in reversed(list(enumerate(self.expressions, start=1))):
             slots = _SEPARATOR.join(["", str(number), *_replacement_groups(expression)])

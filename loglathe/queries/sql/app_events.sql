@@ -16,7 +16,7 @@ WITH cut AS (
     FROM cut
 )
 SELECT file_id, line_no, layout,
-       CASE WHEN regexp_full_match(f[1], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d([.,]\d+)?(Z|[+-]\d\d:?\d\d)?')
+       CASE WHEN regexp_full_match(f[1], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d([.,]\d+)?(Z|[+-](0\d|1[0-7]):?[0-5]\d)?')
             THEN try_cast(replace(f[1], ',', '.') AS TIMESTAMPTZ) END AS ts,
        upper(nullif(trim(f[2], ' '), '')) AS log_level, nullif(trim(f[3], ' '), '') AS logger,
        if(f IS NULL, line, f[4]) AS message,

@@ -16,7 +16,7 @@ WITH kept AS (
     FROM kept
 )
 SELECT file_id, line_no, host, read_at, original,
-       CASE WHEN regexp_full_match(p['@timestamp'], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d([.,]\d+)?(Z|[+-]\d\d:?\d\d)?')
+       CASE WHEN regexp_full_match(p['@timestamp'], '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d([.,]\d+)?(Z|[+-](0\d|1[0-7]):?[0-5]\d)?')
             THEN try_cast(replace(p['@timestamp'], ',', '.') AS TIMESTAMPTZ) END AS ts,
        coalesce(nullif(p['level'], ''), p['log.level']) AS log_level,
        coalesce(nullif(p['component'], ''), p['search.component']) AS component,

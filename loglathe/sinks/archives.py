@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.time import cut_to_millis, utc_date
@@ -65,16 +65,18 @@ class ArchiveStore:
 
     def lines(self) -> DataFrame:
         """Every archived `line`, with its load, keys and `archive`."""
-        return self._read("text", "line string").load(self._files.path, lineSep="\n")
+        return self._read("text", "line string", lineSep="\n")
 
     def listing(self) -> DataFrame:
         """One row per archive: `file_name`, compressed `bytes`, and its last record's time as `modified`."""
         identity = [LOAD_COLUMN, *self.keys, "archive"]
-        file_columns = "path string, modificationTime timestamp, length bigint, content binary"
-        files = self._read("binaryFile", file_columns).load(self._files.path)
+        files = self._read("binaryFile", "path string, modificationTime timestamp, length bigint, content binary")
         last_records = self.contents().groupBy(*identity).agg(F.max("last_ts").alias("modified"))
         return files.selectExpr(*identity, "path AS file_name", "length AS bytes").join(last_records, identity)
 
-    def _read(self, file_format: str, columns: str) -> DataFrameReader:
-        folders = ", ".join(f"{name} string" for name in (LOAD_COLUMN, *self.keys, "archive"))
-        return self.spark.read.format(file_format).schema(f"{columns}, {folders}")
+    def _read(self, file_format: str, columns: str, **options: str) -> DataFrame:
+        schema = ", ".join([columns, *(f"{name} string" for name in (LOAD_COLUMN, *self.keys, "archive"))])
+        # Without a single archive, Spark would look for the folders' columns inside the files.
+        if not any("=" in name for load_id in self._files.load_ids() for name in self._files.load(load_id).names()):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.load(self._files.path, file_format, schema, **options)

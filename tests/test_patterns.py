@@ -42,6 +42,12 @@ def test_no_text_can_disturb_the_captures(spark):
     assert found == [*((1, value, 7) for value in values), (None, None, None)]
 
 
+def test_many_captures_stay_apart_whatever_the_text_hashes_to(spark):
+    patterns = PatternSet([" ".join(f"%{{TOKEN:field{at}}}" for at in range(12))])
+    rows = [[f"{number}\x1f{at}" for at in range(12)] for number in range(100)]
+    assert extracted(spark, patterns, map(" ".join, rows)) == [(1, *row) for row in rows]
+
+
 @pytest.mark.parametrize(
     ("patterns", "parts"),
     [
