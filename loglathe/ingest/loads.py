@@ -23,7 +23,7 @@ def merge_deliveries(table: EventTable, envelopes: DataFrame, load_id: str) -> b
     """
     if table.has_load(load_id):
         return False
-    new_lines = table.unseen(envelopes, SOURCE_POSITION).dropDuplicates(list(SOURCE_POSITION))
+    new_lines = table.unseen(envelopes.dropDuplicates(list(SOURCE_POSITION)), SOURCE_POSITION)
     return table.append(new_lines.withColumn("event_date", utc_date("shipped_at")), load_id)
 
 

@@ -45,6 +45,21 @@ def add_useragent(
     )
 
 
+def rule_usage(events: DataFrame, rules: DataFrame, agent_field: str = "agent") -> DataFrame:
+    """Add to each rule the `events` and distinct `agents` whose label it decides.
+
+    A rule with none matches nothing, or is hidden by better rules, and is a candidate for removal.
+    """
+    agents = materialize(events.groupBy(F.col(agent_field).alias("agent")).count())
+    decided = (
+        add_useragent(agents, rules.withColumn("label", rules["rule_id"].cast("string")))
+        .selectExpr("count", "explode(array(useragent.*)) AS label")
+        .groupBy(F.expr("try_cast(label AS bigint) AS rule_id"))
+        .agg(F.expr("sum(count) AS events"), F.expr("count(*) AS agents"))
+    )
+    return rules.join(decided, "rule_id", "left").fillna(0, ["events", "agents"])
+
+
 def invalid_rules(rules: DataFrame) -> DataFrame:
     """The rules whose pattern is not a regular expression, each with its `problem`."""
     errors = {pattern: why for _, found in _rule_pages(rules, RULES_PER_PASS) for pattern, why in found.items()}

@@ -59,7 +59,8 @@ class Bucket:
     """One level of a breakdown. Events whose `key` is null form no bucket.
 
     With `size`, each parent keeps that many buckets, ranked by their number of events or by the
-    metric named `order_by`. `label` turns the key into its shown form after aggregation.
+    metric named `order_by`; `additive` says that a bucket's metric is the sum of its children's.
+    `label` turns the key into its shown form after aggregation.
     """
 
     name: str
@@ -67,15 +68,21 @@ class Bucket:
     size: int | None = None
     order_by: str | None = None
     descending: bool = True
+    additive: bool = False
     min_count: int = 1
     label: Callable[[Column], Column] | None = None
 
 
 def terms(
-    name: str, field: str, size: int | None = None, order_by: str | None = None, descending: bool = True
+    name: str,
+    field: str,
+    size: int | None = None,
+    order_by: str | None = None,
+    descending: bool = True,
+    additive: bool = False,
 ) -> Bucket:
     """One bucket per value of a field."""
-    return Bucket(name, F.col(field), size, order_by, descending)
+    return Bucket(name, F.col(field), size, order_by, descending, additive)
 
 
 def daily(name: str = "day", field: str = "ts", min_count: int = 1) -> Bucket:
@@ -111,8 +118,8 @@ def breakdown(events: DataFrame, buckets: Sequence[Bucket], /, **metrics: Column
 
     An outer bucket with a size is ranked on all of its events, also those whose inner keys are
     null or not chosen. The figure that ranked it is returned as `<bucket>_count`, or as
-    `<bucket>_<metric>`. Counts are added up from the innermost level. Any other ranking takes an
-    aggregation of its own, since distinct counts, for one, do not add up.
+    `<bucket>_<metric>`. Counts and additive metrics are added up from the innermost level. Any
+    other ranking, such as by a distinct count, takes an aggregation of its own.
     """
     if not metrics:
         raise ValueError("a breakdown needs at least one metric")
@@ -126,12 +133,13 @@ def breakdown(events: DataFrame, buckets: Sequence[Bucket], /, **metrics: Column
     for depth, bucket in enumerate(buckets[:-1], start=1):
         if bucket.size is None and bucket.min_count <= 1:
             continue
-        if bucket.order_by:
-            level = _aggregated(events, buckets[:depth], {bucket.order_by: metrics[bucket.order_by]})
+        ranked_by = bucket.order_by or _COUNT
+        if bucket.order_by and not bucket.additive:
+            level = _aggregated(events, buckets[:depth], {ranked_by: metrics[ranked_by]})
         else:
-            level = cells.groupBy(*names[:depth]).agg(F.sum(_COUNT).alias(_COUNT))
+            level = cells.groupBy(*names[:depth]).agg(*(F.sum(name).alias(name) for name in {_COUNT, ranked_by}))
         figures.append(f"{bucket.name}_{bucket.order_by or 'count'}")
-        figure = F.col(bucket.order_by or _COUNT).alias(figures[-1])
+        figure = F.col(ranked_by).alias(figures[-1])
         result = result.join(_chosen(level, buckets[:depth]).select(*names[:depth], figure), names[:depth])
     labels = {bucket.name: bucket.label(F.col(bucket.name)) for bucket in buckets if bucket.label}
     return result.withColumns(labels).select(*names, *figures)

@@ -75,6 +75,7 @@ def disjoint_segments(ranges: DataFrame) -> DataFrame:
         order=[F.desc("lo")],
         slice_by=F.expr("-(lo >> 18)"),
         include_current=False,
+        max_slice_rows=None,
     )
     narrowest = _covered_blocks(usable).groupBy("block").agg(F.expr("min(struct(width, range_id)) AS best"))
     return (

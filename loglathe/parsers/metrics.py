@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.functions.json_leaves import leaf_numbers
-from loglathe.operators.json_fields import NUMBER, decode_json
+from loglathe.operators.json_fields import NUMBER, JsonKind, decode_json
 from loglathe.operators.policy import select_streams
 
 
@@ -33,14 +33,14 @@ def unreadable_snapshots(decoded: DataFrame) -> DataFrame:
     return decoded.where("numbers IS NULL").drop("numbers").withColumn("reason", reason)
 
 
-def readings(snapshots: DataFrame, dataset: str, metric: str) -> DataFrame:
+def readings(snapshots: DataFrame, dataset: str, metric: str, kind: JsonKind = NUMBER) -> DataFrame:
     """The series of one metric: `host`, `polled_at`, `snapshot_id` and `value`.
 
-    Snapshots without a number at that nested path are skipped. Of several at the same time, the
-    one with the highest id counts.
+    Snapshots without a value of that kind at that nested path are skipped. Of several at the same
+    time, the one with the highest id counts.
     """
     chosen = snapshots.where(snapshots["dataset"] == dataset)
-    decoded = decode_json(chosen, chosen["payload"], "fields", {metric: NUMBER}, dotted_keys=False)
+    decoded = decode_json(chosen, chosen["payload"], "fields", {metric: kind}, dotted_keys=False)
     return (
         decoded.withColumn("value", decoded["fields"][metric])
         .where("value IS NOT NULL")

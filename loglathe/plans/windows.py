@@ -5,6 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglathe.functions.sql import identifier
+from loglathe.plans.lineage import materialize
+
+MAX_SLICE_ROWS = 500_000
+
 
 def running(
     df: DataFrame,
@@ -16,6 +21,7 @@ def running(
     order: Sequence[Column | str],
     slice_by: Column,
     include_current: bool = True,
+    max_slice_rows: int | None = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Add `target`: `aggregate` of `value` over the rows of the same `keys` so far in `order`.
 
@@ -23,14 +29,16 @@ def running(
     slices that run in parallel. A slice starts from a seed row that sums up all earlier slices,
     so only one pre-aggregated row per slice is ever ordered per group.
 
-    `aggregate` must be able to combine its own results, like `sum`, `min` and `max`.
-    `slice_by` must never fall as `order` rises. `df` is read twice, so it must be deterministic.
+    `aggregate` must be able to combine its own results, like `sum`, `min` and `max`. `slice_by`
+    must never fall as `order` rises. If a burst puts more than `max_slice_rows` into one slice, the
+    rows are sliced by their sampled order instead; pass None for slices of a known bound. `df` is
+    read more than once, so it must be deterministic.
     """
     rows = df.withColumns({target: value, "_slice": slice_by, "_is_row": F.lit(True)})
+    if max_slice_rows is not None:
+        rows = _evenly_sliced(rows, keys, order, max_slice_rows)
     combined = aggregate(target)
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
         rows.groupBy(*keys, "_slice")
         .agg(combined.alias(target))
@@ -47,3 +55,13 @@ def running(
         .where("_is_row")
         .drop("_slice", "_is_row")
     )
+
+
+def _evenly_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_rows: int) -> DataFrame:
+    """The rows as they are if no slice is too large; else with ranges of the sort order as slices."""
+    largest, total = rows.groupBy(*keys, "_slice").count().selectExpr("max(count)", "sum(count)").first()
+    if largest is None or largest <= max_rows:
+        return rows
+    ranges = rows.repartitionByRange(2 * total // max_rows, *keys, *order, F.xxhash64(*map(identifier, rows.columns)))
+    # The ranges come from a sample, so they are fixed before the seeds and the rows both use them.
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))

@@ -61,6 +61,16 @@ def silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return inactivity.silent_sources(_arrivals(spark, data_dir, *_ARRIVAL_TIMES))
 
 
+def arrival_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's hits arrived: typically, at the 99th percentile and at worst."""
+    return operations.arrival_lag(read_table(spark, data_dir, "web_hits"))
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the shippers delivered each syslog file without gaps, and how much of it twice."""
+    return operations.delivery_completeness(read_table(spark, data_dir, "syslog_envelopes"))
+
+
 def message_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw system, server and application lines that speak of a lost connection."""
 

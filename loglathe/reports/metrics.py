@@ -40,6 +40,15 @@ def counter_rates(readings: DataFrame) -> DataFrame:
     )
 
 
+def value_changes(readings: DataFrame) -> DataFrame:
+    """The readings that differ from their host's reading before, with that `previous_value`."""
+    return (
+        with_previous(materialize(readings), ["host"], "polled_at", "value")
+        .where("value != previous.value")
+        .selectExpr("host", "polled_at", "previous.value AS previous_value", "value")
+    )
+
+
 def problems_with_reading(records: DataFrame, readings: DataFrame) -> DataFrame:
     """Every warning and error, with the `polled_at` and `value` of its host's last reading before it."""
     problems = records.where(has_level(*PROBLEM_LEVELS))

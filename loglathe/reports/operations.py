@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.functions.text import phrase_count
+from loglathe.functions.time import MICROS_PER_SECOND, micros_between, utc_date
 from loglathe.operators.combine import union_labelled
+from loglathe.operators.percentiles import exact_percentiles
 from loglathe.operators.ranking import top_per_parent
 from loglathe.plans.barrier import compute_once
 
@@ -58,6 +60,33 @@ def policy_audit(arrivals: DataFrame, policy: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lag(events: DataFrame, arrival_field: str = "ingested_at") -> DataFrame:
+    """How many whole seconds each day's events took to arrive: the basis for a lateness limit."""
+    lag = F.floor(micros_between("ts", arrival_field) / MICROS_PER_SECOND)
+    lags = events.select(utc_date("ts").alias("day"), lag.alias("lag"))
+    return exact_percentiles(lags, ["day"], "lag", [50, 99, 100]).selectExpr(
+        "day", "count AS events", "p50 AS p50_seconds", "p99 AS p99_seconds", "p100 AS max_seconds"
+    )
+
+
+def delivery_completeness(envelopes: DataFrame) -> DataFrame:
+    """Per shipped file: its lines, how many came again, and the bytes that no delivered line accounts for.
+
+    Each line should end where the next begins, so `missing_bytes` reveals losses before the last line.
+    """
+    size = F.expr("coalesce(octet_length(message), 0) + 1 AS size")
+    return (
+        envelopes.groupBy("host", "file_id", "log_offset", size)
+        .count()
+        .groupBy("host", "file_id")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("sum(count - 1) AS redelivered"),
+            F.expr("max(log_offset + size) - sum(size) AS missing_bytes"),
+        )
+    )
+
+
 def search_phrase(lines: DataFrame, phrase: str) -> DataFrame:
     """The lines whose `message` holds the words of `phrase` in a row, with their `occurrences`."""
     return compute_once(lines, "occurrences", phrase_count("message", phrase)).where("occurrences > 0")

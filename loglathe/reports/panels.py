@@ -3,18 +3,17 @@
 All take a hit table with `ts`, `clientip`, `response`, `bytes`, `geoip` and `useragent`.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from loglathe.functions.time import utc_text
+from loglathe.functions.time import DAY, bucket_start, utc_text
 from loglathe.operators.buckets import (
     auto_interval,
     breakdown,
-    cardinality,
-    count,
     daily,
     date_histogram,
     geohash_grid,
@@ -22,24 +21,36 @@ from loglathe.operators.buckets import (
     terms,
     time_span,
 )
-from loglathe.operators.combine import union_labelled
+from loglathe.operators.combine import union_all
 from loglathe.operators.filters import Match, TimeRange, apply_filters, within
+from loglathe.plans.lineage import materialize
 
 NOT_OK = Match("response", 200, negate=True)
 KNOWN_DEVICE = Match("useragent.device", "Other", negate=True)
 KNOWN_SYSTEM = Match("useragent.os", "Other", negate=True)
 NO_CRAWLER = Match("useragent.device", "Spider", negate=True)
 
+# How each figure is measured on hits. In a summary it is a column of that name, to be added up.
+_FIGURES = {"_hits": "count(*)", "_clients": "count(DISTINCT clientip)", "_located": "count(DISTINCT geoip.ip)"}
+# The fields by which the dashboard summarises the hits. Each summary has a first field of its own.
+_SUMMARIES = {
+    "place": ["location"],
+    "time": ["ts", "response"],
+    "agent": ["country_name", "os", "device"],
+    "city": ["city_name", "clientip"],
+    "address": ["ip"],
+}
+
 
 def traffic_by_location(hits: DataFrame, precision: int = 2) -> DataFrame:
     """Hits per map cell."""
-    return breakdown(hits, [geohash_grid("geohash", "geoip.location", precision)], hits=count())
+    return breakdown(hits, [geohash_grid("geohash", "geoip.location", precision)], hits=_figure(hits, "_hits"))
 
 
 def non_200_over_time(hits: DataFrame, size: int = 5) -> DataFrame:
     """Each day's most frequent response codes other than 200."""
-    buckets = [daily(), terms("response", "response", size)]
-    return breakdown(apply_filters(hits, [NOT_OK]), buckets, hits=count())
+    buckets = [daily(), terms("response", "response", size, order_by="hits")]
+    return breakdown(apply_filters(hits, [NOT_OK]), buckets, hits=_figure(hits, "_hits"))
 
 
 def traffic_by_country_device(hits: DataFrame, size: int = 5) -> DataFrame:
@@ -52,30 +63,25 @@ def traffic_by_country_os(hits: DataFrame, size: int = 5) -> DataFrame:
     return _by_country(apply_filters(hits, [KNOWN_SYSTEM]), "os", size)
 
 
-def _by_country(hits: DataFrame, attribute: str, size: int) -> DataFrame:
-    buckets = [terms("country", "geoip.country_name", size), terms(attribute, f"useragent.{attribute}", size)]
-    return breakdown(hits, buckets, hits=count()).withColumnRenamed("country_count", "country_hits")
-
-
 def hits_by_city(hits: DataFrame, size: int | None = 10) -> DataFrame:
     """The cities with the most hits."""
-    return breakdown(hits, [terms("city", "geoip.city_name", size)], hits=count())
+    return breakdown(hits, [terms("city", "geoip.city_name", size, order_by="hits")], hits=_figure(hits, "_hits"))
 
 
 def unique_visits_by_city(hits: DataFrame, size: int | None = 10) -> DataFrame:
     """The cities with the most distinct client addresses."""
     cities = terms("city", "geoip.city_name", size, order_by="visitors")
-    return breakdown(hits, [cities], visitors=cardinality("clientip"))
+    return breakdown(hits, [cities], visitors=_figure(hits, "_clients"))
 
 
 def unique_visitors(hits: DataFrame) -> DataFrame:
     """The number of distinct addresses that have a location record."""
-    return breakdown(hits, [], visitors=cardinality("geoip.ip"))
+    return breakdown(hits, [], visitors=_figure(hits, "_located"))
 
 
 def total_visitors(hits: DataFrame) -> DataFrame:
     """The headline number: all hits, crawlers and repeats included."""
-    return breakdown(hits, [], hits=count())
+    return breakdown(hits, [], hits=_figure(hits, "_hits"))
 
 
 def bytes_over_time(hits: DataFrame, period: TimeRange | None = None) -> DataFrame:
@@ -87,29 +93,62 @@ def bytes_over_time(hits: DataFrame, period: TimeRange | None = None) -> DataFra
 
 
 def dashboard(hits: DataFrame, period: TimeRange, filters: Iterable[Match] = ()) -> DataFrame:
-    """All panels under one time range and set of filters, as `panel`, `key1`, `key2`, `value`.
+    """All panels under one time range and set of filters, as `panel`, `key1`, `key2` and `value`.
 
-    Pass a stored table: each panel then reads only its own few columns of the days in range,
-    which costs less than caching the hits.
+    The hits are read once, into small summaries from which the panels are then computed.
     """
-    shown = apply_filters(within(hits, period), filters)
-    return union_labelled(
-        "panel",
-        {
-            "traffic_by_location": _rows(traffic_by_location(shown), "hits", "geohash"),
-            "non_200_over_time": _rows(non_200_over_time(shown), "hits", "day", "response"),
-            "traffic_by_country_device": _rows(traffic_by_country_device(shown), "hits", "country", "device"),
-            "traffic_by_country_os": _rows(traffic_by_country_os(shown), "hits", "country", "os"),
-            "hits_by_city": _rows(hits_by_city(shown), "hits", "city"),
-            "unique_visits_by_city": _rows(unique_visits_by_city(shown), "visitors", "city"),
-            "unique_visitors": _rows(unique_visitors(shown), "visitors"),
-            "total_visitors": _rows(total_visitors(shown), "hits"),
-            "bytes_over_time": _rows(bytes_over_time(shown, period), "bytes", "bucket_start"),
-        },
+    finest_bucket = math.gcd(auto_interval(period.seconds), DAY)
+    by = _summaries(apply_filters(within(hits, period), filters), finest_bucket)
+    return union_all(
+        [
+            _rows("traffic_by_location", traffic_by_location(by["place"]), "hits", "geohash"),
+            _rows("non_200_over_time", non_200_over_time(by["time"]), "hits", "day", "response"),
+            _rows("traffic_by_country_device", traffic_by_country_device(by["agent"]), "hits", "country", "device"),
+            _rows("traffic_by_country_os", traffic_by_country_os(by["agent"]), "hits", "country", "os"),
+            _rows("hits_by_city", hits_by_city(by["city"]), "hits", "city"),
+            _rows("unique_visits_by_city", unique_visits_by_city(by["city"]), "visitors", "city"),
+            _rows("unique_visitors", unique_visitors(by["address"]), "visitors"),
+            _rows("total_visitors", total_visitors(by["time"]), "hits"),
+            _rows("bytes_over_time", bytes_over_time(by["time"], period), "bytes", "bucket_start"),
+        ]
     )
 
 
-def _rows(panel: DataFrame, value: str, *keys: str) -> DataFrame:
+def _figure(rows: DataFrame, name: str) -> Column:
+    return sum_of(name) if name in rows.columns else F.expr(_FIGURES[name])
+
+
+def _by_country(hits: DataFrame, attribute: str, size: int) -> DataFrame:
+    levels = {"country": "geoip.country_name", attribute: f"useragent.{attribute}"}
+    buckets = [terms(name, field, size, order_by="hits", additive=True) for name, field in levels.items()]
+    return breakdown(hits, buckets, hits=_figure(hits, "_hits"))
+
+
+def _summaries(hits: DataFrame, bucket_seconds: int) -> dict[str, DataFrame]:
+    """All `_SUMMARIES` from one scan, each shaped like the hit table.
+
+    The first aggregation leaves one row per address, and the second counts those rows. So distinct
+    counts are exact, and yet no summary grows with the number of hits or clients.
+    """
+    fields = [field for summary in _SUMMARIES.values() for field in summary]
+    names = " ".join(f"WHEN grouping({summary[0]}) = 0 THEN '{name}'" for name, summary in _SUMMARIES.items())
+    ts = bucket_start("ts", bucket_seconds).alias("ts")
+    summaries = materialize(
+        hits.select(ts, "response", "bytes", "clientip", "geoip.*", "useragent.*")
+        .groupingSets(list(_SUMMARIES.values()), *fields)
+        .agg(F.expr(f"CASE {names} END AS summary"), F.expr("count(*) AS hits"), F.expr("sum(bytes) AS bytes"))
+        .groupBy("summary", *(field for field in fields if field not in ("clientip", "ip")))
+        .agg(
+            F.expr("sum(hits) AS _hits"),
+            F.expr("sum(bytes) AS bytes"),
+            F.expr("count(clientip) AS _clients"),
+            F.expr("count(ip) AS _located"),
+        )
+    ).selectExpr("*", "struct(country_name, city_name, location) AS geoip", "struct(os, device) AS useragent")
+    return {name: summaries.where(f"summary = '{name}'") for name in _SUMMARIES}
+
+
+def _rows(name: str, panel: DataFrame, value: str, *keys: str) -> DataFrame:
     """A panel in the shape that all panels share."""
 
     def as_text(key: str) -> Column:
@@ -117,4 +156,4 @@ def _rows(panel: DataFrame, value: str, *keys: str) -> DataFrame:
         return utc_text(key) if is_time else panel[key].cast("string")
 
     blanks = [F.lit("")] * (2 - len(keys))
-    return panel.select(*map(as_text, keys), *blanks, value).toDF("key1", "key2", "value")
+    return panel.select(F.lit(name), *map(as_text, keys), *blanks, value).toDF("panel", "key1", "key2", "value")

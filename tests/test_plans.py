@@ -27,6 +27,15 @@ def test_sliced_running_aggregate_equals_a_plain_window(spark, aggregate, includ
     assert bag(sliced) == bag(df.withColumn("so_far", aggregate("value").over(window)))
 
 
+def test_a_burst_within_one_slice_is_spread_out(spark):
+    df = spark.range(1000).selectExpr("if(id % 10 = 0, NULL, 'hot') AS key", "id")
+    options = {"keys": ["key"], "order": [F.desc("id")], "slice_by": F.lit(0), "max_slice_rows": 50}
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sliced = running(df, "so_far", F.sum, df["id"], **options)
+        assert max(bag(sliced.where("so_far >= 0"), "spark_partition_id()").values()) < 400
+    assert bag(sliced) == bag(df.selectExpr("*", "sum(id) OVER (PARTITION BY key ORDER BY id DESC)"))
+
+
 def test_broadcast_depends_on_measured_size(spark):
     side = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1000))
     for limit, expected in (("1000000", True), ("50000", False)):

@@ -10,7 +10,7 @@ from loglathe.operators.patterns import PatternSet, extract
 from loglathe.parsers.metrics import readings
 from loglathe.parsers.server_json import parse_server_json
 from loglathe.parsers.server_text import parse_crashes
-from loglathe.reports import crawlers, estimates, metrics, servers, traffic
+from loglathe.reports import crawlers, estimates, metrics, operations, servers, traffic
 from loglathe.reports.page_flow import followed_links, page_rank
 from loglathe.reports.templates import mine_templates
 from tests.brute_force import area_under_roc, exact_page_rank
@@ -57,6 +57,25 @@ def test_frequent_values_are_found_among_many_rare_ones(spark):
     assert tuples(estimates.frequent_values(events.limit(0), "request", 0.01)) == []
 
 
+def test_estimated_visits_by_city(spark):
+    def visit(city, client):
+        return {"geoip": (None, None, city, None), "clientip": client}
+
+    rows = [visit("Big", f"c{number % 5000}") for number in range(6000)]
+    rows += [visit("big", "c1"), visit("", None), visit(None, "c1"), {"geoip": None}]
+    found = sorted(tuples(estimates.estimated_visits_by_city(hits(spark, rows))))
+    assert found == [("", 1, 0), ("Big", 6000, pytest.approx(5000, rel=0.03)), ("big", 1, 1)]
+
+
+def test_size_percentiles_are_close_in_rank(spark):
+    sizes = [2**33 + rank for rank in random.Random(1).sample(range(1, 10_001), 10_000)]
+    rows = [{"bytes": size} for size in sizes] + [{"bytes": None}, {"ts": None, "bytes": 1}]
+    found = estimates.response_size_percentiles(hits(spark, [*rows, {"ts": later(86_400), "bytes": 0}]))
+    (_, busy, *quantiles), quiet = sorted(tuples(found))
+    assert (busy, quiet[1:]) == (10_000, (1, 0, 0, 0))
+    assert [size - 2**33 for size in quantiles] == pytest.approx([5000, 9500, 9900], abs=11)
+
+
 def test_sketches_of_several_loads_merge(spark):
     def load(first, last, day):
         columns = (f"timestamp'2015-05-{day:02} 10:00:00Z' AS ts", "struct(string(id) AS ip) AS geoip")
@@ -188,6 +207,12 @@ def test_collection_times_are_converted_to_one_unit(spark):
     assert tuples(found) == [("h", NOON.date(), 2, 2000.0, 61_000.0, 2000 / 61_000, 0.5)]
 
 
+def test_a_lost_line_shows_as_missing_bytes(spark):
+    rows = [("h", 1, 0, "\N{EURO SIGN}"), ("h", 1, 0, "\N{EURO SIGN}"), ("h", 1, 4, None), ("h", 1, 15, "after a gap")]
+    envelopes = spark.createDataFrame(rows, "host string, file_id bigint, log_offset bigint, message string")
+    assert tuples(operations.delivery_completeness(envelopes)) == [("h", 1, 3, 1, 10)]
+
+
 def test_silence_starts_after_the_timeout(spark):
     rows = [("new", later(100)), ("new", NOON), ("edge", later(89.1)), ("old", later(89))]
     sightings = spark.createDataFrame(rows, "host string, seen_at timestamp")

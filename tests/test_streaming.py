@@ -48,7 +48,8 @@ def test_live_views_end_at_the_batch_result(spark, tmp_path, view, table, statem
 def test_a_visitor_seen_before_a_restart_counts_once(spark, tmp_path):
     view = live.unique_visitors_view()
     for addresses in (range(100), range(50, 150)):
-        wave = hits(spark, [{"geoip": (str(address), None, None, None)} for address in addresses])
+        located = [{"geoip": (str(address), None, None, None)} for address in addresses]
+        wave = hits(spark, [*located, located[0] | {"ts": None}, {"geoip": None}, {"geoip": (None,) * 4}])
         await_streams([view.start(landed(wave, tmp_path / "landing"), f"{tmp_path}/table", f"{tmp_path}/state")])
     assert tuples(view.read(spark, f"{tmp_path}/table")) == [(NOON.date(), 200, pytest.approx(150, abs=3))]
 
