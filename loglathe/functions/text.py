@@ -48,4 +48,6 @@ def phrase_count(text: Column | str, phrase: str) -> Column:
     # The leading space gives a first word a separator too. Matching the separator is safer than
     # a look-behind, which Java applies to half of a supplementary character.
     pattern = f"(?i){between}{words[0]}(?={rest}(?!{inside}))"
-    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern))
+    # Most texts lack the first word, which is much quicker to find out.
+    lacks_word = ~F.regexp_like(text, F.lit(f"(?i){words[0]}"))
+    return F.when(lacks_word, 0).otherwise(F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern)))

@@ -1,5 +1,8 @@
 """Batch loads into stored tables. Each takes a load id and counts once, however often it is retried."""
 
+from collections.abc import Iterator, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,17 @@ from loglathe.sinks.keyed_table import KeyedTable
 SOURCE_POSITION = ("file_id", "log_offset")
 
 
+def loads_by_arrival(
+    rows: DataFrame, days: Sequence[date], field: str = "ingested_at"
+) -> Iterator[tuple[int, DataFrame]]:
+    """Cut a backlog into loads numbered from 1; each of the UTC `days` begins a new one."""
+    for number, day in enumerate(sorted(days), start=1):
+        earlier = f"{field} < timestamp'{day} 00:00:00Z'"
+        yield number, rows.where(earlier)
+        rows = rows.where(f"{field} IS NULL OR NOT {earlier}")
+    yield len(days) + 1, rows
+
+
 def append_hits(table: EventTable, hits: DataFrame, load_id: str) -> bool:
     """Append whole hits under the day they happened, or the day they arrived if `ts` is null."""
     return table.append(hits.withColumn("event_date", utc_date(F.coalesce("ts", "ingested_at"))), load_id)

@@ -13,13 +13,13 @@ from loglathe.operators.combine import union_all
 from loglathe.operators.ranking import top_per_parent
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
-from loglathe.plans.windows import running
 
 LOCATION_COLUMNS = ("country_name", "city_name", "lat", "lon")
 
 # Events meet the ranges of their own /20 network: there are at most 2^20 such join keys, and few
 # ranges share one.
 _NETWORK_BITS = 12
+_REGION_BITS = 20
 # Blocks are numbered like a binary heap: an address's block of 2^n addresses is (ROOT + address) >> n.
 _ROOT = 2**IPV4_BITS
 _BLOCK_SIZES = f"explode(sequence(0, {IPV4_BITS})) AS _bits"
@@ -65,17 +65,15 @@ def disjoint_segments(ranges: DataFrame) -> DataFrame:
         "greatest(lo, 0) AS lo",
         f"least(hi, {IPV4_MAX}) AS hi",
     ).where("lo <= hi")
-    borders = usable.selectExpr("explode(array(lo, hi + 1)) AS lo").distinct()
-    segments = running(
-        borders,
-        "hi",
-        F.min,
-        F.expr("lo - 1"),
-        keys=[],
-        order=[F.desc("lo")],
-        slice_by=F.expr("-(lo >> 18)"),
-        include_current=False,
-        max_slice_rows=None,
+    # Cutting at every region's start as well lets each region order its borders on its own.
+    regions = ranges.sparkSession.range(0, IPV4_MAX, 2**_REGION_BITS, numPartitions=1)
+    next_border = f"lead(lo) OVER (PARTITION BY lo >> {_REGION_BITS} ORDER BY lo)"
+    segments = (
+        usable.selectExpr("explode(array(lo, hi + 1)) AS lo")
+        .where(f"lo <= {IPV4_MAX}")
+        .union(regions)
+        .distinct()
+        .selectExpr("lo", f"coalesce({next_border} - 1, lo | {2**_REGION_BITS - 1}) AS hi")
     )
     narrowest = _covered_blocks(usable).groupBy("block").agg(F.expr("min(struct(width, range_id)) AS best"))
     return (

@@ -33,5 +33,5 @@ def page(df: DataFrame, order: Sequence[Column | str], number: int, per_page: in
         raise ValueError("pages are numbered from 0 and hold at least one row")
     skipped = number * per_page
     rows = df.orderBy(*order).offset(skipped).limit(per_page)
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint") + skipped
-    return rows.select(position.alias("position"), "*")
+    # A sorted limit comes out as one partition, whose row ids count from 0.
+    return rows.selectExpr(f"monotonically_increasing_id() + {skipped + 1:d} AS position", "*")

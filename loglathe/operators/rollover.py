@@ -51,7 +51,7 @@ def plan_rollover(
     `bytes`, `first_record_id` and `last_record_id`.
     """
     chunks = materialize(
-        with_byte_offsets(records.select(*keys, "ts", "record_id", "size"), keys)
+        with_byte_offsets(materialize(records.select(*keys, "ts", "record_id", "size")), keys)
         .groupBy(*keys, F.expr(f"offset DIV {chunk_bytes:d} AS chunk"))
         .agg(
             F.expr("sort_array(collect_list(struct(offset, record_id))) AS records"),

@@ -21,7 +21,7 @@ def running(
     order: Sequence[Column | str],
     slice_by: Column,
     include_current: bool = True,
-    max_slice_rows: int | None = MAX_SLICE_ROWS,
+    max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Add `target`: `aggregate` of `value` over the rows of the same `keys` so far in `order`.
 
@@ -31,12 +31,11 @@ def running(
 
     `aggregate` must be able to combine its own results, like `sum`, `min` and `max`. `slice_by`
     must never fall as `order` rises. If a burst puts more than `max_slice_rows` into one slice, the
-    rows are sliced by their sampled order instead; pass None for slices of a known bound. `df` is
-    read more than once, so it must be deterministic.
+    rows are sliced by their sampled order instead. `df` is read more than once, so it must be
+    deterministic.
     """
     rows = df.withColumns({target: value, "_slice": slice_by, "_is_row": F.lit(True)})
-    if max_slice_rows is not None:
-        rows = _evenly_sliced(rows, keys, order, max_slice_rows)
+    rows = _evenly_sliced(rows, keys, order, max_slice_rows)
     combined = aggregate(target)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (

@@ -1,11 +1,13 @@
 """Tables filled load by load and read back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.time import utc_date
 from loglathe.ingest.access import HitStore
-from loglathe.ingest.loads import DailyTraffic, append_hits, merge_deliveries
+from loglathe.ingest.loads import DailyTraffic, append_hits, loads_by_arrival
 from loglathe.operators.buckets import count, sum_of
 from loglathe.operators.combine import union_all
 from loglathe.plans.lineage import scratch_folder
@@ -14,21 +16,9 @@ from loglathe.sources.generator import generate
 from loglathe.sources.tables import read_for_parsing, read_table
 
 LOAD_TEST_COPIES = 10
-
-# The tables of the wildcard scan: where each comes from, and its own columns.
-_TABLE_FAMILY = {
-    "logs-web": ("web_hits", ["ts", "response"]),
-    "logs-syslog": ("syslog_envelopes", ["shipped_at AS ts", "host", "message"]),
-    "logs-server": ("log_records", ["ts", "host", "log_level", "message"]),
-    "metrics-polls": ("metric_snapshots", ["polled_at AS ts", "host"]),
-}
-
-
-def _arrived(rows: DataFrame, field: str, since: str | None, before: str | None) -> DataFrame:
-    """The rows whose time in `field` is from the start of one UTC day to that of another."""
-    if since:
-        rows = rows.where(f"{field} >= timestamp'{since} 00:00:00Z'")
-    return rows.where(f"{field} < timestamp'{before} 00:00:00Z'") if before else rows
+# The UTC days on which a new load of hits begins.
+APPEND_DAYS = (date(2015, 5, 16),)
+ROLLUP_DAYS = (date(2015, 5, 11), date(2015, 5, 21))
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -37,16 +27,16 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def event_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits appended in two loads by arrival; returns what each day's partition holds."""
-    hits, warehouse = read_table(spark, data_dir, "web_hits"), _new_warehouse(spark)
-    for load_id, since, before in (("first", None, "2015-05-16"), ("second", "2015-05-16", None)):
-        append_hits(warehouse.table("hits"), _arrived(hits, "ingested_at", since, before), load_id)
+    warehouse = _new_warehouse(spark)
+    for number, load in loads_by_arrival(read_table(spark, data_dir, "web_hits"), APPEND_DAYS):
+        append_hits(warehouse.table("hits"), load, str(number))
     return (
         warehouse.table("hits")
         .read()
         .groupBy("event_date")
         .agg(
             count().alias("hits"),
-            F.expr("count_if(load = 'first') AS first_load_hits"),
+            F.expr("count_if(load = '1') AS first_load_hits"),
             F.count_if(utc_date("ingested_at") > F.col("event_date")).alias("late_hits"),
             sum_of("bytes").alias("bytes"),
         )
@@ -55,22 +45,12 @@ def event_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily traffic summary after three loads, late hits included."""
-    hits, summary = read_table(spark, data_dir, "web_hits"), DailyTraffic(spark, scratch_folder(spark, "daily-traffic"))
-    for load, since, before in ((1, None, "2015-05-11"), (2, "2015-05-11", "2015-05-21"), (3, "2015-05-21", None)):
-        summary.add(_arrived(hits, "ingested_at", since, before), load)
+    summary = DailyTraffic(spark, scratch_folder(spark, "daily-traffic"))
+    for number, load in loads_by_arrival(read_table(spark, data_dir, "web_hits"), ROLLUP_DAYS):
+        summary.add(load, number)
     return summary.read()
 
 
-def redelivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The syslog table after two overlapping deliveries: each shipped line once."""
-    envelopes, table = read_table(spark, data_dir, "syslog_envelopes"), _new_warehouse(spark).table("syslog_lines")
-    for load_id, since, before in (("1", None, "2015-05-21"), ("2", "2015-05-11", None)):
-        merge_deliveries(table, _arrived(envelopes, "shipped_at", since, before), load_id)
-    return table.read().selectExpr(
-        "file_id", "log_offset", "int(load) AS first_load", "shipped_at", "host", "message", "tags"
-    )
-
-
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each access line ends up after a load and a replay of its failures with looser shapes."""
     store = HitStore(spark, scratch_folder(spark, "hit-store"))
@@ -83,14 +63,6 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([hits, store.dead_letters.read().selectExpr("file_id", "position AS line_no", "'dead' AS state")])
 
 
-def index_family_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `logs-*` tables of a warehouse read as one, although their columns differ."""
-    warehouse = _new_warehouse(spark)
-    for name, (origin, columns) in _TABLE_FAMILY.items():
-        warehouse.table(name, partition_by=()).append(read_table(spark, data_dir, origin).selectExpr(*columns), "all")
-    return warehouse.scan("logs-*").select("table_name", "ts", "host", "log_level", "message", "response")
-
-
 def generated_line_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table filled with ten copies of every application line, to try the write path."""
     lines = read_table(spark, data_dir, "app_lines").select("file_id", "line_no", "message")

@@ -33,25 +33,21 @@ class ArchiveStore:
         """
         if self._contents.has_load(load_id):
             return
-        day = utc_date("ts")
         lines = records.select(
             *self.keys,
             "ts",
             "record_id",
             line.alias("line"),
-            F.when(F.lit(daily), day).alias("period"),
+            F.when(F.lit(daily), utc_date("ts")).alias("period"),
             F.lit(max_bytes).alias("max_bytes"),
-        ).withColumn("size", F.expr("octet_length(line) + 1"))
-        name = F.expr("concat_ws('-', period, format_string('%06d', offset DIV max_bytes + 1)) AS archive")
-        rolled = materialize(with_byte_offsets(lines, [*self.keys, "period"]).select(*lines.columns, name))
-
-        folders = [*self.keys, "archive"]
+        )
+        rolled, folders = self._rolled(lines), [*self.keys, "archive"]
         if not self._files.load(load_id).exists():
             with self._files.staging() as staged, configured(rolled.sparkSession, WRITE_SETTINGS):
                 ordered = rolled.repartition(*folders).sortWithinPartitions(*folders, "ts", "record_id")
                 ordered.select(*folders, "line").write.partitionBy(*folders).text(staged.path, compression="gzip")
                 staged.publish_as(self._files.load(load_id))
-        contents = rolled.groupBy(*folders, day.alias("day")).agg(
+        contents = rolled.groupBy(*folders, utc_date("ts").alias("day")).agg(
             F.expr("count(*) AS records"),
             F.expr("sum(size) AS text_bytes"),
             cut_to_millis(F.min("ts")).alias("first_ts"),
@@ -59,6 +55,15 @@ class ArchiveStore:
         )
         self._contents.append(contents, load_id)
 
+    def _rolled(self, lines: DataFrame) -> DataFrame:
+        """Add each line's `size` and `archive`. Lines are put in order only if some log needs several."""
+        log = [*self.keys, "period"]
+        sized = materialize(lines.withColumn("size", F.expr("octet_length(line) + 1")))
+        number = "1"
+        if not sized.groupBy(*log).agg(F.expr("sum(size) > min(max_bytes) AS overflows")).where("overflows").isEmpty():
+            sized, number = materialize(with_byte_offsets(sized, log)), "offset DIV max_bytes + 1"
+        return sized.withColumn("archive", F.expr(f"concat_ws('-', period, format_string('%06d', {number}))"))
+
     def contents(self) -> DataFrame:
         """Per load, keys, `archive` and `day`: `records`, `text_bytes`, `first_ts` and `last_ts`."""
         return self._contents.read()

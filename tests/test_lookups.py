@@ -20,7 +20,7 @@ def tangled_ranges(seed):
     draw = random.Random(seed)
     bounds = [(0, 0), (-5, 3), (TOP, TOP), (TOP - 9, TOP + 9), (9, 8), (2**31 - 5, 2**31 + 5), (50, 59), (60, 69)]
     for _ in range(150):
-        lo = draw.choice([100, 2**18 - 300, 2**24]) + draw.randrange(draw.choice([600, 600_000]))
+        lo = draw.choice([100, 2**20 - 300, 2**24]) + draw.randrange(draw.choice([600, 600_000]))
         bounds.append((lo, lo + draw.randrange(draw.choice([3, 70, 9000]))))
     bounds += bounds[-5:]
     return [(range_id, *pair) for range_id, pair in zip(draw.sample(range(-50, 500), len(bounds)), bounds)]
@@ -30,9 +30,9 @@ def range_table(spark, ranges):
     return spark.createDataFrame([(*bounds, f"land{bounds[0]}", None, 1.0, 2.0) for bounds in ranges], RANGE_SCHEMA)
 
 
-@pytest.mark.parametrize(("seed", "settings"), [(1, {}), (2, NO_BROADCASTS)])
-def test_each_address_gets_its_narrowest_range(spark, seed, settings):
-    ranges = tangled_ranges(seed)
+@pytest.mark.parametrize(("everything", "settings"), [([], {}), ([(600, -(2**63), 2**63 - 1)], NO_BROADCASTS)])
+def test_each_address_gets_its_narrowest_range(spark, everything, settings):
+    ranges = tangled_ranges(1 + len(everything)) + everything
     edges = {edge + step for _, *bounds in ranges for edge in bounds for step in (-1, 0, 1)}
     expected = {"::1": None, "host.example": None, None: None}
     for address in (edge for edge in edges if 0 <= edge <= TOP):
