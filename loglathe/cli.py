@@ -19,6 +19,11 @@ from loglathe.operators.filters import Match, TimeRange
 from loglathe.queries.catalog import all_queries
 from loglathe.reports.panels import dashboard
 from loglathe.session import build_session
+from loglathe.sources.schemas import METRIC_SNAPSHOTS, STAMPED_LINES
+from loglathe.sources.tables import ParquetRecords
+from loglathe.streaming.collection import Collection, collected_lines, collected_snapshots
+from loglathe.streaming.live import bytes_view, node_health_view, non_200_view, source_status_view, unique_visitors_view
+from loglathe.streaming.runner import await_streams
 
 INGEST_JOBS: dict[str, type[IngestJob]] = {
     "access": AccessLogIngest,
@@ -30,6 +35,10 @@ INGEST_JOBS: dict[str, type[IngestJob]] = {
     "metrics": MetricIngest,
     "text": TextFileShipping,
 }
+LIVE_VIEWS = {
+    view.name: view
+    for view in (non_200_view(), bytes_view(), unique_visitors_view(), node_health_view(), source_status_view())
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -53,6 +62,23 @@ def jobs(spark: SparkSession, args: argparse.Namespace) -> None:
         run_jobs(spark, defined, args.every)
 
 
+def live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a live view up to date with the Parquet files that have landed, and show it."""
+    view = LIVE_VIEWS[args.view]
+    await_streams([view.start(ParquetRecords(args.source).stream(spark), args.output, args.state, args.every)])
+    _deliver(view.read(spark, args.output), args)
+
+
+def collect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the lines and snapshots of every dataset that a policy enables, each in its own table."""
+    streams = {name: collected_lines(ParquetRecords(path, STAMPED_LINES).stream(spark)) for name, path in args.lines}
+    for name, path in args.snapshots:
+        streams[name] = collected_snapshots(ParquetRecords(path, METRIC_SNAPSHOTS).stream(spark))
+    collection = Collection(args.output, args.state, args.namespace)
+    collection.run(spark.read.parquet(args.policy), streams, args.every)
+    _deliver(collection.summary(spark), args)
+
+
 def panels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the traffic dashboard from the hits that an access log ingest has stored."""
     filters = [Match(*pair) for pair in args.only] + [Match(*pair, negate=True) for pair in args.without]
@@ -94,6 +120,20 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--check", action="store_true", help="only check the definitions")
     _add_trigger_option(options)
 
+    options = add(live)
+    options.add_argument("view", choices=LIVE_VIEWS)
+    _add_required(options, "--source", "--output", "--state")
+    _add_trigger_option(options)
+    _add_result_options(options)
+
+    options = add(collect)
+    _add_required(options, "--policy", "--output", "--state")
+    options.add_argument("--namespace", default="default")
+    for name in ("--lines", "--snapshots"):
+        options.add_argument(name, nargs=2, action="append", default=[], metavar=("STREAM", "PARQUET_FOLDER"))
+    _add_trigger_option(options)
+    _add_result_options(options)
+
     options = add(panels)
     options.add_argument("--output", required=True, help="the output folder of the ingest")
     for end in ("--start", "--end"):
@@ -103,8 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_result_options(options)
 
     options = add(archive)
-    for name in ("--records", "--output", "--load-id"):
-        options.add_argument(name, required=True)
+    _add_required(options, "--records", "--output", "--load-id")
     _add_result_options(options)
 
     names = add(query).add_subparsers(dest="name", required=True, metavar="name")
@@ -136,6 +175,11 @@ def _job(job_type: type[IngestJob], args: argparse.Namespace) -> IngestJob:
     return job_type(**{setting.name: getattr(args, setting.name) for setting in fields(job_type)})
 
 
+def _add_required(options: argparse.ArgumentParser, *names: str) -> None:
+    for name in names:
+        options.add_argument(name, required=True)
+
+
 def _add_trigger_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--every", help='keep watching at this interval, such as "10 seconds"')
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglathe.functions.time import utc_date
 from loglathe.ingest.job import IngestJob
@@ -17,6 +18,7 @@ from loglathe.plans.lineage import cached
 from loglathe.reports.panels import dashboard
 from loglathe.sinks.dead_letters import DeadLetterQueue, dead_letters
 from loglathe.sinks.event_table import Warehouse
+from loglathe.sources import schemas
 from loglathe.sources.log_files import LINE_COLUMNS
 from loglathe.streaming.runner import Store
 
@@ -28,7 +30,7 @@ _log = logging.getLogger(__name__)
 class HitStore:
     """The table `hits` in the folder `output`, and the `dead_letters` of the lines that failed.
 
-    Hits get `geoip` if there is a `geo` lookup, and `useragent` if there are `agent_rules`.
+    A hit's `geoip` is null without a `geo` lookup, and its `useragent` without `agent_rules`.
     """
 
     def __init__(
@@ -55,9 +57,13 @@ class HitStore:
 
     def _enriched(self, parsed: DataFrame) -> DataFrame:
         hits = parsed.where("failure IS NULL").drop("failure", "original")
-        if self._agent_rules is not None:
+        if self._agent_rules is None:
+            hits = hits.withColumn("useragent", F.lit(None).cast(schemas.USERAGENT))
+        else:
             hits = add_useragent(hits, self._agent_rules)
-        if self._geo is not None:
+        if self._geo is None:
+            hits = hits.withColumn("geoip", F.lit(None).cast(schemas.GEOIP))
+        else:
             hits = self._geo.add_geoip(hits)
         return hits.withColumn("event_date", utc_date("ts"))
 
@@ -92,8 +98,8 @@ class AccessLogIngest(IngestJob):
         return dashboard(self.stored(spark).hits.read(), period, filters)
 
     def _enriching_store(self, spark: SparkSession) -> HitStore:
-        ranges = spark.read.parquet(self.geo_ranges) if self.geo_ranges else None
-        rules = spark.read.parquet(self.agent_rules) if self.agent_rules else None
+        ranges = spark.read.schema(schemas.GEO_RANGES).parquet(self.geo_ranges) if self.geo_ranges else None
+        rules = spark.read.schema(schemas.AGENT_RULES).parquet(self.agent_rules) if self.agent_rules else None
         if self.audit and ranges is not None:
             self._report("range_problems", ranges, audit_ranges)
         if self.audit and rules is not None:

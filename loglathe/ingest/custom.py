@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from loglathe.functions.time import utc_date
 from loglathe.ingest.job import RoutedIngest
 from loglathe.operators.routing import Routes
-from loglathe.operators.steps import Step, run_steps
+from loglathe.operators.steps import Step, Steps, run_steps
 from loglathe.sinks.event_table import ROUTE_COLUMN
 from loglathe.streaming.runner import Store
 
@@ -24,7 +24,7 @@ class CustomJob(RoutedIngest):
     """Runs `steps` on the records of its source. Events with a `ts` are stored by day."""
 
     name: str
-    steps: Sequence[Step] = ()
+    steps: Steps = ()
     on_failure: Sequence[Step] | None = None
     routes: Routes = Routes("events")
 

@@ -3,8 +3,9 @@
 from loglathe.functions.time import http_time
 from loglathe.ingest.custom import CustomJob
 from loglathe.operators.patterns import PatternSet
-from loglathe.operators.processors import AddTags, Drop, Extract, ParseDate, Rename
+from loglathe.operators.processors import AddTags, Drop, Extract, ParseDate, Remove
 from loglathe.operators.routing import Routes
+from loglathe.parsers.syslog import parse_syslog
 from loglathe.sources.landing import Source
 
 _LOGIN = PatternSet(
@@ -18,9 +19,10 @@ _REQUEST = PatternSet(
 def logins_job(envelopes: Source, output: str, state: str) -> CustomJob:
     """From syslog envelopes to the table `logins`, with failed attempts tagged."""
     steps = [
+        parse_syslog,
         Extract("message", _LOGIN, on_failure=[Drop()]),
         AddTags(["alert"], when="login.outcome = 'failed'"),
-        Rename("shipped_at", "ts", ignore_missing=True),
+        Remove(["original", "failure"]),
     ]
     return CustomJob(envelopes, output, state, name="logins", steps=steps, routes=Routes("logins"))
 

@@ -11,6 +11,7 @@ from loglathe.plans.lineage import materialize
 from loglathe.sinks.event_table import EventTable
 from loglathe.sources.envelopes import MetricSnapshots
 from loglathe.sources.landing import Source
+from loglathe.sources.schemas import STREAM_POLICY
 from loglathe.streaming.runner import Store
 
 # A redelivered snapshot is a copy, so it only has to be looked for under its own day.
@@ -31,7 +32,7 @@ class MetricIngest(IngestJob):
         return MetricSnapshots(path)
 
     def prepare(self, spark: SparkSession) -> Store:
-        policy = spark.read.parquet(self.policy)
+        policy = spark.read.schema(STREAM_POLICY).parquet(self.policy)
         measured, quarantine = self.measurements(spark), self.quarantine(spark)
 
         def store(snapshots: DataFrame, load_id: str) -> None:

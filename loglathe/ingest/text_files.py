@@ -1,6 +1,6 @@
 """Plain text files shipped line by line."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from loglathe.functions.text import without_carriage_return
 from loglathe.functions.time import utc_date
 from loglathe.ingest.job import TableIngest
 from loglathe.sources.landing import Source
-from loglathe.sources.log_files import BYTE_ORDER_MARK, LogFiles
+from loglathe.sources.log_files import BYTE_ORDER_MARK
 
 
 @dataclass(frozen=True)
@@ -18,8 +18,9 @@ class TextFileShipping(TableIngest):
 
     table_name = "text_events"
 
-    def source_at(self, path: str) -> Source:
-        return LogFiles(path, offsets=True)
+    @property
+    def input(self) -> Source:
+        return replace(super().input, offsets=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
         # A carriage return is part of the line ending only if a line feed follows it.

@@ -52,16 +52,22 @@ class PatternSet:
 
     `%{PART}` stands for a named part, `%{PART:field}` captures it and `%{PART:field:int}` also
     converts it, to null if it does not fit. `parts` adds named parts, which may use each other.
-    An empty capture is null, except for the fields in `keep_empty`.
+    An empty capture is null, except for the fields in `keep_empty`. With `only`, other fields are
+    not captured, which saves time.
     """
 
     def __init__(
-        self, patterns: Sequence[str], parts: Mapping[str, str] | None = None, keep_empty: Sequence[str] = ()
+        self,
+        patterns: Sequence[str],
+        parts: Mapping[str, str] | None = None,
+        keep_empty: Sequence[str] = (),
+        only: Sequence[str] | None = None,
     ):
         if isinstance(patterns, str) or not patterns:
             raise PatternError("give a list of at least one pattern")
         self._parts = {**BUILT_IN_PARTS, **(parts or {})}
         self._keep_empty = set(keep_empty)
+        self._only = only
         self.field_types: dict[str, str] = {}
         self._captures: list[list[str]] = [[] for _ in patterns]
         self.expressions = [self._expand(*pair) for pair in zip(patterns, self._captures)]
@@ -74,7 +80,7 @@ class PatternSet:
             if part in enclosing:
                 raise PatternError(f"the part {part} is defined by itself")
             opening = "?:"
-            if field:
+            if field and (self._only is None or field in self._only):
                 self._declare(field, kind or "string")
                 opening = f"?<capture{len(captures)}>"
                 captures.append(field)

@@ -28,20 +28,29 @@ _PARTS = {
 _DASH_MEANS_MISSING = ("ident", "auth", "referrer", "agent")
 
 
-def parse_access(lines: DataFrame, shapes: Sequence[str] = (COMBINED,)) -> DataFrame:
+def parse_access(
+    lines: DataFrame, shapes: Sequence[str] = (COMBINED,), fields: Sequence[str] | None = None
+) -> DataFrame:
     """Split each line's `message` into typed fields, which stay as written: nothing is decoded.
 
-    Adds `clientip`, `ident`, `auth`, `ts`, `verb`, `request`, `httpversion`, `response`, `bytes`,
-    `referrer`, `agent` and `failure`. The raw line is kept as `original`.
+    Adds `ts`, `failure` and, unless `fields` picks some of them, `clientip`, `ident`, `auth`, `verb`,
+    `request`, `httpversion`, `response`, `bytes`, `referrer` and `agent`. The raw line is kept as
+    `original`.
     """
-    patterns = PatternSet([rf"\A{shape}\r?\z" for shape in shapes], _PARTS, keep_empty=("referrer", "agent"))
-    fields = extract(lines, lines["message"], patterns)
+    patterns = PatternSet(
+        [rf"\A{shape}\r?\z" for shape in shapes],
+        _PARTS,
+        keep_empty=("referrer", "agent"),
+        only=None if fields is None else ("time", *fields),
+    )
+    captured = extract(lines, lines["message"], patterns)
     optional = {
         name: F.expr(f"nullif({name}, '-')" if name in patterns.field_types else "string(NULL)")
         for name in _DASH_MEANS_MISSING
+        if fields is None or name in fields
     }
     return (
-        compute_once(fields, "ts", http_time().parse(fields["time"]))
+        compute_once(captured, "ts", http_time().parse(captured["time"]))
         .withColumns({**optional, "failure": line_failure()})
         .withColumnRenamed("message", "original")
         .drop("pattern_no", "time")

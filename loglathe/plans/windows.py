@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from loglathe.functions.sql import identifier
 from loglathe.plans.lineage import materialize
 
-MAX_SLICE_ROWS = 500_000
+# A slice may hold one core's share of the rows, within these bounds.
+HARMLESS_SLICE_ROWS = 40_000
+MAX_SLICE_ROWS = 20_000_000
 
 
 def running(
@@ -21,7 +23,7 @@ def running(
     order: Sequence[Column | str],
     slice_by: Column,
     include_current: bool = True,
-    max_slice_rows: int = MAX_SLICE_ROWS,
+    harmless_rows: int = HARMLESS_SLICE_ROWS,
 ) -> DataFrame:
     """Add `target`: `aggregate` of `value` over the rows of the same `keys` so far in `order`.
 
@@ -30,12 +32,11 @@ def running(
     so only one pre-aggregated row per slice is ever ordered per group.
 
     `aggregate` must be able to combine its own results, like `sum`, `min` and `max`. `slice_by`
-    must never fall as `order` rises. If a burst puts more than `max_slice_rows` into one slice, the
-    rows are sliced by their sampled order instead. `df` is read more than once, so it must be
-    deterministic.
+    must never fall as `order` rises. If a burst puts too many rows into one slice, they are sliced
+    by their sampled order instead. `df` is read more than once, so it must be deterministic.
     """
     rows = df.withColumns({target: value, "_slice": slice_by, "_is_row": F.lit(True)})
-    rows = _evenly_sliced(rows, keys, order, max_slice_rows)
+    rows = _evenly_sliced(rows, keys, order, harmless_rows)
     combined = aggregate(target)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
@@ -56,11 +57,13 @@ def running(
     )
 
 
-def _evenly_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_rows: int) -> DataFrame:
+def _evenly_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], harmless: int) -> DataFrame:
     """The rows as they are if no slice is too large; else with ranges of the sort order as slices."""
-    largest, total = rows.groupBy(*keys, "_slice").count().selectExpr("max(count)", "sum(count)").first()
-    if largest is None or largest <= max_rows:
+    sizes = rows.groupBy(*keys, "_slice").count()
+    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    limit = max(harmless, min(total // rows.sparkSession.sparkContext.defaultParallelism, MAX_SLICE_ROWS))
+    if largest <= limit:
         return rows
-    ranges = rows.repartitionByRange(2 * total // max_rows, *keys, *order, F.xxhash64(*map(identifier, rows.columns)))
+    ranges = rows.repartitionByRange(4 * total // limit, *keys, *order, F.xxhash64(*map(identifier, rows.columns)))
     # The ranges come from a sample, so they are fixed before the seeds and the rows both use them.
     return materialize(ranges.withColumn("_slice", F.spark_partition_id()))

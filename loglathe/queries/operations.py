@@ -27,7 +27,7 @@ def _arrivals(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 
 def _parsed_families(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
-        "access": parse_access(read_for_parsing(spark, data_dir, "access_lines")),
+        "access": parse_access(read_for_parsing(spark, data_dir, "access_lines"), fields=()),
         "syslog": parse_syslog(read_table(spark, data_dir, "syslog_envelopes")),
         "app": parse_app(read_table(spark, data_dir, "app_lines")),
         "server_json": triage_server_json(read_for_parsing(spark, data_dir, "server_json_lines")),

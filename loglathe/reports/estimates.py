@@ -45,12 +45,12 @@ def visitors_over_ranges(summaries: DataFrame) -> DataFrame:
 def frequent_values(events: DataFrame, field: str, share: float) -> DataFrame:
     """The values of `field` that make up at least `share` of its non-null rows, with their `hits`.
 
-    The first pass keeps `2 / share` Misra-Gries counters per task, among which every such value
-    is sure to be. The second counts only those candidates, exactly. Neither the memory nor the
-    shuffle grows with the number of distinct values.
+    The first pass keeps a little over `1 / share` Misra-Gries counters per task, among which every
+    such value is sure to be. The second counts only those candidates, exactly. Neither the memory
+    nor the shuffle grows with the number of distinct values.
     """
     values = events.select(F.col(field).alias("value")).where("value IS NOT NULL")
-    candidates = values.freqItems(["value"], support=share / 2).first()[0]
+    candidates = values.freqItems(["value"], support=0.9 * share).first()[0]
     value = values["value"]
     counts = values.groupBy(F.when(value.isin(candidates), value).alias("value")).agg(count().alias("hits"))
     return (

@@ -19,7 +19,8 @@ def mine_templates(events: DataFrame, min_lines: int = 3, min_share: float = 0.2
     Words with digits are always slots. Any other word is judged by its support: the number of lines
     of the same length that have it in the same place. The fixed words of a template all have about
     the same support and its values far less. So a word is a slot if its support is below
-    `min_lines`, or below `min_share` of the median in its own line.
+    `min_lines`, or below `min_share` of the median in its own line. Lines whose template does not
+    recur `min_lines` times fall under the bare `<*>`.
 
     Also returns `slots`, `lines`, an `example` and a `pattern` for `PatternSet` that captures the
     slots. Lines are never compared with each other, and equal shapes are counted before anything else.
@@ -54,10 +55,13 @@ def mine_templates(events: DataFrame, min_lines: int = 3, min_share: float = 0.2
         )
     )
     one_slot_per_run = F.regexp_replace("text", f"{_SLOT_REGEX}(?: {_SLOT_REGEX})++", SLOT)
+    totals = (F.expr("sum(lines) AS lines"), F.expr("min(example) AS example"))
     return (
         shapes.join(templates, "shape_id")
         .groupBy(one_slot_per_run.alias("template"))
-        .agg(F.expr("sum(lines) AS lines"), F.expr("min(example) AS example"))
+        .agg(*totals)
+        .groupBy(F.expr(f"if(lines >= {min_lines:d}, template, '{SLOT}') AS template"))
+        .agg(*totals)
         .select(
             "template",
             F.regexp_count("template", F.lit(_SLOT_REGEX)).alias("slots"),

@@ -1,6 +1,5 @@
 """Append-only event tables: plain Parquet under `load=<id>/event_date=<day>/`."""
 
-import json
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
 from urllib.parse import quote, unquote
@@ -17,7 +16,7 @@ from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
 BY_DAY = ("event_date",)
 ROUTE_COLUMN = "route"
 
-_SCHEMA_FILE = "_schema.json"
+_SCHEMA_FILE = "_columns.sql"
 _HIDDEN = ("", ".", "_")
 
 
@@ -41,7 +40,7 @@ class EventTable:
     def schema(self) -> StructType:
         if not self.exists():
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        return StructType.fromJson(json.loads((self.folder / _SCHEMA_FILE).read_text()))
+        return StructType.fromDDL((self.folder / _SCHEMA_FILE).read_text())
 
     def check(self, schema: StructType) -> None:
         """Raise `ValueError` unless rows with these columns, in any order, can be appended."""
@@ -55,7 +54,7 @@ class EventTable:
         self.check(schema)
         if not self.exists():
             with self.folder.staging() as staged:
-                staged.write_text(schema.toNullable().json())
+                staged.write_text(schema.toNullable().toDDL())
                 staged.publish_as(self.folder / _SCHEMA_FILE)
 
     def append(self, events: DataFrame, load_id: str) -> bool:

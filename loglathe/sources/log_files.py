@@ -9,22 +9,13 @@ from pyspark.sql.streaming import DataStreamReader
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
 from loglathe.sources.landing import Source
+from loglathe.sources.schemas import STAMPED_LINES
 
 # What every table of raw lines has.
 LINE_COLUMNS = ("file_id", "line_no", "host", "path", "message")
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_RECORD_COLUMNS = {
-    "file_id": "bigint",
-    "line_no": "bigint",
-    "host": "string",
-    "path": "string",
-    "message": "string",
-    "dataset": "string",
-    "read_at": "timestamp",
-}
-_OFFSET_COLUMNS = {"log_offset": "bigint", "terminated": "boolean"}
 _COMPRESSED = "path RLIKE '(?i)[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
 
 
@@ -45,12 +36,8 @@ class LogFiles(Source):
     host_pattern: str = r"/([^/]*)/[^/]*$"
     offsets: bool = False
 
-    @property
-    def _columns(self) -> dict[str, str]:
-        return _RECORD_COLUMNS | _OFFSET_COLUMNS if self.offsets else _RECORD_COLUMNS
-
     def record_schema(self, spark: SparkSession) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self._columns.items())
+        return STAMPED_LINES + (", log_offset bigint, terminated boolean" if self.offsets else "")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._scan(self._reader(spark))
@@ -71,12 +58,13 @@ class LogFiles(Source):
         lines = rows.join(broadcast_if_small(self._splits(rows)), ["file_id", "split_start"]).withColumns(
             {"line_no": F.expr("row_id + shift"), "dataset": F.lit(self.dataset).cast("string")}
         )
-        if self.offsets:
-            in_split = Window.partitionBy("file_id", "split_start").orderBy("line_no")
-            lines = lines.withColumn("stop", F.sum("bytes").over(in_split) + lines["bytes_before"]).selectExpr(
-                "*", "stop - bytes AS log_offset", "coalesce(stop <= text_size, true) AS terminated"
-            )
-        return lines.select(*self._columns)
+        columns = (*LINE_COLUMNS, "dataset", "read_at")
+        if not self.offsets:
+            return lines.select(*columns)
+        in_split = Window.partitionBy("file_id", "split_start").orderBy("line_no")
+        return lines.withColumn("stop", F.sum("bytes").over(in_split) + lines["bytes_before"]).selectExpr(
+            *columns, "stop - bytes AS log_offset", "coalesce(stop <= text_size, true) AS terminated"
+        )
 
     def _splits(self, rows: DataFrame) -> DataFrame:
         """One row per split, with what its lines need to know about the rest of their file."""

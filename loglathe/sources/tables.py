@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglathe.sources import schemas
 from loglathe.sources.landing import Source
 from loglathe.storage import Location
 
@@ -31,7 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder in batch."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.load(table_path(data_dir, name), "parquet", schemas.TABLES.get(name))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,4 +49,4 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder as a stream, which also picks up files added to it later."""
     # A stream takes a folder or a glob. The braces make a glob, which may match a single file.
-    return ParquetRecords(table_path(data_dir, f"{{{name}}}")).stream(spark)
+    return ParquetRecords(table_path(data_dir, f"{{{name}}}"), schemas.TABLES.get(name)).stream(spark)

@@ -1,5 +1,6 @@
 """Starting and awaiting streams whose batches become table loads."""
 
+import logging
 import zlib
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
@@ -13,6 +14,8 @@ Store = Callable[[DataFrame, str], object]
 _POLL_SECONDS = 1
 _START_SECONDS = 600
 
+_log = logging.getLogger(__name__)
+
 
 def start_stream(
     rows: DataFrame,
@@ -31,7 +34,9 @@ def start_stream(
     stream_id: Future[str] = Future()
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        store(batch, f"{stream_id.result(_START_SECONDS)}-{number:010d}")
+        load_id = f"{stream_id.result(_START_SECONDS)}-{number:010d}"
+        store(batch, load_id)
+        _log.info("%s stored the load %s", name, load_id)
 
     writer = (
         rows.writeStream.queryName(f"{name}-{zlib.crc32(str(state).encode()):08x}")

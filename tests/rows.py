@@ -4,45 +4,34 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglathe.sources import schemas
 from tests.support import utc
 
 NOON = utc("2015-05-12T12:00:00")
 
-HIT_SCHEMA = """hit_id bigint, ts timestamp, ingested_at timestamp, clientip string, auth string, verb string,
-    request string, httpversion string, response int, bytes bigint, referrer string,
-    geoip struct<ip: string, country_name: string, city_name: string, location: struct<lat: double, lon: double>>,
-    useragent struct<os: string, device: string>"""
-RECORD_SCHEMA = """record_id bigint, ts timestamp, service string, host string, cluster_name string, node_name string,
-    log_level string, logger string, marker string, message string, opaque_id string, stack_trace array<string>"""
-LINE_SCHEMA = """file_id bigint, line_no bigint, host string, path string, message string, dataset string,
-    read_at timestamp"""
-SNAPSHOT_SCHEMA = "snapshot_id bigint, host string, dataset string, polled_at timestamp, payload string"
-RANGE_SCHEMA = "range_id bigint, lo bigint, hi bigint, country_name string, city_name string, lat double, lon double"
-RULE_SCHEMA = "rule_id bigint, attribute string, priority int, pattern string, label string"
-POLICY_SCHEMA = "dataset string, kind string, enabled boolean"
-
 
 def _numbered(spark: SparkSession, schema: str, key: str, defaults: dict, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame([{key: at, **defaults, **row} for at, row in enumerate(rows, start=1)], schema)
 
 
 def hits(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
-    return _numbered(spark, HIT_SCHEMA, "hit_id", {"ts": NOON, "ingested_at": NOON}, rows)
+    return _numbered(spark, schemas.HITS, "hit_id", {"ts": NOON, "ingested_at": NOON}, rows)
 
 
 def log_records(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     defaults = {"ts": NOON, "service": "search", "host": "h", "cluster_name": "c", "log_level": "INFO"}
-    return _numbered(spark, RECORD_SCHEMA, "record_id", defaults, rows)
+    return _numbered(spark, schemas.LOG_RECORDS, "record_id", defaults, rows)
 
 
 def snapshots(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     defaults = {"host": "h", "dataset": "search.node_stats", "polled_at": NOON}
-    return _numbered(spark, SNAPSHOT_SCHEMA, "snapshot_id", defaults, rows)
+    return _numbered(spark, schemas.METRIC_SNAPSHOTS, "snapshot_id", defaults, rows)
 
 
 def lines(spark: SparkSession, messages: Iterable[str | None], **columns) -> DataFrame:
     defaults = {"file_id": 1, "host": "h", "path": "/logs/a.log", "dataset": "search.server", "read_at": NOON}
-    return _numbered(spark, LINE_SCHEMA, "line_no", {**defaults, **columns}, ({"message": text} for text in messages))
+    rows = ({"message": text} for text in messages)
+    return _numbered(spark, schemas.STAMPED_LINES, "line_no", defaults | columns, rows)
 
 
 def access_line(

@@ -20,7 +20,7 @@ def local_session() -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("loglathe-tests", "local[*]", settings)
+    session = build_session("loglathe-tests", "local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

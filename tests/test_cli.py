@@ -1,7 +1,9 @@
 import pytest
 
 from loglathe.cli import build_parser, main
-from tests.rows import RANGE_SCHEMA, RULE_SCHEMA, access_line, log_records
+from loglathe.ingest.access import HitStore
+from loglathe.sources import schemas
+from tests.rows import access_line, lines, log_records
 from tests.support import data_folder, tuples
 
 
@@ -21,8 +23,8 @@ def test_from_log_files_to_panels(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     logged = [access_line(), access_line(tail=""), access_line(result="404 1")]
     (tmp_path / "logs" / "access.log").write_text("\n".join(logged))
-    spark.createDataFrame([], RANGE_SCHEMA).write.parquet(f"{tmp_path}/ranges")
-    spark.createDataFrame([], RULE_SCHEMA).write.parquet(f"{tmp_path}/rules")
+    spark.createDataFrame([], schemas.GEO_RANGES).write.parquet(f"{tmp_path}/ranges")
+    spark.createDataFrame([], schemas.AGENT_RULES).write.parquet(f"{tmp_path}/rules")
     job = f"--source {tmp_path}/logs/*.log --output {tmp_path}/web --state {tmp_path}/state --no-audit"
     job += f" --geo-ranges {tmp_path}/ranges --agent-rules {tmp_path}/rules"
     main(f"ingest access {job}".split())
@@ -32,6 +34,23 @@ def test_from_log_files_to_panels(spark, tmp_path):
     assert ("total_visitors", "", "", 2) in tuples(spark.read.parquet(f"{tmp_path}/panels"))
 
 
+def test_a_live_view_follows_a_stored_table(spark, tmp_path):
+    store = HitStore(spark, f"{tmp_path}/web")
+    view = f"live non-200 --source {tmp_path}/web/hits --output {tmp_path}/view --state {tmp_path}/state"
+    for load in ("1", "2"):
+        store.load(lines(spark, [access_line(), access_line(result="404 1")]), load)
+        main(f"{view} --save {tmp_path}/after-{load}".split())
+    assert tuples(spark.read.parquet(f"{tmp_path}/after-2"), "response", "hits") == [(404, 2)]
+
+
+def test_a_policy_is_collected(spark, tmp_path):
+    spark.createDataFrame([("search.server", "logs", True)], schemas.STREAM_POLICY).write.parquet(f"{tmp_path}/policy")
+    lines(spark, ["a", "b"]).write.parquet(f"{tmp_path}/lines")
+    places = f"--policy {tmp_path}/policy --output {tmp_path}/out --state {tmp_path}/state --save {tmp_path}/summary"
+    main(f"collect {places} --lines servers {tmp_path}/lines".split())
+    assert tuples(spark.read.parquet(f"{tmp_path}/summary"), "target", "events") == [("logs-search.server-default", 2)]
+
+
 def test_own_jobs_can_be_checked_alone(spark, tmp_path, monkeypatch, capsys):
     (tmp_path / "my_jobs.py").write_text(
         "from loglathe.ingest.examples import failed_requests_job\n"

@@ -19,10 +19,11 @@ from loglathe.operators.filters import TimeRange
 from loglathe.operators.processors import Rename, Set
 from loglathe.operators.routing import Routes
 from loglathe.session import configured
+from loglathe.sources import schemas
 from loglathe.sources.envelopes import SyslogEnvelopes
 from loglathe.sources.log_files import LogFiles
 from tests.crashes import Crash, crash_after_publishing, crash_before_publishing
-from tests.rows import NOON, POLICY_SCHEMA, RANGE_SCHEMA, RULE_SCHEMA, access_line, lines
+from tests.rows import NOON, access_line, lines
 from tests.support import bag, records, tuples, utc
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
@@ -81,9 +82,9 @@ def test_text_files_are_shipped_once_with_their_positions(spark, folders, land):
 @pytest.fixture
 def access_job(spark, tmp_path, folders):
     ranges = [(1, 0, 2**28, "Land", "Town", 0.0, 0.0), (2, 9, 1, None, None, None, None)]
-    spark.createDataFrame(ranges, RANGE_SCHEMA).write.parquet(f"{tmp_path}/ranges")
+    spark.createDataFrame(ranges, schemas.GEO_RANGES).write.parquet(f"{tmp_path}/ranges")
     rules = [(1, "os", 1, "Browser", "Casement"), (2, "device", 1, "[", "Broken")]
-    spark.createDataFrame(rules, RULE_SCHEMA).write.parquet(f"{tmp_path}/rules")
+    spark.createDataFrame(rules, schemas.AGENT_RULES).write.parquet(f"{tmp_path}/rules")
     return AccessLogIngest(*folders, f"{tmp_path}/ranges", f"{tmp_path}/rules")
 
 
@@ -186,7 +187,7 @@ def test_a_snapshot_redelivered_in_a_later_run_counts_once(spark, tmp_path, fold
         return json.dumps(fields | {"polled_at": NOON.isoformat()})
 
     policy = [("on", "metrics", True), ("off", "metrics", False), ("log", "logs", True)]
-    spark.createDataFrame(policy, POLICY_SCHEMA).write.parquet(f"{tmp_path}/policy")
+    spark.createDataFrame(policy, schemas.STREAM_POLICY).write.parquet(f"{tmp_path}/policy")
     job = MetricIngest(*folders, policy=f"{tmp_path}/policy")
     first = [snapshot(1, "on", '{"a": {"b": 1, "s": "2", "l": [3]}}'), snapshot(2, "on", None), snapshot(3, "on", "{}")]
     unwanted = [snapshot(4 + at, name, '{"a": 1}') for at, name in enumerate(["off", "log", "new"])]

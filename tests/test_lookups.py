@@ -8,7 +8,7 @@ from loglathe.operators.agents import add_useragent, invalid_rules
 from loglathe.operators.geo_ranges import GeoLookup, audit_ranges
 from loglathe.plans.joins import BROADCAST_LIMIT_SETTING
 from loglathe.session import configured
-from tests.rows import RANGE_SCHEMA, RULE_SCHEMA
+from loglathe.sources import schemas
 from tests.support import bag, records, tuples
 
 TOP = 2**32 - 1
@@ -27,7 +27,8 @@ def tangled_ranges(seed):
 
 
 def range_table(spark, ranges):
-    return spark.createDataFrame([(*bounds, f"land{bounds[0]}", None, 1.0, 2.0) for bounds in ranges], RANGE_SCHEMA)
+    rows = [(*bounds, f"land{bounds[0]}", None, 1.0, 2.0) for bounds in ranges]
+    return spark.createDataFrame(rows, schemas.GEO_RANGES)
 
 
 @pytest.mark.parametrize(("everything", "settings"), [([], {}), ([(600, -(2**63), 2**63 - 1)], NO_BROADCASTS)])
@@ -64,7 +65,8 @@ def test_audit_equals_comparing_all_pairs(spark, everything):
 
 def test_audit_finds_bad_points(spark):
     points = [(None, None), (90.0, -180.0), (None, 1.0), (1.0, None), (math.nan, 0.0), (91.0, 0.0), (0.0, -181.0)]
-    table = spark.createDataFrame([(at, at, at, None, None, *point) for at, point in enumerate(points)], RANGE_SCHEMA)
+    rows = [(at, at, at, None, None, *point) for at, point in enumerate(points)]
+    table = spark.createDataFrame(rows, schemas.GEO_RANGES)
     assert sorted(tuples(audit_ranges(table))) == [(at, "bad_point", None) for at in range(2, 7)]
 
 
@@ -86,11 +88,12 @@ def test_the_best_rule_wins_for_each_attribute(spark, rules_per_pass, settings):
         **dict.fromkeys(["fone (unclosed", "", None], ("Other", "Other")),
     }
     events = spark.createDataFrame([(agent,) for agent in expected] * 3, "agent string")
+    rules = spark.createDataFrame(RULES, schemas.AGENT_RULES)
     with configured(spark, settings):
-        found = bag(add_useragent(events, spark.createDataFrame(RULES, RULE_SCHEMA), rules_per_pass=rules_per_pass))
+        found = bag(add_useragent(events, rules, rules_per_pass=rules_per_pass))
     assert found == dict.fromkeys(expected.items(), 3)
 
 
 def test_invalid_rules_are_reported(spark):
-    (rule,) = records(invalid_rules(spark.createDataFrame(RULES, RULE_SCHEMA)))
+    (rule,) = records(invalid_rules(spark.createDataFrame(RULES, schemas.AGENT_RULES)))
     assert rule["rule_id"] == 7 and "Unclosed group" in rule["problem"]

@@ -8,7 +8,7 @@ import pytest
 from loglathe.operators.multiline import merge_multiline
 from loglathe.parsers.access import COMMON, EXTENDED, parse_access
 from loglathe.parsers.app import parse_app
-from loglathe.parsers.server_json import parse_server_json, triage_server_json
+from loglathe.parsers.server_json import parse_gc_reports, parse_server_json, triage_server_json
 from loglathe.parsers.server_text import parse_crashes, parse_server_text
 from loglathe.parsers.syslog import parse_syslog
 from tests.rows import access_line, lines
@@ -111,6 +111,11 @@ def test_what_server_messages_report(spark):
     assert [row[-1] for row in found] == [long_text if "young" in text else text for text in expected]
 
 
+def test_collection_reports_are_found_behind_escapes(spark):
+    texts = [r'{"message": "[g\u0063][young][1][2]"}', "[gc][young][3][4]", '{"message": "[gc][old]"}', "{}"]
+    assert tuples(parse_gc_reports(lines(spark, texts)), "young_one") == [("1",), ("3",)]
+
+
 def test_a_stated_index_beats_the_message(spark):
     payload = {"message": "[parsed/id] x", "search.index.name": "stated"}
     assert server_events(spark, [payload], "index_name", "index_id") == [("stated", "id")]

@@ -29,7 +29,7 @@ def test_sliced_running_aggregate_equals_a_plain_window(spark, aggregate, includ
 
 def test_a_burst_within_one_slice_is_spread_out(spark):
     df = spark.range(1000).selectExpr("if(id % 10 = 0, NULL, 'hot') AS key", "id")
-    options = {"keys": ["key"], "order": [F.desc("id")], "slice_by": F.lit(0), "max_slice_rows": 50}
+    options = {"keys": ["key"], "order": [F.desc("id")], "slice_by": F.lit(0), "harmless_rows": 50}
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sliced = running(df, "so_far", F.sum, df["id"], **options)
         assert max(bag(sliced.where("so_far >= 0"), "spark_partition_id()").values()) < 400

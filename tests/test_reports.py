@@ -163,6 +163,11 @@ def test_templates_are_recovered_with_working_patterns(spark):
     assert tuples(matched, "slot1")[0] == (messages[0].split()[1],)
 
 
+def test_words_shared_by_chance_make_no_template(spark):
+    messages = [f"{first} {second}" for first in "abc" for second in "xyz"]
+    assert tuples(mine_templates(lines(spark, [*messages, ""])), "template", "lines") == [("<*>", 10)]
+
+
 def test_counter_rates_survive_restarts_gaps_and_twin_polls(spark):
     polls = [(0, 100), (10, 1), (10, 150), (20, "160"), (20_010, 50), (20_020, 50)]
     rows = [{"polled_at": later(at), "payload": json.dumps({"n": {"total": value}})} for at, value in polls]

@@ -114,6 +114,12 @@ def test_a_failing_handler_is_a_failure_of_its_own(run):
     ]
 
 
+def test_a_function_can_stand_among_the_steps(run):
+    steps = [Copy("a", "b"), expand_dots, Set("done", True, when="node.id = 1")]
+    found = run("a string, `node.id` int", [("x", 1), (None, 1)], steps, on_failure=[])
+    assert [(row["node"], row["done"]) for row in found] == [({"id": 1}, True), ({"id": 1}, None)]
+
+
 def test_a_step_cannot_fail_where_it_does_not_run(run):
     found = run("a string, go boolean", [(None, None), (None, False)], [Copy("a", "b", when=F.col("go"))])
     assert [row["error"] for row in found] == [None, None]
@@ -131,6 +137,8 @@ def test_a_null_condition_drops_nothing(spark, run):
         "rename",
         Rename("absent", "b"),
         Set("a.b", 1),
+        lambda events: events.select("absent"),
+        Copy("a", "b", on_failure=[expand_dots]),
         Set("b", 1, when="absent > 1"),
         Set("b", 1, when="a >"),
         Template("b", "{{absent}}"),

@@ -7,16 +7,17 @@ from pyspark.errors import StreamingQueryException
 
 from loglathe.functions.time import HOUR
 from loglathe.operators.buckets import count
-from loglathe.operators.policy import PolicyError
+from loglathe.operators.policy import MAX_DATASETS, PolicyError, select_streams
 from loglathe.queries.definitions import defining_sql
 from loglathe.sinks.event_table import EventTable, Warehouse
+from loglathe.sources import schemas
 from loglathe.sources.tables import ParquetRecords, read_table
 from loglathe.streaming import live
 from loglathe.streaming.collection import Collection, collected_lines, collected_snapshots
 from loglathe.streaming.rate_limit import start_daily_limit, suppress_repeats
 from loglathe.streaming.runner import await_streams, start_stream
 from tests.crashes import crash_after_publishing
-from tests.rows import NOON, POLICY_SCHEMA, hits, lines, log_records, snapshots
+from tests.rows import NOON, hits, lines, log_records, snapshots
 from tests.support import assert_same_table, bag, data_folder, run_sql, tuples
 
 
@@ -93,7 +94,7 @@ def test_repeats_within_a_horizon_are_dropped(spark, tmp_path):
 
 def test_a_collection_stores_each_enabled_dataset_in_its_own_target(spark, tmp_path):
     rules = [("web", "logs", True), ("audit", "logs", False), ("stats", "metrics", True), ("idle", "metrics", True)]
-    policy = spark.createDataFrame(rules, POLICY_SCHEMA)
+    policy = spark.createDataFrame(rules, schemas.STREAM_POLICY)
     collection = Collection(f"{tmp_path}/targets", f"{tmp_path}/state", namespace="blue", tags=["site-a"])
     for host in ("h1", "h2"):
         logged = lines(spark, ["a", "a"], dataset="web", host=host).union(lines(spark, ["b"], dataset="audit"))
@@ -111,5 +112,14 @@ def test_a_collection_stores_each_enabled_dataset_in_its_own_target(spark, tmp_p
 
 @pytest.mark.parametrize("rules", [[("a", "logs", True), ("a", "logs", False)], [("a", None, True)]])
 def test_a_faulty_policy_starts_nothing(spark, tmp_path, rules):
+    policy = spark.createDataFrame(rules, schemas.STREAM_POLICY)
     with pytest.raises(PolicyError):
-        Collection(f"{tmp_path}/targets", f"{tmp_path}/state").run(spark.createDataFrame(rules, POLICY_SCHEMA), {})
+        Collection(f"{tmp_path}/targets", f"{tmp_path}/state").run(policy, {})
+
+
+@pytest.mark.parametrize("datasets", [10, 2 * MAX_DATASETS + 10])
+def test_streams_are_selected_by_a_policy_of_any_length(spark, datasets):
+    policy = spark.range(datasets).selectExpr("string(id) AS dataset", "'metrics' AS kind", "id % 2 = 1 AS enabled")
+    polled = snapshots(spark, [{"dataset": name} for name in ("0", "1", str(datasets - 1), "other", None)])
+    assert sorted(tuples(select_streams(polled, policy), "snapshot_id")) == [(2,), (3,)]
+    assert select_streams(polled, policy, kind="logs").isEmpty()
