@@ -7,7 +7,7 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 
 
 def defining_sql(name: str, folder: Path = SQL_FOLDER) -> str:
-    """The statement in `<name>.sql`, with each `{{other}}` replaced by that statement as a subquery.
+    """The statement in `<name>.sql`, with each `{{other}}` replaced by that file's text in brackets.
 
     Statements that are not in `folder` are taken from the library's own.
     """

@@ -1,9 +1,9 @@
 -- The application's text and JSON lines in one schema.
 WITH cut AS (
     SELECT file_id, line_no, host, if(ends_with(path, '.json'), 'json', 'text') AS layout,
-           regexp_replace(message, '\r$', '') AS line, try_cast(line AS JSON) AS j,
+           regexp_replace(message, '\r$', '') AS line, {{strict_json}} AS j,
            regexp_extract(line, '(?s)^(\[)([^\]]*)\]\[([^\]]*)\]\[([^\]]*)\] (.*)', ['found', 'time', 'level', 'logger', 'text']) AS t
-    FROM app_lines
+    FROM (SELECT *, message AS json_text FROM app_lines)
 ), fields AS (
     SELECT *, CASE
         WHEN layout = 'text' AND t.found = '[' THEN [t.time, t.level, t.logger, t.text]

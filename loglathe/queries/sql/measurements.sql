@@ -1,7 +1,7 @@
 -- Every number outside arrays in the snapshots of the enabled metric streams.
 WITH RECURSIVE nodes AS (
-    SELECT snapshot_id, NULL::VARCHAR AS metric, polled_at AS ts, host, dataset, try_cast(payload AS JSON) AS node
-    FROM (SELECT DISTINCT * FROM metric_snapshots)
+    SELECT snapshot_id, NULL::VARCHAR AS metric, polled_at AS ts, host, dataset, {{strict_json}} AS node
+    FROM (SELECT DISTINCT *, payload AS json_text FROM metric_snapshots)
     WHERE dataset IN (SELECT dataset FROM stream_policy WHERE enabled AND kind = 'metrics')
     UNION ALL
     SELECT snapshot_id, concat_ws('.', metric, names[i]), ts, host, dataset, members[i]

@@ -1,7 +1,7 @@
 -- Every leaf of every JSON server line that is an object; of duplicate keys only the last.
 WITH RECURSIVE nodes AS (
-    SELECT file_id, line_no, dataset, NULL::VARCHAR AS field, 0 AS depth, try_cast(message AS JSON) AS value
-    FROM server_json_lines
+    SELECT file_id, line_no, dataset, NULL::VARCHAR AS field, 0 AS depth, {{strict_json}} AS value
+    FROM (SELECT *, message AS json_text FROM server_json_lines)
     UNION ALL
     SELECT file_id, line_no, dataset, concat_ws('.', field, names[i]), depth + 1, members[i]
     FROM (

@@ -4,5 +4,5 @@ WITH fields AS (
 ), payloads AS (
     SELECT file_id, line_no, map_from_entries(list((field, text))) AS p FROM fields GROUP BY ALL
 )
-SELECT *, json_type(try_cast(message AS JSON)) IS NOT DISTINCT FROM 'OBJECT' AS is_object
-FROM server_json_lines LEFT JOIN payloads USING (file_id, line_no)
+SELECT *, json_type({{strict_json}}) IS NOT DISTINCT FROM 'OBJECT' AS is_object
+FROM (SELECT *, message AS json_text FROM server_json_lines) LEFT JOIN payloads USING (file_id, line_no)

@@ -13,6 +13,7 @@ from loglathe.operators.inactivity import INACTIVITY_TIMEOUT, with_idle_micros
 from loglathe.operators.loggers import ERROR_LEVELS, has_level
 from loglathe.operators.ranking import top_per_parent
 from loglathe.parsers.server_json import DEFAULT_SERVICE, parse_server_json
+from loglathe.session import configured
 from loglathe.sinks.keyed_table import KeyedTable
 from loglathe.streaming.runner import start_stream
 
@@ -22,12 +23,15 @@ class LiveView:
     """`aggregate` groups a stream by `keys`; `present` finishes the stored rows when they are read.
 
     Rankings and comparisons across keys belong in `present`, since any batch can change them.
+    Every batch commits all `state_partitions`, so they should suit the number of keys and not the
+    size of the cluster: events are aggregated before they get there. The first start fixes them.
     """
 
     name: str
     keys: Sequence[str]
     aggregate: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame] | None = None
+    state_partitions: int = 4
 
     def start(self, stream: DataFrame, table: str, state: str, every: str | None = None) -> StreamingQuery:
         """Keep the table at the path `table` current. Each batch writes only the rows it changed."""
@@ -37,7 +41,8 @@ class LiveView:
                 # The aggregation's state advances only if its batch is computed.
                 changed.write.format("noop").mode("append").save()
 
-        return start_stream(self.aggregate(stream), self.name, state, store, every, output_mode="update")
+        with configured(stream.sparkSession, {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
+            return start_stream(self.aggregate(stream), self.name, state, store, every, output_mode="update")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The view as of the last finished batch."""
@@ -102,7 +107,7 @@ def unique_visitors_view() -> LiveView:
     return LiveView("unique-visitors", ["day"], aggregate)
 
 
-def node_health_view(service: str = DEFAULT_SERVICE) -> LiveView:
+def node_health_view(service: str = DEFAULT_SERVICE, state_partitions: int = 8) -> LiveView:
     """From JSON server lines: each host's daily warnings, errors and garbage collection reports."""
 
     def aggregate(lines: DataFrame) -> DataFrame:
@@ -117,10 +122,10 @@ def node_health_view(service: str = DEFAULT_SERVICE) -> LiveView:
             )
         )
 
-    return LiveView("node-health", ["host", "day"], aggregate)
+    return LiveView("node-health", ["host", "day"], aggregate, state_partitions=state_partitions)
 
 
-def source_status_view(timeout_seconds: int = INACTIVITY_TIMEOUT) -> LiveView:
+def source_status_view(timeout_seconds: int = INACTIVITY_TIMEOUT, state_partitions: int = 8) -> LiveView:
     """From metric snapshots: each host's latest one, and whether the host has gone `silent`."""
 
     def aggregate(snapshots: DataFrame) -> DataFrame:
@@ -131,4 +136,4 @@ def source_status_view(timeout_seconds: int = INACTIVITY_TIMEOUT) -> LiveView:
         silent = F.col("idle_micros") > timeout_seconds * MICROS_PER_SECOND
         return with_idle_micros(hosts).withColumn("silent", silent).drop("idle_micros")
 
-    return LiveView("source-status", ["host"], aggregate, present)
+    return LiveView("source-status", ["host"], aggregate, present, state_partitions)
