@@ -1,14 +1,18 @@
 """PageRank over the links that visitors follow within a site."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.functions.text import url_path
+from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
 from loglathe.session import configured
 
+LINKS_PER_TASK = 100_000
+
 _STEPS_PER_CHECK = 6
-_LINKS_PER_TASK = 250_000
 
 
 def followed_links(hits: DataFrame, site: str) -> DataFrame:
@@ -24,7 +28,9 @@ def followed_links(hits: DataFrame, site: str) -> DataFrame:
     )
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def page_rank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 0.001, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Each page's `links_in`, `links_out` and `score`, within the relative `tolerance` of its limit.
 
     The scores are the normalised solution of `rank = 1 + damping * inflow`. Pages without outgoing
@@ -34,12 +40,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         raise ValueError("damping must lie between 0 and 1")
     totals = links.groupBy("source").agg(F.expr("sum(weight) AS total"))
     shares = materialize(links.join(totals, "source").withColumn("share", F.expr(f"{damping}D * weight / total")))
-    edges = materialize(_inner_edges(shares))
-    # With a fixed plan the edges stay partitioned by source, and a step shuffles only its inflows.
-    tasks = edges.count() // _LINKS_PER_TASK + 2
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with configured(links.sparkSession, fixed_plan):
-        ranks = _settled_ranks(materialize(edges.repartition("source").sortWithinPartitions("source")), tolerance)
+    ranks = _source_ranks(materialize(_inner_edges(shares)), tolerance, links_per_task)
     ends = shares.join(ranks, "source").selectExpr(
         """inline(array(
             struct(target AS page, weight AS links_in, 0L AS links_out, share * rank AS inflow),
@@ -56,32 +57,55 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     return pages.withColumn("score", F.col("score") / pages.agg(F.sum("score")).scalar())
 
 
-def _settled_ranks(edges: DataFrame, tolerance: float) -> DataFrame:
-    """Iterate until no rank moves by more than `limit`.
+def _inner_edges(shares: DataFrame) -> DataFrame:
+    """The links between pages that have outgoing links.
+
+    A link of no weight from each page to itself keeps the page, and its last rank, in every step.
+    """
+    sources = shares.select("source").distinct()
+    inner = shares.join(sources.toDF("target"), "target", "left_semi").select("source", "target", "share")
+    return inner.unionByName(sources.selectExpr("source", "source AS target", "0D AS share"))
+
+
+def _source_ranks(edges: DataFrame, tolerance: float, links_per_task: int) -> DataFrame:
+    """Partition the edges once, splitting those of a hub page into parts, and iterate over them."""
+    degrees = edges.groupBy("source").count()
+    total, largest = degrees.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    keys, hubs = ["source"], None
+    if largest > links_per_task:
+        parts = degrees.selectExpr("source", f"ceil(count / {links_per_task:d}) AS parts")
+        keys, hubs = ["source", "part"], broadcast_if_small(parts.where("parts > 1"))
+        part = F.expr("pmod(xxhash64(target), coalesce(parts, 1))")
+        edges = edges.join(hubs, "source", "left").withColumn("part", part).drop("parts")
+    sums = (F.expr("1 + sum(share * rank) AS rank"), F.expr("max(if(source = target, rank, NULL)) AS before"))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        if hubs is not None:
+            every_part = "explode(sequence(0L, coalesce(parts, 1) - 1)) AS part"
+            ranks = ranks.join(hubs, "source", "left").selectExpr("source", "rank", every_part)
+        return edges.hint("merge").join(ranks, keys).groupBy("target").agg(*sums).withColumnRenamed("target", "source")
+
+    # With a fixed plan the stored edges keep their partitioning, and a step shuffles only ranks.
+    tasks = total // links_per_task + 2
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with configured(edges.sparkSession, fixed_plan):
+        edges = materialize(edges.repartition(*keys).sortWithinPartitions(*keys))
+        return _settled(edges.where("share = 0").selectExpr("source", "1D AS rank"), step, tolerance)
+
+
+def _settled(ranks: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
+    """Take steps until no rank moves by more than `limit`.
 
     Every page gets 1 from jumps, so each rank is then within that fraction of its limit value, and
     normalising can at most double the error. Between checks the ranks are scaled so that as much
     leaves the pages as arrives, which removes the slowest part of the error.
     """
     limit = tolerance / (2 + tolerance)
-    step = (F.expr("1 + sum(share * rank) AS rank"), F.expr("max(if(source = target, rank, NULL)) AS before"))
-    ranks = edges.where("share = 0").selectExpr("source", "1D AS rank")
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            inflows = edges.hint("merge").join(ranks, "source").groupBy("target")
-            ranks = inflows.agg(*step).withColumnRenamed("target", "source")
+            ranks = step(ranks)
         ranks = materialize(ranks)
         largest_move, mean_move = ranks.selectExpr("max(abs(rank - before))", "avg(rank - before)").first()
         if largest_move is None or largest_move <= limit:
             return ranks.select("source", "rank")
         ranks = ranks.select("source", (ranks["rank"] / (1 - mean_move)).alias("rank"))
-
-
-def _inner_edges(shares: DataFrame) -> DataFrame:
-    """The links between pages that have outgoing links.
-
-    A link of no weight from each page to itself keeps the page, and its last rank, in every step.
-    """
-    sources = shares.select("source").distinct()
-    inner = shares.join(sources.toDF("target"), "target", "left_semi").select("source", "target", "share")
-    return inner.unionByName(sources.selectExpr("source", "source AS target", "0D AS share"))

@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+from contextlib import nullcontext
 from dataclasses import replace
 
 import pytest
@@ -156,7 +157,10 @@ def test_server_json_is_stored_nested(spark, folders, land):
     assert bag(job.flat_events(spark), "gc_kind", "message") == {("young", "quick"): 1, (None, "cut {"): 1}
 
 
-def test_stack_traces_stay_with_their_header_across_splits(spark, folders, land):
+@pytest.mark.parametrize("cache_is_lost", [False, True])
+def test_stack_traces_stay_with_their_header_across_splits(spark, folders, land, monkeypatch, cache_is_lost):
+    if cache_is_lost:
+        monkeypatch.setattr("loglathe.ingest.job.cached", nullcontext)
     trace = [f"\tat frame{at}" for at in range(600)]
     content = ["[2015-05-01T10:00:01,042][ERROR][a] [n] failed", *trace, "[2015-05-01T10:00"]
     land("a.log", content)

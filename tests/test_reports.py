@@ -101,6 +101,13 @@ def test_page_rank_equals_the_exact_solution(spark, links):
     assert sum(found.values()) == pytest.approx(1)
 
 
+def test_page_rank_is_the_same_with_a_hub_split_over_tasks(spark):
+    links = [link for at in range(90) for link in (("hub", f"p{at}", 1 + at % 4), (f"p{at}", f"p{at // 2}", 1))]
+    links.append(("p0", "hub", 3))
+    found = page_rank(spark.createDataFrame(links, LINK_SCHEMA), links_per_task=40)
+    assert dict(tuples(found, "page", "score")) == pytest.approx(exact_page_rank(links), rel=0.001)
+
+
 def test_only_the_sites_own_referrers_are_links(spark):
     referrers = ["http://site.example/?q", "http://site.example/", "http://site.example.org/", None]
     events = hits(spark, [{"referrer": referrer, "request": "/a?b"} for referrer in referrers])
