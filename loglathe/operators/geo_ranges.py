@@ -61,7 +61,7 @@ def disjoint_segments(ranges: DataFrame) -> DataFrame:
     """Cut the covered addresses into segments `lo` to `hi`, each with its narrowest `range_id`."""
     usable = ranges.selectExpr(
         "range_id",
-        "coalesce(try_subtract(hi, lo), 9223372036854775807) AS width",
+        f"coalesce(try_subtract(hi, lo), {2**63 - 1}) AS width",
         "greatest(lo, 0) AS lo",
         f"least(hi, {IPV4_MAX}) AS hi",
     ).where("lo <= hi")
@@ -127,7 +127,11 @@ def _two_lowest_ids(members: DataFrame) -> DataFrame:
 
 
 def _covered_blocks(ranges: DataFrame) -> DataFrame:
-    """Repeat each range for every `block` that lies inside it while the block's parent does not."""
+    """Repeat each range for every `block` that lies inside it while the block's parent does not.
+
+    Of the blocks of one size that lie inside, only the ends can lack their sibling: the first if its
+    number is odd, and the last if its number is even.
+    """
     return (
         ranges.selectExpr("*", _BLOCK_SIZES)
         .selectExpr("*", f"(({_ROOT} + lo - 1) >> _bits) + 1 AS _first", f"(({_ROOT} + hi + 1) >> _bits) - 1 AS _last")
