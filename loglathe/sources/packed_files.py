@@ -1,0 +1,41 @@
+"""Small text files that were packed into Parquet, because there are too many to open one by one."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from loglathe.plans.windows import running
+from loglathe.sources.log_files import LINE_COLUMNS, LogFiles
+
+_LINES_PER_SLICE = 16_384
+
+
+@dataclass(frozen=True)
+class PackedFiles(LogFiles):
+    """The records of `LogFiles`, from Parquet rows that each hold one file's unique `path` and its `text`.
+
+    `read_at` is the time of the pack, and a byte order mark stays in its line.
+    """
+
+    def records(self, batch: DataFrame) -> DataFrame:
+        stamps = {"host": F.regexp_extract("path", self.host_pattern, 1), "dataset": F.lit(self.dataset).cast("string")}
+        lines = (
+            batch.withColumns(stamps)
+            .selectExpr("* EXCEPT (text)", r"split(text, '\n') AS pieces")
+            .selectExpr("*", "size(pieces) AS last_line")
+            .selectExpr("* EXCEPT (pieces)", "posexplode(pieces) AS (position, message)")
+            .selectExpr("*", "position + 1L AS line_no", "position + 1 < last_line AS terminated")
+            .where("terminated OR message != ''")
+        )
+        columns = (*LINE_COLUMNS, "dataset", "read_at")
+        if not self.offsets:
+            return lines.select(*columns)
+        size, block = F.expr("octet_length(message) + 1L"), F.expr(f"line_no DIV {_LINES_PER_SLICE}")
+        placed = running(lines, "stop", F.sum, size, keys=["file_id"], order=["line_no"], slice_by=block)
+        return placed.select(*columns, (F.col("stop") - size).alias("log_offset"), "terminated")
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        packs = reader.schema("path string, text string").parquet(self.path)
+        return packs.selectExpr("xxhash64(path) AS file_id", "*", "_metadata.file_modification_time AS read_at")
