@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.functions.sql import identifier
-from loglathe.functions.text import pad_right
+from loglathe.functions.text import pad_right, upper_case
 from loglathe.functions.time import iso_text
 from loglathe.plans.barrier import compute_once
 
@@ -54,7 +54,7 @@ def app_text() -> Column:
 
 def _bracketed(time: Column, logger: Column, *origin: Column) -> Column:
     """The shape both text layouts share. Nulls give empty text; trace lines follow on their own."""
-    level = pad_right(F.upper("log_level"), LEVEL_WIDTH)
+    level = pad_right(upper_case("log_level"), LEVEL_WIDTH)
     between = F.lit("][")
     brackets = [F.lit("["), time, between, level, between, logger, F.lit("]")]
     header = F.concat_ws("", *brackets, *origin, F.lit(" "), "message")

@@ -24,6 +24,12 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def upper_case(text: Column | str) -> Column:
+    """Like `upper`, which loads Unicode tables for seconds on each executor; ASCII text is spared that."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, string.ascii_lowercase, string.ascii_uppercase)).otherwise(F.upper(text))
+
+
 def pad_right(text: Column, width: int) -> Column:
     """Pad with spaces to at least `width` characters; longer text is left whole."""
     return F.concat(text, F.repeat(F.lit(" "), width - F.length(text)))

@@ -1,6 +1,7 @@
 """Crawlers recognised by what they request, so that those with an ordinary agent are found too."""
 
 import json
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -33,6 +34,8 @@ CLIENT_FIGURES = {
     "seconds per hit": "(unix_seconds(max(ts)) - unix_seconds(min(ts))) / count(*)",
 }
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -92,7 +95,9 @@ def learn_crawlers(hits: DataFrame, model_path: str) -> DataFrame:
     model = train(profiles)
     model.save(f"{model_path}/model")
     scores = score(model, profiles)
-    Location(hits.sparkSession, f"{model_path}/quality.json").write_text(json.dumps(asdict(held_out_quality(scores))))
+    quality = held_out_quality(scores)
+    Location(hits.sparkSession, f"{model_path}/quality.json").write_text(json.dumps(asdict(quality)))
+    _log.info("saved a crawler model of %s in %s", quality, model_path)
     return scores
 
 

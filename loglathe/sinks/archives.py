@@ -61,7 +61,7 @@ class ArchiveStore:
         sized = materialize(lines.withColumn("size", F.expr("octet_length(line) + 1")))
         number = "1"
         if not sized.groupBy(*log).agg(F.expr("sum(size) > min(max_bytes) AS overflows")).where("overflows").isEmpty():
-            sized, number = materialize(with_byte_offsets(sized, log)), "offset DIV max_bytes + 1"
+            sized, number = with_byte_offsets(sized, log), "offset DIV max_bytes + 1"
         return sized.withColumn("archive", F.expr(f"concat_ws('-', period, format_string('%06d', {number}))"))
 
     def contents(self) -> DataFrame:

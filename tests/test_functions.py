@@ -9,7 +9,7 @@ from loglathe.functions import time
 from loglathe.functions.geo import geohash, ipv4_number
 from loglathe.functions.sql import string_literal
 from loglathe.functions.tags import has_tag, with_tags
-from loglathe.functions.text import ascii_lower, pad_right, phrase_count, without_carriage_return
+from loglathe.functions.text import ascii_lower, pad_right, phrase_count, upper_case, without_carriage_return
 from tests.brute_force import bisected_geohash
 from tests.support import tuples, utc
 
@@ -109,6 +109,7 @@ def test_text_helpers(spark):
     check(spark, without_carriage_return, {"a\r": "a", "a\r\r": "a\r", "\r": "", "a\rb": "a\rb", None: None})
     face = "\N{GRINNING FACE}"
     check(spark, lambda text: pad_right(text, 3), {"": "   ", face: f"{face}  ", "long": "long"})
+    check(spark, upper_case, {"Warn": "WARN", "\N{LATIN SMALL LETTER SHARP S}e": "SSE", None: None})
     check(spark, ascii_lower, {"WARN": "warn", "\N{KELVIN SIGN}": "\N{KELVIN SIGN}"})
 
 

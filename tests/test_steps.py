@@ -21,6 +21,8 @@ from loglathe.operators.processors import (
 )
 from loglathe.operators.routing import Routes
 from loglathe.operators.steps import StepError, check_steps, run_steps
+from loglathe.queries.processing import NESTED_HIT_NAMES
+from loglathe.sources.schemas import HITS
 from tests.support import plan_of, records, tuples, utc
 
 
@@ -151,6 +153,13 @@ def test_faulty_steps_are_found_from_the_schema(spark, step):
         check_steps(spark, "a string", [step])
 
 
+def test_migrated_hits_lose_the_old_names_and_keep_the_rest(spark):
+    migrated = check_steps(spark, HITS, NESTED_HIT_NAMES)
+    untouched = ["hit_id", "ts", "ingested_at", "auth", "verb", "request", "httpversion", "bytes", "referrer", "tags"]
+    assert migrated.names == [*untouched, "client", "http", "service", "summary"]
+    assert migrated["client"].dataType.names == ["ip", "os", "place"]
+
+
 def test_the_plan_grows_in_step_with_the_list(spark):
     def plan_size(count):
         steps = [AddTags([f"t{at}"], "meta.tags", when=f"size(meta.tags) != {at}") for at in range(count)]
