@@ -15,6 +15,7 @@ from loglathe.operators.buckets import (
     terms,
 )
 from loglathe.operators.ranking import page, top_per_parent
+from loglathe.plans.lineage import materialize
 from loglathe.reports.panels import hits_by_city
 
 
@@ -32,11 +33,15 @@ def request_terms(hits: DataFrame) -> DataFrame:
 
 
 def visitor_drill_down(hits: DataFrame, size: int = 5) -> DataFrame:
-    """From country to city to operating system, each level ranked by distinct visitors."""
+    """From country to city to operating system, each level ranked by distinct visitors.
+
+    The hits are read once, into the distinct combinations that all three levels then count.
+    """
     levels = {"country": "geoip.country_name", "city": "geoip.city_name", "os": "useragent.os"}
-    buckets = [terms(name, field, size, order_by="visitors") for name, field in levels.items()]
-    return breakdown(hits, buckets, visitors=cardinality("clientip")).select(
-        "country", "city", "os", "country_visitors", "city_visitors", "visitors"
+    seen = materialize(hits.select(*levels.values(), "clientip").toDF(*levels, "clientip").distinct())
+    buckets = [terms(name, name, size, order_by="visitors") for name in levels]
+    return breakdown(seen, buckets, visitors=cardinality("clientip")).select(
+        *levels, "country_visitors", "city_visitors", "visitors"
     )
 
 

@@ -2,8 +2,8 @@
 
 import inspect
 import json
+import math
 from collections import defaultdict
-from datetime import timedelta
 
 import pytest
 
@@ -66,8 +66,8 @@ def test_visitor_summary_rollup(spark, data):
     found = records(QUERIES["visitor_summary_rollup"](spark, data))
     assert sorted(row["day"] for row in found) == sorted(days)
     for row in found:
-        for column, reach in (("day_visitors", 0), ("week_visitors", 6), ("total_visitors", 9999)):
-            covered = (seen for day, seen in days.items() if row["day"] - timedelta(reach) <= day <= row["day"])
+        for column, reach in (("day_visitors", 0), ("week_visitors", 6), ("total_visitors", math.inf)):
+            covered = (seen for day, seen in days.items() if 0 <= (row["day"] - day).days <= reach)
             assert near(row[column], len(set().union(*covered)))
 
 
