@@ -118,7 +118,7 @@ def _counts(text: Column, stop_words: list[str], has_list: Column) -> Column:
     def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_digits": F.regexp_count(text, F.lit("[0-9]")),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
@@ -142,19 +142,27 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting puts equal windows side by side."""
+    """How many words lie in a window that occurs twice.
+
+    Windows are first compared as numbers, with a hash in the upper half and their start in the lower.
+    Only those that have a twin there are spelled out and compared as text.
+    """
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("window"), start.alias("start"))
+
     starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
+    hashed = F.transform(starts, lambda at: F.shiftleft(F.xxhash64(F.slice(words, at, REPEAT_WINDOW)), 32) + at)
+    suspects = F.transform(_twins(hashed, lambda packed: F.shiftright(packed, 32)), spelled)
+    repeated = _twins(suspects, lambda entry: entry.window).start
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.sequence(at, at + REPEAT_WINDOW - 1)))))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry.window.isin(F.get(ordered, place - 1).window, F.get(ordered, place + 1).window)
 
-        spans = F.transform(F.filter(ordered, has_twin).start, lambda at: F.sequence(at, at + (REPEAT_WINDOW - 1)))
-        return F.size(F.array_distinct(F.flatten(spans)))
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key` with another. Sorting must put those side by side."""
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, place: F.struct(window.alias("window"), place.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(F.sort_array(placed), covered))
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: key(entry).isin([key(F.get(ordered, at + by)) for by in (-1, 1)]))
 
-    return _let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))), count)
+    return _let(F.sort_array(entries), beside_a_twin)
