@@ -58,7 +58,7 @@ class Rename(Step):
             return Effect(events)
         value = _required(events, self.source)
         problems = [] if self.ignore_missing else [value.isNull()]
-        if _has(events, self.target):
+        if _has(events, self.target) and not self.target.startswith(f"{self.source}."):
             problems.append(value.isNotNull() & field(self.target).isNotNull())
             value = F.coalesce(value, field(self.target))
         reason = f"{self.source} is missing or {self.target} is taken"
