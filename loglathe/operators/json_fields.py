@@ -1,5 +1,6 @@
 """Declared fields from JSON text, however their keys are spelled."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -30,8 +31,8 @@ STRING = JsonKind("variant", "if(schema_of_variant({0}) = 'STRING', string({0}),
 
 # `from_json` ignores whatever follows the first value and returns what it got from a cut line.
 # So the text is parsed as the first of two array elements: it is one whole value exactly if the
-# parser finds the end marker as the second.
-_ITEMS, _END, _MISFIT = "_loglathe_items", "_loglathe_end", "_misfit"
+# parser finds the end marker, which no text can know, as the second.
+_ITEMS, _END, _MISFIT = "_loglathe_items", f"_end_{uuid.uuid4().hex}", "_misfit"
 _BEFORE, _AFTER = f'{{"{_ITEMS}":[', f',{{"{_END}":true}}]}}'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISFIT}
 
@@ -59,20 +60,29 @@ def decode_json(
     body = F.regexp_replace(text, _UP_TO_NEXT_NUMBER + _JSON_NUMBER, '$1"$2"') if verbatim_numbers else text
     wrapped = F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.concat(F.lit(_BEFORE), body, F.lit(_AFTER)))
 
-    complete = F.expr(f"size(_parsed.{_ITEMS}) = 2 AND get(_parsed.{_ITEMS}, 1).{_END}")
-    # A misfit is a syntax error, or just a scalar where an object was declared. Only for those
-    # rare rows a second parse, which declares nothing, tells the two apart.
-    sound = F.expr(f"_parsed.{_MISFIT} IS NULL") | _parse(wrapped, {})[_MISFIT].isNull()
-    parsed = df.withColumn("_parsed", _parse(wrapped, decoded_types)).withColumn(
-        "_parsed", F.when(complete & sound, F.expr(f"_parsed.{_ITEMS}[0]"))
-    )
+    # A misfit is a syntax error, or just a scalar where an object was declared. Only those rare rows
+    # are parsed again, with the objects of one depth as text. That tells the two apart, and shows
+    # where a scalar has replaced an earlier object with the same key.
+    fits = f"_parsed.{_MISFIT} IS NULL"
+    again = {}
+    for depth in range(1, max([2, *map(len, decoded_types)])):
+        objects = {keys[:depth]: "string" for keys in decoded_types if len(keys) > depth}
+        again[f"_depth{depth}"] = F.when(~F.expr(fits), _parse(wrapped, objects))
+    parsed = df.withColumn("_parsed", _parse(wrapped, decoded_types)).withColumns(again)
+
+    def spelled(keys: tuple[str, ...]) -> str:
+        value = f"get(_parsed.{_ITEMS}, 0).{field_path(keys)}"
+        parents = (f"get(_depth{depth}.{_ITEMS}, 0).{field_path(keys[:depth])}" for depth in range(1, len(keys)))
+        replaced = " OR ".join(f"NOT startswith({parent}, '{{')" for parent in parents)
+        return f"if({replaced}, NULL, {value})" if replaced else value
 
     members = []
     for path, kind in fields.items():
-        choices = ", ".join(f"_parsed.{field_path(keys)}" for keys in spellings[path])
+        choices = ", ".join(map(spelled, spellings[path]))
         members.append(f"{kind.result.format(f'coalesce({choices})')} AS {identifier(path)}")
-    value = F.expr(f"if(_parsed IS NULL, NULL, struct({', '.join(members)}))")
-    return compute_once(parsed, target, value).drop("_parsed")
+    complete = f"size(_parsed.{_ITEMS}) = 2 AND get(_parsed.{_ITEMS}, 1).{_END}"
+    value = F.expr(f"if({complete} AND _depth1.{_MISFIT} IS NULL, struct({', '.join(members)}), NULL)")
+    return compute_once(parsed, target, value).drop("_parsed", *again)
 
 
 def _spellings(path: str) -> list[tuple[str, ...]]:

@@ -24,7 +24,7 @@ SELECT file_id, line_no, host, read_at, original,
        coalesce(nullif(p['cluster.uuid'], ''), p['search.cluster.uuid']) AS cluster_uuid,
        coalesce(nullif(p['node.name'], ''), p['search.node.name']) AS node_name,
        coalesce(nullif(p['node.id'], ''), p['search.node.id']) AS node_id,
-       if(kind = 'young', y.rest, text) AS message,
+       if(kind = 'young' AND is_object, y.rest, text) AS message, if(kind = 'young', y.rest, text) AS gc_message,
        p['error.stack_trace'] AS stack_trace,
        if(is_object, p['error.message'], 'Error while parsing JSON') AS error_message,
        kind, nullif(o.seq, '') AS overhead_seq,
