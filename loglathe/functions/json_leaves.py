@@ -1,30 +1,36 @@
 """The leaves of JSON objects that no schema describes.
 
-Spark has no function that descends to any depth, so these run in Python on Arrow batches. Each
-gives an array of structs, or null where the text is not a JSON object. A leaf is any value but
-an object, and its `field` is its path of keys joined by dots. Of duplicate keys the last counts.
+Each function gives an array of structs, or null where the text is not a JSON object. A leaf is any
+value but an object, at any depth, and its `field` is its path of keys joined by dots. Of duplicate
+keys the last counts.
+
+Numbers and types are read in the JVM. Only the texts that a variant cannot stand for go on to Python:
+malformed ones, very deep ones, and those with a key or path twice. Values as written always need Python.
 """
 
-import json
 import sys
+import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The helpers travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+from loglathe.functions.json_text import Number, decode_object, encode, leaves, strict_decoder
+from loglathe.plans.barrier import compute_once
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Ends each key of a `path`. JSON escapes it, so no escaped key holds it.
+KEY_END = "\x01"
 
-_Leaves = list[tuple[str, int, Any]]
-_TYPE_NAMES = {str: "string", _Number: "number", bool: "boolean", list: "array", type(None): "null"}
+_NATIVE_DEPTH = 5
+_Leaves = Iterable[tuple[tuple[str, ...], Any]]
+_TYPE_NAMES = {str: "string", Number: "number", bool: "boolean", list: "array", type(None): "null"}
+_VARIANT_TYPE = """coalesce(try_element_at(map('STR', 'string', 'BOO', 'boolean', 'ARR', 'array', 'VOI', 'null'),
+    left(schema_of_variant(leaf.value), 3)), 'number')"""
 
 
 def leaf_values(text: Column | str) -> Column:
@@ -33,92 +39,115 @@ def leaf_values(text: Column | str) -> Column:
     A dotted key beats its nested spelling. An array's values are joined by line feeds.
     """
 
-    def choose(leaves: _Leaves) -> Iterable[tuple[str, str]]:
-        leaves.sort(key=lambda leaf: -leaf[1])
-        return {field: _as_text(value) for field, _, value in leaves if value is not None}.items()
+    def choose(found: _Leaves) -> Iterable[tuple[str, str]]:
+        deepest_first = sorted(found, key=lambda leaf: -len(leaf[0]))
+        return {".".join(keys): _as_text(value) for keys, value in deepest_first if value is not None}.items()
 
-    return _per_object(text, choose, "value", pa.string())
+    return _per_object(text, choose, "field", "value", pa.string())
 
 
-def leaf_numbers(text: Column | str) -> Column:
-    """`field` and `value` of every number outside arrays. Of two spellings the last counts."""
+def leaf_json(text: Column | str) -> Column:
+    """`path` (the escaped keys, each followed by `KEY_END`) and `json` of every leaf that is not null, in order."""
 
-    def choose(leaves: _Leaves) -> Iterable[tuple[str, float]]:
-        last = {field: value for field, _, value in leaves}
-        return [(field, float(value)) for field, value in last.items() if type(value) is _Number]
+    def choose(found: _Leaves) -> Iterable[tuple[str, str]]:
+        present = ((keys, value) for keys, value in found if value is not None)
+        return [("".join(encode(key)[1:-1] + KEY_END for key in keys), encode(value)) for keys, value in present]
 
-    return _per_object(text, choose, "value", pa.float64())
+    return _per_object(text, choose, "path", "json", pa.string())
 
 
-def leaf_types(text: Column | str) -> Column:
-    """The distinct pairs of `field` and `json_type`."""
+def with_leaf_numbers(df: DataFrame, text: str, target: str) -> DataFrame:
+    """Add `target`: `field` and `value` of every number outside arrays. Of two spellings the last counts."""
 
-    def choose(leaves: _Leaves) -> Iterable[tuple[str, str]]:
-        return dict.fromkeys((field, _TYPE_NAMES[type(value)]) for field, _, value in leaves)
+    def choose(found: _Leaves) -> Iterable[tuple[str, float]]:
+        last = {".".join(keys): value for keys, value in found}
+        return [(field, float(value)) for field, value in last.items() if type(value) is Number]
 
-    return _per_object(text, choose, "json_type", pa.string())
+    numbers = f"filter(_leaves, leaf -> {_VARIANT_TYPE} = 'number')"
+    native = f"transform({numbers}, leaf -> struct(leaf.field AS field, double(leaf.value) AS value))"
+    return _with_leaves(df, text, target, native, lambda rest: _per_object(rest, choose, "field", "value", pa.float64()))
 
 
-def _per_object(
-    text: Column | str, choose: Callable[[_Leaves], Iterable[tuple]], name: str, value_type: pa.DataType
-) -> Column:
-    def json_leaves(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(
-            object_pairs_hook=_last_keys, parse_int=_Number, parse_float=_Number, parse_constant=_reject
-        )
-        pairs, offsets, unreadable = [], [0], []
-        for line in texts.to_pylist():
-            try:
-                document = decoder.decode(line or "")
-                if type(document) is dict:
-                    pairs.extend(choose(_collect_leaves(document, "", 0, [])))
-            except (ValueError, RecursionError):
-                document = None
-            offsets.append(len(pairs))
-            unreadable.append(type(document) is not dict)
-        columns = [_column([pair[0] for pair in pairs], pa.string()), _column([pair[1] for pair in pairs], value_type)]
-        entries = pa.StructArray.from_arrays(columns, names=["field", name])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries, mask=pa.array(unreadable, pa.bool_()))
+def with_leaf_types(df: DataFrame, text: str, target: str) -> DataFrame:
+    """Add `target`: the distinct pairs of `field` and `json_type`."""
 
-    return F.arrow_udf(json_leaves, f"array<struct<field: string, {name}: {value_type}>>")(text)
+    def choose(found: _Leaves) -> Iterable[tuple[str, str]]:
+        return dict.fromkeys((".".join(keys), _TYPE_NAMES[type(value)]) for keys, value in found)
 
+    def in_python(rest: Column) -> Column:
+        return _per_object(rest, choose, "field", "json_type", pa.string())
 
-def _reject(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+    native = f"transform(_leaves, leaf -> struct(leaf.field AS field, {_VARIANT_TYPE} AS json_type))"
+    return _with_leaves(df, text, target, native, in_python)
 
 
-def _last_keys(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
-    """An object's members, each with the value and in the place of its last occurrence."""
-    members = dict(pairs)
-    if len(members) < len(pairs):
-        for key, _ in pairs:
-            members[key] = members.pop(key)
-    return members
+def variant_leaves(text: Column) -> Column:
+    """`field` and variant `value` of every leaf, or null for a text that has to be left to Python."""
 
+    def members(prefix: Column, inner: Column) -> Column:
+        def member(entry: Column) -> Column:
+            field, inner = F.concat(prefix, entry.key), entry.value.try_cast("map<string, variant>")
+            return F.struct(field.alias("field"), entry.value.alias("value"), inner.alias("inner"))
 
-def _collect_leaves(members: dict[str, Any], prefix: str, depth: int, leaves: _Leaves) -> _Leaves:
-    for key, value in members.items():
-        if type(value) is dict:
-            _collect_leaves(value, f"{prefix}{key}.", depth + 1, leaves)
-        else:
-            leaves.append((prefix + key, depth, value))
-    return leaves
+        return F.transform(F.map_entries(inner), member)
+
+    def opened(node: Column) -> Column:
+        return F.coalesce(members(F.concat(node.field, F.lit(".")), node.inner), F.array(node))
+
+    def one_level_down(found: Column) -> Column:
+        has_objects = F.exists(found, lambda node: node.inner.isNotNull())
+        return F.when(has_objects, F.flatten(F.transform(found, opened))).otherwise(found)
+
+    def if_finished(found: Column) -> Column:
+        is_unique = F.size(F.array_distinct(found.field)) == F.size(found)
+        return F.when(is_unique & F.forall(found, lambda node: node.inner.isNull()), found)
+
+    # The parser ignores whatever follows the first value, so the text has to be followed by a mark of ours.
+    mark = uuid.uuid4().hex
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]'))).try_cast("array<variant>")
+    whole = F.filter(F.array(pair), lambda both: F.get(both, 1).try_cast("string") == mark)
+    found = members(F.lit(""), F.get(whole, 0)[0].try_cast("map<string, variant>"))
+    for _ in range(_NATIVE_DEPTH - 1):
+        found = F.transform(F.array(found), one_level_down)[0]
+    return F.transform(F.array(found), if_finished)[0]
+
+
+def _with_leaves(df: DataFrame, text: str, target: str, native: str, rest: Callable[[Column], Column]) -> DataFrame:
+    walked = compute_once(df, "_leaves", variant_leaves(F.col(text)))
+    chosen = compute_once(walked, "_native", F.expr(native)).drop("_leaves")
+    left_over = F.when(F.col("_native").isNull(), F.col(text))
+    return compute_once(chosen, target, F.coalesce("_native", rest(left_over))).drop("_native")
+
+
+def _per_object(
+    text: Column | str, choose: Callable[[_Leaves], Iterable[tuple]], key: str, name: str, value_type: pa.DataType
+) -> Column:
+    def json_leaves(texts: pa.Array) -> pa.Array:
+        decoder, pairs, offsets, unreadable = strict_decoder(), [], [0], []
+        for line in texts.to_numpy(zero_copy_only=False):
+            document = decode_object(line, decoder)
+            if document:
+                pairs.extend(choose(leaves(document)))
+            offsets.append(len(pairs))
+            unreadable.append(document is None)
+        columns = [_column([pair[0] for pair in pairs], pa.string()), _column([pair[1] for pair in pairs], value_type)]
+        entries = pa.StructArray.from_arrays(columns, names=[key, name])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries, mask=pa.array(unreadable, pa.bool_()))
+
+    return F.arrow_udf(json_leaves, f"array<struct<{key}: string, {name}: {value_type}>>")(text)
 
 
 def _as_text(value: Any) -> str:
     if isinstance(value, str):
         return value
-    if type(value) is list:
-        return "\n".join(_as_text(element) for element in value if element is not None)
-    return _as_json(value)
-
-
-def _as_json(value: Any) -> str:
-    if type(value) is dict:
-        return "{" + ",".join(f"{_as_json(key)}:{_as_json(inner)}" for key, inner in value.items()) + "}"
-    if type(value) is list:
-        return "[" + ",".join(map(_as_json, value)) + "]"
-    return value if type(value) is _Number else json.dumps(value, ensure_ascii=False)
+    lines, pending = [], [value]
+    while pending:
+        value = pending.pop()
+        if type(value) is list:
+            pending += [element for element in reversed(value) if element is not None] or [""]
+        else:
+            lines.append(value if isinstance(value, str) else encode(value))
+    return "\n".join(lines)
 
 
 def _column(values: list, value_type: pa.DataType) -> pa.Array:

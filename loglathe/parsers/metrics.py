@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglathe.functions.json_leaves import leaf_numbers
+from loglathe.functions.json_leaves import with_leaf_numbers
 from loglathe.operators.json_fields import NUMBER, JsonKind, decode_json
 from loglathe.operators.policy import select_streams
 
@@ -15,16 +15,13 @@ def enabled_snapshots(snapshots: DataFrame, policy: DataFrame) -> DataFrame:
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add `numbers`: every number in the payload with its dotted path; null if it is unreadable."""
-    return snapshots.withColumn("numbers", leaf_numbers("payload"))
+    return with_leaf_numbers(snapshots, "payload", "numbers")
 
 
 def measurements(decoded: DataFrame) -> DataFrame:
     """One row per decoded snapshot and number: `snapshot_id`, `metric`, `ts`, `host`, `dataset`, `value`."""
-    # The inner form would make Spark add a filter for empty arrays, which decodes the payload again.
-    numbers = decoded.select("snapshot_id", "polled_at", "host", "dataset", F.inline_outer("numbers"))
-    return numbers.where("field IS NOT NULL").selectExpr(
-        "snapshot_id", "field AS metric", "polled_at AS ts", "host", "dataset", "value"
-    )
+    numbers = decoded.select("snapshot_id", "polled_at", "host", "dataset", F.inline("numbers"))
+    return numbers.selectExpr("snapshot_id", "field AS metric", "polled_at AS ts", "host", "dataset", "value")
 
 
 def unreadable_snapshots(decoded: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglathe.functions.json_leaves import leaf_types, leaf_values
+from loglathe.functions.json_leaves import leaf_values, with_leaf_types
 from loglathe.parsers.failures import JSON_FAILURE
 
 
@@ -38,7 +38,8 @@ def field_census(lines: DataFrame) -> DataFrame:
     """
     same_field = Window.partitionBy("dataset", "field")
     return (
-        lines.select(F.expr("coalesce(dataset, '(none)') AS dataset"), F.inline(leaf_types("message")))
+        with_leaf_types(lines, "message", "types")
+        .select(F.expr("coalesce(dataset, '(none)') AS dataset"), F.inline("types"))
         .groupBy("dataset", "field", "json_type")
         .agg(F.expr("count(*) AS lines"))
         .withColumn("conflict", F.expr("count_if(json_type != 'null')").over(same_field) > 1)

@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loglathe.functions.json_leaves import leaf_numbers, leaf_types, leaf_values
+from loglathe.functions.json_leaves import leaf_values, variant_leaves, with_leaf_numbers, with_leaf_types
 from loglathe.operators.json_fields import LINES, NUMBER, STRING, TEXT, decode_json
 from loglathe.reports.schemaless import field_census, merged_fields
 from tests.rows import lines
@@ -37,7 +37,7 @@ def test_only_one_whole_object_counts_as_json(spark):
     fields = {"a.b": TEXT, "e": NUMBER, "g.h": STRING}
     for options in ({}, {"verbatim_numbers": True}):
         assert dict(zip(texts, (doc is not None for doc in decoded(spark, texts, fields, **options)))) == expected
-    assert dict(tuples(lines(spark, texts).select("message", leaf_types("message").isNotNull()))) == expected
+    assert dict(tuples(with_leaf_types(lines(spark, texts), "message", "a"), "message", "a IS NOT NULL")) == expected
 
 
 def test_spellings_and_duplicates(spark):
@@ -84,7 +84,7 @@ def test_leaves_at_any_depth(spark):
     text = r"""{"a.b": 1.50, "a": {"b": 2, "c": "{\"x\": 1}", "e": {}}, "n": 1, "n": null,
                 "l": ["x", [1, true], {"y": 1e2}]}"""
     df = lines(spark, [text, deep, '{"half": "\\ud800"}', None])
-    values, numbers = zip(*tuples(df.select(leaf_values("message").alias("a"), leaf_numbers("message").alias("b"))))
+    values, numbers = zip(*tuples(with_leaf_numbers(df, "message", "b").select(leaf_values("message").alias("a"), "b")))
     assert dict(values[0]) == {"a.b": "1.50", "a.c": '{"x": 1}', "l": 'x\n1\ntrue\n{"y":1e2}'}
     assert dict(numbers[0]) == {"a.b": 2.0}
     assert numbers[1] == ((".".join("k" * 200), 1.0),)
