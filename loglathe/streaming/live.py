@@ -23,15 +23,16 @@ class LiveView:
     """`aggregate` groups a stream by `keys`; `present` finishes the stored rows when they are read.
 
     Rankings and comparisons across keys belong in `present`, since any batch can change them.
-    Every batch commits all `state_partitions`, so they should suit the number of keys and not the
-    size of the cluster: events are aggregated before they get there. The first start fixes them.
+    Every batch commits all `state_partitions`, so a view with a few keys per day wants few. None
+    stands for the session's shuffle partitions, for keys that grow with the data. The first start
+    fixes the number.
     """
 
     name: str
     keys: Sequence[str]
     aggregate: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame] | None = None
-    state_partitions: int = 4
+    state_partitions: int | None = 4
 
     def start(self, stream: DataFrame, table: str, state: str, every: str | None = None) -> StreamingQuery:
         """Keep the table at the path `table` current. Each batch writes only the rows it changed."""
@@ -41,7 +42,8 @@ class LiveView:
                 # The aggregation's state advances only if its batch is computed.
                 changed.write.format("noop").mode("append").save()
 
-        with configured(stream.sparkSession, {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with configured(stream.sparkSession, settings):
             return start_stream(self.aggregate(stream), self.name, state, store, every, output_mode="update")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
@@ -107,7 +109,7 @@ def unique_visitors_view() -> LiveView:
     return LiveView("unique-visitors", ["day"], aggregate)
 
 
-def node_health_view(service: str = DEFAULT_SERVICE, state_partitions: int = 8) -> LiveView:
+def node_health_view(service: str = DEFAULT_SERVICE, state_partitions: int | None = None) -> LiveView:
     """From JSON server lines: each host's daily warnings, errors and garbage collection reports."""
 
     def aggregate(lines: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def node_health_view(service: str = DEFAULT_SERVICE, state_partitions: int = 8)
     return LiveView("node-health", ["host", "day"], aggregate, state_partitions=state_partitions)
 
 
-def source_status_view(timeout_seconds: int = INACTIVITY_TIMEOUT, state_partitions: int = 8) -> LiveView:
+def source_status_view(timeout_seconds: int = INACTIVITY_TIMEOUT, state_partitions: int | None = None) -> LiveView:
     """From metric snapshots: each host's latest one, and whether the host has gone `silent`."""
 
     def aggregate(snapshots: DataFrame) -> DataFrame:

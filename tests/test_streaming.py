@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from loglathe.functions.time import HOUR
 from loglathe.operators.buckets import count
-from loglathe.operators.policy import MAX_DATASETS, PolicyError, select_streams
+from loglathe.operators.policy import LONGEST_FILTER, PolicyError, select_streams
 from loglathe.queries.definitions import defining_sql
 from loglathe.sinks.event_table import EventTable, Warehouse
 from loglathe.sources import schemas
@@ -117,7 +117,7 @@ def test_a_faulty_policy_starts_nothing(spark, tmp_path, rules):
         Collection(f"{tmp_path}/targets", f"{tmp_path}/state").run(policy, {})
 
 
-@pytest.mark.parametrize("datasets", [10, 2 * MAX_DATASETS + 10])
+@pytest.mark.parametrize("datasets", [10, 2 * LONGEST_FILTER + 10])
 def test_streams_are_selected_by_a_policy_of_any_length(spark, datasets):
     policy = spark.range(datasets).selectExpr("string(id) AS dataset", "'metrics' AS kind", "id % 2 = 1 AS enabled")
     polled = snapshots(spark, [{"dataset": name} for name in ("0", "1", str(datasets - 1), "other", None)])
