@@ -37,8 +37,9 @@ def merge_deliveries(table: EventTable, envelopes: DataFrame, load_id: str) -> b
     """
     if table.has_load(load_id):
         return False
-    new_lines = table.unseen(envelopes.dropDuplicates(list(SOURCE_POSITION)), SOURCE_POSITION)
-    return table.append(new_lines.withColumn("event_date", utc_date("shipped_at")), load_id)
+    # A redelivered line is a copy, so it only has to be looked for under its own day.
+    dated = envelopes.dropDuplicates(list(SOURCE_POSITION)).withColumn("event_date", utc_date("shipped_at"))
+    return table.append(table.unseen(dated, ("event_date", *SOURCE_POSITION)), load_id)
 
 
 class DailyTraffic:

@@ -8,7 +8,7 @@ from loglathe.functions.time import utc_date
 from loglathe.ingest.job import IngestJob
 from loglathe.parsers.metrics import decode_snapshots, enabled_snapshots, measurements, unreadable_snapshots
 from loglathe.plans.lineage import materialize
-from loglathe.sinks.event_table import EventTable
+from loglathe.sinks.event_table import EventTable, unseen_in
 from loglathe.sources.envelopes import MetricSnapshots
 from loglathe.sources.landing import Source
 from loglathe.sources.schemas import STREAM_POLICY
@@ -36,11 +36,11 @@ class MetricIngest(IngestJob):
         measured, quarantine = self.measurements(spark), self.quarantine(spark)
 
         def store(snapshots: DataFrame, load_id: str) -> None:
-            decoded = materialize(decode_snapshots(enabled_snapshots(snapshots, policy)))
-            numbers = measurements(decoded).withColumn("event_date", utc_date("ts"))
-            unreadable = unreadable_snapshots(decoded).withColumn("event_date", utc_date("polled_at"))
-            measured.append(measured.unseen(numbers, _SNAPSHOT_KEY), load_id)
-            quarantine.append(quarantine.unseen(unreadable, _SNAPSHOT_KEY), load_id)
+            dated = enabled_snapshots(snapshots, policy).withColumn("event_date", utc_date("polled_at"))
+            fresh = unseen_in([measured, quarantine], dated, _SNAPSHOT_KEY)
+            decoded = materialize(decode_snapshots(fresh))
+            measured.append(measurements(decoded).withColumn("event_date", utc_date("ts")), load_id)
+            quarantine.append(unreadable_snapshots(decoded), load_id)
 
         return store
 

@@ -1,6 +1,6 @@
 """Append-only event tables: plain Parquet under `load=<id>/event_date=<day>/`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fnmatch import fnmatchcase
 from urllib.parse import quote, unquote
 
@@ -57,13 +57,18 @@ class EventTable:
                 staged.write_text(schema.toNullable().toDDL())
                 staged.publish_as(self.folder / _SCHEMA_FILE)
 
-    def append(self, events: DataFrame, load_id: str) -> bool:
-        """Store `events` as one load. Return False, and do nothing, if that load is stored."""
+    def append(self, events: DataFrame, load_id: str, attach: Callable[[Location], object] | None = None) -> bool:
+        """Store `events` as one load. Return False, and do nothing, if that load is stored.
+
+        `attach` may add files, whose names start with `_`, to the load's folder before it becomes visible.
+        """
         if self.has_load(load_id):
             return False
         self.declare(events.schema)
         with self.folder.staging() as staged:
             _write(events, staged, self.partition_by)
+            if attach:
+                attach(staged)
             return staged.publish_as(self.folder.load(load_id))
 
     def read(self, load_ids: Sequence[str] | None = None) -> DataFrame:
@@ -89,16 +94,20 @@ class EventTable:
         return compacted
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose non-null `keys` are not in the table yet.
+        """The rows whose non-null `keys` are not in the table yet; see `unseen_in`."""
+        return unseen_in([self], rows, keys)
 
-        Stored keys are read only between the lowest and highest first key of `rows`. Lead with a
-        day or an id that grows over time, and most of the table is skipped.
-        """
-        if not self.exists():
-            return rows
-        lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        stored = self.read().where(F.col(keys[0]).between(lowest, highest)).select(*keys)
-        return rows.join(stored, list(keys), "left_anti")
+
+def unseen_in(tables: Sequence[EventTable], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null `keys`, of which the first is a day, are in none of the tables yet.
+
+    Only the days that `rows` have are read, so a straggler costs one more day and not all days since.
+    """
+    tables = [table for table in tables if table.exists()]
+    days = [row[0] for row in rows.select(keys[0]).distinct().collect()] if tables else []
+    for table in tables:
+        rows = rows.join(table.read().where(F.col(keys[0]).isin(days)).select(*keys), list(keys), "left_anti")
+    return rows
 
 
 class Warehouse:
