@@ -3,14 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglathe.functions.layouts import Layout, app_text, json_line, layout_by, server_text
 from loglathe.operators.combine import union_all
 from loglathe.operators.loggers import ROOT, LoggerRule, ServiceLogging, fan_out, filter_levels
 from loglathe.operators.repeats import WARNING_KEYS, first_of_each
-from loglathe.operators.retention import retain_by_size, retain_newest
+from loglathe.operators.retention import retain_by_size
 from loglathe.plans.lineage import materialize
 from loglathe.sinks.archives import ArchiveStore
 from loglathe.sinks.event_table import EventTable
@@ -96,6 +96,7 @@ class LogArchives:
         self.setup = setup
         self.store = ArchiveStore(spark, path, keys=["host", "sink"])
         self.expiry_lists = EventTable(spark, f"{path}/expired", partition_by=())
+        self._warnings = EventTable(spark, f"{path}/warnings", partition_by=())
 
     def run(self, records: DataFrame, load_id: str) -> None:
         """Archive a load, then store under its id the list of all files that are now past retention."""
@@ -103,14 +104,20 @@ class LogArchives:
         self.expiry_lists.append(self.expired(), load_id)
 
     def write(self, records: DataFrame, load_id: str) -> None:
-        """Filter by level, route by logger, suppress repeats within the load and write the archives."""
+        """Filter by level, route by logger, suppress repeats and write the archives.
+
+        Of a repeated warning, the earliest in the first load that has it is kept.
+        """
         sinks = self.setup.sinks
         sink = F.col("sink")
         routed = fan_out(filter_levels(records, self.setup.services), self.setup.services)
         routed = routed.select(*records.columns, "sink").where(sink.isin(list(sinks)))
         limited = sink.isin([name for name, settings in sinks.items() if settings.first_only])
-        warning = F.array(*(F.coalesce(key, F.lit("")) for key in WARNING_KEYS))
-        firsts = first_of_each(routed.where(limited).withColumn("warning", warning), ["host", "sink", "warning"])
+        warning, identity = F.array(*(F.coalesce(key, F.lit("")) for key in WARNING_KEYS)), ["host", "sink", "warning"]
+        firsts = first_of_each(routed.where(limited).withColumn("warning", warning), identity)
+        if self._warnings.exists():
+            firsts = firsts.join(self._warnings.read(), identity, "left_anti")
+        firsts = materialize(firsts)
         limits = F.map_from_arrays(F.lit(list(sinks)), F.lit([settings.max_bytes for settings in sinks.values()]))
         self.store.write(
             routed.where(~limited).unionByName(firsts.select(*routed.columns)),
@@ -119,6 +126,7 @@ class LogArchives:
             max_bytes=limits[sink],
             daily=sink.isin([name for name, settings in sinks.items() if settings.daily]),
         )
+        self._warnings.append(firsts.select(*identity), load_id)
 
     def daily_contents(self) -> DataFrame:
         """How many records the archives hold per host, sink and day, and from when to when."""
@@ -133,12 +141,13 @@ class LogArchives:
         )
 
     def expired(self) -> DataFrame:
-        """The archive files that are past retention. They are listed, not deleted."""
-        keep, files = self.setup.retention, materialize(self.store.listing())
-        sized = files.where(files["sink"].isin(list(keep.sized_sinks)))
-        counted = files.where(files["sink"].isin(list(keep.counted_sinks)))
-        flagged = [
-            retain_by_size(sized, ["host"], keep.max_bytes),
-            retain_newest(counted, ["host", "sink"], keep.max_files),
-        ]
-        return union_all(flagged).where("expired").select("host", "sink", "file_name", "modified", "bytes")
+        """The files of the archives that are past retention. They are listed, not deleted."""
+        keep, files, identity = self.setup.retention, self.store.listing(), ["host", "sink", "archive"]
+        totals = files.groupBy(*identity).agg(F.sum("bytes").alias("bytes"), F.max("modified").alias("modified"))
+        archives = materialize(totals.withColumn("file_name", F.concat_ws("/", "archive", "sink")))
+        sized = retain_by_size(archives.where(F.col("sink").isin(list(keep.sized_sinks))), ["host"], keep.max_bytes)
+        # Archives are numbered as they are filled, so one that holds only stragglers still counts as new.
+        recency = F.row_number().over(Window.partitionBy("host", "sink").orderBy(F.desc("archive")))
+        counted = archives.where(F.col("sink").isin(list(keep.counted_sinks)))
+        flagged = union_all([sized, counted.withColumn("expired", recency > keep.max_files)]).where("expired")
+        return files.join(flagged, identity, "left_semi").select("host", "sink", "file_name", "modified", "bytes")

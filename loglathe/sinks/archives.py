@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.time import cut_to_millis, utc_date
 from loglathe.operators.rollover import with_byte_offsets
+from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
 from loglathe.session import configured
 from loglathe.sinks.event_table import EventTable
@@ -14,11 +15,15 @@ from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
 
 
 class ArchiveStore:
-    """Archives under `files/load=<id>/<keys>/archive=<day>-<number>/`, and a table of their contents."""
+    """Archives under `files/load=<id>/<keys>/archive=<day>-<number>/`, and a table of their contents.
+
+    An archive that several loads fill has a file in each. Gzip files can be joined end to end.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark = spark
         self.keys = list(keys)
+        self._log = [*keys, "period"]
         self._files = Location(spark, f"{path}/files")
         self._contents = EventTable(spark, f"{path}/contents", partition_by=())
 
@@ -27,61 +32,88 @@ class ArchiveStore:
     ) -> None:
         """Archive each record's `line`, in time order, unless this load is archived already.
 
-        The log of each combination of keys rolls over every `max_bytes` of uncompressed text, give
-        or take one record, and with `daily` also at midnight UTC. Each archive is one file and one
-        unit of work, so the busiest log is written by as many tasks as it has archives.
+        The log of each combination of non-null keys goes on where earlier loads left it. It rolls over every
+        `max_bytes` of uncompressed text, give or take one record, and with `daily` also at midnight UTC.
+        Borders are worked out from sizes alone, and the text is then shuffled once. Each file is one unit of
+        work, so the busiest log is written by as many tasks as it has archives.
         """
         if self._contents.has_load(load_id):
             return
+        period = F.coalesce(F.when(F.lit(daily), utc_date("ts").cast("string")), F.lit(""))
         lines = records.select(
-            *self.keys,
-            "ts",
-            "record_id",
-            line.alias("line"),
-            F.when(F.lit(daily), utc_date("ts")).alias("period"),
-            F.lit(max_bytes).alias("max_bytes"),
+            *self.keys, period.alias("period"), "ts", "record_id", line.alias("line"), F.lit(max_bytes).alias("limit")
         )
-        rolled, folders = self._rolled(lines), [*self.keys, "archive"]
+        sizes = materialize(lines.withColumn("size", F.expr("octet_length(line) + 1")).drop("line"))
+        borders, folders = broadcast_if_small(self._borders(sizes)), [*self.keys, "archive"]
         if not self._files.load(load_id).exists():
-            with self._files.staging() as staged, configured(rolled.sparkSession, WRITE_SETTINGS):
-                ordered = rolled.repartition(*folders).sortWithinPartitions(*folders, "ts", "record_id")
+            with self._files.staging() as staged, configured(self.spark, WRITE_SETTINGS):
+                dealt = self._with_archive(lines, borders).repartition(*folders)
+                ordered = dealt.sortWithinPartitions(*folders, "ts", "record_id")
                 ordered.select(*folders, "line").write.partitionBy(*folders).text(staged.path, compression="gzip")
                 staged.publish_as(self._files.load(load_id))
-        contents = rolled.groupBy(*folders, utc_date("ts").alias("day")).agg(
-            F.expr("count(*) AS records"),
-            F.expr("sum(size) AS text_bytes"),
-            cut_to_millis(F.min("ts")).alias("first_ts"),
-            cut_to_millis(F.max("ts")).alias("last_ts"),
+        contents = (
+            self._with_archive(sizes, borders)
+            .groupBy(*folders, "period", utc_date("ts").alias("day"))
+            .agg(
+                F.expr("count(*) AS records"),
+                F.expr("sum(size) AS text_bytes"),
+                cut_to_millis(F.min("ts")).alias("first_ts"),
+                cut_to_millis(F.max("ts")).alias("last_ts"),
+            )
+        )
+        columns = "path string, modificationTime timestamp, length bigint, content binary"
+        files = self._read([load_id], "binaryFile", columns).selectExpr(*folders, "path AS file_name", "length AS bytes")
+        self._contents.append(contents.join(files, folders, "left"), load_id)
+
+    def _borders(self, sizes: DataFrame) -> DataFrame:
+        """Per log, the `number` of the archive that it goes on in, and the first records of `later` ones."""
+        logs = sizes.groupBy(*self._log).agg(F.expr("sum(size) AS added"), F.expr("min(limit) AS limit"))
+        if self._contents.exists():
+            totals = self.contents().groupBy(*self._log).agg(F.expr("sum(text_bytes) AS stored"))
+            logs = logs.join(totals, self._log, "left").fillna(0, ["stored"])
+        else:
+            logs = logs.withColumn("stored", F.lit(0))
+        logs = materialize(logs.withColumn("number", F.expr("stored DIV limit + 1")))
+        rolling = logs.where("stored + added > number * limit").drop("limit")
+        if rolling.isEmpty():
+            return logs.selectExpr(*self._log, "number")
+        # Only the records of these logs have to be put in order.
+        later = (
+            with_byte_offsets(sizes.join(rolling, self._log), self._log)
+            .groupBy(*self._log, F.expr("(stored + offset) DIV limit + 1 AS number"))
+            .agg(F.expr("min(struct(ts, record_id)) AS first"))
+            .groupBy(*self._log)
+            .agg(F.expr("collect_list(struct(first, number)) AS later"))
         )
-        self._contents.append(contents, load_id)
+        return logs.join(later, self._log, "left").select(*self._log, "number", "later")
 
-    def _rolled(self, lines: DataFrame) -> DataFrame:
-        """Add each line's `size` and `archive`. Lines are put in order only if some log needs several."""
-        log = [*self.keys, "period"]
-        sized = materialize(lines.withColumn("size", F.expr("octet_length(line) + 1")))
-        number = "1"
-        if not sized.groupBy(*log).agg(F.expr("sum(size) > min(max_bytes) AS overflows")).where("overflows").isEmpty():
-            sized, number = with_byte_offsets(sized, log), "offset DIV max_bytes + 1"
-        return sized.withColumn("archive", F.expr(f"concat_ws('-', period, format_string('%06d', {number}))"))
+    def _with_archive(self, rows: DataFrame, borders: DataFrame) -> DataFrame:
+        number = "number"
+        if "later" in borders.columns:
+            number = "coalesce(array_max(filter(later, one -> one.first <= struct(ts, record_id)).number), number)"
+        name = F.expr(f"concat_ws('-', nullif(period, ''), format_string('%06d', {number}))")
+        return rows.join(borders, self._log).withColumn("archive", name)
 
     def contents(self) -> DataFrame:
-        """Per load, keys, `archive` and `day`: `records`, `text_bytes`, `first_ts` and `last_ts`."""
+        """Per load, keys, `archive` and `day`: `records`, `text_bytes`, `first_ts`, `last_ts` and the file."""
         return self._contents.read()
 
     def lines(self) -> DataFrame:
         """Every archived `line`, with its load, keys and `archive`."""
-        return self._read("text", "line string", lineSep="\n")
+        return self._read(self._files.load_ids(), "text", "line string", lineSep="\n")
 
     def listing(self) -> DataFrame:
-        """One row per archive: `file_name`, compressed `bytes`, and its last record's time as `modified`."""
-        identity = [LOAD_COLUMN, *self.keys, "archive"]
-        files = self._read("binaryFile", "path string, modificationTime timestamp, length bigint, content binary")
-        last_records = self.contents().groupBy(*identity).agg(F.max("last_ts").alias("modified"))
-        return files.selectExpr(*identity, "path AS file_name", "length AS bytes").join(last_records, identity)
+        """One row per file: its `archive`, `file_name`, compressed `bytes`, and its last record's time as `modified`.
+
+        It comes from the table of contents; no folder is listed.
+        """
+        files = self.contents().groupBy(*self.keys, "archive", "file_name")
+        return files.agg(F.max("bytes").alias("bytes"), F.max("last_ts").alias("modified"))
 
-    def _read(self, file_format: str, columns: str, **options: str) -> DataFrame:
+    def _read(self, load_ids: Sequence[str], file_format: str, columns: str, **options: str) -> DataFrame:
         schema = ", ".join([columns, *(f"{name} string" for name in (LOAD_COLUMN, *self.keys, "archive"))])
         # Without a single archive, Spark would look for the folders' columns inside the files.
-        if not any("=" in name for load_id in self._files.load_ids() for name in self._files.load(load_id).names()):
+        loads = [load.path for load in map(self._files.load, load_ids) if any("=" in name for name in load.names())]
+        if not loads:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.load(self._files.path, file_format, schema, **options)
+        return self.spark.read.load(loads, file_format, schema, basePath=self._files.path, **options)
