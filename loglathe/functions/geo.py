@@ -47,6 +47,16 @@ def grid_cell(lat: Column, lon: Column, precision: int) -> Column:
     )
 
 
+def cell_corner(lat: Column, lon: Column, precision: int) -> Column:
+    """The south-west corner, as `lat` and `lon`, of a point's cell. It lies in that cell."""
+    lon_bits, lat_bits = _axis_bits(precision)
+    corner = F.struct(
+        (_axis_cell(lat, 180.0, lat_bits) * (180 / 2**lat_bits) - 90).alias("lat"),
+        (_axis_cell(lon, 360.0, lon_bits) * (360 / 2**lon_bits) - 180).alias("lon"),
+    )
+    return F.when((F.abs(lat) <= 90) & (F.abs(lon) <= 180), corner)
+
+
 def cell_geohash(cell: Column, precision: int) -> Column:
     """The geohash that names a `grid_cell` of the same precision."""
     lon_bits, lat_bits = _axis_bits(precision)

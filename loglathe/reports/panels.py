@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from loglathe.functions.geo import cell_corner
 from loglathe.functions.time import DAY, bucket_start, utc_text
 from loglathe.operators.buckets import (
     auto_interval,
@@ -25,6 +26,8 @@ from loglathe.operators.combine import union_all
 from loglathe.operators.filters import Match, TimeRange, apply_filters, within
 from loglathe.plans.lineage import materialize
 
+MAP_PRECISION = 2
+
 NOT_OK = Match("response", 200, negate=True)
 KNOWN_DEVICE = Match("useragent.device", "Other", negate=True)
 KNOWN_SYSTEM = Match("useragent.os", "Other", negate=True)
@@ -42,7 +45,7 @@ _SUMMARIES = {
 }
 
 
-def traffic_by_location(hits: DataFrame, precision: int = 2) -> DataFrame:
+def traffic_by_location(hits: DataFrame, precision: int = MAP_PRECISION) -> DataFrame:
     """Hits per map cell."""
     return breakdown(hits, [geohash_grid("geohash", "geoip.location", precision)], hits=_figure(hits, "_hits"))
 
@@ -128,13 +131,14 @@ def _summaries(hits: DataFrame, bucket_seconds: int) -> dict[str, DataFrame]:
     """All `_SUMMARIES` from one scan, each shaped like the hit table.
 
     The first aggregation leaves one row per address, and the second counts those rows. So distinct
-    counts are exact, and yet no summary grows with the number of hits or clients.
+    counts are exact, and yet no summary grows with the number of hits, clients or points.
     """
     fields = [field for summary in _SUMMARIES.values() for field in summary]
     names = " ".join(f"WHEN grouping({summary[0]}) = 0 THEN '{name}'" for name, summary in _SUMMARIES.items())
     ts = bucket_start("ts", bucket_seconds).alias("ts")
     summaries = materialize(
         hits.select(ts, "response", "bytes", "clientip", "geoip.*", "useragent.*")
+        .withColumn("location", cell_corner(F.col("location.lat"), F.col("location.lon"), MAP_PRECISION))
         .groupingSets(list(_SUMMARIES.values()), *fields)
         .agg(F.expr(f"CASE {names} END AS summary"), F.expr("count(*) AS hits"), F.expr("sum(bytes) AS bytes"))
         .groupBy("summary", *(field for field in fields if field not in ("clientip", "ip")))
