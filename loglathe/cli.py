@@ -4,16 +4,27 @@ import argparse
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import MISSING, fields
+from dataclasses import MISSING, Field, fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loglathe.ingest.access import AccessLogIngest, HitStore
 from loglathe.ingest.archiving import LogArchives
-from loglathe.ingest.job import IngestJob, run_jobs
-from loglathe.ingest.logs import AppLogIngest, MultilineIngest, ServerJsonIngest, ServerTextIngest, SyslogIngest
+from loglathe.ingest.families import FamilyIngest, FamilyStore
+from loglathe.ingest.job import IngestJob, TableIngest, run_jobs
+from loglathe.ingest.logs import (
+    AppLogIngest,
+    MultilineIngest,
+    ServerJsonIngest,
+    ServerTextIngest,
+    SyslogFileIngest,
+    SyslogIngest,
+)
 from loglathe.ingest.metrics import MetricIngest
+from loglathe.ingest.policy_files import FileCollection
+from loglathe.ingest.rotating import collect_rotating
+from loglathe.ingest.schemaless import SchemalessIngest
 from loglathe.ingest.text_files import TextFileShipping
 from loglathe.operators.filters import Match, TimeRange
 from loglathe.queries.catalog import all_queries
@@ -28,6 +39,9 @@ from loglathe.streaming.runner import await_streams
 INGEST_JOBS: dict[str, type[IngestJob]] = {
     "access": AccessLogIngest,
     "syslog": SyslogIngest,
+    "syslog-files": SyslogFileIngest,
+    "family": FamilyIngest,
+    "json": SchemalessIngest,
     "server-json": ServerJsonIngest,
     "server-text": ServerTextIngest,
     "app": AppLogIngest,
@@ -45,7 +59,11 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new log files into tables."""
-    _job(INGEST_JOBS[args.family], args).run(spark, args.every)
+    job = _job(INGEST_JOBS[args.kind], args)
+    if getattr(args, "rotating", False):
+        collect_rotating(spark, job)
+    else:
+        job.run(spark, args.every)
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,6 +71,16 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     _job(AccessLogIngest, args).replay(spark)
 
 
+def recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replay the dead letters of `ingest family` with the mended shape of each family."""
+    FamilyStore(spark, args.output).replay()
+
+
+def policy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Parse and store the raw log files of every dataset that a policy with globs enables."""
+    FileCollection(args.output, args.state, args.namespace).run(spark.read.parquet(args.policy), args.every)
+
+
 def jobs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check jobs of your own, then run them side by side."""
     defined = pkgutil.resolve_name(args.definitions)()
@@ -107,13 +135,22 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    families = add(ingest).add_subparsers(dest="family", required=True)
+    families = add(ingest).add_subparsers(dest="kind", required=True)
     for family, job_type in INGEST_JOBS.items():
         options = families.add_parser(family, **_described(job_type))
         _add_job_options(options, job_type)
-        _add_trigger_option(options)
+        modes = options.add_mutually_exclusive_group()
+        _add_trigger_option(modes)
+        if issubclass(job_type, TableIngest):
+            modes.add_argument("--rotating", action="store_true", help="follow files that grow and are renamed")
 
     _add_job_options(add(replay), AccessLogIngest)
+    _add_required(add(recover), "--output")
+
+    options = add(policy)
+    _add_required(options, "--policy", "--output", "--state")
+    options.add_argument("--namespace", default="default")
+    _add_trigger_option(options)
 
     options = add(jobs)
     options.add_argument("definitions", help="a function that returns the jobs, as module:function")
@@ -164,15 +201,20 @@ def _described(documented: object) -> dict[str, str]:
     return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}
 
 
+def _settings(job_type: type[IngestJob]) -> list[Field]:
+    """What can be set of a job on the command line. Steps are Python objects."""
+    return [setting for setting in fields(job_type) if setting.name != "steps"]
+
+
 def _add_job_options(options: argparse.ArgumentParser, job_type: type[IngestJob]) -> None:
-    for setting in fields(job_type):
+    for setting in _settings(job_type):
         action = argparse.BooleanOptionalAction if setting.type is bool else "store"
         flag = f"--{setting.name.replace('_', '-')}"
         options.add_argument(flag, action=action, required=setting.default is MISSING, default=setting.default)
 
 
 def _job(job_type: type[IngestJob], args: argparse.Namespace) -> IngestJob:
-    return job_type(**{setting.name: getattr(args, setting.name) for setting in fields(job_type)})
+    return job_type(**{setting.name: getattr(args, setting.name) for setting in _settings(job_type)})
 
 
 def _add_required(options: argparse.ArgumentParser, *names: str) -> None:

@@ -11,7 +11,7 @@ from loglathe.functions.time import utc_date
 from loglathe.ingest.job import IngestJob
 from loglathe.operators.agents import add_useragent, invalid_rules
 from loglathe.operators.filters import Match, TimeRange
-from loglathe.operators.geo_ranges import GeoLookup, audit_ranges
+from loglathe.operators.geo_ranges import GeoLookup, audit_ranges, disjoint_segments
 from loglathe.parsers.access import COMMON, EXTENDED, parse_access
 from loglathe.parsers.failures import raw_text_of_failures_only
 from loglathe.plans.lineage import cached
@@ -56,7 +56,7 @@ class HitStore:
         return parse_access(self.dead_letters.lines(FAMILY))
 
     def _enriched(self, parsed: DataFrame) -> DataFrame:
-        hits = parsed.where("failure IS NULL").drop("failure", "original")
+        hits = parsed.where("failure IS NULL").drop("failure", "original", "reason")
         if self._agent_rules is None:
             hits = hits.withColumn("useragent", F.lit(None).cast(schemas.USERAGENT))
         else:
@@ -74,9 +74,12 @@ class AccessLogIngest(IngestJob):
 
     `geo_ranges` and `agent_rules` are the paths of the two lookup tables, in Parquet. Faults in
     them never stop a run: with `audit`, they are logged and listed in the tables `range_problems`
-    and `rule_problems`, once for each version of a lookup table.
+    and `rule_problems`, once for each version of a lookup table. The ranges are also prepared for
+    joining once per version, in the table `geo_segments`.
     """
 
+    caches_batches = False
+
     geo_ranges: str | None = None
     agent_rules: str | None = None
     audit: bool = True
@@ -104,12 +107,22 @@ class AccessLogIngest(IngestJob):
             self._report("range_problems", ranges, audit_ranges)
         if self.audit and rules is not None:
             self._report("rule_problems", rules, invalid_rules)
-        return HitStore(spark, self.output, None if ranges is None else GeoLookup(ranges), rules)
+        return HitStore(spark, self.output, None if ranges is None else self._geo_lookup(ranges), rules)
+
+    def _geo_lookup(self, ranges: DataFrame) -> GeoLookup:
+        segments, version = self.tables(ranges.sparkSession).table("geo_segments", partition_by=()), _version(ranges)
+        if not segments.has_load(version):
+            segments.append(disjoint_segments(ranges), version)
+        return GeoLookup(ranges, segments.read([version]))
 
     def _report(self, name: str, lookup: DataFrame, audit: Callable[[DataFrame], DataFrame]) -> None:
         problems = self.tables(lookup.sparkSession).table(name, partition_by=())
-        version = "version-" + lookup.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+        version = _version(lookup)
         if not problems.has_load(version):
             problems.append(audit(lookup), version)
         if found := problems.read([version]).count():
             _log.warning("%d lookup problems are listed in %s", found, problems.folder.load(version).path)
+
+
+def _version(lookup: DataFrame) -> str:
+    return "version-" + lookup.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -26,9 +27,13 @@ class IngestJob(ABC):
 
     Progress is kept in the folder `state`. A later run picks up new files only, and a run that
     follows a crash finishes the interrupted batch without loss or repeats. Records that the
-    source cannot read are set aside in the table `unreadable`.
+    source cannot read are set aside in the table `unreadable`. A log file that changes after it
+    was read stops the job; `collect_rotating` is for those.
     """
 
+    # A batch is read more than once. A job that caches what it has parsed turns this off.
+    caches_batches: ClassVar[bool] = True
+
     source: Source | str
     output: str
     state: str
@@ -55,10 +60,14 @@ class IngestJob(ABC):
 
     def start(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
         """Start taking in what has landed; with `every`, such as "10 seconds", keep watching."""
-        source, store = self.input, self.prepare(spark)
+        source = self.input
+        source.check_progress(spark, self.state)
+        store = self.prepare(spark)
 
         def store_batch(batch: DataFrame, load_id: str) -> None:
-            with cached(batch):
+            if every:
+                source.check_progress(spark, self.state)
+            with cached(batch) if self.caches_batches else nullcontext():
                 unreadable = source.unreadable(batch)
                 if unreadable is not None and unreadable.count():
                     self.tables(spark).table(UNREADABLE_TABLE, partition_by=()).append(unreadable, load_id)
@@ -118,11 +127,11 @@ def run_jobs(spark: SparkSession, jobs: Iterable[IngestJob], every: str | None =
     jobs = list(jobs)
     if len({str(job.state) for job in jobs}) < len(jobs):
         raise ValueError("each job needs a state folder of its own")
-    with configured(spark, _file_settings(spark), override=False):
+    with configured(spark, file_settings(spark), override=False):
         await_streams(start_all(job.start(spark, every) for job in jobs))
 
 
-def _file_settings(spark: SparkSession) -> dict[str, str]:
+def file_settings(spark: SparkSession) -> dict[str, str]:
     """Spark's defaults suit few, large files that are cheap to decode; log files are the opposite."""
     return {
         "spark.sql.files.openCostInBytes": "256k",

@@ -23,14 +23,14 @@ class TextFileShipping(TableIngest):
         return replace(super().input, offsets=True)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        # A carriage return is part of the line ending only if a line feed follows it.
-        text = F.when(records["terminated"], without_carriage_return(records["message"])).otherwise(records["message"])
-        mark = F.when(F.expr("line_no = 1 AND log_offset > 0"), BYTE_ORDER_MARK)
-        return records.select(
-            "file_id",
-            "path",
-            "line_no",
-            F.expr("if(line_no = 1, 0, log_offset) AS log_offset"),
-            F.concat_ws("", mark, text).alias("message"),
-            utc_date("read_at").alias("event_date"),
-        ).where(F.col("message").rlike(r"[^ \t]"))
+        lines = shipped_lines(records).withColumn("event_date", utc_date("read_at"))
+        return lines.select("file_id", "path", "line_no", "log_offset", "message", "event_date")
+
+
+def shipped_lines(records: DataFrame) -> DataFrame:
+    """The lines, read with offsets, that are not blank: without their endings, and otherwise unchanged."""
+    # A carriage return is part of the line ending only if a line feed follows it.
+    text = F.when(records["terminated"], without_carriage_return(records["message"])).otherwise(records["message"])
+    mark = F.when(F.expr("line_no = 1 AND log_offset > 0"), BYTE_ORDER_MARK)
+    exact = {"log_offset": F.expr("if(line_no = 1, 0, log_offset)"), "message": F.concat_ws("", mark, text)}
+    return records.withColumns(exact).where(F.col("message").rlike(r"[^ \t]"))

@@ -26,12 +26,15 @@ _BLOCK_SIZES = f"explode(sequence(0, {IPV4_BITS})) AS _bits"
 
 
 class GeoLookup:
-    """A range table prepared for joining. Build it once and use it for any number of batches."""
+    """A range table prepared for joining. Build it once and use it for any number of batches.
 
-    def __init__(self, ranges: DataFrame):
+    Most of the work is finding the `disjoint_segments`, which can be stored and passed as `segments`.
+    """
+
+    def __init__(self, ranges: DataFrame, segments: DataFrame | None = None):
         networks = f"explode(sequence(lo >> {_NETWORK_BITS}, hi >> {_NETWORK_BITS})) AS _network"
         self._segments = broadcast_if_small(
-            disjoint_segments(ranges)
+            (disjoint_segments(ranges) if segments is None else segments)
             .join(ranges.select("range_id", *LOCATION_COLUMNS), "range_id")
             .selectExpr(networks, "lo AS _lo", "hi AS _hi", "range_id", *LOCATION_COLUMNS)
         )

@@ -6,7 +6,17 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglathe.queries import live, log_management, operations, parsing, processing, servers, storage, traffic
+from loglathe.queries import (
+    live,
+    log_management,
+    operations,
+    parsing,
+    processing,
+    reprocessing,
+    servers,
+    storage,
+    traffic,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -22,5 +32,5 @@ def queries_in(module: ModuleType) -> dict[str, Query]:
 
 def all_queries() -> dict[str, Query]:
     """The queries of all areas."""
-    modules = (parsing, processing, traffic, servers, operations, log_management, storage, live)
+    modules = (parsing, processing, traffic, servers, operations, log_management, storage, reprocessing, live)
     return {name: query for module in modules for name, query in queries_in(module).items()}

@@ -11,7 +11,7 @@ from loglathe.parsers.syslog import parse_syslog
 from loglathe.plans.lineage import scratch_folder
 from loglathe.reports import operations
 from loglathe.sinks.dead_letters import DeadLetterQueue, dead_letters
-from loglathe.sources.tables import read_for_parsing, read_table
+from loglathe.sources.tables import read_table
 
 SAVED_PHRASE = "connection lost"
 
@@ -27,10 +27,10 @@ def _arrivals(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 
 def _parsed_families(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
-        "access": parse_access(read_for_parsing(spark, data_dir, "access_lines"), fields=()),
+        "access": parse_access(read_table(spark, data_dir, "access_lines"), fields=()),
         "syslog": parse_syslog(read_table(spark, data_dir, "syslog_envelopes")),
         "app": parse_app(read_table(spark, data_dir, "app_lines")),
-        "server_json": triage_server_json(read_for_parsing(spark, data_dir, "server_json_lines")),
+        "server_json": triage_server_json(read_table(spark, data_dir, "server_json_lines")),
     }
 
 

@@ -24,7 +24,7 @@ class Source(ABC):
     path: str
     _: KW_ONLY
     max_files: int | None = None
-    max_bytes: int = 512 * 2**30
+    max_bytes: int = 64 * 2**30
 
     @abstractmethod
     def record_schema(self, spark: SparkSession) -> str:
@@ -42,6 +42,9 @@ class Source(ABC):
         """The rest of the batch, or None for a source that can read anything."""
         return None
 
+    def check_progress(self, spark: SparkSession, state: str) -> None:
+        """Raise an error if going on from the stream's progress in `state` would lose or repeat records."""
+
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
         return spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True, **limit)

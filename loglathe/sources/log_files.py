@@ -1,6 +1,9 @@
 """Plain and compressed text files as numbered lines."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
 from loglathe.sources.landing import Source
 from loglathe.sources.schemas import STAMPED_LINES
+from loglathe.storage import Location
 
 # What every table of raw lines has.
 LINE_COLUMNS = ("file_id", "line_no", "host", "path", "message")
@@ -19,6 +23,10 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _COMPRESSED = "path RLIKE '(?i)[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
 
 
+class ReusedName(RuntimeError):
+    """A file that a stream has read was changed or replaced."""
+
+
 @dataclass(frozen=True)
 class LogFiles(Source):
     """Finished or rotated log files, one record per line.
@@ -40,13 +48,36 @@ class LogFiles(Source):
         return STAMPED_LINES + (", log_offset bigint, terminated boolean" if self.offsets else "")
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._scan(self._reader(spark))
+        return self._scan(self._reader(spark), self.path)
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """`path`, `size` and `modified` of the files that are there now and not empty. None is opened."""
+        paths = [self.path] if Location(spark, self.path).has_matches() else []
+        files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where("length > 0")
+        return files.selectExpr("_metadata.file_path AS path", "length AS size", "modificationTime AS modified")
+
+    def check_progress(self, spark: SparkSession, state: str) -> None:
+        """A stream knows files by path alone, so refuse to go on if a path that it has read has other content."""
+        log = Location(spark, f"{state}/sources/0")
+        batches = sorted((name for name in log.names() if name[0].isdigit()), key=lambda name: int(name.split(".")[0]))
+        if not batches:
+            return
+        whole_from = max((at for at, name in enumerate(batches) if name.endswith(".compact")), default=0)
+        seen = spark.read.json([(log / name).path for name in batches[whole_from:]], "path string, timestamp bigint")
+        bare = F.regexp_replace("path", "^[^/]*/+", "/")
+        both = seen.withColumn("path", bare).join(self.listing(spark).withColumn("path", bare), "path")
+        if changed := both.where("timestamp != unix_millis(modified)").first():
+            raise ReusedName(
+                f"{changed.path} has changed since it was read. Give rotated files names of their own, "
+                "or collect them with collect_rotating, which follows files that grow and are renamed."
+            )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All lines of the files that are there now, in batch."""
+    def read(self, spark: SparkSession, only: Sequence[str] | None = None) -> DataFrame:
+        """All lines of the files that are there now, or of `only` these paths of `listing`, in batch."""
+        paths = self.path if only is None else [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in only]
         # Numbering takes two passes, which must split the files alike. A stream's batch is
         # planned once; a plain scan would be planned again, perhaps for fewer executors.
-        return self.records(materialize(self._scan(spark.read.option("recursiveFileLookup", True))))
+        return self.records(materialize(self._scan(spark.read.option("recursiveFileLookup", True), paths)))
 
     def records(self, batch: DataFrame) -> DataFrame:
         """Number the lines without shuffling them.
@@ -86,8 +117,8 @@ class LogFiles(Source):
             )
         )
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.text(self.path, lineSep="\n").selectExpr(
+    def _scan(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+        return reader.text(paths, lineSep="\n").selectExpr(
             "xxhash64(_metadata.file_path) AS file_id",
             "_metadata.file_block_start AS split_start",
             "_metadata.file_path AS path",

@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglathe.sources import schemas
 from loglathe.sources.landing import Source
-from loglathe.storage import Location
-
-_WORTH_SPREADING_BYTES = 2**19
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -35,17 +31,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(table_path(data_dir, name), "parquet", schemas.TABLES.get(name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text so that all cores can parse it.
-
-    Log text compresses so well that a table of a few splits holds many seconds of parsing. Only
-    such a table is shuffled; a large one has enough splits, and a tiny one is not worth it.
-    """
-    table, size = read_table(spark, data_dir, name), Location(spark, table_path(data_dir, name)).size()
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2 else table
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder as a stream, which also picks up files added to it later."""
     # A stream takes a folder or a glob. The braces make a glob, which may match a single file.

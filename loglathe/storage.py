@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 LOAD_COLUMN = "load"
@@ -44,6 +46,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def has_matches(self) -> bool:
+        """Whether anything fits this path, read as a glob."""
+        return bool(self._fs.globStatus(self._hadoop_path))
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -109,3 +115,12 @@ class Location:
         """The ids of the published loads, sorted."""
         prefix = f"{LOAD_COLUMN}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+
+
+def is_valid_glob(spark: SparkSession, glob: str) -> bool:
+    """Whether a path is well formed and its file system answers. Nothing has to match it yet."""
+    try:
+        Location(spark, glob).has_matches()
+    except (Py4JJavaError, PySparkException):
+        return False
+    return True

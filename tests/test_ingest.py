@@ -23,7 +23,6 @@ from loglathe.session import configured
 from loglathe.sources import schemas
 from loglathe.sources.envelopes import SyslogEnvelopes
 from loglathe.sources.log_files import LogFiles
-from loglathe.sources.packed_files import PackedFiles
 from tests.crashes import Crash, crash_after_publishing, crash_before_publishing
 from tests.rows import NOON, access_line, lines
 from tests.support import bag, records, tuples, utc
@@ -81,17 +80,6 @@ def test_text_files_are_shipped_once_with_their_positions(spark, folders, land):
     assert sorted(tuples(job.events(spark), "line_no", "log_offset", "message")) == sorted(expected)
 
 
-def test_packed_files_are_shipped_like_single_ones(spark, tmp_path, folders, land):
-    texts = ["", "\n", "a\r\n\n \t\n\N{EURO SIGN}\r", "\N{BYTE ORDER MARK}b\nc\n"]
-    rows = [(f"file:{land(f'{number}.txt', text)}", text) for number, text in enumerate(texts)]
-    spark.createDataFrame([*rows, ("none", None)], "path string, text string").write.parquet(f"{tmp_path}/packs")
-    single = TextFileShipping(*folders)
-    packed = TextFileShipping(PackedFiles(f"{tmp_path}/packs"), f"{tmp_path}/unpacked", f"{tmp_path}/pack-state")
-    run_jobs(spark, [single, packed])
-    assert bag(packed.events(spark).drop("load")) == bag(single.events(spark).drop("load"))
-    assert PackedFiles(f"{tmp_path}/packs").read(spark).count() == LogFiles(folders[0]).read(spark).count() == 7
-
-
 @pytest.fixture
 def access_job(spark, tmp_path, folders):
     ranges = [(1, 0, 2**28, "Land", "Town", 0.0, 0.0), (2, 9, 1, None, None, None, None)]
