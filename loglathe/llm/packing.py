@@ -8,7 +8,6 @@ at the end takes parts of long documents, which have to be cut anyway.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,23 @@ class SumOfSquaresPacker:
 
     def place(self, size: int) -> tuple[int, int]:
         """The number of the window that takes an item, and the item's offset there. A tie goes to the fuller."""
-        level = self._best_level(size)
+        return self._put(self._best_level(size), size)
+
+    def pour(self, size: int) -> list[tuple[int, int, int]]:
+        """Cut an item to fill the widest gaps: the size, window and offset of each part.
+
+        If the gaps cannot take all of it, it is placed whole.
+        """
+        cuts, rest = [], size
+        for level in np.flatnonzero(self._counts[: max(0, self.capacity - _SMALLEST_FILLED_GAP + 1)]).tolist():
+            for _ in self._open[level]:
+                cuts.append((level, min(rest, self.capacity - level)))
+                rest -= self.capacity - level
+                if rest <= 0:
+                    return [(part, *self._put(at, part)) for at, part in cuts]
+        return [(size, *self.place(size))]
+
+    def _put(self, level: int, size: int) -> tuple[int, int]:
         if level:
             window = self._open[level].pop()
             self._counts[level] -= 1
@@ -48,17 +63,6 @@ class SumOfSquaresPacker:
             self._counts[level + size] += 1
         return window, level
 
-    def cuts_that_fill_gaps(self, size: int) -> list[int]:
-        """Sizes that add up to `size` and fit the widest gaps; just `size` if the gaps cannot take it all."""
-        cuts, rest = [], size
-        for level in np.flatnonzero(self._counts[: max(0, self.capacity - _SMALLEST_FILLED_GAP + 1)]).tolist():
-            for _ in self._open[level]:
-                cuts.append(min(rest, self.capacity - level))
-                rest -= cuts[-1]
-                if not rest:
-                    return cuts
-        return [size]
-
     def _best_level(self, size: int) -> int:
         sources = self._counts[: self.capacity - size + 1]
         # One window more at a level of n adds 2n + 1, and one fewer takes 2n - 1. Empty and full ones do not count.
@@ -115,21 +119,22 @@ def _placed_pieces(
 ) -> Iterator[tuple]:
     packer, reserve = SumOfSquaresPacker(capacity), []
 
-    def placed(document: tuple, start: int, ids: np.ndarray) -> tuple:
+    def placed(document: tuple, start: int, ids: np.ndarray, window: int, level: int) -> tuple:
         doc_id, doc_tokens, part = document
-        window, level = packer.place(len(ids))
         return doc_id, start, len(ids), doc_tokens, (part << _WINDOW_NUMBER_BITS) + window, level, ids.tobytes()
 
     for batch in batches:
         batch_ids, offsets = tokenizer.encode_documents(batch["text"], end_id)
         part = batch["part"][0].as_py()
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), np.split(batch_ids, offsets[1:-1])):
+            document = doc_id, len(ids), part
             for start in range(0, len(ids), capacity):
-                piece = (doc_id, len(ids), part), start, ids[start : start + capacity].copy()
+                piece = ids[start : start + capacity]
                 if start + capacity < len(ids) and len(reserve) < _RESERVED_WINDOWS:
-                    reserve.append(piece)
+                    reserve.append((document, start, piece.copy()))
                 else:
-                    yield placed(*piece)
-    for document, start, ids in reserve:
-        for first, stop in pairwise(accumulate(packer.cuts_that_fill_gaps(len(ids)), initial=0)):
-            yield placed(document, start + first, ids[first:stop])
+                    yield placed(document, start, piece, *packer.place(len(piece)))
+    for document, start, piece in reserve:
+        for size, window, level in packer.pour(len(piece)):
+            yield placed(document, start, piece[:size], window, level)
+            start, piece = start + size, piece[size:]
