@@ -22,12 +22,15 @@ class LinearModel:
         return features @ self.weights + self.bias
 
 
-def fit_dense(features: np.ndarray, targets: np.ndarray, penalty: float = 1.0) -> LinearModel:
-    """Newton's method on standardised features, with a squared `penalty`. No rows give even odds."""
+def fit_dense(features: np.ndarray, targets: np.ndarray, penalty: float, typical: int | None = None) -> LinearModel:
+    """Newton's method with a squared `penalty`. No rows give even odds.
+
+    Features are standardised by the first `typical` rows, or by all.
+    """
     if not len(features):
         return LinearModel(np.zeros(features.shape[1]), 0.0)
     features = features.astype(np.float64)
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 0.01
+    centre, scale = features[:typical].mean(axis=0), features[:typical].std(axis=0) + 0.01
     design = np.column_stack([(features - centre) / scale, np.ones(len(features))])
     penalties = np.append(np.full(len(centre), penalty), 0.1)
 

@@ -129,8 +129,10 @@ def _fetch(sample: DataFrame) -> pa.RecordBatch:
 
 
 def _fit(view: str, examples: list[pa.RecordBatch]) -> LinearModel:
+    """The first batch has true labels. It alone sets the scale, which stray pseudo-labelled rows would distort."""
     features = np.concatenate([view_matrices(part)[view] for part in examples])
-    return fit_dense(features, np.concatenate([part["label"].to_numpy() for part in examples]), _VIEW_PENALTY)
+    targets = np.concatenate([part["label"].to_numpy() for part in examples])
+    return fit_dense(features, targets, _VIEW_PENALTY, typical=len(examples[0]))
 
 
 def _calibrated(views: Mapping, calibrations: Mapping, rows: pa.RecordBatch) -> np.ndarray:
