@@ -63,9 +63,12 @@ def with_leaf_numbers(df: DataFrame, text: str, target: str) -> DataFrame:
         last = {".".join(keys): value for keys, value in found}
         return [(field, float(value)) for field, value in last.items() if type(value) is Number]
 
+    def in_python(rest: Column) -> Column:
+        return _per_object(rest, choose, "field", "value", pa.float64())
+
     numbers = f"filter(_leaves, leaf -> {_VARIANT_TYPE} = 'number')"
     native = f"transform({numbers}, leaf -> struct(leaf.field AS field, double(leaf.value) AS value))"
-    return _with_leaves(df, text, target, native, lambda rest: _per_object(rest, choose, "field", "value", pa.float64()))
+    return _with_leaves(df, text, target, native, in_python)
 
 
 def with_leaf_types(df: DataFrame, text: str, target: str) -> DataFrame:

@@ -35,7 +35,8 @@ def expand_dots() -> OpenStep:
     def step(leaves: Column) -> Column:
         dotted = F.filter(leaves, lambda leaf: leaf.path.contains("."))
         ranked = F.transform(dotted, lambda leaf, at: F.struct(-F.size(_keys(leaf)), at, leaf.alias("leaf")))
-        moved = F.transform(F.sort_array(ranked).leaf, lambda leaf: _leaf(F.translate(leaf.path, ".", KEY_END), leaf.json))
+        in_order = F.sort_array(ranked).leaf
+        moved = F.transform(in_order, lambda leaf: _leaf(F.translate(leaf.path, ".", KEY_END), leaf.json))
         plain = F.filter(leaves, lambda leaf: ~leaf.path.contains("."))
         return F.aggregate(moved, plain, lambda event, leaf: _written(event, F.array(leaf)))
 

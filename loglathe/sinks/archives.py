@@ -62,7 +62,8 @@ class ArchiveStore:
             )
         )
         columns = "path string, modificationTime timestamp, length bigint, content binary"
-        files = self._read([load_id], "binaryFile", columns).selectExpr(*folders, "path AS file_name", "length AS bytes")
+        listed = self._read([load_id], "binaryFile", columns)
+        files = listed.selectExpr(*folders, "path AS file_name", "length AS bytes")
         self._contents.append(contents.join(files, folders, "left"), load_id)
 
     def _borders(self, sizes: DataFrame) -> DataFrame:
