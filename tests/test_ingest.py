@@ -12,14 +12,26 @@ from pyspark.errors import StreamingQueryException
 from loglathe.ingest.access import AccessLogIngest, HitStore
 from loglathe.ingest.custom import JobError
 from loglathe.ingest.examples import failed_requests_job, logins_job
+from loglathe.ingest.families import FamilyIngest, FamilyStore
 from loglathe.ingest.job import run_jobs
-from loglathe.ingest.logs import AppLogIngest, MultilineIngest, ServerJsonIngest, ServerTextIngest, SyslogIngest
+from loglathe.ingest.logs import (
+    AppLogIngest,
+    MultilineIngest,
+    ServerJsonIngest,
+    ServerTextIngest,
+    SyslogFileIngest,
+    SyslogIngest,
+)
 from loglathe.ingest.metrics import MetricIngest
+from loglathe.ingest.policy_files import FileCollection
+from loglathe.ingest.schemaless import SchemalessIngest
 from loglathe.ingest.text_files import TextFileShipping
 from loglathe.operators.filters import TimeRange
+from loglathe.operators.policy import PolicyError
 from loglathe.operators.processors import Rename, Set
 from loglathe.operators.routing import Routes
 from loglathe.session import configured
+from loglathe.sinks.event_table import Warehouse
 from loglathe.sources import schemas
 from loglathe.sources.envelopes import SyslogEnvelopes
 from loglathe.sources.log_files import LogFiles
@@ -196,7 +208,8 @@ def test_a_snapshot_redelivered_in_a_later_run_counts_once(spark, tmp_path, fold
     first = [snapshot(1, "on", '{"a": {"b": 1, "s": "2", "l": [3]}}'), snapshot(2, "on", None), snapshot(3, "on", "{}")]
     unwanted = [snapshot(4 + at, name, '{"a": 1}') for at, name in enumerate(["off", "log", "new"])]
     land("1.json", [*first, *first, *unwanted])
-    job.run(spark)
+    with pytest.raises(StreamingQueryException), crash_before_publishing("quarantine"):
+        job.run(spark)
     land("2.json", [*first, snapshot(8, "on", '{"c": 2.5}'), snapshot(9, "on", '{"c": 2')])
     job.run(spark)
     measured = tuples(job.measurements(spark).read(), "snapshot_id", "metric", "value")
@@ -238,3 +251,77 @@ def test_one_faulty_job_stops_the_others(spark, folders):
     with pytest.raises(JobError):
         run_jobs(spark, [sound, replace(sound, state=f"{state}/faulty", steps=[Rename("absent", "b")])], "1 second")
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    "job_type", [ServerTextIngest, MultilineIngest, AppLogIngest, TextFileShipping, SchemalessIngest]
+)
+def test_a_crash_on_either_side_of_a_commit_loses_and_repeats_nothing(spark, folders, land, job_type):
+    job, line = job_type(*folders), "[2015-05-01T10:00:01,042][INFO][a] text"
+    land("a/1.log", [line, line])
+    with pytest.raises(StreamingQueryException), crash_after_publishing():
+        job.run(spark)
+    land("b/2.log.gz", [line])
+    with pytest.raises(StreamingQueryException), crash_before_publishing(job.table_name):
+        job.run(spark)
+    job.run(spark)
+    stored = tuples(job.events(spark), "substring_index(path, '/', -1)", "line_no")
+    assert sorted(stored) == [("1.log", 1), ("1.log", 2), ("2.log.gz", 1)]
+
+
+def test_a_very_long_multi_line_file_is_read_as_text(spark, folders, land):
+    land("a.log", ["Exception in thread" if at % 20_000 == 5 else f"\tat frame{at}" for at in range(60_000)])
+    job = MultilineIngest(*folders)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        job.run(spark)
+    found = sorted(tuples(job.events(spark), "line_no", "line_count", "substring_index(continuation, 'frame', -1)"))
+    assert found == [(1, 5, "4"), (6, 20_000, "20004"), (20_006, 20_000, "40004"), (40_006, 19_995, "59999")]
+
+
+def test_plain_syslog_files_are_dated_and_routed_despite_a_crash(spark, folders, land):
+    job = SyslogFileIngest(*folders, year=2017, timezone="+01:00")
+    land("box/syslog.2", ["Jan  1 00:30:00 box cron[1]: early\r", " ", "junk"])
+    with pytest.raises(StreamingQueryException), crash_before_publishing("output/syslog"):
+        job.run(spark)
+    land("box/syslog.3.gz", ["Dec 31 12:00:00 box cron: late"])
+    job.run(spark)
+    assert bag(job.events(spark), "route", "line_no", "string(event_date)", "message", "tags") == {
+        ("syslog", 1, "2016-12-31", "early", ()): 1,
+        ("syslog", 1, "2017-12-31", "late", ()): 1,
+        ("parse_failures", 3, None, "junk", ("parse_failure",)): 1,
+    }
+
+
+def test_a_policy_collects_raw_files_by_glob_and_resumes(spark, folders, land):
+    def policy(server_glob):
+        rows = [("search.server", True, server_glob), ("portal.log", False, "*.json"), ("other", True, "*.txt")]
+        rows = [(dataset, "logs", enabled, f"{folders[0]}/*/{glob}") for dataset, enabled, glob in rows]
+        return spark.createDataFrame(rows, f"{schemas.STREAM_POLICY}, glob string")
+
+    collection = FileCollection(*folders[1:])
+    with pytest.raises(PolicyError, match="glob of search.server"):
+        collection.run(policy("{unclosed"))
+    for name in ("a/x_server.json", "a/x_audit.json", "a/notes.txt"):
+        land(name, ['{"message": "one"}'])
+    with pytest.raises(StreamingQueryException), crash_after_publishing():
+        collection.run(policy("*_server.json"))
+    land("b/y_server.json", ['{"message": "two"}'])
+    collection.run(policy("*_server.json"))
+    assert sorted(tuples(Warehouse(spark, folders[1]).scan(), "table_name", "host", "message", "tags[0]")) == [
+        ("logs-other-default", "a", '{"message": "one"}', "monitoring"),
+        ("logs-search.server-default", "a", "one", "monitoring"),
+        ("logs-search.server-default", "b", "two", "monitoring"),
+    ]
+
+
+def test_families_share_their_dead_letters_despite_a_crash(spark, folders, land):
+    landing, output, state = folders
+    jobs = [FamilyIngest(f"{landing}/{name}", output, f"{state}/{name}", name) for name in ("app", "server_json")]
+    land("app/a.log", ["junk"])
+    land("server_json/a.json", ["junk", "{}"])
+    with pytest.raises(StreamingQueryException), crash_before_publishing("dead_letters"):
+        jobs[1].run(spark)
+    run_jobs(spark, jobs)
+    store = FamilyStore(spark, output)
+    assert bag(store.dead_letters.read(), "family") == {("app",): 1, ("server_json",): 1}
+    assert store.events("server_json").read().count() == 1

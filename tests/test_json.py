@@ -107,3 +107,26 @@ def test_census_counts_lines_and_finds_conflicts(spark):
         ("(none)", "c", "null", 1, False),
         ("(none)", "c", "array", 1, False),
     }
+
+
+@pytest.mark.parametrize("depth", [1200, 30_000])
+def test_no_object_is_too_deep(spark, depth):
+    deep = '{"k":' * depth + '{"n": [0], "l": [[1], {"a": "]"}], "n": 1}' + "}" * depth
+    df = with_leaf_numbers(
+        lines(spark, [deep, deep[:-1], deep + "}", deep.replace("[1]", "[1}")]), "message", "numbers"
+    )
+    path = "k." * depth
+    whole = (((f"{path}l", '1\n{"a":"]"}'), (f"{path}n", "1")), ((f"{path}n", 1.0),))
+    assert tuples(df.select(leaf_values("message").alias("values"), "numbers")) == [whole, *[(None, None)] * 3]
+
+
+def test_only_unusual_payloads_are_left_to_python(spark):
+    ordinary = ['{"a": {"b": {"c": 1.5, "d": "{}"}}, "e": [1], "f": null}', "{}"]
+    unusual = ['{"a": 1, "a": 2}', '{"a.b": 1, "a": {"b": 2}}', '{"a": 1} x', '{"a": 1}]', "[1]", None]
+    native = tuples(lines(spark, ordinary + unusual).select(variant_leaves(F.col("message")).isNotNull()))
+    assert native == [(True,)] * len(ordinary) + [(False,)] * len(unusual)
+
+
+def test_a_scalar_replaces_an_earlier_object_with_the_same_key(spark):
+    texts = ['{"a": {"b": {"c": 1}}, "a": "x"}', '{"a": {"b": {"c": 1}, "b": 2}}', '{"a": "x", "a": {"b": {"c": 1}}}']
+    assert decoded(spark, texts, {"a.b.c": TEXT}) == [(None,), (None,), ("1",)]

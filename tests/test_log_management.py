@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglathe.functions.layouts import app_text, json_line, restore_json_lines, server_text
 from loglathe.ingest.archiving import (
@@ -142,3 +143,18 @@ def test_archives_roll_keep_order_expire_and_are_written_once(spark, tmp_path):
     over_budget = sum(sum(sizes[: at + 1]) > 1000 for at in range(len(sizes)))
     expired = bag(archives.expiry_lists.read(), "host", "sink")
     assert over_budget and expired == {("007", "server_json"): over_budget, ("007", "deprecation"): 2}
+
+
+def test_archives_go_on_across_loads(spark, tmp_path):
+    sinks = {
+        "deprecation": STANDARD_SETUP.sinks["deprecation"], "server_json": ArchiveSink(lambda: F.lit("123456789"), 30)
+    }
+    archives = LogArchives(
+        spark, str(tmp_path), LoggingSetup(STANDARD_SETUP.services, sinks, Retention([], 0, list(sinks), 3))
+    )
+    for load in range(6):
+        warning = {"logger": DEPRECATION_LOGGER, "log_level": "warn", "message": "old"}
+        archives.write(log_records(spark, [warning, {}, {}]), str(load))
+    held = dict(tuples(archives.store.contents().groupBy(F.concat("sink", "archive")).sum("records")))
+    assert held == {"deprecation000001": 1, **{f"server_json00000{number}": 3 for number in (1, 2, 3, 4)}}
+    assert bag(archives.expired(), "sink", "contains(file_name, 'archive=000001')") == {("server_json", True): 2}

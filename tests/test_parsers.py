@@ -190,3 +190,9 @@ def test_events_cross_any_number_of_blocks(spark, block_lines):
     events = merge_multiline(df, "START", block_lines)
     found = tuples(events, "file_id", "line_no", "line_count", "message", "continuation")
     assert sorted(found) == [(*key, len(texts), texts[0], "\n".join(texts[1:]) or None) for *key, texts in expected]
+
+
+def test_a_malformed_line_stays_whole_and_still_reports_its_collection(spark):
+    line = lines(spark, ['[{"message": "[gc][young][1][2] pause"}]'])
+    assert tuples(parse_server_json(line), "message") == [('[{"message": "[gc][young][1][2] pause"}]',)]
+    assert tuples(parse_gc_reports(line), "young_two", "message") == [("2", 'pause"}]')]

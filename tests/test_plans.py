@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loglathe.plans.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from loglathe.plans.lineage import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from loglathe.plans.windows import running
-from loglathe.queries import log_management, parsing, processing, traffic
+from loglathe.queries import log_management, parsing, processing, servers, traffic
 from loglathe.session import configured
 from tests.support import bag, data_folder, plan_of
 
@@ -78,7 +78,7 @@ def test_settings_are_restored(spark):
     ],
 )
 def test_row_by_row_work_needs_no_shuffle_and_no_python(spark, query):
-    plan = plan_of(query(spark, data_folder("sf0.001")))
+    plan = plan_of(query(spark, data_folder("sf0.1")))
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -109,3 +109,7 @@ def test_levels_ranked_by_count_share_one_scan(spark):
     breakdown = traffic.traffic_by_country_device(spark, data_folder("sf0.001"))
     breakdown.collect()
     assert plan_of(breakdown).partition("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_the_level_timeline_builds_no_trace_text(spark):
+    assert "collect_list" not in plan_of(servers.log_level_timeline(spark, data_folder("sf0.001")))

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from loglathe.parsers.server_json import ORIGIN_KEYS
 from loglathe.queries.catalog import all_queries
 from loglathe.queries.definitions import SQL_FOLDER, defining_sql
 from tests.brute_force import area_under_roc, exact_page_rank
@@ -132,3 +133,24 @@ def test_deprecation_suppress_stream(spark, data):
     assert_same_table(passed.select(["day", "message", "opaque_id"]), run_sql(groups, data))
     by_id = {row["record_id"]: row for row in sql_rows(warnings, data)}
     assert all(row == by_id[row["record_id"]] for row in passed.to_pylist())
+
+
+def test_schemaless_json_ingest(spark, data):
+    def paths(members, prefix=""):
+        for key, value in members.items():
+            yield from paths(value, f"{prefix}{key}.") if isinstance(value, dict) else [prefix + key]
+
+    moves = {"level": "log.level", **{key: f"search.{key}" for key in ORIGIN_KEYS.values()}}
+    merged = defaultdict(dict)
+    for leaf in sql_rows(defining_sql("json_merge_expand"), data):
+        merged[leaf["file_id"], leaf["line_no"]][leaf["field"]] = leaf["value"]
+    events = records(QUERIES["schemaless_json_ingest"](spark, data))
+    assert len(events) == len(merged)
+    for event in events:
+        fields = merged[event["file_id"], event["line_no"]]
+        fields |= {target: fields[source] for source, target in moves.items() if fields.get(source)}
+        kept = sorted(name for name in fields if name.split(".")[0] not in ("cluster", "node", "level", "component"))
+        assert event["fields"] == kept == sorted(paths(json.loads(event["event"])))
+        assert (event["node_name"], event["stack_trace"]) == (
+            fields.get("search.node.name"), fields.get("error.stack_trace")
+        )

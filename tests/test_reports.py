@@ -9,7 +9,6 @@ from loglathe.operators.inactivity import silent_sources
 from loglathe.operators.patterns import PatternSet, extract
 from loglathe.parsers.metrics import readings
 from loglathe.parsers.server_json import parse_server_json
-from loglathe.parsers.server_text import parse_crashes
 from loglathe.reports import crawlers, estimates, metrics, operations, servers, traffic
 from loglathe.reports.page_flow import followed_links, page_rank
 from loglathe.reports.templates import mine_templates
@@ -207,7 +206,7 @@ def test_root_causes(spark):
         'Exception in thread "main" lone.Error',
         "Exception in thread without quotes",
     ]
-    found = servers.exception_root_causes(parse_crashes(lines(spark, texts)))
+    found = servers.exception_root_causes(lines(spark, texts))
     assert sorted(tuples(found)) == [("lone.Error", "", 1, 1, 0), ("root.Error", "root.C(C.java:1)", 1, 1, 2)]
 
 

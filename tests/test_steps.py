@@ -188,3 +188,18 @@ def test_the_first_route_that_holds_is_taken(spark):
     routes = Routes("rest", {"big": "n > 10", "positive": F.col("n") > 0})
     df = spark.createDataFrame([(20,), (5,), (-1,), (None,)], "n int")
     assert tuples(routes.assign(df), "route") == [("big",), ("positive",), ("rest",), ("rest",)]
+
+
+@pytest.mark.parametrize("earlier", [[], [Copy("spare", "copy")]])
+@pytest.mark.parametrize("options", [{}, {"ignore_missing": True}, {"when": "id = 1"}])
+def test_a_value_moves_beneath_its_own_name(spark, earlier, options):
+    events = spark.createDataFrame([(1, "a", "x"), (2, "b", None), (3, None, "x")], "id int, host string, spare string")
+    moved = run_steps(events, [*earlier, Rename("host", "host.name", **options)])
+    assert tuples(moved, "host.name") == [("a",), ("b",), (None,)]
+
+
+def test_a_skipped_row_keeps_its_value_or_the_step_is_refused(spark):
+    events = spark.createDataFrame([(200,), (None,)], "response int")
+    assert tuples(run_steps(events, [Set("response", "n/a", when="response IS NULL")])) == [("200",), ("n/a",)]
+    with pytest.raises(StepError, match="boolean in some rows and int"):
+        run_steps(events, [Set("response", False, when="response IS NULL")])

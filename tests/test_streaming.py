@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from loglathe.functions.time import HOUR
 from loglathe.operators.buckets import count
-from loglathe.operators.policy import LONGEST_FILTER, PolicyError, select_streams
+from loglathe.operators.policy import LONGEST_FILTER, PolicyError, enabled_kinds, select_streams
 from loglathe.queries.definitions import defining_sql
 from loglathe.sinks.event_table import EventTable, Warehouse
 from loglathe.sources import schemas
@@ -104,6 +104,8 @@ def test_a_collection_stores_each_enabled_dataset_in_its_own_target(spark, tmp_p
             "logs": collected_lines(landed(logged, tmp_path / "logs"), ".log"),
             "metrics": collected_snapshots(landed(polled, tmp_path / "metrics")),
         }
+        with pytest.raises(StreamingQueryException), crash_after_publishing():
+            collection.run(policy, streams)
         collection.run(policy, streams)
     summary = [("stats", "metrics", "metrics-stats-blue", 2, 1), ("web", "logs", "logs-web-blue", 4, 2)]
     assert sorted(tuples(collection.summary(spark))) == summary
@@ -123,3 +125,4 @@ def test_streams_are_selected_by_a_policy_of_any_length(spark, datasets):
     polled = snapshots(spark, [{"dataset": name} for name in ("0", "1", str(datasets - 1), "other", None)])
     assert sorted(tuples(select_streams(polled, policy), "snapshot_id")) == [(2,), (3,)]
     assert select_streams(polled, policy, kind="logs").isEmpty()
+    assert len(enabled_kinds(policy)) == datasets // 2

@@ -111,3 +111,12 @@ def test_generated_lines(spark):
     assert generated == {("a", 0): 2, ("a", 1): 2, ("", 0): 1, ("", 1): 1}
     count = 2 * RUN_LENGTH + 1
     assert sorted(tuples(generate(spark, ["a"], count), "sequence")) == [(number,) for number in range(count)]
+
+
+def test_a_straggler_makes_one_more_day_be_read(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path))
+    rows = spark.range(9).selectExpr("id", "date_add(date'2014-05-01', int(id) * 50) AS event_date")
+    table.append(rows, "1")
+    for day in sorted(tmp_path.glob("load=1/event_date=*"))[1:-1]:
+        (day / "part-unreadable.parquet").write_text("made-up damage, which a read of this day would fail on")
+    assert tuples(table.unseen(rows.where("id IN (0, 8)"), ["event_date", "id"])) == []
