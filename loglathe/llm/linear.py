@@ -52,8 +52,8 @@ def fit_dense(features: np.ndarray, targets: np.ndarray, penalty: float, typical
     return LinearModel(weights[:-1] / scale, float(weights[-1] - weights[:-1] @ (centre / scale)))
 
 
-def fit_sparse(rows_by_feature: list[np.ndarray], targets: np.ndarray, penalty: float) -> LinearModel:
-    """Coordinate descent on features that are 1 in the listed rows, with an absolute `penalty`.
+def fit_sparse(rows_by_feature: list[np.ndarray], targets: np.ndarray, penalties: np.ndarray) -> LinearModel:
+    """Coordinate descent on features that are 1 in the listed rows, each with its own absolute penalty.
 
     Features that add nothing to the others end with a weight of exactly 0. No rows give even odds.
     """
@@ -66,7 +66,7 @@ def fit_sparse(rows_by_feature: list[np.ndarray], targets: np.ndarray, penalty:
             predicted = sigmoid(margins[rows])
             curvature = predicted @ (1 - predicted) + 0.1
             free = weight - ((predicted - targets[rows]).sum() + 0.01 * weight) / curvature
-            shrunk = np.sign(free) * max(0.0, abs(free) - (penalty / curvature if feature else 0))
+            shrunk = np.sign(free) * max(0.0, abs(free) - (penalties[feature - 1] / curvature if feature else 0))
             weights[feature] = min(max(shrunk, weight - 1), weight + 1)
             margins[rows] += weights[feature] - weight
     return LinearModel(weights[1:], float(weights[0]))

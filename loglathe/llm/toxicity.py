@@ -160,7 +160,8 @@ def _model_votes(voted: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel,
 
 def _fit_classifier(examples: DataFrame, max_cues: int, store: Store) -> tuple[list[str], LinearModel]:
     examples = store(_one_per_family(examples))
-    cues = [row.cue for row in _telling_cues(examples, max_cues)]
+    telling = _telling_cues(examples, max_cues)
+    cues = [row.cue for row in telling]
     if not cues:
         return [], LinearModel(np.zeros(0), -math.log(2 + examples.count()))
 
@@ -172,6 +173,9 @@ def _fit_classifier(examples: DataFrame, max_cues: int, store: Store) -> tuple[l
     table = map_batches(examples, locate, "target double, cues array<int>").toArrow().combine_chunks()
     rows, found = pc.list_parent_indices(table["cues"]).to_numpy(), pc.list_flatten(table["cues"]).to_numpy()
     borders = offsets_of(np.bincount(found, minlength=len(cues)))[1:-1]
-    fitted = fit_sparse(np.split(rows[np.argsort(found, kind="stable")], borders), table["target"].to_numpy(), _PENALTY)
+    rows_by_cue = np.split(rows[np.argsort(found, kind="stable")], borders)
+    # Among so many words, weak evidence is mostly chance, and would serve to memorise wrong labels.
+    doubts = np.maximum(1, _SURE_EVIDENCE / np.array([row.evidence for row in telling])) ** 2
+    fitted = fit_sparse(rows_by_cue, table["target"].to_numpy(), _PENALTY * doubts)
     used = np.flatnonzero(fitted.weights)
     return [cues[place] for place in used], LinearModel(fitted.weights[used], fitted.bias)
