@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loglathe.llm.corpus import whole_text
 from loglathe.llm.tokenizer import SharedTokenizer
-from loglathe.llm.words import as_numpy
+from loglathe.llm.words import as_lists, as_numpy
 from loglathe.llm.workers import in_columns, map_partitions
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.parallelism import spread
@@ -87,23 +87,24 @@ def format_conversations(
     and no rows give no rows.
     """
 
-    def encode(place: tuple, part: int, said: list[tuple[str, str]]) -> tuple:
+    def rendered(place: tuple, part: int, said: list[tuple[str, str]]) -> tuple:
         text, spans = render(said)
-        encoding = tokenizer.with_markers(MARKERS).encode(text, add_special_tokens=False)
         extra = len(END) if learn_end_marker else 0
         learned = [(start, stop + extra) for (role, _), (start, stop) in zip(said, spans) if role in loss_roles]
-        mask = mask_spans(np.array(encoding.offsets), learned)
         conv_id, block, is_whole = place
-        return conv_id, block, part, is_whole, len(said), text, np.array(encoding.ids, np.int32), mask
+        return conv_id, block, part, is_whole, len(said), text, learned
 
     def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        formatted = (
-            encode(place, part, said)
+        conversations = (
+            rendered(place, part, said)
             for place, block in groupby(rows, lambda row: (row["conv_id"], row["block"], row["is_whole"]))
             for part, said in enumerate(_parts(block, max_chars))
         )
-        return in_columns(formatted, (*_PLACE, "n_turns", "formatted", "input_ids", "loss_mask"), _ROWS_PER_BATCH)
+        for columns in in_columns(conversations, (*_PLACE, "n_turns", "formatted", "spans"), _ROWS_PER_BATCH):
+            ids, offsets = zip(*tokenizer.encoder(MARKERS).encode_with_offsets(columns["formatted"]))
+            masks = list(map(mask_spans, offsets, columns.pop("spans")))
+            yield columns | {"input_ids": as_lists([own.astype(np.int32) for own in ids]), "loss_mask": as_lists(masks)}
 
     said = turns.select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), whole_text("role"), whole_text()
@@ -128,11 +129,9 @@ def decode_conversations(formatted: DataFrame, tokenizer: SharedTokenizer) -> Da
     mask, unescaped) and `formatted_chars`.
     """
 
-    def text_of(ids: np.ndarray) -> str:
-        return tokenizer.with_markers(MARKERS).decode(ids.tolist(), skip_special_tokens=False)
-
     def decode(ids: np.ndarray, mask: np.ndarray) -> tuple:
         runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+        text_of = tokenizer.encoder(MARKERS).decode
         text = text_of(ids)
         return parse(text), [unescape(text_of(ids[start:stop])) for start, stop in runs], len(text)
 

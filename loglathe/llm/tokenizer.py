@@ -3,7 +3,7 @@
 import functools
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -36,13 +36,13 @@ class SharedTokenizer:
         self._definition = spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
         self._specials_as_text = specials_as_text
 
-    def with_markers(self, markers: tuple[str, ...]) -> Tokenizer:
-        """The library's tokenizer, with these special tokens appended to its vocabulary if it lacks them."""
-        return _with_markers(self._definition.value, markers)
+    def encoder(self, markers: tuple[str, ...] = ()) -> "PieceEncoder":
+        """This process's encoder, with `markers` as special tokens; those that the vocabulary lacks are appended."""
+        return _encoder(self._definition.value, self._specials_as_text and not markers, markers)
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets that divide them."""
-        ids, offsets = _encoder(self._definition.value, self._specials_as_text).encode(texts)
+        ids, offsets = self.encoder().encode(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
@@ -54,10 +54,14 @@ class PieceEncoder:
     kind of tokenizer gets its texts uncut.
     """
 
-    def __init__(self, definition: str, specials_as_text: bool = False):
-        self._tokenizer = _load(definition)
+    def __init__(self, definition: str, specials_as_text: bool = False, markers: tuple[str, ...] = ()):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.add_special_tokens(list(markers))
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._token_bytes = _token_sizes(json.loads(definition))
+        self._spellings = _token_spellings(json.loads(self._tokenizer.to_str()))
+        self._token_bytes = None if self._spellings is None else np.array(list(map(len, self._spellings)))
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +77,24 @@ class PieceEncoder:
         ids, piece_offsets = raw_bytes(ids_by_piece.take(pieces.indices))
         return ids.view(ID_TYPE), piece_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
+    def encode_with_offsets(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per text, its ids and, for each, the first character that it touches and the one after the last."""
+        if self._token_bytes is None:
+            for encoding in (self._tokenizer.encode(text, add_special_tokens=False) for text in texts):
+                yield np.array(encoding.ids, ID_TYPE), np.array(encoding.offsets, np.int64).reshape(-1, 2)
+            return
+        all_ids, offsets = self.encode(pa.array(texts, pa.string()))
+        for text, ids in zip(texts, np.split(all_ids, offsets[1:-1])):
+            characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
+            borders = offsets_of(self._token_bytes[ids])
+            yield ids, np.column_stack([characters_begun[borders[:-1]] - 1, characters_begun[borders[1:] - 1]])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of `ids`, special tokens included."""
+        if self._spellings is None:
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(self._spellings[ids].tolist()).decode(errors="replace")
+
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         found = list(map(self._known.get, pieces))
         missing = [index for index, ids in enumerate(found) if ids is None]
@@ -116,9 +138,10 @@ def _safe_borders(data: np.ndarray) -> np.ndarray:
     return (visible & blank) | (letter & stop)
 
 
-def _token_sizes(definition: dict) -> np.ndarray | None:
+def _token_spellings(definition: dict) -> np.ndarray | None:
     """The bytes of text that each id stands for, or None unless this tokenizer's texts can be cut safely."""
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    alphabet = set(pre_tokenizers.ByteLevel.alphabet())
     can_be_cut = (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -126,31 +149,19 @@ def _token_sizes(definition: dict) -> np.ndarray | None:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and model["vocab"].keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+        and model["vocab"].keys() >= alphabet >= set("".join(model["vocab"]))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and not any(set(token["content"]) & set(" \n.,") for token in added)
     )
     if not can_be_cut:
         return None
-    sizes = {index: len(token) for token, index in model["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.array([sizes.get(index, 0) for index in range(max(sizes) + 1)])
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-@functools.lru_cache(maxsize=1)
-def _encoder(definition: str, specials_as_text: bool) -> PieceEncoder:
-    return PieceEncoder(definition, specials_as_text)
+    # A byte-level vocabulary writes printable bytes as themselves, and numbers the others from 256 on.
+    unprintable = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), start=256))
+    spellings = {index: token.translate(unprintable).encode("latin-1") for token, index in model["vocab"].items()}
+    spellings |= {token["id"]: token["content"].encode() for token in added}
+    return np.array([spellings.get(index, b"") for index in range(max(spellings) + 1)], object)
 
 
 @functools.lru_cache(maxsize=1)
-def _with_markers(definition: str, markers: tuple[str, ...]) -> Tokenizer:
-    tokenizer = _load(definition)
-    tokenizer.add_special_tokens(list(markers))
-    return tokenizer
+def _encoder(definition: str, specials_as_text: bool, markers: tuple[str, ...]) -> PieceEncoder:
+    return PieceEncoder(definition, specials_as_text, markers)

@@ -3,13 +3,14 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from loglathe.llm.chat_audit import audit_conversations
 from loglathe.llm.chat_format import END, MARKERS, decode_conversations, format_conversations, parse, render
 from loglathe.llm.queries import SQL_FOLDER
 from loglathe.llm.tokenizer import SharedTokenizer
 from loglathe.queries.definitions import defining_sql
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import prose, vocabulary, with_clashing_columns
 from tests.support import assert_same_table, run_sql, tuples
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -55,7 +56,9 @@ def test_the_rows_of_a_cut_conversation_hold_the_ids_of_the_whole(spark, tokeniz
     ((text, whole),) = tuples(format_conversations(turns, tokenizer), "formatted", "input_ids")
     parts = format_conversations(turns, tokenizer, max_chars=300, block_turns=16).orderBy("block", "part")
     cut = [ids for ids, in tuples(parts, "input_ids")]
-    assert len(cut) > 9 and sum(cut, ()) == whole == tuple(tokenizer.with_markers(MARKERS).encode(text).ids)
+    plain = Tokenizer.from_file(vocabulary())
+    plain.add_special_tokens(list(MARKERS))
+    assert len(cut) > 9 and sum(cut, ()) == whole == tuple(plain.encode(text).ids)
 
 
 def test_other_roles_and_the_end_marker_can_be_learned(spark, tokenizer):

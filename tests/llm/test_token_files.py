@@ -32,7 +32,11 @@ def test_cutting_texts_into_pieces_never_changes_their_ids(monkeypatch, name, as
     def check(texts):
         ids, offsets = encoder.encode(pa.array(["skipped", *texts]).slice(1))
         found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
-        assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        expected = [plain.encode(text, add_special_tokens=False) for text in texts]
+        assert found == [encoding.ids for encoding in expected]
+        for (own, spans), encoding in zip(encoder.encode_with_offsets(texts), expected, strict=True):
+            assert list(map(tuple, spans.tolist())) == encoding.offsets
+            assert encoder.decode(own) == plain.decode(encoding.ids, skip_special_tokens=False)
 
     check()
 
