@@ -7,11 +7,13 @@ their tokens in it (Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarit
 1. Copies collapse into one set.
 2. The bound is first taken against the coarsest group, all other sets together. Most sets end here.
 3. The others are grouped by a min-hash, and large families are split into groups of bounded size.
-4. Groups meet through the rarest tokens of their members. A meeting bounds each query by the other group's
-   union, opens the group for those that qualify, and yields a spanning forest and counts, never pairs.
+4. The sets close to a large family's core provably all link with each other. Such a clique is counted, and
+   its groups never meet one another.
+5. Other groups meet through the rarest tokens of their members. A meeting bounds each query by the other
+   group's union, opens the group for those that qualify, and yields a spanning forest and counts, never pairs.
 
-Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Counting every link takes time that
-grows with the square of the number of *different* texts in one family, spread over tasks as matrix products.
+Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Copies and cliques take linear time. A set
+on the fringe of a family is compared with all of that family, in matrix products that are spread over tasks.
 """
 
 from collections.abc import Iterator
@@ -37,6 +39,7 @@ GROUP_TOKENS = 500_000
 # Step 2 looks at this many times the share of its tokens that a linked set may have to itself.
 _SCREENING_MARGIN = 1.75
 _MEETINGS_PER_BATCH = 256
+_GROUP_KEY = ("group_id", "block", "is_clique")
 _GROUP_TYPE = "struct<tokens: binary, members: binary, columns: binary>"
 
 
@@ -82,8 +85,9 @@ def _classes(docs: DataFrame, width: int, percent: int, group_members: int) -> D
         rows = store(map_batches(texts, partial(_sketch, width=width, percent=percent), sketch_schema))
         sets = store(_distinct_sets(rows, percent))
         members = store(_ranked_tokens(texts, sets.where("may_link"), width, percent, store))
-        groups = store(_grouped(members, group_members, store))
-        links = store(_open_groups(groups, percent))
+        places = store(_families(members, group_members, percent, store))
+        groups = store(_grouped(members, places, group_members, store))
+        links = store(_open_groups(groups, percent).unionByName(_clique_links(places, store)))
         roots = connected_components(links.where("set_id != reaches").select("set_id", "reaches"), store)
         classes = store(_linked_sets(sets, links, roots, store))
         return materialize(
@@ -165,17 +169,69 @@ def _ranked_tokens(texts: DataFrame, sets: DataFrame, width: int, percent: int,
     )
 
 
-def _grouped(members: DataFrame, group_members: int, store: Store) -> DataFrame:
-    """The matrix: per `group_id`, the group with its token union, and the `leads` of its members."""
+def _families(members: DataFrame, group_members: int, percent: int, store: Store) -> DataFrame:
+    """Each set's `family`, and whether that `is_clique`: one in which every two sets link.
+
+    The core of an anchor that fills several groups is the tokens that most of its sets hold. Two sets that hold
+    a and b of any c tokens share at least a + b - c. So if each of them brings its own half of the overlap that
+    a link needs, they link. A set whose anchor was edited away has another token of the core as its anchor, so
+    every set is held against the most popular core that has its anchor.
+    """
+    crowded = store(members.groupBy("anchor").agg(F.count("*").alias("sets")).where(F.col("sets") > group_members))
+    cores = store(
+        members.join(crowded, "anchor")
+        .select(F.col("anchor").alias("core_id"), "sets", F.explode("tokens").alias("token"))
+        .groupBy("core_id", "sets", "token")
+        .count()
+        .where("2 * count > sets")
+        .groupBy("core_id", "sets")
+        .agg(F.collect_list("token").alias("core"))
+    )
+    nearest = store(
+        cores.select("core_id", "sets", F.explode("core").alias("anchor"))
+        .groupBy("anchor")
+        .agg(F.max_by("core_id", F.struct("sets", "core_id")).alias("core_id"))
+    )
+    sure_overlap = 2 * F.size(F.array_intersect("tokens", "core")).cast("long") - F.size("core")
+    is_close = F.col("core").isNotNull() & ((100 + percent) * sure_overlap >= 2 * percent * F.col("size"))
+    return (
+        members.join(nearest, "anchor", "left")
+        .withColumn("core_id", F.coalesce("core_id", "anchor"))
+        .join(cores, "core_id", "left")
+        .withColumn("is_clique", is_close)
+        .withColumn("family", F.expr("xxhash64(is_clique, if(is_clique, core_id, anchor))"))
+        .select("set_id", "copies", "size", "family", "is_clique")
+    )
+
+
+def _clique_links(places: DataFrame, store: Store) -> DataFrame:
+    """The links within cliques, in the form of `_open_groups`: each set links with all documents of the others."""
+    inside = places.where("is_clique")
+    totals = store(inside.groupBy("family").agg(F.min("set_id").alias("reaches"), F.sum("copies").alias("documents")))
+    counted = inside.join(totals, "family").selectExpr("set_id", "reaches", "documents - copies AS n_links")
+    return counted.where("n_links > 0")
+
+
+def _grouped(members: DataFrame, places: DataFrame, group_members: int, store: Store) -> DataFrame:
+    """The matrix: per `group_id`, the group with its token union, and the `leads` of its members.
+
+    The groups of one clique share a `block`; any other group is a block of its own.
+    """
     parts = F.ceil(F.greatest(F.count("*") / group_members, F.sum("size") / GROUP_TOKENS))
-    large_families = store(members.groupBy("anchor").agg(parts.alias("parts")).where("parts > 1"))
+    large_families = store(places.groupBy("family").agg(parts.alias("parts")).where("parts > 1"))
     part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1)))
+    dealt = (
+        places.join(large_families, "family", "left")
+        .withColumn("group_id", F.xxhash64("family", part))
+        .selectExpr("set_id", "group_id", "if(is_clique, family, group_id) AS block", "is_clique")
+    )
     gathered = (
-        members.join(large_families, "anchor", "left")
-        .groupBy(F.xxhash64("anchor", part).alias("group_id"))
+        members.join(dealt, "set_id")
+        .groupBy(*_GROUP_KEY)
         .agg(F.collect_list(F.struct("set_id", "copies", "size", "n_leads", "tokens")).alias("sets"))
     )
-    return map_batches(gathered, _build_groups, f"group_id long, leads array<long>, content {_GROUP_TYPE}")
+    schema = f"group_id long, block long, is_clique boolean, leads array<long>, content {_GROUP_TYPE}"
+    return map_batches(gathered, _build_groups, schema)
 
 
 def _build_groups(batch: pa.RecordBatch) -> dict:
@@ -186,7 +242,7 @@ def _build_groups(batch: pa.RecordBatch) -> dict:
         tokens = [member.values.to_numpy() for member in lists]
         leads.append(sorted_distinct(np.concatenate([own[:count] for own, count in zip(tokens, lead_counts)])))
         contents.append(TokenGroup.of(ids, copies, sizes, tokens).to_row())
-    return {"group_id": batch["group_id"], "leads": as_lists(leads), "content": contents}
+    return {name: batch[name] for name in _GROUP_KEY} | {"leads": as_lists(leads), "content": contents}
 
 
 def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
@@ -200,19 +256,33 @@ def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
                 found = np.concatenate([links_between(*pair, percent) for pair in pairs])
                 yield dict(zip(("set_id", "reaches", "n_links"), found.T))
 
-    leads = groups.select("group_id", F.explode("leads").alias("token"))
-    neighbours = leads.toDF("query_id", "token").join(leads, "token").where("query_id < group_id")
+    unproven = groups.where("NOT is_clique")
     meetings = (
-        neighbours.select("query_id", "group_id")
-        .distinct()
+        _neighbours(groups)
         .join(groups.select(F.col("group_id").alias("query_id"), F.col("content").alias("queries")), "query_id")
         .join(groups.select("group_id", "content"), "group_id")
-        .unionByName(groups.selectExpr("group_id AS query_id", "group_id", "content AS queries", "content"))
+        .unionByName(unproven.selectExpr("group_id AS query_id", "group_id", "content AS queries", "content"))
     )
     dealt = spread(meetings, "query_id", "group_id").select("queries", "content")
     return map_partitions(dealt, meet, "set_id long, reaches long, n_links long")
 
 
+def _neighbours(groups: DataFrame) -> DataFrame:
+    """`query_id` and `group_id` of the groups of different blocks that share a lead, each pair once.
+
+    A lead is first matched with blocks and only then with their groups, so no pair within a clique ever arises.
+    """
+    leads = groups.select("group_id", "block", F.explode("leads").alias("token"))
+    return (
+        leads.toDF("query_id", "query_block", "token")
+        .join(leads.select("block", "token").distinct(), "token")
+        .where("query_block < block")
+        .join(leads, ["block", "token"])
+        .select("query_id", "group_id")
+        .distinct()
+    )
+
+
 def _linked_sets(sets: DataFrame, links: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     """`fingerprint`, `first_row` and `n_links` of the sets that have copies or links."""
     counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))

@@ -11,6 +11,7 @@ from loglathe.llm.components import connected_components
 from loglathe.llm.corpus import working_tables
 from loglathe.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from loglathe.llm.token_groups import TokenGroup, links_between
+from loglathe.llm.workers import map_partitions
 from loglathe.queries.definitions import defining_sql
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_table, bag, data_folder, run_sql, tuples
@@ -53,6 +54,30 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, width, percent, group
     assert bag(found) == compared_pairwise(rows, width, percent)
 
 
+def edited_copies(count, most_edits):
+    draw, base = random.Random(3), prose("form letter", 120).split()
+    for number in range(count):
+        places = draw.sample(range(len(base)), draw.randint(1, most_edits))
+        yield " ".join(f"edit{number}" if place in places else word for place, word in enumerate(base))
+
+
+def test_a_clique_and_its_fringe_equal_all_pairs(spark):
+    texts = list(edited_copies(150, most_edits=4))
+    rows = list(enumerate(texts + texts[:9]))
+    assert bag(jaccard_classes(documents(spark, rows), group_members=8)) == compared_pairwise(rows, 5, 80)
+
+
+def test_the_groups_of_a_clique_never_meet(spark):
+    def counted(meetings, *arguments):
+        sizes.append(meetings.count())
+        return map_partitions(meetings, *arguments)
+
+    sizes, docs = [], documents(spark, enumerate(edited_copies(400, most_edits=1)))
+    with patch("loglathe.llm.jaccard_join.map_partitions", counted):
+        found = jaccard_classes(docs, group_members=8)
+    assert sizes == [0] and bag(found, "component_id", "n_links") == {(0, 399): 400}
+
+
 def test_query_equals_its_sql(spark):
     data, sql = data_folder("sf0.01"), defining_sql("near_duplicate_classes", queries.SQL_FOLDER)
     assert_same_table(queries.near_duplicate_classes(spark, data).toArrow(), run_sql(sql, data))
