@@ -7,7 +7,7 @@ trained on.
 
 import re
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,27 +16,26 @@ from pyspark.sql import functions as F
 
 from loglathe.llm.corpus import whole_text
 from loglathe.llm.tokenizer import SharedTokenizer
-from loglathe.llm.words import as_lists, as_numpy
-from loglathe.llm.workers import in_columns, map_partitions
+from loglathe.llm.words import as_lists, as_numpy, offsets_of
+from loglathe.llm.workers import in_columns, map_batches, map_partitions
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.parallelism import spread
 
 START, SEPARATOR, END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 
-_TURN = re.compile("(?s){}(.*?){}(.*?){}\n".format(*map(re.escape, MARKERS)))
 _TURN_OVERHEAD = len("".join(MARKERS)) + 1
-_ROWS_PER_BATCH = 32
+_CHARS_PER_BATCH = 2**20
 _PLACE = ("conv_id", "block", "part", "is_whole")
 _PLACE_TYPES = "conv_id long, block long, part int, is_whole boolean"
 
 
 def escape(text: str) -> str:
     r"""Add a backslash to each `<|`, `<\|`, `<\\|` and so on, so that no text can spell a special token."""
-    return re.sub(r"<(\\*\|)", r"<\\\1", text)
+    return re.sub(r"<(\\*\|)", r"<\\\1", text) if "<" in text else text
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"<\\(\\*\|)", r"<\1", text)
+    return re.sub(r"<\\(\\*\|)", r"<\1", text) if "<" in text else text
 
 
 def render(turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
@@ -52,7 +51,8 @@ def render(turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]
 
 def parse(rendered: str) -> list[tuple[str, str]]:
     """The turns that `render` was given."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(rendered)]
+    turns = (turn.removeprefix(START).partition(SEPARATOR) for turn in rendered.split(f"{END}\n")[:-1])
+    return [(unescape(role), unescape(text)) for role, _, text in turns]
 
 
 def mask_spans(token_spans: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
@@ -92,7 +92,7 @@ def format_conversations(
         extra = len(END) if learn_end_marker else 0
         learned = [(start, stop + extra) for (role, _), (start, stop) in zip(said, spans) if role in loss_roles]
         conv_id, block, is_whole = place
-        return conv_id, block, part, is_whole, len(said), text, learned
+        return conv_id, block, part, is_whole, len(said), learned, text
 
     def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -101,7 +101,8 @@ def format_conversations(
             for place, block in groupby(rows, lambda row: (row["conv_id"], row["block"], row["is_whole"]))
             for part, said in enumerate(_parts(block, max_chars))
         )
-        for columns in in_columns(conversations, (*_PLACE, "n_turns", "formatted", "spans"), _ROWS_PER_BATCH):
+        names = (*_PLACE, "n_turns", "spans", "formatted")
+        for columns in in_columns(conversations, names, _CHARS_PER_BATCH, size_of=lambda row: len(row[-1])):
             ids, offsets = zip(*tokenizer.encoder(MARKERS).encode_with_offsets(columns["formatted"]))
             masks = list(map(mask_spans, offsets, columns.pop("spans")))
             yield columns | {"input_ids": as_lists([own.astype(np.int32) for own in ids]), "loss_mask": as_lists(masks)}
@@ -129,22 +130,29 @@ def decode_conversations(formatted: DataFrame, tokenizer: SharedTokenizer) -> Da
     mask, unescaped) and `formatted_chars`.
     """
 
-    def decode(ids: np.ndarray, mask: np.ndarray) -> tuple:
-        runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-        text_of = tokenizer.encoder(MARKERS).decode
-        text = text_of(ids)
-        return parse(text), [unescape(text_of(ids[start:stop])) for start, stop in runs], len(text)
-
-    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        decoded = (
-            (*(value.as_py() for value in place), *decode(as_numpy(ids.values), as_numpy(mask.values)))
-            for batch in batches
-            for *place, ids, mask in zip(*batch.columns)
-        )
-        return in_columns(decoded, (*_PLACE, "turns", "loss_texts", "formatted_chars"), _ROWS_PER_BATCH)
+    def decode(batch: pa.RecordBatch) -> dict:
+        ids, mask = (as_numpy(batch[name].flatten()) for name in ("input_ids", "loss_mask"))
+        offsets = offsets_of(as_numpy(batch["input_ids"].value_lengths()))
+        runs = _masked_runs(mask, offsets)
+        rows = np.column_stack([offsets[:-1], offsets[1:]])
+        decoded = tokenizer.encoder(MARKERS).decode_runs(ids, np.concatenate([rows, runs]))
+        texts, learned = decoded[: len(rows)], list(map(unescape, decoded[len(rows) :]))
+        return {name: batch[name] for name in _PLACE} | {
+            "turns": list(map(parse, texts)),
+            "loss_texts": [learned[start:stop] for start, stop in pairwise(np.searchsorted(runs[:, 0], offsets))],
+            "formatted_chars": list(map(len, texts)),
+        }
 
     content = "turns array<struct<role: string, text: string>>, loss_texts array<string>, formatted_chars long"
-    return map_partitions(formatted.select(*_PLACE, "input_ids", "loss_mask"), decode_all, f"{_PLACE_TYPES}, {content}")
+    return map_batches(formatted.select(*_PLACE, "input_ids", "loss_mask"), decode, f"{_PLACE_TYPES}, {content}")
+
+
+def _masked_runs(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The first token of each run under `mask` and the one after its last. No run crosses one of `offsets`."""
+    joined = np.zeros(len(mask) + 1, bool)
+    joined[1:-1] = mask[:-1] & mask[1:]
+    joined[offsets] = False
+    return np.column_stack([np.flatnonzero(mask & ~joined[:-1]), np.flatnonzero(mask & ~joined[1:]) + 1])
 
 
 def _parts(rows: Iterable[dict], max_chars: int) -> Iterator[list[tuple[str, str]]]:

@@ -4,7 +4,7 @@ import functools
 import json
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -61,7 +61,7 @@ class PieceEncoder:
         self._tokenizer.add_special_tokens(list(markers))
         self._tokenizer.encode_special_tokens = specials_as_text
         self._spellings = _token_spellings(json.loads(self._tokenizer.to_str()))
-        self._token_bytes = None if self._spellings is None else np.array(list(map(len, self._spellings)))
+        self._token_bytes = None if self._spellings is None else np.diff(raw_bytes(self._spellings)[1])
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,17 +83,24 @@ class PieceEncoder:
             for encoding in (self._tokenizer.encode(text, add_special_tokens=False) for text in texts):
                 yield np.array(encoding.ids, ID_TYPE), np.array(encoding.offsets, np.int64).reshape(-1, 2)
             return
-        all_ids, offsets = self.encode(pa.array(texts, pa.string()))
-        for text, ids in zip(texts, np.split(all_ids, offsets[1:-1])):
-            characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
-            borders = offsets_of(self._token_bytes[ids])
-            yield ids, np.column_stack([characters_begun[borders[:-1]] - 1, characters_begun[borders[1:] - 1]])
+        strings = pa.array(texts, pa.string())
+        all_ids, offsets = self.encode(strings)
+        characters_begun = np.cumsum(raw_bytes(strings)[0] & 0xC0 != 0x80, dtype=np.int32)
+        borders = offsets_of(self._token_bytes.take(all_ids))
+        spans = np.column_stack([characters_begun[borders[:-1]] - 1, characters_begun[borders[1:] - 1]])
+        for (start, stop), first in zip(pairwise(offsets.tolist()), accumulate(map(len, texts), initial=0)):
+            yield all_ids[start:stop], spans[start:stop] - first
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of `ids`, special tokens included."""
+        return self.decode_runs(ids, np.array([[0, len(ids)]]))[0]
+
+    def decode_runs(self, ids: np.ndarray, runs: np.ndarray) -> list[str]:
+        """The text of each of `runs`: pairs of a first place in `ids` and the one after the last."""
         if self._spellings is None:
-            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        return b"".join(self._spellings[ids].tolist()).decode(errors="replace")
+            return [self._tokenizer.decode(ids[start:stop].tolist(), skip_special_tokens=False) for start, stop in runs]
+        data, offsets = raw_bytes(self._spellings.take(ids))
+        return [str(data[start:stop], "utf-8", "replace") for start, stop in offsets[runs].tolist()]
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         found = list(map(self._known.get, pieces))
@@ -138,7 +145,7 @@ def _safe_borders(data: np.ndarray) -> np.ndarray:
     return (visible & blank) | (letter & stop)
 
 
-def _token_spellings(definition: dict) -> np.ndarray | None:
+def _token_spellings(definition: dict) -> pa.Array | None:
     """The bytes of text that each id stands for, or None unless this tokenizer's texts can be cut safely."""
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     alphabet = set(pre_tokenizers.ByteLevel.alphabet())
@@ -159,7 +166,7 @@ def _token_spellings(definition: dict) -> np.ndarray | None:
     unprintable = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), start=256))
     spellings = {index: token.translate(unprintable).encode("latin-1") for token, index in model["vocab"].items()}
     spellings |= {token["id"]: token["content"].encode() for token in added}
-    return np.array([spellings.get(index, b"") for index in range(max(spellings) + 1)], object)
+    return pa.array([spellings.get(index, b"") for index in range(max(spellings) + 1)], pa.binary())
 
 
 @functools.lru_cache(maxsize=1)

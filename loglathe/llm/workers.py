@@ -4,7 +4,6 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -81,10 +80,18 @@ def map_texts(spark: SparkSession, text: Column, function: Callable[[pa.Array],
     return run(text)
 
 
-def in_columns(rows: Iterable[tuple], names: Sequence[str], batch_rows: int) -> Iterator[Columns]:
-    """Gather rows into batches of columns, as `map_partitions` wants them."""
-    rows = iter(rows)
-    while some := list(islice(rows, batch_rows)):
+def in_columns(
+    rows: Iterable[tuple], names: Sequence[str], batch_size: int, size_of: Callable[[tuple], int] = lambda row: 1
+) -> Iterator[Columns]:
+    """Gather rows into batches of columns, as `map_partitions` wants them. A batch ends on reaching `batch_size`."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += size_of(row)
+        if size >= batch_size:
+            yield dict(zip(names, map(list, zip(*some))))
+            some, size = [], 0
+    if some:
         yield dict(zip(names, map(list, zip(*some))))
 
 
