@@ -13,17 +13,23 @@ from loglathe.plans.barrier import compute_once
 
 @dataclass(frozen=True)
 class JsonKind:
-    """How to read a field: the type to decode, and SQL that turns that value, `{0}`, into the result."""
+    """How to read a field: the type to decode, and SQL that turns that value, `{0}`, into the result.
+
+    A variant cannot hold duplicate keys. `salvage` is SQL that makes one from the JSON text, `{0}`, of such a value.
+    """
 
     decoded_as: str
     result: str
+    salvage: str | None = None
 
 
 # Any value, as text.
 TEXT = JsonKind("string", "{0}")
 # Text, or the elements of an array joined by line feeds.
 LINES = JsonKind(
-    "variant", r"coalesce(array_join(try_variant_get({0}, '$', 'array<string>'), '\n'), string({0}))"
+    "variant",
+    r"coalesce(array_join(try_variant_get({0}, '$', 'array<string>'), '\n'), string({0}))",
+    salvage=r"cast(if({0} LIKE '[%', array_join(from_json({0}, 'array<string>'), '\n'), {0}) AS variant)",
 )
 # Only a JSON number, or only a JSON string; a value of another type counts as absent.
 NUMBER = JsonKind("variant", "if(schema_of_variant({0}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({0} AS double))")
@@ -68,10 +74,17 @@ def decode_json(
     for depth in range(1, max([2, *map(len, decoded_types)])):
         objects = {keys[:depth]: "string" for keys in decoded_types if len(keys) > depth}
         again[f"_depth{depth}"] = F.when(~F.expr(fits), _parse(wrapped, objects))
+    salvages = {keys: kind.salvage for path, kind in fields.items() if kind.salvage for keys in spellings[path]}
+    if salvages:
+        again["_as_text"] = F.when(~F.expr(fits), _parse(wrapped, dict.fromkeys(salvages, "string")))
     parsed = df.withColumn("_parsed", _parse(wrapped, decoded_types)).withColumns(again)
 
     def spelled(keys: tuple[str, ...]) -> str:
         value = f"get(_parsed.{_ITEMS}, 0).{field_path(keys)}"
+        if keys in salvages:
+            raw = f"get(_as_text.{_ITEMS}, 0).{field_path(keys)}"
+            refused = f"{raw} IS NOT NULL AND try_parse_json({raw}) IS NULL AND NOT {raw} <=> string({value})"
+            value = f"if({refused}, {salvages[keys].format(raw)}, {value})"
         parents = (f"get(_depth{depth}.{_ITEMS}, 0).{field_path(keys[:depth])}" for depth in range(1, len(keys)))
         replaced = " OR ".join(f"NOT startswith({parent}, '{{')" for parent in parents)
         return f"if({replaced}, NULL, {value})" if replaced else value

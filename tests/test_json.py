@@ -130,3 +130,13 @@ def test_only_unusual_payloads_are_left_to_python(spark):
 def test_a_scalar_replaces_an_earlier_object_with_the_same_key(spark):
     texts = ['{"a": {"b": {"c": 1}}, "a": "x"}', '{"a": {"b": {"c": 1}, "b": 2}}', '{"a": "x", "a": {"b": {"c": 1}}}']
     assert decoded(spark, texts, {"a.b.c": TEXT}) == [(None,), (None,), ("1",)]
+
+
+def test_lines_survive_duplicate_keys_within_them(spark):
+    expected = {
+        '{"e": {"trace": ["top", {"k":1,"k":2}]}, "m": "after"}': ('top\n{"k":1,"k":2}', "after"),
+        '{"e.trace": {"k":1,"k":2}, "e": {"trace": "nested"}}': ('{"k":1,"k":2}', None),
+        '{"e.trace": "first", "e.trace": [{"k":1,"k":2}, "last"]}': ('{"k":1,"k":2}\nlast', None),
+        '{"e.trace": "[main] only text", "e": 5}': ("[main] only text", None),
+    }
+    assert decoded(spark, expected, {"e.trace": LINES, "m": TEXT}) == list(expected.values())
