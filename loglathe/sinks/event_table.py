@@ -1,6 +1,7 @@
 """Append-only event tables: plain Parquet under `load=<id>/event_date=<day>/`."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 from fnmatch import fnmatchcase
 from urllib.parse import quote, unquote
 
@@ -17,6 +18,8 @@ BY_DAY = ("event_date",)
 ROUTE_COLUMN = "route"
 
 _SCHEMA_FILE = "_columns.sql"
+_DAY_INDEX = "_days"
+_ANY_DAY = "any"
 _HIDDEN = ("", ".", "_")
 
 
@@ -69,7 +72,13 @@ class EventTable:
             _write(events, staged, self.partition_by)
             if attach:
                 attach(staged)
-            return staged.publish_as(self.folder.load(load_id))
+            return self.publish(staged, load_id)
+
+    def publish(self, staged: Location, load_id: str) -> bool:
+        """Make written files a load. Its days are noted first, so a crash cannot leave a load out of the index."""
+        if (self.folder / _DAY_INDEX).exists():
+            _note_days(self.folder / _DAY_INDEX, staged, load_id)
+        return staged.publish_as(self.folder.load(load_id))
 
     def read(self, load_ids: Sequence[str] | None = None) -> DataFrame:
         """The events of all loads, or of the given ones, with the load's id in `load`."""
@@ -80,6 +89,21 @@ class EventTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(folder.path for folder in folders)).select(*map(identifier, schema.names))
 
+    def loads_with(self, days: Sequence[date]) -> list[str]:
+        """The loads that may hold events whose `event_date` is one of `days`, found without listing any other.
+
+        The first call builds an index from days to loads, and nobody may append meanwhile. Appends keep it current.
+        """
+        index = self.folder / _DAY_INDEX
+        if not index.exists():
+            with self.folder.staging() as staged:
+                staged.make_folder()
+                for load_id in self.load_ids():
+                    _note_days(staged, self.folder.load(load_id), load_id)
+                staged.publish_as(index)
+        noted = {load_id for day in (*days, _ANY_DAY) for load_id in (index / str(day)).load_ids()}
+        return sorted(filter(self.has_load, noted))
+
     def compact_into(self, path: str) -> "EventTable":
         """Copy all events as one load into a new table, which also refuses the loads seen so far.
 
@@ -101,12 +125,14 @@ class EventTable:
 def unseen_in(tables: Sequence[EventTable], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose non-null `keys`, of which the first is a day, are in none of the tables yet.
 
-    Only the days that `rows` have are read, so a straggler costs one more day and not all days since.
+    Only the days that `rows` have are read, and only the loads with those days are listed. So a straggler
+    costs one more day and not all days since.
     """
     tables = [table for table in tables if table.exists()]
     days = [row[0] for row in rows.select(keys[0]).distinct().collect()] if tables else []
     for table in tables:
-        rows = rows.join(table.read().where(F.col(keys[0]).isin(days)).select(*keys), list(keys), "left_anti")
+        stored = table.read(table.loads_with(days) if keys[0] in BY_DAY else None).where(F.col(keys[0]).isin(days))
+        rows = rows.join(stored.select(*keys), list(keys), "left_anti")
     return rows
 
 
@@ -157,7 +183,24 @@ class Warehouse:
             if unknown := shares.keys() - tables.keys():
                 raise ValueError(f"events have undeclared routes: {', '.join(sorted(unknown))}")
             for route, share in shares.items():
-                share.publish_as(tables[route].folder.load(load_id))
+                tables[route].publish(share, load_id)
+
+
+def _note_days(index: Location, files: Location, load_id: str) -> None:
+    for day in set(_days_in(files)):
+        (index / day).load(load_id).make_folder()
+
+
+def _days_in(folder: Location) -> Iterator[str]:
+    """The days that have a folder under `folder`. A file outside of those may hold any day."""
+    for name in folder.names():
+        column, is_partition, value = name.partition("=")
+        if column in BY_DAY:
+            yield value
+        elif is_partition:
+            yield from _days_in(folder / name)
+        elif name[:1] not in _HIDDEN:
+            yield _ANY_DAY
 
 
 def _described(schema: StructType) -> set[str]:

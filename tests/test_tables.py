@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +121,27 @@ def test_a_straggler_makes_one_more_day_be_read(spark, tmp_path):
     for day in sorted(tmp_path.glob("load=1/event_date=*"))[1:-1]:
         (day / "part-unreadable.parquet").write_text("made-up damage, which a read of this day would fail on")
     assert tuples(table.unseen(rows.where("id IN (0, 8)"), ["event_date", "id"])) == []
+
+
+@pytest.mark.parametrize("partition_by", [("event_date",), ("kind", "event_date")])
+def test_a_look_for_repeats_lists_only_the_loads_of_its_days(spark, tmp_path, partition_by):
+    table, keys = EventTable(spark, str(tmp_path), partition_by), ["event_date", "id"]
+    rows = spark.range(4).selectExpr("id", "'k' AS kind", "date_add(date'2015-05-01', int(id)) AS event_date")
+    table.append(rows.where("id < 2"), "early")
+    assert table.loads_with([date(2015, 5, 2)]) == ["early"]
+    table.append(rows.where("id = 2"), "later")
+    with pytest.raises(Crash), crash_before_publishing(tmp_path.name):
+        table.append(rows.where("id = 3"), "crashed")
+    with patch.object(EventTable, "load_ids", side_effect=AssertionError):
+        assert table.loads_with([date(2015, 5, 3), date(2015, 5, 4)]) == ["later"]
+        for batch in (rows, rows.where("id = 3")):
+            assert tuples(table.unseen(batch, keys), "id") == [(3,)]
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
+def test_repeats_are_found_in_a_table_that_is_not_split_by_day(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path), partition_by=())
+    rows = spark.range(3).selectExpr("id", "date'2015-05-01' AS event_date")
+    for load in range(3):
+        table.append(table.unseen(rows.where(f"id <= {load}"), ["event_date", "id"]), str(load))
+    assert sorted(tuples(table.read(), "id", "load")) == [(0, "0"), (1, "1"), (2, "2")]
