@@ -31,7 +31,7 @@ class IngestJob(ABC):
     was read stops the job; `collect_rotating` is for those.
     """
 
-    # A batch is read more than once. A job that caches what it has parsed turns this off.
+    # A job that passes over its records only once turns this off: its files are then read twice, and never copied.
     caches_batches: ClassVar[bool] = True
 
     source: Source | str

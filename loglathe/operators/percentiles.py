@@ -28,6 +28,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], field: str, percents:
         keys=keys,
         order=["value"],
         slice_by=F.expr(f"value DIV {_VALUES_PER_SLICE}"),
+        harmless_rows=None,
     )
     return (
         ranked.join(totals, list(keys))

@@ -23,7 +23,7 @@ def running(
     order: Sequence[Column | str],
     slice_by: Column,
     include_current: bool = True,
-    harmless_rows: int = HARMLESS_SLICE_ROWS,
+    harmless_rows: int | None = HARMLESS_SLICE_ROWS,
 ) -> DataFrame:
     """Add `target`: `aggregate` of `value` over the rows of the same `keys` so far in `order`.
 
@@ -33,10 +33,12 @@ def running(
 
     `aggregate` must be able to combine its own results, like `sum`, `min` and `max`. `slice_by`
     must never fall as `order` rises. If a burst puts too many rows into one slice, they are sliced
-    by their sampled order instead. `df` is read more than once, so it must be deterministic.
+    by their sampled order instead; where `slice_by` bounds their size already, `harmless_rows=None` saves
+    the pass that measures them. `df` is read more than once, so it must be deterministic.
     """
     rows = df.withColumns({target: value, "_slice": slice_by, "_is_row": F.lit(True)})
-    rows = _evenly_sliced(rows, keys, order, harmless_rows)
+    if harmless_rows is not None:
+        rows = _evenly_sliced(rows, keys, order, harmless_rows)
     combined = aggregate(target)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
