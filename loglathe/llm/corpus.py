@@ -17,9 +17,13 @@ ROW_KEY_TYPE = "struct<unnamed: boolean, id: bigint, text_hash: bigint>"
 
 _SAMPLE_LEVELS_PER_BIT = 16
 
-# Once a table is written nothing can need the shuffles that led to it. Small row groups keep
-# the buffers of writers and readers small although single rows hold long arrays.
-_WORKING_TABLE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Once a table is written nothing can need the shuffles that led to it. A hot join key is split even
+# where the next step groups by it, and then has to shuffle its partial results again.
+_WORKING_TABLE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+# Small row groups keep the buffers of writers and readers small although single rows hold long arrays.
 _WORKING_TABLE_OPTIONS = {"parquet.block.size": str(8 * 2**20), "parquet.enable.dictionary": "false"}
 
 Store = Callable[[DataFrame], DataFrame]

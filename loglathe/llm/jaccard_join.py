@@ -7,16 +7,19 @@ their tokens in it (Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarit
 1. Copies collapse into one set.
 2. The bound is first taken against the coarsest group, all other sets together. Most sets end here.
 3. The others are grouped by a min-hash, and large families are split into groups of bounded size.
-4. The sets close to a large family's core provably all link with each other. Such a clique is counted, and
-   its groups never meet one another.
-5. Other groups meet through the rarest tokens of their members. A meeting bounds each query by the other
-   group's union, opens the group for those that qualify, and yields a spanning forest and counts, never pairs.
-
-Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Copies and cliques take linear time. A set
-on the fringe of a family is compared with all of that family, in matrix products that are spread over tasks.
+4. The middle of a large family is settled without comparing its groups with one another. Where links are
+   counted, that is the clique of sets so close to the family's core that all of them provably link. Where only
+   classes matter, it is the much wider star of sets that link with the family's most typical member.
+5. Other groups meet through the rarest tokens of their members, if enough tokens follow for a link. A meeting
+   bounds each query by the other group's union, opens the group for those that qualify, and yields a spanning
+   forest and counts, never pairs.
+
+Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Copies, settled sets, and sets that share
+only a passage too short to link them take linear time. Any other set of a family is compared with all of that
+family, in matrix products that are spread over tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,8 +30,8 @@ from pyspark.sql import functions as F
 
 from loglathe.llm.components import connected_components
 from loglathe.llm.corpus import ROW_KEY_TYPE, Store, keyed_texts, row_key, unused_name, working_tables
-from loglathe.llm.token_groups import TokenGroup, links_between
-from loglathe.llm.words import as_lists, shingle_sets, sorted_distinct
+from loglathe.llm.token_groups import TokenGroup, leads_of, links_between
+from loglathe.llm.words import as_lists, shingle_sets
 from loglathe.llm.workers import map_batches, map_partitions
 from loglathe.plans.lineage import materialize
 from loglathe.plans.parallelism import spread
@@ -39,8 +42,12 @@ GROUP_TOKENS = 500_000
 # Step 2 looks at this many times the share of its tokens that a linked set may have to itself.
 _SCREENING_MARGIN = 1.75
 _MEETINGS_PER_BATCH = 256
-_GROUP_KEY = ("group_id", "block", "is_clique")
+_GROUP_KEY = ("group_id", "block", "is_settled")
 _GROUP_TYPE = "struct<tokens: binary, members: binary, columns: binary>"
+_LEAD_FIELDS = ("token", "least_size", "largest_partner")
+
+# Adds `is_settled` to the sets, given the cores, the threshold in percent and a store.
+_Settle = Callable[[DataFrame, DataFrame, int, Store], DataFrame]
 
 
 def jaccard_classes(
@@ -57,7 +64,7 @@ def jaccard_classes(
     link with each other, and rows that only share an id do not. A null id names a class only if it has no
     other. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    return _classes(docs, shingle_words, min_percent, group_members).select(
+    return _classes(docs, shingle_words, min_percent, group_members, _cliques).select(
         F.col("row_key.id").alias("doc_id"), "n_shingles", F.col("first_row.id").alias("component_id"), "n_links"
     )
 
@@ -70,13 +77,16 @@ def drop_near_duplicates(
     A tie goes to the text with the least hash. Of rows that are equal in id and text, any one stays.
     """
     key = unused_name()
-    keepers = _classes(docs, shingle_words, min_percent, group_members).where("row_key = first_row")
+    keepers = _classes(docs, shingle_words, min_percent, group_members, _stars).where("row_key = first_row")
     distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
     return distinct.join(keepers.select(F.col("row_key").alias(key)), key, "left_semi").drop(key)
 
 
-def _classes(docs: DataFrame, width: int, percent: int, group_members: int) -> DataFrame:
-    """Per row: `row_key`, `n_shingles`, `first_row` (the least key of its class) and `n_links`."""
+def _classes(docs: DataFrame, width: int, percent: int, group_members: int, settle: _Settle) -> DataFrame:
+    """Per row: `row_key`, `n_shingles`, `first_row` (the least key of its class) and `n_links`.
+
+    Classes are always exact. `n_links` is exact if `_cliques` are settled, and an upper bound with `_stars`.
+    """
     if width < 1 or group_members < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words and group_members must be positive, and min_percent from 1 to 100")
     texts = keyed_texts(docs)
@@ -85,9 +95,9 @@ def _classes(docs: DataFrame, width: int, percent: int, group_members: int) -> D
         rows = store(map_batches(texts, partial(_sketch, width=width, percent=percent), sketch_schema))
         sets = store(_distinct_sets(rows, percent))
         members = store(_ranked_tokens(texts, sets.where("may_link"), width, percent, store))
-        places = store(_families(members, group_members, percent, store))
-        groups = store(_grouped(members, places, group_members, store))
-        links = store(_open_groups(groups, percent).unionByName(_clique_links(places, store)))
+        places = store(_families(members, group_members, percent, settle, store))
+        groups = store(_grouped(members, places, group_members, percent, store))
+        links = store(_open_groups(groups, percent).unionByName(_settled_links(places, store)))
         roots = connected_components(links.where("set_id != reaches").select("set_id", "reaches"), store)
         classes = store(_linked_sets(sets, links, roots, store))
         return materialize(
@@ -169,13 +179,12 @@ def _ranked_tokens(texts: DataFrame, sets: DataFrame, width: int, percent: int,
     )
 
 
-def _families(members: DataFrame, group_members: int, percent: int, store: Store) -> DataFrame:
-    """Each set's `family`, and whether that `is_clique`: one in which every two sets link.
+def _families(members: DataFrame, group_members: int, percent: int, settle: _Settle, store: Store) -> DataFrame:
+    """Each set's `family`, and whether that `is_settled`: proven to lie within one class.
 
-    The core of an anchor that fills several groups is the tokens that most of its sets hold. Two sets that hold
-    a and b of any c tokens share at least a + b - c. So if each of them brings its own half of the overlap that
-    a link needs, they link. A set whose anchor was edited away has another token of the core as its anchor, so
-    every set is held against the most popular core that has its anchor.
+    The core of an anchor that fills several groups is the tokens that most of its sets hold. A set whose anchor
+    was edited away has another token of the core as its anchor, so every set is held against the most popular
+    core that has its anchor.
     """
     crowded = store(members.groupBy("anchor").agg(F.count("*").alias("sets")).where(F.col("sets") > group_members))
     cores = store(
@@ -192,30 +201,48 @@ def _families(members: DataFrame, group_members: int, percent: int, store: Store
         .groupBy("anchor")
         .agg(F.max_by("core_id", F.struct("sets", "core_id")).alias("core_id"))
     )
-    sure_overlap = 2 * F.size(F.array_intersect("tokens", "core")).cast("long") - F.size("core")
-    is_close = F.col("core").isNotNull() & ((100 + percent) * sure_overlap >= 2 * percent * F.col("size"))
+    assigned = members.join(nearest, "anchor", "left").withColumn("core_id", F.coalesce("core_id", "anchor"))
     return (
-        members.join(nearest, "anchor", "left")
-        .withColumn("core_id", F.coalesce("core_id", "anchor"))
-        .join(cores, "core_id", "left")
-        .withColumn("is_clique", is_close)
-        .withColumn("family", F.expr("xxhash64(is_clique, if(is_clique, core_id, anchor))"))
-        .select("set_id", "copies", "size", "family", "is_clique")
+        settle(assigned, cores, percent, store)
+        .withColumn("family", F.expr("xxhash64(is_settled, if(is_settled, core_id, anchor))"))
+        .select("set_id", "copies", "size", "family", "is_settled")
     )
 
 
-def _clique_links(places: DataFrame, store: Store) -> DataFrame:
-    """The links within cliques, in the form of `_open_groups`: each set links with all documents of the others."""
-    inside = places.where("is_clique")
+def _cliques(sets: DataFrame, cores: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Settle the sets so close to their core that every two of them link.
+
+    Two sets that hold a and b of any c tokens share at least a + b - c. So if each of them brings its own half
+    of the overlap that a link needs, they link.
+    """
+    sure_overlap = 2 * F.size(F.array_intersect("tokens", "core")).cast("long") - F.size("core")
+    is_close = (100 + percent) * sure_overlap >= 2 * percent * F.col("size")
+    return sets.join(cores, "core_id", "left").withColumn("is_settled", F.col("core").isNotNull() & is_close)
+
+
+def _stars(sets: DataFrame, cores: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Settle each core's hub, which is the set most like it, and all sets that link with that hub."""
+    likeness = F.size(F.array_intersect("tokens", "core")) / (F.col("size") + F.size("core"))
+    hub = F.max_by(F.struct("set_id", "size", "tokens"), F.struct(likeness, "set_id"))
+    hubs = store(sets.join(cores, "core_id").groupBy("core_id").agg(hub.alias("hub")))
+    overlap = F.size(F.array_intersect("tokens", "hub.tokens")).cast("long")
+    is_linked = (100 + percent) * overlap >= percent * (F.col("size") + F.col("hub.size"))
+    is_settled = F.col("hub").isNotNull() & (is_linked | (F.col("set_id") == F.col("hub.set_id")))
+    return sets.join(hubs, "core_id", "left").withColumn("is_settled", is_settled)
+
+
+def _settled_links(places: DataFrame, store: Store) -> DataFrame:
+    """The links within settled families, in the form of `_open_groups`: each set has all documents of the others."""
+    inside = places.where("is_settled")
     totals = store(inside.groupBy("family").agg(F.min("set_id").alias("reaches"), F.sum("copies").alias("documents")))
     counted = inside.join(totals, "family").selectExpr("set_id", "reaches", "documents - copies AS n_links")
     return counted.where("n_links > 0")
 
 
-def _grouped(members: DataFrame, places: DataFrame, group_members: int, store: Store) -> DataFrame:
-    """The matrix: per `group_id`, the group with its token union, and the `leads` of its members.
+def _grouped(members: DataFrame, places: DataFrame, group_members: int, percent: int, store: Store) -> DataFrame:
+    """The matrix: per `group_id`, the group with its token union, and an array for each of `_LEAD_FIELDS`.
 
-    The groups of one clique share a `block`; any other group is a block of its own.
+    The groups of one settled family share a `block`; any other group is a block of its own.
     """
     parts = F.ceil(F.greatest(F.count("*") / group_members, F.sum("size") / GROUP_TOKENS))
     large_families = store(places.groupBy("family").agg(parts.alias("parts")).where("parts > 1"))
@@ -223,26 +250,28 @@ def _grouped(members: DataFrame, places: DataFrame, group_members: int, store: S
     dealt = (
         places.join(large_families, "family", "left")
         .withColumn("group_id", F.xxhash64("family", part))
-        .selectExpr("set_id", "group_id", "if(is_clique, family, group_id) AS block", "is_clique")
+        .selectExpr("set_id", "group_id", "if(is_settled, family, group_id) AS block", "is_settled")
     )
     gathered = (
         members.join(dealt, "set_id")
         .groupBy(*_GROUP_KEY)
         .agg(F.collect_list(F.struct("set_id", "copies", "size", "n_leads", "tokens")).alias("sets"))
     )
-    schema = f"group_id long, block long, is_clique boolean, leads array<long>, content {_GROUP_TYPE}"
-    return map_batches(gathered, _build_groups, schema)
+    lead_arrays = ", ".join(f"{name} array<long>" for name in _LEAD_FIELDS)
+    schema = f"group_id long, block long, is_settled boolean, {lead_arrays}, content {_GROUP_TYPE}"
+    return map_batches(gathered, partial(_build_groups, percent=percent), schema)
 
 
-def _build_groups(batch: pa.RecordBatch) -> dict:
+def _build_groups(batch: pa.RecordBatch, percent: int) -> dict:
     leads, contents = [], []
     for sets in batch["sets"]:
         *numbers, lists = sets.values.flatten()
         ids, copies, sizes, lead_counts = (column.to_numpy() for column in numbers)
         tokens = [member.values.to_numpy() for member in lists]
-        leads.append(sorted_distinct(np.concatenate([own[:count] for own, count in zip(tokens, lead_counts)])))
+        leads.append(leads_of(tokens, sizes, lead_counts, percent))
         contents.append(TokenGroup.of(ids, copies, sizes, tokens).to_row())
-    return {name: batch[name] for name in _GROUP_KEY} | {"leads": as_lists(leads), "content": contents}
+    lead_arrays = {name: as_lists(arrays) for name, arrays in zip(_LEAD_FIELDS, zip(*leads))}
+    return {name: batch[name] for name in _GROUP_KEY} | lead_arrays | {"content": contents}
 
 
 def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
@@ -256,7 +285,7 @@ def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
                 found = np.concatenate([links_between(*pair, percent) for pair in pairs])
                 yield dict(zip(("set_id", "reaches", "n_links"), found.T))
 
-    unproven = groups.where("NOT is_clique")
+    unproven = groups.where("NOT is_settled")
     meetings = (
         _neighbours(groups)
         .join(groups.select(F.col("group_id").alias("query_id"), F.col("content").alias("queries")), "query_id")
@@ -268,17 +297,26 @@ def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def _neighbours(groups: DataFrame) -> DataFrame:
-    """`query_id` and `group_id` of the groups of different blocks that share a lead, each pair once.
+    """`query_id` and `group_id` of the groups of different blocks whose sizes fit at a shared lead, each pair once.
 
-    A lead is first matched with blocks and only then with their groups, so no pair within a clique ever arises.
+    Pairs are sought from the smaller set of a link, which must also fit a partner of its own size, so a passage
+    too short to link its holders starts none. A lead is first matched with blocks and only then with their
+    groups, so no pair within a block ever arises.
     """
-    leads = groups.select("group_id", "block", F.explode("leads").alias("token"))
+    leads = groups.select("group_id", "block", F.inline(F.arrays_zip(*_LEAD_FIELDS)))
+    blocks = leads.groupBy("block", "token").agg(
+        F.min("least_size").alias("least_size"), F.max("largest_partner").alias("largest_partner")
+    )
+    sizes_fit = "query_size <= largest_partner AND least_size <= query_partner"
     return (
-        leads.toDF("query_id", "query_block", "token")
-        .join(leads.select("block", "token").distinct(), "token")
-        .where("query_block < block")
+        leads.where("least_size <= largest_partner")
+        .toDF("query_id", "query_block", "token", "query_size", "query_partner")
+        .join(blocks, "token")
+        .where(f"query_block != block AND {sizes_fit}")
+        .drop("least_size", "largest_partner")
         .join(leads, ["block", "token"])
-        .select("query_id", "group_id")
+        .where(sizes_fit)
+        .selectExpr("least(query_id, group_id) AS query_id", "greatest(query_id, group_id) AS group_id")
         .distinct()
     )
 

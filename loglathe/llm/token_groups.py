@@ -65,6 +65,25 @@ class TokenGroup:
         return matrix[members, :-1]
 
 
+def leads_of(
+    sets: list[np.ndarray], sizes: np.ndarray, lead_counts: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A group's distinct leads, the least size of a set with each, and the largest partner that any of those fits.
+
+    `sets` lists shared tokens in one order for all groups, and each set's first `lead_counts` are its leads. If a
+    lead is the first token that two sets share, they overlap at most in the tokens from there on. That limits
+    how large the other set can be and still link.
+    """
+    tokens = np.concatenate([own[:count] for own, count in zip(sets, lead_counts)])
+    remaining = np.concatenate([len(own) - np.arange(count) for own, count in zip(sets, lead_counts)])
+    own_sizes = np.repeat(sizes, lead_counts)
+    partners = (100 + percent) * remaining // percent - own_sizes
+    order = np.argsort(tokens)
+    tokens = tokens[order]
+    starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+    return tokens[starts], np.minimum.reduceat(own_sizes[order], starts), np.maximum.reduceat(partners[order], starts)
+
+
 def links_between(queries: TokenGroup, group: TokenGroup, percent: int) -> np.ndarray:
     """Join the sets of `queries` with those of `group`, which is opened only if some query's bound allows a link.
 

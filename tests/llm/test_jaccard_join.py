@@ -10,7 +10,7 @@ from loglathe.llm import queries
 from loglathe.llm.components import connected_components
 from loglathe.llm.corpus import working_tables
 from loglathe.llm.jaccard_join import drop_near_duplicates, jaccard_classes
-from loglathe.llm.token_groups import TokenGroup, links_between
+from loglathe.llm.token_groups import TokenGroup, leads_of, links_between
 from loglathe.llm.workers import map_partitions
 from loglathe.queries.definitions import defining_sql
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -67,15 +67,59 @@ def test_a_clique_and_its_fringe_equal_all_pairs(spark):
     assert bag(jaccard_classes(documents(spark, rows), group_members=8)) == compared_pairwise(rows, 5, 80)
 
 
-def test_the_groups_of_a_clique_never_meet(spark):
-    def counted(meetings, *arguments):
-        sizes.append(meetings.count())
-        return map_partitions(meetings, *arguments)
+@pytest.fixture
+def meetings():
+    """Counts the meetings of a join: `within` one group, and `between` two."""
+    counts = Counter()
+
+    def counted(pairs, *arguments):
+        counts.update(kind for kind, in tuples(pairs, "if(queries = content, 'within', 'between')"))
+        return map_partitions(pairs, *arguments)
 
-    sizes, docs = [], documents(spark, enumerate(edited_copies(400, most_edits=1)))
     with patch("loglathe.llm.jaccard_join.map_partitions", counted):
-        found = jaccard_classes(docs, group_members=8)
-    assert sizes == [0] and bag(found, "component_id", "n_links") == {(0, 399): 400}
+        yield counts
+
+
+def test_the_groups_of_a_clique_never_meet(spark, meetings):
+    found = jaccard_classes(documents(spark, enumerate(edited_copies(400, most_edits=1))), group_members=8)
+    assert not meetings and bag(found, "component_id", "n_links") == {(0, 399): 400}
+
+
+def test_near_copies_of_one_original_are_dropped_without_a_meeting(spark, meetings):
+    texts = [*edited_copies(400, most_edits=2), prose("form letter", 120)]
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), group_members=8)
+    assert not meetings and tuples(kept, "doc_id") == [(0,)]
+
+
+def test_a_passage_too_short_to_link_makes_no_groups_meet(spark, meetings):
+    passage = prose("terms of use", 88)
+    texts = [" ".join([passage, *(f"own{number}x{place}" for place in range(16))]) for number in range(200)]
+    found = jaccard_classes(documents(spark, enumerate(texts)), group_members=8)
+    assert set(meetings) == {"within"} and bag(found, "component_id = doc_id", "n_links") == {(True, 0): 200}
+
+
+@pytest.mark.parametrize("width, percent", [(5, 80), (3, 90)])
+def test_the_kept_rows_are_the_first_of_the_classes_of_all_pairs(spark, width, percent):
+    texts = [text for _, text in tangled_rows()] + list(edited_copies(150, most_edits=6))
+    rows = list(enumerate(texts))
+    kept = drop_near_duplicates(documents(spark, rows), width, percent, group_members=7)
+    assert bag(kept, "doc_id") == {(least,): 1 for _, _, least, _ in compared_pairwise(rows, width, percent)}
+
+
+def test_sets_that_link_fit_each_other_at_their_first_shared_token():
+    def bounds(tokens, percent):
+        count = len(tokens) - (len(tokens) * percent + 99) // 100 + 1
+        leads, _, partners = leads_of([np.array(sorted(tokens))], np.array([len(tokens)]), np.array([count]), percent)
+        return dict(zip(leads, partners))
+
+    draw, linked = random.Random(4), 0
+    for _ in range(5000):
+        percent = draw.choice([50, 75, 80, 100])
+        one, other = (set(draw.sample(range(12), draw.randint(1, 12))) for _ in range(2))
+        if 100 * len(one & other) >= percent * len(one | other):
+            first, linked = min(one & other), linked + 1
+            assert bounds(one, percent)[first] >= len(other) and bounds(other, percent)[first] >= len(one)
+    assert linked > 300
 
 
 def test_query_equals_its_sql(spark):
