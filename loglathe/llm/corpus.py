@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.sql import identifier
+from loglathe.functions.text import ascii_lower
 from loglathe.plans.lineage import shared_folder
 from loglathe.session import configured
 from loglathe.storage import Location
@@ -34,6 +35,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def bulk_ascii_lower(text: Column) -> Column:
+    """`ascii_lower` for a whole corpus. Once its tables are loaded, `lower` does the same to ASCII much faster."""
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(ascii_lower(text))
+
+
 def row_key(id_column: str = "doc_id") -> Column:
     """A key that is never null and equal only for rows with the same id and text. It sorts by id, nulls last."""
     row_id = F.col(id_column).cast("long")

@@ -6,10 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglathe.llm.corpus import in_fold
+from loglathe.llm.corpus import in_fold, whole_text
 from loglathe.llm.decontamination import flag_contaminated
 from loglathe.llm.jaccard_join import jaccard_classes
 from loglathe.llm.language_id import identify_language, train_language_model
+from loglathe.llm.line_dedup import drop_repeated_lines
 from loglathe.llm.packing import pack_documents
 from loglathe.llm.quality_classifier import classify_quality
 from loglathe.llm.quality_rules import BASE_RULES, apply_quality_rules
@@ -42,7 +43,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's class of near copies, at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_classes(read_table(spark, data_dir, "documents"))
 
 
@@ -97,3 +98,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which of `URL_RULES`."""
     rules = spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses for being in ten documents or more, and the digest of what is left."""
+    cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
