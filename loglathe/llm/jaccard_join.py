@@ -13,19 +13,22 @@ their tokens in it (Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarit
 5. Other groups meet through the rarest tokens of their members, if enough tokens follow for a link. A meeting
    bounds each query by the other group's union, opens the group for those that qualify, and yields a spanning
    forest and counts, never pairs.
+6. Where only classes matter and very many groups share a token, each first meets a few of the others. What these
+   trials connect is settled and regrouped, and never compared again. All pairs that then remain are met.
 
-Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Copies, settled sets, and sets that share
-only a passage too short to link them take linear time. Any other set of a family is compared with all of that
-family, in matrix products that are spread over tasks.
+Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Copies, sets that fall into a large class,
+and sets that share only a passage too short to link them take linear time. A set that resembles a large family
+but links with hardly any of it is compared with all of that family, in matrix products that are spread over tasks.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.llm.components import connected_components
@@ -33,6 +36,7 @@ from loglathe.llm.corpus import ROW_KEY_TYPE, Store, keyed_texts, row_key, unuse
 from loglathe.llm.token_groups import TokenGroup, leads_of, links_between
 from loglathe.llm.words import as_lists, shingle_sets
 from loglathe.llm.workers import map_batches, map_partitions
+from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
 from loglathe.plans.parallelism import spread
 
@@ -42,31 +46,41 @@ GROUP_TOKENS = 500_000
 # Step 2 looks at this many times the share of its tokens that a linked set may have to itself.
 _SCREENING_MARGIN = 1.75
 _MEETINGS_PER_BATCH = 256
-_GROUP_KEY = ("group_id", "block", "is_settled")
+# Meetings per group in the first trials. Later ones get this many times more, and are held only if meeting
+# all pairs would cost as many times more again.
+_FIRST_TRIAL_MEETINGS = 2
+_TRIAL_GROWTH = 4
+_GROUP_KEY = ("group_id", "block", "family", "is_settled")
 _GROUP_TYPE = "struct<tokens: binary, members: binary, columns: binary>"
 _LEAD_FIELDS = ("token", "least_size", "largest_partner")
+_STARTS_PAIRS = "least_size <= largest_partner"
 
 # Adds `is_settled` to the sets, given the cores, the threshold in percent and a store.
 _Settle = Callable[[DataFrame, DataFrame, int, Store], DataFrame]
 
 
 def jaccard_classes(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, group_members: int = GROUP_MEMBERS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    group_members: int = GROUP_MEMBERS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """One row per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """One row per document: `doc_id`, `n_shingles` and `component_id`, the least id that links lead to.
 
     A document's set holds its distinct runs of `shingle_words` words, with A-Z in lower case; a shorter text
     is one shingle. Two documents link if their intersection is at least `min_percent` of their union.
-    `component_id` is the least id that links lead to, and `n_links` counts the directly linked rows.
-    `group_members` is the size that groups aim at, and has no effect on the result.
+    `count_links` adds `n_links`, the number of directly linked rows, for which the members of a loose family all
+    have to be compared. `group_members` is the size that groups aim at, and has no effect on the result.
 
     Null, empty and blank texts have no shingles and link with nothing. Every row is a document: repeated rows
     link with each other, and rows that only share an id do not. A null id names a class only if it has no
     other. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    return _classes(docs, shingle_words, min_percent, group_members, _cliques).select(
+    classes = _classes(docs, shingle_words, min_percent, group_members, count_links).select(
         F.col("row_key.id").alias("doc_id"), "n_shingles", F.col("first_row.id").alias("component_id"), "n_links"
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -76,16 +90,24 @@ def drop_near_duplicates(
 
     A tie goes to the text with the least hash. Of rows that are equal in id and text, any one stays.
     """
-    key = unused_name()
-    keepers = _classes(docs, shingle_words, min_percent, group_members, _stars).where("row_key = first_row")
-    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(keepers.select(F.col("row_key").alias(key)), key, "left_semi").drop(key)
+    key, classes = unused_name(), _classes(docs, shingle_words, min_percent, group_members, count_links=False)
+    contested, alone = _split(docs, row_key(), classes.where("n_links > 0 OR n_shingles = 0"))
+    keepers = classes.where("row_key = first_row").select(F.col("row_key").alias(key))
+    winners = contested.withColumn(key, row_key()).dropDuplicates([key]).join(keepers, key, "left_semi")
+    return alone.union(winners.drop(key))
+
+
+def _split(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be a `row_key` of `listed`, and all others. While few are listed, no row moves."""
+    name = unused_name()
+    hashes = broadcast_if_small(listed.select(F.xxhash64("row_key").alias(name)).distinct())
+    return tuple(rows.join(hashes, F.xxhash64(key) == F.col(name), how) for how in ("left_semi", "left_anti"))
 
 
-def _classes(docs: DataFrame, width: int, percent: int, group_members: int, settle: _Settle) -> DataFrame:
+def _classes(docs: DataFrame, width: int, percent: int, group_members: int, count_links: bool) -> DataFrame:
     """Per row: `row_key`, `n_shingles`, `first_row` (the least key of its class) and `n_links`.
 
-    Classes are always exact. `n_links` is exact if `_cliques` are settled, and an upper bound with `_stars`.
+    Classes are always exact. Without `count_links`, `n_links` only tells whether a row has any.
     """
     if width < 1 or group_members < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words and group_members must be positive, and min_percent from 1 to 100")
@@ -95,11 +117,12 @@ def _classes(docs: DataFrame, width: int, percent: int, group_members: int, sett
         rows = store(map_batches(texts, partial(_sketch, width=width, percent=percent), sketch_schema))
         sets = store(_distinct_sets(rows, percent))
         members = store(_ranked_tokens(texts, sets.where("may_link"), width, percent, store))
-        places = store(_families(members, group_members, percent, settle, store))
+        places = store(_families(members, group_members, percent, _cliques if count_links else _stars, store))
         groups = store(_grouped(members, places, group_members, percent, store))
-        links = store(_open_groups(groups, percent).unionByName(_settled_links(places, store)))
-        roots = connected_components(links.where("set_id != reaches").select("set_id", "reaches"), store)
-        classes = store(_linked_sets(sets, links, roots, store))
+        if not count_links:
+            places, groups = _after_trials(members, places, groups, group_members, percent, store)
+        links = store(_open_groups(groups, _leads(groups), percent).unionByName(_settled_links(places, store)))
+        classes = store(_linked_sets(sets, links, _roots(links, store), store))
         return materialize(
             rows.join(classes, "fingerprint", "left").select(
                 "row_key",
@@ -160,7 +183,8 @@ def _ranked_tokens(texts: DataFrame, sets: DataFrame, width: int, percent: int,
     def shingle(batch: pa.RecordBatch) -> dict:
         return {"set_id": batch["set_id"], "tokens": as_lists(shingle_sets(batch["text"], width))}
 
-    chosen = texts.dropDuplicates(["row_key"]).join(sets, "row_key").select("set_id", "text")
+    wanted, _ = _split(texts, F.col("row_key"), sets)
+    chosen = wanted.dropDuplicates(["row_key"]).join(sets, "row_key").select("set_id", "text")
     shingled = store(map_batches(chosen, shingle, "set_id long, tokens array<long>"))
     postings = shingled.select("set_id", F.explode("tokens").alias("token"))
     frequencies = store(postings.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1"))
@@ -250,7 +274,7 @@ def _grouped(members: DataFrame, places: DataFrame, group_members: int, percent:
     dealt = (
         places.join(large_families, "family", "left")
         .withColumn("group_id", F.xxhash64("family", part))
-        .selectExpr("set_id", "group_id", "if(is_settled, family, group_id) AS block", "is_settled")
+        .selectExpr("set_id", "group_id", "if(is_settled, family, group_id) AS block", "family", "is_settled")
     )
     gathered = (
         members.join(dealt, "set_id")
@@ -258,7 +282,7 @@ def _grouped(members: DataFrame, places: DataFrame, group_members: int, percent:
         .agg(F.collect_list(F.struct("set_id", "copies", "size", "n_leads", "tokens")).alias("sets"))
     )
     lead_arrays = ", ".join(f"{name} array<long>" for name in _LEAD_FIELDS)
-    schema = f"group_id long, block long, is_settled boolean, {lead_arrays}, content {_GROUP_TYPE}"
+    schema = f"group_id long, block long, family long, is_settled boolean, {lead_arrays}, content {_GROUP_TYPE}"
     return map_batches(gathered, partial(_build_groups, percent=percent), schema)
 
 
@@ -274,7 +298,70 @@ def _build_groups(batch: pa.RecordBatch, percent: int) -> dict:
     return {name: batch[name] for name in _GROUP_KEY} | lead_arrays | {"content": contents}
 
 
-def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
+def _after_trials(
+    members: DataFrame, places: DataFrame, groups: DataFrame, group_members: int, percent: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The places and groups once trials have settled so much that no lead has too many pairs of groups left."""
+    for budget in (_FIRST_TRIAL_MEETINGS * _TRIAL_GROWTH**number for number in count()):
+        crowded = store(_crowded_leads(groups, budget))
+        if crowded.isEmpty():
+            return places, groups
+        trials = store(_trial_leads(groups, crowded, budget))
+        tried = store(trials.select("family").distinct())
+        links = _open_groups(groups.join(tried, "family", "left_semi"), trials, percent)
+        moved = store(_resettled(store(places.join(tried, "family", "left_semi")), links, group_members, store))
+        regrouped = _grouped(members, moved, group_members, percent, store)
+        places = store(places.join(tried, "family", "left_anti").unionByName(moved))
+        groups = store(groups.join(tried, "family", "left_anti").unionByName(regrouped))
+
+
+def _crowded_leads(groups: DataFrame, budget: int) -> DataFrame:
+    """Each `token` that is worth a trial, and into how many `lots` to deal its groups for `budget` meetings each."""
+    return (
+        _leads(groups)
+        .where(_STARTS_PAIRS)
+        .groupBy("token", "block")
+        .count()
+        .groupBy("token")
+        .agg(F.expr("sum(count) AS holders"), F.expr("(sum(count) * sum(count) - sum(count * count)) div 2 AS pairs"))
+        .selectExpr("token", f"pairs div ({budget} * holders) AS lots")
+        .where(F.col("lots") >= _TRIAL_GROWTH)
+    )
+
+
+def _trial_leads(groups: DataFrame, crowded: DataFrame, seed: int) -> DataFrame:
+    """Each group's most crowded lead, with a token that only the groups of the same lot share."""
+    return (
+        _leads(groups)
+        .where(_STARTS_PAIRS)
+        .join(crowded, "token")
+        .groupBy("group_id", "block", "family")
+        .agg(F.max(F.struct("lots", *_LEAD_FIELDS)).alias("lead"))
+        .select("group_id", "block", "family", "lead.*")
+        .withColumn("token", F.expr(f"xxhash64(token, pmod(xxhash64(group_id, {seed}), lots))"))
+    )
+
+
+def _resettled(places: DataFrame, links: DataFrame, group_members: int, store: Store) -> DataFrame:
+    """The places of sets once each component that outgrows a group, or holds settled sets, is a settled family."""
+    roots = _roots(links.unionByName(_settled_links(places, store)), store)
+    rooted = store(places.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
+    large = rooted.groupBy("root").agg(F.expr(f"count(*) > {group_members} OR max(is_settled) AS is_large"))
+    return rooted.join(store(large.where("is_large")), "root", "left").selectExpr(
+        "set_id", "copies", "size", "if(is_large, xxhash64(root), family) AS family", "is_large IS TRUE AS is_settled"
+    )
+
+
+def _roots(links: DataFrame, store: Store) -> DataFrame:
+    edges = links.where("set_id != reaches").select("set_id", "reaches")
+    return connected_components(edges, store).toDF("set_id", "root")
+
+
+def _leads(groups: DataFrame) -> DataFrame:
+    return groups.select("group_id", "block", "family", F.inline(F.arrays_zip(*_LEAD_FIELDS)))
+
+
+def _open_groups(groups: DataFrame, leads: DataFrame, percent: int) -> DataFrame:
     """`set_id`, a set that it `reaches` and its `n_links`, from each meeting of groups in which it has links."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -287,7 +374,7 @@ def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
 
     unproven = groups.where("NOT is_settled")
     meetings = (
-        _neighbours(groups)
+        _neighbours(leads.select("group_id", "block", *_LEAD_FIELDS))
         .join(groups.select(F.col("group_id").alias("query_id"), F.col("content").alias("queries")), "query_id")
         .join(groups.select("group_id", "content"), "group_id")
         .unionByName(unproven.selectExpr("group_id AS query_id", "group_id", "content AS queries", "content"))
@@ -296,20 +383,19 @@ def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
     return map_partitions(dealt, meet, "set_id long, reaches long, n_links long")
 
 
-def _neighbours(groups: DataFrame) -> DataFrame:
+def _neighbours(leads: DataFrame) -> DataFrame:
     """`query_id` and `group_id` of the groups of different blocks whose sizes fit at a shared lead, each pair once.
 
     Pairs are sought from the smaller set of a link, which must also fit a partner of its own size, so a passage
     too short to link its holders starts none. A lead is first matched with blocks and only then with their
     groups, so no pair within a block ever arises.
     """
-    leads = groups.select("group_id", "block", F.inline(F.arrays_zip(*_LEAD_FIELDS)))
     blocks = leads.groupBy("block", "token").agg(
         F.min("least_size").alias("least_size"), F.max("largest_partner").alias("largest_partner")
     )
     sizes_fit = "query_size <= largest_partner AND least_size <= query_partner"
     return (
-        leads.where("least_size <= largest_partner")
+        leads.where(_STARTS_PAIRS)
         .toDF("query_id", "query_block", "token", "query_size", "query_partner")
         .join(blocks, "token")
         .where(f"query_block != block AND {sizes_fit}")
@@ -327,7 +413,7 @@ def _linked_sets(sets: DataFrame, links: DataFrame, roots: DataFrame, store: Sto
     linked = store(
         sets.where("may_link OR copies > 1")
         .join(counts, "set_id", "left")
-        .join(roots.toDF("set_id", "root"), "set_id", "left")
+        .join(roots, "set_id", "left")
         .select(
             "fingerprint",
             "row_key",

@@ -18,6 +18,5 @@ links AS MATERIALIZED (
 reach AS (
   SELECT doc_id, doc_id AS reached FROM words
   UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
-SELECT doc_id, n AS n_shingles, (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes

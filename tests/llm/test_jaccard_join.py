@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -50,7 +51,8 @@ def tangled_rows():
 @pytest.mark.parametrize("width, percent, group_members", [(5, 80, 7), (2, 55, 512)])
 def test_classes_and_links_equal_those_of_all_pairs(spark, width, percent, group_members):
     rows = tangled_rows()
-    found = jaccard_classes(with_clashing_columns(documents(spark, rows)), width, percent, group_members)
+    docs = with_clashing_columns(documents(spark, rows))
+    found = jaccard_classes(docs, width, percent, group_members, count_links=True)
     assert bag(found) == compared_pairwise(rows, width, percent)
 
 
@@ -64,7 +66,8 @@ def edited_copies(count, most_edits):
 def test_a_clique_and_its_fringe_equal_all_pairs(spark):
     texts = list(edited_copies(150, most_edits=4))
     rows = list(enumerate(texts + texts[:9]))
-    assert bag(jaccard_classes(documents(spark, rows), group_members=8)) == compared_pairwise(rows, 5, 80)
+    found = jaccard_classes(documents(spark, rows), group_members=8, count_links=True)
+    assert bag(found) == compared_pairwise(rows, 5, 80)
 
 
 @pytest.fixture
@@ -81,7 +84,8 @@ def meetings():
 
 
 def test_the_groups_of_a_clique_never_meet(spark, meetings):
-    found = jaccard_classes(documents(spark, enumerate(edited_copies(400, most_edits=1))), group_members=8)
+    docs = documents(spark, enumerate(edited_copies(400, most_edits=1)))
+    found = jaccard_classes(docs, group_members=8, count_links=True)
     assert not meetings and bag(found, "component_id", "n_links") == {(0, 399): 400}
 
 
@@ -91,10 +95,25 @@ def test_near_copies_of_one_original_are_dropped_without_a_meeting(spark, meetin
     assert not meetings and tuples(kept, "doc_id") == [(0,)]
 
 
+def test_most_groups_of_a_loose_family_never_meet_and_no_link_is_lost(spark, meetings):
+    # A form with five slots. Two fillings link if they differ in at most two, and rare values leave a fringe.
+    draw, form = random.Random(5), prose("form", 120).split()
+    fillings = np.array([draw.choices(range(20), [30] * 8 + [1] * 12, k=5) for _ in range(5000)])
+    texts = [" ".join(f"v{row[at // 20 - 1]}" if at and at % 20 == 0 else word for at, word in enumerate(form))
+             for row in fillings]
+    neighbours = [np.flatnonzero((fillings != row).sum(axis=1) <= 2) for row in fillings]
+    least, before = np.arange(len(fillings)), None
+    while not np.array_equal(least, before):
+        least, before = np.array([least[linked].min() for linked in neighbours]), least
+    found = jaccard_classes(documents(spark, enumerate(texts)), group_members=64)
+    assert dict(tuples(found, "doc_id", "component_id")) == dict(enumerate(least)) and len(set(least)) > 1
+    assert meetings["between"] < math.comb(len(set(texts)) // 64, 2) / 2
+
+
 def test_a_passage_too_short_to_link_makes_no_groups_meet(spark, meetings):
     passage = prose("terms of use", 88)
     texts = [" ".join([passage, *(f"own{number}x{place}" for place in range(16))]) for number in range(200)]
-    found = jaccard_classes(documents(spark, enumerate(texts)), group_members=8)
+    found = jaccard_classes(documents(spark, enumerate(texts)), group_members=8, count_links=True)
     assert set(meetings) == {"within"} and bag(found, "component_id = doc_id", "n_links") == {(True, 0): 200}
 
 
