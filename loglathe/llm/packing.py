@@ -2,8 +2,8 @@
 
 Each document goes, as it arrives, into the window that leaves the sum of the squared numbers of partly filled
 windows per fill level lowest (Csirik and others, "On the Sum-of-Squares Algorithm for Bin Packing", 2006). That
-keeps gaps of all sizes in stock, so that later documents find one that they fill exactly. The stock that is left
-at the end takes parts of long documents, which have to be cut anyway.
+keeps gaps of all sizes in stock, so that later documents find one that they fill exactly. A document longer than
+a window has to be cut anyway, so the same rule also chooses where: each piece ends where its window does.
 """
 
 from collections import defaultdict
@@ -18,9 +18,10 @@ from loglathe.llm.corpus import whole_text
 from loglathe.llm.tokenizer import ID_TYPE, SharedTokenizer
 from loglathe.llm.workers import in_columns, map_partitions
 
+SHORTEST_CUT = 16
+
 _WINDOW_NUMBER_BITS = 36
-_RESERVED_WINDOWS = 256
-_SMALLEST_FILLED_GAP = 32
+_IMPOSSIBLE = np.iinfo(np.int64).max
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -34,22 +35,19 @@ class SumOfSquaresPacker:
         self._open: dict[int, list[int]] = defaultdict(list)
 
     def place(self, size: int) -> tuple[int, int]:
-        """The number of the window that takes an item, and the item's offset there. A tie goes to the fuller."""
-        return self._put(self._best_level(size), size)
+        """The number of the window that takes a whole item, and the item's offset there. A tie goes to the fuller."""
+        changes = self._changes(size)[: self.capacity - size + 1]
+        return self._put(len(changes) - 1 - int(changes[::-1].argmin()), size)
 
-    def pour(self, size: int) -> list[tuple[int, int, int]]:
-        """Cut an item to fill the widest gaps: the size, window and offset of each part.
+    def place_piece(self, size: int, shortest_cut: int) -> tuple[int, int, int]:
+        """Place as much of an item as the best window takes: that length, the window and the offset.
 
-        If the gaps cannot take all of it, it is placed whole.
+        No piece below `shortest_cut` is cut off to fill a gap. A tie goes to the emptier window, which cuts least.
         """
-        cuts, rest = [], size
-        for level in np.flatnonzero(self._counts[: max(0, self.capacity - _SMALLEST_FILLED_GAP + 1)]).tolist():
-            for _ in self._open[level]:
-                cuts.append((level, min(rest, self.capacity - level)))
-                rest -= self.capacity - level
-                if rest <= 0:
-                    return [(part, *self._put(at, part)) for at, part in cuts]
-        return [(size, *self.place(size))]
+        changes = self._changes(size)[: max(1, self.capacity - min(size, shortest_cut) + 1)]
+        level = int(changes.argmin())
+        length = min(size, self.capacity - level)
+        return length, *self._put(level, length)
 
     def _put(self, level: int, size: int) -> tuple[int, int]:
         if level:
@@ -63,21 +61,25 @@ class SumOfSquaresPacker:
             self._counts[level + size] += 1
         return window, level
 
-    def _best_level(self, size: int) -> int:
-        sources = self._counts[: self.capacity - size + 1]
+    def _changes(self, size: int) -> np.ndarray:
+        """Per level, what it does to the sum of squares if a window there takes an item, or is filled up from it."""
         # One window more at a level of n adds 2n + 1, and one fewer takes 2n - 1. Empty and full ones do not count.
-        change = 2 * self._counts[size:] + 1
-        change[-1] = 0
-        change[1:] = np.where(sources[1:] > 0, change[1:] - (2 * sources[1:] - 1), np.iinfo(np.int64).max)
-        return len(change) - 1 - int(change[::-1].argmin())
+        counts = self._counts[: self.capacity]
+        changes = 1 - 2 * counts
+        changes[0] = 0
+        changes[: max(0, self.capacity - size)] += 2 * counts[size:] + 1
+        changes[1:][counts[1:] == 0] = _IMPOSSIBLE
+        return changes
 
 
-def pack_documents(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, capacity: int = 2048, shortest_cut: int = SHORTEST_CUT
+) -> DataFrame:
     """Encode each whole `text`, append `end_id`, and place the ids in sequences of at most `capacity`.
 
     Returns a row per piece: `doc_id`, `start` (in the document), `length`, `doc_tokens`, `sequence_id`, `offset`
     (in the sequence, gapless from 0) and `ids` (little-endian unsigned 32-bit integers). Only a document longer
-    than a sequence is ever cut.
+    than a sequence is ever cut, and not for the sake of a gap of fewer than `shortest_cut` ids.
 
     Each partition is packed on its own, in the order of `doc_id` and the text's hash, so there is no shuffle and
     a repeated task gives the same result. Sequence ids are unique but not consecutive. A null or empty text is
@@ -88,7 +90,8 @@ def pack_documents(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, cap
         raise ValueError("capacity must be positive")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return in_columns(_placed_pieces(batches, tokenizer, end_id, capacity), (*_NUMBERS, "ids"), 1024)
+        pieces = _placed_pieces(batches, tokenizer, end_id, SumOfSquaresPacker(capacity), shortest_cut)
+        return in_columns(pieces, (*_NUMBERS, "ids"), 1024)
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -115,26 +118,17 @@ def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> Da
 
 
 def _placed_pieces(
-    batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_id: int, capacity: int
+    batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_id: int, packer: SumOfSquaresPacker, cut: int
 ) -> Iterator[tuple]:
-    packer, reserve = SumOfSquaresPacker(capacity), []
-
-    def placed(document: tuple, start: int, ids: np.ndarray, window: int, level: int) -> tuple:
-        doc_id, doc_tokens, part = document
-        return doc_id, start, len(ids), doc_tokens, (part << _WINDOW_NUMBER_BITS) + window, level, ids.tobytes()
-
     for batch in batches:
         batch_ids, offsets = tokenizer.encode_documents(batch["text"], end_id)
-        part = batch["part"][0].as_py()
+        first_window = batch["part"][0].as_py() << _WINDOW_NUMBER_BITS
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), np.split(batch_ids, offsets[1:-1])):
-            document = doc_id, len(ids), part
-            for start in range(0, len(ids), capacity):
-                piece = ids[start : start + capacity]
-                if start + capacity < len(ids) and len(reserve) < _RESERVED_WINDOWS:
-                    reserve.append((document, start, piece.copy()))
+            start, total = 0, len(ids)
+            while start < total:
+                if total <= packer.capacity:
+                    length, window, level = total, *packer.place(total)
                 else:
-                    yield placed(document, start, piece, *packer.place(len(piece)))
-    for document, start, piece in reserve:
-        for size, window, level in packer.pour(len(piece)):
-            yield placed(document, start, piece[:size], window, level)
-            start, piece = start + size, piece[size:]
+                    length, window, level = packer.place_piece(total - start, cut)
+                yield doc_id, start, length, total, first_window + window, level, ids[start : start + length].tobytes()
+                start += length

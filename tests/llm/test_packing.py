@@ -2,8 +2,9 @@ import random
 from collections import Counter, defaultdict
 
 from loglathe.llm import queries
-from loglathe.llm.packing import SumOfSquaresPacker, pack_documents, padded_sequences
+from loglathe.llm.packing import SHORTEST_CUT, SumOfSquaresPacker, pack_documents, padded_sequences
 from loglathe.llm.tokenizer import SharedTokenizer
+from loglathe.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, plain_ids, prose, unpacked, with_clashing_columns
 from tests.support import bag, data_folder, plan_of, records, tuples
 
@@ -58,3 +59,25 @@ def test_query_pads_little_and_shuffles_nothing(spark):
     fills = [fill for _, fill in tuples(pieces.groupBy("sequence_id").sum("length"))]
     assert max(fills) == 2048 and sum(fills) >= 0.99 * 2048 * len(fills)
     assert "Exchange" not in plan_of(pieces)
+
+
+def test_every_piece_of_the_query_lies_where_trying_all_windows_puts_it(spark):
+    def squares_after(window, level):
+        levels = Counter((open_levels | {window: level}).values())
+        return sum(count**2 for level, count in levels.items() if 0 < level < 2048)
+
+    data, open_levels, opened, expected = data_folder("sf0.01"), {}, 0, Counter()
+    docs = tuples(read_table(spark, data, "documents").orderBy("doc_id"), "doc_id", "text")
+    for (doc_id, _), ids in zip(docs, plain_ids((text for _, text in docs), queries.PACKING_END_ID)):
+        rest, is_long = len(ids), len(ids) > 2048
+        while rest:
+            room = min(rest, SHORTEST_CUT) if is_long else rest
+            options = [(window, level) for window, level in (open_levels | {opened: 0}).items() if level + room <= 2048]
+            window, level = min(options, key=lambda option: (
+                squares_after(option[0], option[1] + rest), option[1] if is_long else -option[1]
+            ))
+            length = min(rest, 2048 - level)
+            expected[doc_id, len(ids) - rest, length, level] += 1
+            open_levels[window], opened, rest = level + length, max(opened, window + 1), rest - length
+            open_levels = {window: level for window, level in open_levels.items() if level < 2048}
+    assert bag(queries.packed_pieces(spark, data), "doc_id", "start", "length", "offset") == expected
