@@ -1,25 +1,10 @@
 """Digests of formatted conversations, to prove that ids and masks still say what the turns said."""
 
-import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.llm.chat_format import decode_conversations
 from loglathe.llm.tokenizer import SharedTokenizer
-from loglathe.llm.workers import in_columns, map_partitions
-
-_DIGESTS = {
-    "conv_id": "long",
-    "n_turns": "long",
-    "turns_sha256": "string",
-    "loss_chars": "long",
-    "loss_sha256": "string",
-    "formatted_chars": "long",
-}
 
 
 def audit_conversations(formatted: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
@@ -27,43 +12,14 @@ def audit_conversations(formatted: DataFrame, tokenizer: SharedTokenizer) -> Dat
 
     `turns_sha256` is the digest of role, line feed, text and line feed of all `n_turns` turns. `loss_sha256` and
     `loss_chars` describe the unescaped text under the mask, and `formatted_chars` is the length of the whole.
-    A digest cannot be computed in pieces, so the rows of a cut conversation stream through one task in order.
     """
-
-    def digest_if_whole(text: Column) -> Column:
-        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        digests = (_fold(conv_id, parts) for conv_id, parts in groupby(rows, lambda row: row["conv_id"]))
-        return in_columns(digests, list(_DIGESTS), 4096)
-
     said = F.concat_ws("", F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))))
     learned = F.concat_ws("", "loss_texts")
-    parts = decode_conversations(formatted, tokenizer).select(
+    return decode_conversations(formatted, tokenizer).select(
         "conv_id",
-        "block",
-        "part",
-        "is_whole",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
         "formatted_chars",
-        F.size("turns").alias("n_turns"),
-        F.length(learned).alias("loss_chars"),
-        digest_if_whole(said).alias("text"),
-        digest_if_whole(learned).alias("learned"),
     )
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
-    return map_partitions(ordered, finish, ", ".join(map(" ".join, _DIGESTS.items())))
-
-
-def _fold(conv_id: int | None, parts: Iterable[dict]) -> tuple:
-    said, learned = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    for part in parts:
-        if part["is_whole"]:
-            return conv_id, part["n_turns"], part["text"], part["loss_chars"], part["learned"], part["formatted_chars"]
-        said.update(part["text"].encode())
-        learned.update(part["learned"].encode())
-        n_turns += part["n_turns"]
-        loss_chars += part["loss_chars"]
-        formatted_chars += part["formatted_chars"]
-    return conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars

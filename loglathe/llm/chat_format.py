@@ -18,15 +18,11 @@ from loglathe.llm.corpus import whole_text
 from loglathe.llm.tokenizer import SharedTokenizer
 from loglathe.llm.words import as_lists, as_numpy, offsets_of
 from loglathe.llm.workers import in_columns, map_batches, map_partitions
-from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.parallelism import spread
 
 START, SEPARATOR, END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 
-_TURN_OVERHEAD = len("".join(MARKERS)) + 1
 _CHARS_PER_BATCH = 2**20
-_PLACE = ("conv_id", "block", "part", "is_whole")
-_PLACE_TYPES = "conv_id long, block long, part int, is_whole boolean"
 
 
 def escape(text: str) -> str:
@@ -70,38 +66,32 @@ def format_conversations(
     tokenizer: SharedTokenizer,
     loss_roles: Collection[str] = ("assistant",),
     learn_end_marker: bool = False,
-    max_chars: int = 250_000,
-    block_turns: int = 256,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into `formatted` text, `input_ids` and a `loss_mask`.
 
-    The mask covers the texts of `loss_roles`, and with `learn_end_marker` the marker after each. The markers
-    are special tokens, added to the vocabulary if need be, so no token straddles the edge of a text.
-
-    A conversation of up to `max_chars` is one row, with `is_whole` set. A longer one is cut between turns into
-    rows of about that size, ordered by `block` and `part`; each block of `block_turns` turn numbers is a task's
-    work of its own. A single turn is never cut, and the rows together hold the ids of the whole.
+    Each conversation, of any length, is one row, with its `conv_id` and `n_turns`; `in_windows` cuts rows to a
+    model's context. The mask covers the texts of `loss_roles`, and with `learn_end_marker` the marker after each.
+    The markers are special tokens, so no token straddles the edge of a text. A vocabulary that lacks them gets
+    further ids, and `tokenizer.save(path, MARKERS)` writes the one to train with.
 
     Null roles and texts are empty. Null turn numbers come last, equal ones are ordered by role and text, and
     repeated rows are repeated turns. Rows without `conv_id` are one conversation. Other columns are ignored,
     and no rows give no rows.
     """
 
-    def rendered(place: tuple, part: int, said: list[tuple[str, str]]) -> tuple:
+    def rendered(conv_id: int | None, said: list[tuple[str, str]]) -> tuple:
         text, spans = render(said)
         extra = len(END) if learn_end_marker else 0
         learned = [(start, stop + extra) for (role, _), (start, stop) in zip(said, spans) if role in loss_roles]
-        conv_id, block, is_whole = place
-        return conv_id, block, part, is_whole, len(said), learned, text
+        return conv_id, len(said), learned, text
 
     def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
         conversations = (
-            rendered(place, part, said)
-            for place, block in groupby(rows, lambda row: (row["conv_id"], row["block"], row["is_whole"]))
-            for part, said in enumerate(_parts(block, max_chars))
+            rendered(conv_id, [(row["role"], row["text"]) for row in own])
+            for conv_id, own in groupby(rows, lambda row: row["conv_id"])
         )
-        names = (*_PLACE, "n_turns", "spans", "formatted")
+        names = ("conv_id", "n_turns", "spans", "formatted")
         for columns in in_columns(conversations, names, _CHARS_PER_BATCH, size_of=lambda row: len(row[-1])):
             ids, offsets = zip(*tokenizer.encoder(MARKERS).encode_with_offsets(columns["formatted"]))
             masks = list(map(mask_spans, offsets, columns.pop("spans")))
@@ -110,24 +100,23 @@ def format_conversations(
     said = turns.select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), whole_text("role"), whole_text()
     ).toDF("conv_id", "turn", "role", "text")
-    sizes = said.groupBy("conv_id").agg(F.sum(F.length("role") + F.length("text") + _TURN_OVERHEAD).alias("chars"))
-    long_ones = broadcast_if_small(sizes.where(F.col("chars") > max_chars).withColumnRenamed("conv_id", "long_id"))
-    block = F.expr(f"CASE WHEN chars IS NULL THEN 0 ELSE coalesce(turn, {2**63 - 1}) div {block_turns} END")
-    placed = said.join(long_ones, F.expr("conv_id <=> long_id"), "left").select(
-        *said.columns, block.alias("block"), F.col("chars").isNull().alias("is_whole")
-    )
-    ordered = spread(placed, "conv_id", "block").sortWithinPartitions(
-        "conv_id", "block", F.col("turn").asc_nulls_last(), "role", "text"
-    )
-    schema = f"{_PLACE_TYPES}, n_turns long, formatted string, input_ids array<int>, loss_mask array<boolean>"
+    ordered = spread(said, "conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
+    schema = "conv_id long, n_turns long, formatted string, input_ids array<int>, loss_mask array<boolean>"
     return map_partitions(ordered, format_all, schema)
 
 
+def in_windows(formatted: DataFrame, max_tokens: int) -> DataFrame:
+    """Cut rows of `format_conversations` into `conv_id`, `part` (from 0), `input_ids` and `loss_mask`."""
+    ids, mask = (f"slice({name}, start, {max_tokens:d}) AS {name}" for name in ("input_ids", "loss_mask"))
+    starts, window = f"sequence(1, size(input_ids), {max_tokens:d})", f"struct(number AS part, {ids}, {mask})"
+    return formatted.selectExpr("conv_id", f"inline(transform({starts}, (start, number) -> {window}))")
+
+
 def decode_conversations(formatted: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """Read rows of `format_conversations` back from their ids and masks alone.
 
-    Gives the columns that place a row, its `turns` (role and text), `loss_texts` (each run of tokens under the
-    mask, unescaped) and `formatted_chars`.
+    Gives `conv_id`, the `turns` (role and text), `loss_texts` (each run of tokens under the mask, unescaped)
+    and `formatted_chars`.
     """
 
     def decode(batch: pa.RecordBatch) -> dict:
@@ -137,14 +126,15 @@ def decode_conversations(formatted: DataFrame, tokenizer: SharedTokenizer) -> Da
         rows = np.column_stack([offsets[:-1], offsets[1:]])
         decoded = tokenizer.encoder(MARKERS).decode_runs(ids, np.concatenate([rows, runs]))
         texts, learned = decoded[: len(rows)], list(map(unescape, decoded[len(rows) :]))
-        return {name: batch[name] for name in _PLACE} | {
+        return {
+            "conv_id": batch["conv_id"],
             "turns": list(map(parse, texts)),
             "loss_texts": [learned[start:stop] for start, stop in pairwise(np.searchsorted(runs[:, 0], offsets))],
             "formatted_chars": list(map(len, texts)),
         }
 
     content = "turns array<struct<role: string, text: string>>, loss_texts array<string>, formatted_chars long"
-    return map_batches(formatted.select(*_PLACE, "input_ids", "loss_mask"), decode, f"{_PLACE_TYPES}, {content}")
+    return map_batches(formatted.select("conv_id", "input_ids", "loss_mask"), decode, f"conv_id long, {content}")
 
 
 def _masked_runs(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -153,16 +143,3 @@ def _masked_runs(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     joined[1:-1] = mask[:-1] & mask[1:]
     joined[offsets] = False
     return np.column_stack([np.flatnonzero(mask & ~joined[:-1]), np.flatnonzero(mask & ~joined[1:]) + 1])
-
-
-def _parts(rows: Iterable[dict], max_chars: int) -> Iterator[list[tuple[str, str]]]:
-    """Runs of turns of at most `max_chars`, before escaping. A longer turn runs alone."""
-    part, length = [], 0
-    for row in rows:
-        size = len(row["role"]) + len(row["text"]) + _TURN_OVERHEAD
-        if part and length + size > max_chars:
-            yield part
-            part, length = [], 0
-        part.append((row["role"], row["text"]))
-        length += size
-    yield part

@@ -40,6 +40,13 @@ class SharedTokenizer:
         """This process's encoder, with `markers` as special tokens; those that the vocabulary lacks are appended."""
         return _encoder(self._definition.value, self._specials_as_text and not markers, markers)
 
+    def save(self, path: str, markers: tuple[str, ...] = ()) -> None:
+        """Write a new tokenizer file that knows every id of `encoder(markers)`, for the model that is trained."""
+        tokenizer = Tokenizer.from_str(self._definition.value)
+        tokenizer.add_special_tokens(list(markers))
+        with open(path, "x", encoding="utf-8") as file:
+            file.write(tokenizer.to_str())
+
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets that divide them."""
         ids, offsets = self.encoder().encode(texts)

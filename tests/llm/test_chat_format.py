@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loglathe.llm.chat_audit import audit_conversations
-from loglathe.llm.chat_format import END, MARKERS, decode_conversations, format_conversations, parse, render
+from loglathe.llm.chat_format import END, MARKERS, decode_conversations, format_conversations, in_windows, parse, render
 from loglathe.llm.queries import SQL_FOLDER
 from loglathe.llm.tokenizer import SharedTokenizer
 from loglathe.queries.definitions import defining_sql
-from tests.llm.corpus import prose, vocabulary, with_clashing_columns
+from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_table, bag, run_sql, tuples
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -44,22 +44,37 @@ def test_rendering_is_reversible_and_markers_cannot_be_forged(turns):
     assert parse(text) == turns and text.count("<|") == len(MARKERS) * len(turns)
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_chars": 300, "block_turns": 16}])
-def test_ids_and_masks_of_odd_turns_say_what_sql_says(spark, tmp_path, tokenizer, limits):
+def test_ids_and_masks_of_odd_turns_say_what_sql_says(spark, tmp_path, tokenizer):
     turns = spark.createDataFrame(TURNS, SCHEMA)
     turns.write.parquet(f"{tmp_path}/conversations.parquet")
-    audit = audit_conversations(format_conversations(with_clashing_columns(turns), tokenizer, **limits), tokenizer)
+    audit = audit_conversations(format_conversations(with_clashing_columns(turns), tokenizer), tokenizer)
     assert_same_table(audit.toArrow(), run_sql(defining_sql("conversation_digests", SQL_FOLDER), str(tmp_path)))
 
 
-def test_the_rows_of_a_cut_conversation_hold_the_ids_of_the_whole(spark, tokenizer):
-    turns = spark.createDataFrame(TURNS, SCHEMA).where("conv_id = 5")
-    ((text, whole),) = tuples(format_conversations(turns, tokenizer), "formatted", "input_ids")
-    parts = format_conversations(turns, tokenizer, max_chars=300, block_turns=16).orderBy("block", "part")
-    cut = [ids for ids, in tuples(parts, "input_ids")]
-    plain = Tokenizer.from_file(vocabulary())
-    plain.add_special_tokens(list(MARKERS))
-    assert len(cut) > 9 and sum(cut, ()) == whole == tuple(plain.encode(text).ids)
+def test_ids_and_masks_equal_a_loop_over_the_tokens_of_the_saved_tokenizer(spark, tmp_path, tokenizer):
+    tokenizer.save(f"{tmp_path}/chat.json", MARKERS)
+    saved = Tokenizer.from_file(f"{tmp_path}/chat.json")
+    start, separator, end = map(saved.token_to_id, MARKERS)
+    formatted = format_conversations(spark.createDataFrame(TURNS, SCHEMA), tokenizer)
+    for text, ids, mask in tuples(formatted, "formatted", "input_ids", "loss_mask"):
+        expected, learning = [], False
+        for place, token in enumerate(ids):
+            learning &= token != end
+            expected.append(learning)
+            if token == start:
+                role_from = place + 1
+            elif token == separator:
+                learning = saved.decode(ids[role_from:place]) == "assistant"
+        assert (ids, mask) == (tuple(saved.encode(text).ids), tuple(expected))
+
+
+def test_a_million_characters_with_sparse_turn_numbers_are_one_row_until_cut(spark, tokenizer):
+    rows = [(1, 1000 * turn, ("user", "assistant")[turn % 2], prose(turn, 160)) for turn in range(1000)]
+    formatted = format_conversations(spark.createDataFrame(rows, SCHEMA), tokenizer)
+    ((chars, n_turns, ids, mask),) = tuples(formatted, "length(formatted)", "n_turns", "input_ids", "loss_mask")
+    assert chars > 10**6 and n_turns == 1000
+    cut = tuples(in_windows(formatted, 50_000).orderBy("part"), "input_ids", "loss_mask")
+    assert cut == [(ids[start : start + 50_000], mask[start : start + 50_000]) for start in range(0, len(ids), 50_000)]
 
 
 def test_other_roles_and_the_end_marker_can_be_learned(spark, tokenizer):
