@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.llm.corpus import ROW_KEY_TYPE, keyed_texts, row_key, unused_name, with_fields
@@ -39,11 +39,15 @@ UNITS = """
 
 # Words that often open a sentence or a question, where a capital does not make them a name.
 SENTENCE_OPENERS = """
-    a after all an and are as at before but by calculate can compute did do does each every find for from given
-    he her his how i if in is it its let my no not now of on or our she so solve suppose that the their then there
-    these they this to was we what when where which while who why will with you your
+    a add after all an and are as at before but by calculate can compute convert describe determine did divide do
+    does each estimate evaluate every explain find for from given he her his how i if in is it its let multiply my
+    name no not now of on or our she simplify so solve subtract suppose that the their then there these they this
+    to was we what when where which while who why will with write you your
 """.split()
 
+# Scripts that leave no space between words. Each of their characters counts as one.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 _FILTER_BITS_PER_WINDOW = 256
 _MAX_FILTER_BITS = 2**27
 
@@ -52,17 +56,27 @@ _MAX_FILTER_BITS = 2**27
 class Matching:
     """What counts as a leak.
 
-    Windows have `window` words; a shorter item is one window, and one below `shortest_item` words is too common
-    a phrase to match. A document holds an item if matching windows cover `enough_words` of the item's words or
-    the share `enough_share` of them. Slots are consistent if at least `consistency` of the different
-    replacements are one-to-one.
+    Windows have `window` words, and a shorter item is one window. A document holds an item if matching windows
+    cover `enough_words` of the item's words or the share `enough_share` of them. An item below `phrase_words` is a
+    turn of speech wherever it stands within a text, and counts only as the whole of one.
+
+    A match with other slot values needs consistent slots: at least `consistency` of the different replacements are
+    one-to-one. It must also be more than a list or table of the same shape. So it has half a window of fixed
+    words, or else it is the whole item, with at least `template_words` fixed words among `template_tokens` tokens.
     """
 
     window: int = 8
-    shortest_item: int = 5
+    phrase_words: int = 3
     enough_words: int = 13
     enough_share: float = 0.8
     consistency: float = 0.8
+    template_words: int = 2
+    template_tokens: int = 4
+
+    def is_telling(self, fixed: Column, is_whole: Column) -> Column:
+        """Whether a match with this many `fixed` words counts, for an item with a template of `n_tokens`."""
+        is_distinct = (fixed >= self.template_words) & (F.col("n_tokens") >= self.template_tokens)
+        return (2 * fixed >= self.window) | (is_whole & is_distinct)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -72,7 +86,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     whatever their case, punctuation and spacing, and else `template`. A tie goes to the least `item_id`.
 
     Null and empty texts match nothing, on either side, and neither does an empty benchmark. Texts are searched
-    whole. Each row is judged by its own text, whatever its id; a repeated item counts once.
+    whole. Each row is judged by its own text, whatever its id; a repeated item counts once. Columns named like
+    the added ones are replaced, and no documents give no rows.
     """
     key, leak = unused_name(), unused_name()
     leaks = _leaks(docs, benchmark, matching).select(F.col("row_key").alias(key), F.struct("*").alias(leak))
@@ -93,6 +108,25 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return docs.join(leaks, row_key() == F.col(key), "left_anti")
 
 
+def search_report(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Per distinct item: `item_id`, `n_words`, and in which form it can be found, as `searched`.
+
+    That is `template` if other slot values are found too, and else `verbatim`, or `whole_text` for a mere phrase.
+    An item without a letter or digit cannot be searched, and has `never`.
+    """
+    is_template = F.size("slots") > 0
+    readings = _item_windows(benchmark, matching).groupBy("row_key", "n_words", "n_tokens", is_template.alias("varies"))
+    forms = (
+        readings.agg(F.size(_gathered(_fixed_positions("position"))).alias("fixed"))
+        .groupBy("row_key", "n_words")
+        .agg(F.max(F.col("varies") & matching.is_telling(F.col("fixed"), F.lit(True))).alias("varies"))
+    )
+    searched = f"""CASE WHEN n_words IS NULL THEN 'never' WHEN n_words < {matching.phrase_words:d} THEN 'whole_text'
+        WHEN varies THEN 'template' ELSE 'verbatim' END AS searched"""
+    items = keyed_texts(benchmark, "item_id").select("row_key").distinct().join(forms, "row_key", "left")
+    return items.selectExpr("row_key.id AS item_id", "coalesce(n_words, 0) AS n_words", searched)
+
+
 @dataclass(frozen=True)
 class _WindowFilter:
     """A Bloom filter of at most 16 MB over the benchmark's windows, so that few others reach the join."""
@@ -122,8 +156,8 @@ class _WindowFilter:
 class _Reading:
     """A batch of texts as one sequence of tokens.
 
-    Windows are made of `symbols`. A token stands for the words from `word_offsets[i]` to the next, whose hash
-    is `values[i]`, and the tokens of text `t` start at `text_offsets[t]`.
+    Windows are made of `symbols`. A token stands for the words from `word_offsets[i]` to the next, and fills a
+    slot with the hash `values[i]`. The tokens of text `t` start at `text_offsets[t]`.
     """
 
     is_template: bool
@@ -140,17 +174,18 @@ class _Reading:
         texts = np.searchsorted(self.text_offsets, starts, "right") - 1
         tokens = starts[:, None] + np.arange(width)
         slots = self.is_slot[tokens].sum(axis=1)
-        # A template window without slots is a plain one, and one made mostly of slots fits any list or table.
-        telling = (slots > 0) & (2 * slots <= width) if self.is_template else True
-        keep = telling & (starts + width <= self.text_offsets[texts + 1])
+        # A template window without slots is a plain one.
+        keep = ((slots > 0) == self.is_template) & (starts + width <= self.text_offsets[texts + 1])
         starts, texts, tokens = starts[keep], texts[keep], tokens[keep]
         first_words = self.word_offsets[self.text_offsets]
-        slot_values = self.values[tokens[self.is_slot[tokens]]]
+        in_slots, borders = self.is_slot[tokens], offsets_of(slots[keep]).astype(np.int32)
+        positions = tokens - self.text_offsets[texts, None]
         return {
             "row_key": keys.take(texts),
             "hash": hashes[starts],
-            "position": starts - self.text_offsets[texts],
-            "slots": pa.ListArray.from_arrays(offsets_of(slots[keep]).astype(np.int32), slot_values),
+            "position": positions[:, 0],
+            "slots": pa.ListArray.from_arrays(borders, self.values[tokens[in_slots]]),
+            "slot_positions": pa.ListArray.from_arrays(borders, positions[in_slots]),
             "width": np.full(len(starts), width),
             "first_word": self.word_offsets[starts] - first_words[texts],
             "last_word": self.word_offsets[starts + width] - 1 - first_words[texts],
@@ -161,7 +196,7 @@ class _Reading:
 
 def _readings(texts: pa.Array) -> tuple[_Reading, _Reading]:
     """The plain reading, and the template, in which a run like "Mary Ann" or "3.5" is a single slot."""
-    terms = split_terms(texts)
+    terms = split_terms(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
     lowered = pc.utf8_lower(terms.distinct)
     values, kinds = hash_strings(lowered)[terms.codes], _kinds(terms.distinct, lowered)[terms.codes]
     plain = _Reading(False, values, values, np.zeros(len(values), bool), np.arange(len(values) + 1), terms.offsets)
@@ -171,7 +206,9 @@ def _readings(texts: pa.Array) -> tuple[_Reading, _Reading]:
     word_offsets = np.flatnonzero(opens)
     merged, kinds = np.diff(offsets_of(values)[word_offsets]), kinds[word_offsets[:-1]]
     symbols, text_offsets = np.where(kinds == _WORD, merged, kinds), np.searchsorted(word_offsets, terms.offsets)
-    return plain, _Reading(True, symbols, merged, kinds != _WORD, word_offsets, text_offsets)
+    # A name is known by its last word, as a title or a sentence's first word may have run into it.
+    fillings = np.where(kinds == _NAME, values[word_offsets[1:] - 1], merged)
+    return plain, _Reading(True, symbols, fillings, kinds != _WORD, word_offsets, text_offsets)
 
 
 def _kinds(terms: pa.Array, lowered: pa.Array) -> np.ndarray:
@@ -194,23 +231,37 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: _WindowFilter | No
                 yield from (reading.windows(batch["row_key"], width, shared.value) for width in widths)
 
     numbers = ("hash", "position", "width", "first_word", "last_word", "n_words", "n_tokens")
-    schema = ", ".join([f"row_key {ROW_KEY_TYPE}", "slots array<long>", *(f"{name} long" for name in numbers)])
+    lists = "slots array<long>, slot_positions array<long>"
+    schema = ", ".join([f"row_key {ROW_KEY_TYPE}", lists, *(f"{name} long" for name in numbers)])
     return map_partitions(texts, cut, schema)
 
 
+def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    windows = _windows(keyed_texts(benchmark, "item_id").distinct(), range(1, matching.window + 1))
+    return windows.where(F.col("width") == F.least("n_tokens", F.lit(matching.window)))
+
+
+def _fixed_positions(start: str) -> Column:
+    return F.array_except(F.sequence(start, F.col(start) + F.col("width") - 1), "slot_positions")
+
+
+def _gathered(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per contaminated `row_key`."""
-    all_widths = range(min(matching.shortest_item, matching.window), matching.window + 1)
-    items = broadcast_if_small(
-        _windows(keyed_texts(benchmark, "item_id").distinct(), all_widths)
-        .where(F.col("width") == F.least("n_tokens", F.lit(matching.window)))
-        .withColumnsRenamed({"row_key": "item", "position": "item_position", "slots": "item_slots"})
-    )
+    renamed = {"row_key": "item", "position": "item_position", "slots": "item_slots"}
+    items = broadcast_if_small(_item_windows(benchmark, matching).withColumnsRenamed(renamed))
     widths = dict(items.groupBy("width").count().collect())
     found = _windows(keyed_texts(docs), sorted(widths), _WindowFilter.of(items, sum(widths.values())))
-    hits = found.select("row_key", "hash", "position", "slots").join(items, "hash")
+    hits = (
+        found.selectExpr("row_key", "hash", "position", "slots", "n_words AS text_words")
+        .join(items, "hash")
+        .where(f"n_words >= {matching.phrase_words:d} OR n_words = text_words")
+    )
     coverage = F.col("covered") / F.col("n_words")
-    matches = _covered_words(hits, matching.consistency).where(
+    matches = _covered_words(hits, matching).where(
         (F.col("covered") >= matching.enough_words) | (coverage >= matching.enough_share)
     )
     match = F.struct(
@@ -223,26 +274,34 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     return per_document.select("row_key", "n_items", "best.*")
 
 
-def _covered_words(hits: DataFrame, consistency: float) -> DataFrame:
+def _covered_words(hits: DataFrame, matching: Matching) -> DataFrame:
     """Per document and item: how many of the item's words are `covered`, and how many of those `unchanged`.
 
     Hits with the same shift between document and item are one alignment. It has at most one hit per window of
     the item, and is checked on its own, as a document may hold an item twice with different values.
     """
-    replacements = F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new"))
+    # A slot that ends the item may have run into what follows it in the document, so its value proves nothing.
+    replacements = F.filter(
+        F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new")),
+        lambda _, place: F.col("slot_positions")[place] < F.col("n_tokens") - 1,
+    )
     alignments = hits.groupBy(
         "row_key",
         "item",
         "n_words",
+        "n_tokens",
         (F.size("item_slots") == 0).alias("is_plain"),
         (F.col("position") - F.col("item_position")).alias("shift"),
     ).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("first_word", "last_word")))).alias("words"),
-        F.array_distinct(F.flatten(F.collect_set(replacements))).alias("pairs"),
+        _gathered(F.sequence("first_word", "last_word")).alias("words"),
+        _gathered(replacements).alias("pairs"),
+        F.size(_gathered(_fixed_positions("item_position"))).alias("fixed"),
     )
     one_to_one = F.least(F.size(F.array_distinct("pairs.old")), F.size(F.array_distinct("pairs.new")))
+    is_consistent = one_to_one >= matching.consistency * F.size("pairs")
+    is_telling = matching.is_telling(F.col("fixed"), F.size("words") == F.col("n_words"))
     return (
-        alignments.where(one_to_one >= consistency * F.size("pairs"))
+        alignments.where(F.col("is_plain") | (is_consistent & is_telling))
         .select("row_key", "item", "n_words", "is_plain", F.explode("words").alias("word"))
         .groupBy("row_key", "item", "n_words", "word")
         .agg(F.max("is_plain").alias("is_plain"))

@@ -1,5 +1,7 @@
+import random
+
 from loglathe.llm import queries
-from loglathe.llm.decontamination import drop_contaminated, flag_contaminated
+from loglathe.llm.decontamination import drop_contaminated, flag_contaminated, search_report
 from loglathe.plans.joins import BROADCAST_LIMIT_SETTING
 from loglathe.session import configured
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -11,6 +13,23 @@ EXERCISE = (
     "back with {8} so how many {4} has {9} covered by then?"
 )
 
+# More made-up exercises, short or mostly slots. They take two names, four numbers and two units.
+FORMS = (
+    "{0} drives {2} {6} in {3} {7} and {4} {6} in {5} {7}. Find the speed.",
+    "What is {2} times {3}?",
+    "Convert {2} {6} to {7}.",
+    "{0} has {2} apples and gives {3} to {1}. How many apples does {0} have left?",
+    "If {0} earns {2} {6} and {1} earns {3} {6}, who earns more than {1}?",
+    "A tank holds {2} {6}. It loses {3} {6} every {4} {7}. When is it empty?",
+)
+
+
+def filled(form, seed):
+    draw = random.Random(seed)
+    names = draw.sample(["Tom", "Ann", "Li Wei", "Mary Jane", "Olu", "Émile", "Dr Patel"], 2)
+    numbers = draw.sample(["3", "12", "4.5", "1,200", "seven", "twenty one", "90", "0.25"], 4)
+    return form.format(*names, *numbers, *draw.sample(["miles", "km", "hours", "days", "litres", "euros"], 2))
+
 
 def exercise(first="Tom", second="Ann", near="3", far="12", unit="miles", later=None):
     return EXERCISE.format(first, second, near, far, unit, *(later or (second, first, first, second, first)))
@@ -48,6 +67,33 @@ def test_copies_and_consistent_variants_are_found(spark):
     ]
 
 
+def test_generated_variants_are_found_and_other_questions_with_such_values_are_not(spark):
+    # The items' own values occur in no variant, so nothing is found word for word.
+    items = list(enumerate(form.format("Sam", "Ida", 60, 2, 45, 8, "yards", "weeks") for form in FORMS))
+    others = (
+        "{0} swims {2} {6} in {3} {7} and rests. Find the lake.",
+        "What was {2} plus {3}?",
+        "From {2} {6} to {3} {7}.",
+        "{0} {2} {6} {3} {7} {1} {4} {6} {5} {7} {0} {2} {6} {3} {7}",
+        "{0} has {2} apples and gives {2} to {0}. How many apples does {1} have left?",
+        "A tank is {2} {6} long and {3} {6} high.",
+    )
+    texts = [f"{prose(n, 9)}. Exercise: {filled((FORMS + others)[n % 12], n)} Next {prose(-n, 9)}" for n in range(720)]
+    found = flag_contaminated(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert dict(tuples(found, "doc_id", "item_id")) == {n: n % 12 if n % 12 < 6 else None for n in range(720)}
+
+
+def test_short_and_unspaced_items_are_found_and_the_rest_is_reported(spark):
+    riddle = "小明有三个苹果，吃了一个，又买了五个，现在有几个苹果？"
+    questions = ["why do cats purr?", riddle, "yes no", "?!", None, "What is 6 times 7?", "1 2 3"]
+    items = benchmark(spark, enumerate(questions))
+    texts = ["He asked: Why do cats purr", f"今天的题目是{riddle}请回答", "Yes, no.", "yes no maybe", "小明喜欢苹果", "4 5 6"]
+    found = flag_contaminated(documents(spark, enumerate(texts)), items).orderBy("doc_id")
+    assert [item_id for item_id, in tuples(found, "item_id")] == [0, 1, 2, None, None, None]
+    searched = [form for form, in tuples(search_report(items).orderBy("item_id"), "searched")]
+    assert searched == ["verbatim", "verbatim", "whole_text", "never", "never", "template", "verbatim"]
+
+
 def test_odd_rows_are_judged_by_their_own_text_without_broadcasts(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (4, exercise()), (None, exercise()), (None, exercise())]))
     items = benchmark(spark, [(1, exercise())])
