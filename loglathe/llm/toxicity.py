@@ -53,13 +53,12 @@ def train_toxicity_model(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = DEFAULT_VOTERS,
     max_examples: int = 10_000,
-    max_cues: int = 2000,
 ) -> ToxicityModel:
     """Learn from the `text` of `docs` and, if given, from `labels` with `doc_id` and `toxic` (0 or 1).
 
     Labels add five mined word lists to `voters`, and anchor the label model: a known label is its own posterior.
     Votes are cast and counted over all documents. Mining and the classifier each use at most `max_examples`
-    documents per class, and the `max_cues` words and stems that are tied most closely to toxicity.
+    documents per class, and every word and stem that those tie to toxicity more closely than chance would.
 
     Null labels, contradicting ones and those of unknown documents are ignored. Copies and near copies count
     once when words are weighed. A model that has seen no toxic document calls none toxic.
@@ -73,7 +72,7 @@ def train_toxicity_model(
             known = store(agreed_labels(labels, "toxic"))
             seeds = bounded_sample(known.withColumn("id_hash", F.xxhash64("doc_id")), max_examples, "id_hash", "label")
             examples = texts.join(F.broadcast(seeds), "doc_id").selectExpr("text", "double(label) AS target")
-            voters = [*voters, *_mined_lexicons(_telling_cues(store(_one_per_family(examples)), max_cues))]
+            voters = [*voters, *_mined_lexicons(_telling_cues(store(_one_per_family(examples))))]
         if len(voters) > MAX_VOTERS:
             raise ValueError(f"{len(voters)} voters, mined ones included, are more than {MAX_VOTERS}; merge some")
         votes = map_texts(spark, F.col("text"), lambda batch: {"votes": cast_votes(batch, voters)}, "votes long")
@@ -86,7 +85,7 @@ def train_toxicity_model(
             .withColumn("side", F.col("target") >= 0.5)
         )
         chosen = bounded_sample(weak, max_examples, "text_hash", "side")
-        cues, classifier = _fit_classifier(hashed.join(F.broadcast(chosen), "text_hash"), max_cues, store)
+        cues, classifier = _fit_classifier(hashed.join(F.broadcast(chosen), "text_hash"), store)
     return ToxicityModel(cues, classifier, tuple(voters), label_model)
 
 
@@ -94,7 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score` (0 to 1) and `predicted` (1 from a score of 0.5), from the whole `text` alone.
 
     A cue counts the same in a text of any length. A null or empty text scores like any other without a cue,
-    and every row stays, repeated or not.
+    and every row stays, repeated or not. Columns with those two names are replaced, and no rows give no rows.
     """
     return with_fields(docs, map_texts(docs.sparkSession, whole_text(), model.predict, "score double, predicted int"))
 
@@ -111,8 +110,8 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     return families.select("example.*")
 
 
-def _telling_cues(examples: DataFrame, limit: int) -> list[Row]:
-    """The `limit` cues that lean most surely to toxic examples, each with its `precision` and `evidence`."""
+def _telling_cues(examples: DataFrame) -> list[Row]:
+    """The cues that lean to toxic examples, the surest first, each with its `precision` and `evidence`."""
     share = examples.agg((F.sum("target") + 0.5) / (F.count("*") + 1)).first()[0] or 0.5
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -122,15 +121,14 @@ def _telling_cues(examples: DataFrame, limit: int) -> list[Row]:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0)
 
     precision = F.col("precision")
-    return (
+    telling = (
         map_partitions(examples, count, "cue string, texts long, toxic double")
         .groupBy("cue")
         .agg(F.sum("texts").alias("texts"), (F.sum("toxic") / F.sum("texts")).alias("precision"))
         .withColumn("evidence", F.col("texts") * (surprise(precision, share) + surprise(1 - precision, 1 - share)))
         .where((precision > (1 + share) / 2) & (F.col("evidence") >= _FEATURE_EVIDENCE))
-        .orderBy(F.round("evidence", 6).desc(), "cue")
-        .take(limit)
     )
+    return sorted(telling.collect(), key=lambda row: (-round(row.evidence, 6), row.cue))
 
 
 def _mined_lexicons(cues: list[Row]) -> list[Lexicon]:
@@ -158,9 +156,9 @@ def _model_votes(voted: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel,
     return model, voted.sparkSession.createDataFrame(posteriors)
 
 
-def _fit_classifier(examples: DataFrame, max_cues: int, store: Store) -> tuple[list[str], LinearModel]:
+def _fit_classifier(examples: DataFrame, store: Store) -> tuple[list[str], LinearModel]:
     examples = store(_one_per_family(examples))
-    telling = _telling_cues(examples, max_cues)
+    telling = _telling_cues(examples)
     cues = [row.cue for row in telling]
     if not cues:
         return [], LinearModel(np.zeros(0), -math.log(2 + examples.count()))

@@ -1,11 +1,15 @@
 """The insults here are made up, or mild and aimed at nobody."""
 
+import math
+import re
+
 import numpy as np
 import pyarrow as pa
 
 from loglathe.llm import queries
 from loglathe.llm.label_model import fit_label_model
-from loglathe.llm.toxicity import score_toxicity, train_toxicity_model
+from loglathe.llm.linear import LinearModel
+from loglathe.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from loglathe.llm.voters import DEFAULT_VOTERS, cast_votes
 from loglathe.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -50,6 +54,20 @@ def test_labels_teach_a_new_vocabulary_despite_odd_rows(spark):
     assert bag(scored.where("score BETWEEN 0 AND 1"), "doc_id", "label") == bag(docs, "doc_id", "label")
 
 
+def test_scores_equal_a_loop_over_words_and_cues(spark):
+    weights = {"kako": 2.0, "ruru": 0.5, "shika*": 1.5, "mita*": -1.0, "naïve": 3.0, "w59999": 4.0}
+
+    def score(text):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        held = (cue for cue in weights if any(re.fullmatch(cue.replace("*", ".*"), word) for word in words))
+        return round(1 / (1 + math.exp(2 - sum(map(weights.get, held)))), 9)
+
+    model = ToxicityModel(list(weights), LinearModel(np.array(list(weights.values())), -2.0), (), None)
+    rows = [*ODD_ROWS, *((number, prose(number).title().replace(" ", ", ")) for number in range(40))]
+    found = dict(tuples(score_toxicity(documents(spark, rows), model), "text", "round(score, 9)"))
+    assert found == {text: score(text) for _, text in rows} and len(set(found.values())) > 5
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     model = train_toxicity_model(empty, spark.createDataFrame([], "doc_id long, toxic int"))
@@ -59,6 +77,5 @@ def test_empty_tables(spark):
 def test_held_out_precision_and_recall(spark):
     data = data_folder("sf0.1")
     scored = queries.toxicity_scores(spark, data).join(read_table(spark, data, "labels"), "doc_id")
-    # A document that was turned into junk keeps its label even if none of its toxic words is left.
-    outcomes = bag(scored.where("held_out AND quality = 1"), "toxic", "predicted")
+    outcomes = bag(scored.where("held_out"), "toxic", "predicted")
     assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[1, 1] >= 19 * outcomes[0, 1] and outcomes[1, 1] > 50
