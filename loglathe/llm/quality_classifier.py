@@ -2,7 +2,8 @@
 
 One classifier reads a document's text and another its page metadata. Both start from a few labels. In each
 exchange, both score all unlabelled documents, and each hands those that it is sure of to the other as further
-examples. Labels that neither has seen then calibrate the two views and weigh them against each other.
+examples. A view may teach a class only while its sure verdicts prove right on labels that neither has seen. Those
+labels then also calibrate the two views and weigh them against each other.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -20,22 +21,24 @@ from loglathe.llm.quality_views import VIEWS, describe, view_matrices
 from loglathe.llm.workers import map_batches, map_partitions
 from loglathe.plans.lineage import materialize
 
-_FEATURES = ("content", "layout", "tags", "page_sizes")
+_FEATURES = ("content", "tags", "page_sizes")
 _SCORES = "doc_id long, content_score double, metadata_score double, score double, kept boolean"
 _CALIBRATION_FOLDS = 4
 _VIEW_PENALTY = 3.0
+_LEAST_PROOF = 3
 
 
 @dataclass(frozen=True)
 class CoTraining:
     """How much is learned from what.
 
-    `metadata` names the columns of the documents that the metadata view may read. At most `max_labelled` labelled
-    rows are used, a quarter of them for calibration. With each of the `exchanges`, a view hands over up to
-    `growth` more documents per class, of those to which it gives a probability of at least `confidence`.
+    `metadata` names the columns that the metadata view reads, where the documents have them. At most
+    `max_labelled` labelled rows are used, a quarter of them for calibration. With each of the `exchanges`, a view
+    hands over up to `growth` more documents per class, of those to which it gives a probability of at least
+    `confidence`, provided that it is right that often about such rows of the calibration quarter.
     """
 
-    metadata: Sequence[str] = ("source", "lang")
+    metadata: Sequence[str] = ("source", "lang", "n_chars")
     max_labelled: int = 10_000
     exchanges: int = 3
     growth: int = 500
@@ -73,7 +76,8 @@ def classify_quality(
 
     Texts are read whole, and null is empty. Null metadata is a value of its own, and so is having no page; of
     several pages the least URL counts. Null and contradicting labels are ignored, and repeated rows teach once.
-    Without labels, every score is 0.5 and every document is kept. Other columns are ignored.
+    Without labels, every score is 0.5 and every document is kept. Other columns are ignored, and no documents
+    give no scores.
     """
     with working_tables(docs.sparkSession) as store:
         described = describe(docs, pages, settings.metadata).join(agreed_labels(labels, "quality"), "doc_id", "left")
@@ -97,6 +101,7 @@ def _co_train(rows: DataFrame, settings: CoTraining) -> QualityModel:
     views, received = {view: _fit(view, [seeds]) for view in VIEWS}, dict.fromkeys(VIEWS, 0)
     for exchange in range(1, settings.exchanges + 1):
         offered = _confident(rows.where("label IS NULL"), views, settings.confidence)
+        offered = offered.where(F.col("offer").isin(_proven_offers(views, unseen, settings.confidence)))
         handed = _fetch(bounded_sample(offered, exchange * settings.growth, "example", "offer"))
         taught = {view: handed.filter(pc.not_equal(handed["teacher"], view)) for view in VIEWS}
         views = {view: _fit(view, [seeds, taught[view]]) for view in VIEWS}
@@ -107,6 +112,18 @@ def _co_train(rows: DataFrame, settings: CoTraining) -> QualityModel:
     return QualityModel(tuple(settings.metadata), views, calibrations, combination, received)
 
 
+def _proven_offers(views: Mapping[str, LinearModel], unseen: pa.RecordBatch, confidence: float) -> list[str]:
+    """`<view>:<label>` wherever the rows of `unseen` that a view is sure of have that label often enough."""
+    labels, proven = unseen["label"].to_numpy(), []
+    for view, features in view_matrices(unseen).items():
+        good = sigmoid(views[view].margins(features))
+        for label, probability in enumerate([1 - good, good]):
+            is_right = labels[probability >= confidence] == label
+            if len(is_right) >= _LEAST_PROOF and is_right.mean() >= confidence:
+                proven.append(f"{view}:{label}")
+    return proven
+
+
 def _confident(unlabelled: DataFrame, views: Mapping[str, LinearModel], confidence: float) -> DataFrame:
     """The rows that a `teacher` is sure of, with its pseudo-`label`; `offer` names the two together."""
     examples = unlabelled.select("example", *_FEATURES)

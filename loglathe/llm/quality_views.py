@@ -1,4 +1,8 @@
-"""Two descriptions of a document that share no feature: what its text says, and what is known about its page."""
+"""Two descriptions of a document that share no input.
+
+The content view reads the text and nothing else. The metadata view never reads it: it has the document's other
+columns, and the address, title and markup of its page.
+"""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -6,8 +10,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from loglathe.functions.sql import identifier
 from loglathe.llm.corpus import whole_text
@@ -33,9 +38,11 @@ _WORD_FORMS = (
     r"[!?]$",
     r"[^\pL\pN.,;:!?'\"()-]",
 )
-_CONTENT_WIDTH = _WORD_BUCKETS + _LONGEST_WORD + 1 + len(_WORD_FORMS) + 4
+# What is counted in a page's title: capitals, small letters, signs, and words that follow themselves.
+_TITLE_STYLES = (r"\p{Lu}", r"\p{Ll}", r"[\p{S}#%*]", r"(?i)(?<!\S)(\S++) \1(?!\S)")
 _LAYOUT_WIDTH = 9
-_PAGE_WIDTH = 6
+_CONTENT_WIDTH = _WORD_BUCKETS + _LONGEST_WORD + 1 + len(_WORD_FORMS) + 4 + _LAYOUT_WIDTH
+_PAGE_WIDTH = 10
 
 
 def describe(docs: DataFrame, pages: DataFrame | None, metadata: Sequence[str]) -> DataFrame:
@@ -43,16 +50,16 @@ def describe(docs: DataFrame, pages: DataFrame | None, metadata: Sequence[str])
 
     def measure(batch: pa.RecordBatch) -> dict:
         carried = {name: batch[name] for name in ("doc_id", "text_hash", "tags")}
-        return carried | {"content": _packed(_content(batch["text"])), "layout": _packed(_layout(batch["text"]))}
+        return carried | {"content": _packed(np.column_stack([_wording(batch["text"]), _layout(batch["text"])]))}
 
-    tags = F.array(*(F.hash(F.lit(name), F.col(identifier(name)).cast("string")) for name in metadata))
+    tags = F.array(*(_tag(field) for field in docs.schema if field.name in metadata))
     texts = docs.select(
         F.col("doc_id").cast("long"),
         whole_text().alias("text"),
         F.xxhash64(whole_text()).alias("text_hash"),
         tags.cast("array<int>").alias("tags"),
     )
-    schema = "doc_id long, text_hash long, tags array<int>, content binary, layout binary"
+    schema = "doc_id long, text_hash long, tags array<int>, content binary"
     if pages is None:
         pages = docs.sparkSession.range(0).selectExpr("id AS doc_id", "'' AS url", "'' AS html")
     measured = map_batches(texts, measure, schema).join(_page_facts(pages), "doc_id", "left")
@@ -60,7 +67,6 @@ def describe(docs: DataFrame, pages: DataFrame | None, metadata: Sequence[str])
         "doc_id",
         "text_hash",
         "content",
-        "layout",
         F.coalesce(F.concat("tags", "page.tags"), "tags").alias("tags"),
         F.coalesce("page.sizes", F.array_repeat(F.lit(0), _PAGE_WIDTH)).alias("page_sizes"),
     )
@@ -72,11 +78,18 @@ def view_matrices(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
     owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["tags"]).to_numpy())
     tags[owners, rows["tags"].flatten().to_numpy() % _TAG_BUCKETS] = 1
     page_sizes = np.log1p(rows["page_sizes"].flatten().to_numpy().reshape(-1, _PAGE_WIDTH))
-    metadata = np.column_stack([_unpacked(rows["layout"], _LAYOUT_WIDTH), page_sizes, tags])
-    return {"content": _unpacked(rows["content"], _CONTENT_WIDTH), "metadata": metadata}
+    return {"content": _unpacked(rows["content"], _CONTENT_WIDTH), "metadata": np.column_stack([page_sizes, tags])}
+
+
+def _tag(field: StructField) -> Column:
+    """A hash of a column's value; of a number, only its order of magnitude counts."""
+    value = F.col(identifier(field.name))
+    if isinstance(field.dataType, NumericType):
+        value = F.floor(F.log2(value))
+    return F.hash(F.lit(field.name), value.cast("string"))
 
 
-def _content(texts: pa.Array) -> np.ndarray:
+def _wording(texts: pa.Array) -> np.ndarray:
     """The shares of hashed words, word lengths and word forms, and four measures of repetition."""
     words = split_words(texts)
     owners, totals = words.all_owners(), np.maximum(1, np.diff(words.offsets))[:, None]
@@ -108,7 +121,7 @@ def _repeats(words: np.ndarray, triples: np.ndarray) -> tuple[int, int, int, int
 
 
 def _layout(texts: pa.Array) -> np.ndarray:
-    """What a crawl index records without reading words: sizes, stored size, lines, and the headline's style."""
+    """The shape of a text apart from its words: sizes, compressed size, lines, and the headline's style."""
     codec, rows = pa.Codec("zstd", 1), []
     for data in as_numpy(texts.cast(pa.binary())):
         lines = data.split(b"\n")
@@ -121,13 +134,15 @@ def _layout(texts: pa.Array) -> np.ndarray:
 
 
 def _page_facts(pages: DataFrame) -> DataFrame:
-    """Per `doc_id`, the hashed host and section and the sizes of one `page`: that with the least URL."""
+    """Per `doc_id`, the hashed site and section and some counts of one `page`: that with the least URL."""
     url, html = whole_text("url"), whole_text("html")
     host, section = (F.regexp_extract(url, "://([^/?#]*)/?([^/?#]*)", group) for group in (1, 2))
     title = F.regexp_extract(html, "(?i)<title>([^<]*)", 1)
     sizes = [F.lit(1), F.length(url), F.length(html), F.length(title)]
     sizes += [F.regexp_count(html, F.lit(f"(?i)<{tag}[ >]")) for tag in ("a", "p")]
-    tags = F.array(F.hash(F.lit("host"), F.lower(host)), F.hash(F.lit("section"), section))
+    sizes += [F.regexp_count(title, F.lit(style)) for style in _TITLE_STYLES]
+    site = F.substring_index(F.lower(host), ".", -2)
+    tags = F.array(F.hash(F.lit("site"), site), F.hash(F.lit("section"), section))
     page = F.struct(url.alias("url"), tags.alias("tags"), F.array(*sizes).alias("sizes"))
     described = pages.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), page.alias("page"))
     return described.groupBy("doc_id").agg(F.min("page").alias("page"))

@@ -1,5 +1,9 @@
+import numpy as np
+from pyspark.sql import functions as F
+
 from loglathe.llm import queries
 from loglathe.llm.quality_classifier import CoTraining, classify_quality, score_quality
+from loglathe.llm.quality_views import describe, view_matrices
 from loglathe.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import bag, data_folder, tuples
@@ -16,12 +20,34 @@ def test_held_out_accuracy_of_both_views_and_their_combination(spark):
     data = data_folder("sf0.01")
     scored = queries.quality_scores(spark, data).where("held_out").join(read_table(spark, data, "labels"), "doc_id")
     shares = (f"avg(int(int({name} >= 0.5) = quality))" for name in ("score", "content_score", "metadata_score"))
-    assert min(tuples(scored, *shares)[0]) >= 0.95
+    ((combined, content, metadata, always_good),) = tuples(scored, *shares, "avg(quality)")
+    # Most documents have no page, and their other columns say nothing about quality.
+    assert min(combined, content) >= 0.95 and metadata >= always_good - 0.05
+
+
+def test_each_view_depends_on_its_own_inputs_only(spark):
+    rows = [(1, prose(1), "web", 9), (2, "SOMETHING ELSE\n###", "web", 9), (3, prose(1), "books", 90_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    pages = docs.selectExpr("doc_id", "'http://a.example/' || source AS url", "'<title>' || source AS html")
+    described = describe(docs, pages, CoTraining.metadata).orderBy("doc_id").toArrow().combine_chunks()
+    views = view_matrices(described.to_batches()[0])
+    equal = {view: [np.array_equal(features[0], other) for other in features[1:]] for view, features in views.items()}
+    assert equal == {"content": [False, True], "metadata": [True, False]}
+
+
+def test_a_view_without_signal_teaches_nothing(spark):
+    docs = documents(spark, [(number, text_of(number)) for number in range(400)])
+    labels = spark.createDataFrame([(number, number % 2) for number in range(160)], LABELS)
+    noisy = docs.withColumn("source", F.expr("string(xxhash64(doc_id))"))
+    scores, model = classify_quality(noisy, labels, settings=CoTraining(exchanges=1, growth=30))
+    assert model.received["content"] == 0 < model.received["metadata"]
+    assert bag(scores, "int(kept) = doc_id % 2") == {(True,): 400}
 
 
 def test_views_teach_each_other_from_few_labels_despite_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [(number, text_of(number)) for number in range(10, 400)] + ODD_ROWS))
-    given = [(number, number % 2) for number in range(10, 50)] + [(None, 1), (2, None), (4, 0), (4, 1), (10, 0)]
+    docs = docs.withColumn("source", F.expr("elt(int(pmod(doc_id, 2)) + 1, 'link farm', 'library')"))
+    given = [(number, number % 2) for number in range(10, 90)] + [(None, 1), (2, None), (4, 0), (4, 1), (10, 0)]
     pages = [(11, "http://a.example/x", "<p>"), (11, None, None), (None, "http://b.example", "")]
     pages = spark.createDataFrame(pages, "doc_id long, url string, html string")
     scores, model = classify_quality(
