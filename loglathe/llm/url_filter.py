@@ -14,20 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.functions.sql import identifier
+from loglathe.functions.text import ascii_lower
 from loglathe.llm.corpus import bounded_sample, whole_text
 from loglathe.llm.words import as_numpy
-from loglathe.llm.workers import map_partitions, map_texts
+from loglathe.llm.workers import map_partitions
+from loglathe.plans.lineage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _ADDED = ("host", "path", "rule", "verdict")
 _SAMPLES_PER_RANGE = 32
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, without_host: str = BLOCK, id_column: str = "page_id"
-) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, without_host: str = BLOCK) -> DataFrame:
     """Add the `host` and `path` of each row's `url`, the `rule` that decides it, and the `verdict`.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case, and the path runs on up to `?`
@@ -37,23 +36,22 @@ def judge_urls(
     Without a fitting rule, `rule` is null and the verdict is `default`. A null URL, or one without `://`, has an
     empty host and path and the verdict `without_host`. A rule's null path is empty, and a rule without a host or
     without one of the two verdicts is ignored. Repeated rules count once, repeated pages stay, and either table
-    may be empty.
+    may be empty. URLs of any length are read whole, and columns named like the added ones are replaced.
 
-    The URLs of one host are spread over as many tasks as they fill, and a rule is copied to the tasks that its
-    interval reaches. All columns of `pages` are shuffled, so leave out large ones that are not needed.
+    The URLs of one host, repeats included, are spread over as many tasks as they fill, and a rule is copied to the
+    tasks that its interval reaches. All columns of `pages` are shuffled, so leave out large ones that are not needed.
     """
     if {default, without_host} - {ALLOW, BLOCK}:
         raise ValueError(f"a verdict is {ALLOW} or {BLOCK}")
     host, path = (F.regexp_extract(whole_text("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     others = [identifier(name) for name in pages.columns if name.lower() not in _ADDED]
-    urls = pages.select(
-        F.struct(*others).alias("page"),
-        _lower_case(host).alias("host"),
-        path.alias("path"),
-        F.xxhash64(id_column, "url").alias("salt"),
-    ).withColumn("key", _host_key(F.col("host")))
+    parts = pages.select(F.struct(*others).alias("page"), host.alias("host"), path.alias("path"))
+    salt = F.xxhash64(F.monotonically_increasing_id())
+    # The salt depends on a row's place, so it is fixed before a retried task could see the rows in another order.
+    urls = materialize(parts.withColumns({"host": ascii_lower(F.col("host")), "salt": salt}))
+    urls = urls.withColumn("key", _host_key(F.col("host")))
     intervals = (
-        rules.select(_lower_case(whole_text("host")).alias("host"), whole_text("path").alias("path"), "verdict")
+        rules.select(ascii_lower(whole_text("host")).alias("host"), whole_text("path").alias("path"), "verdict")
         .where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
         .distinct()
         .withColumn("key", _host_key(F.col("host")))
@@ -81,10 +79,6 @@ def judge_urls(
     return map_partitions(merged, sweep, schema).select("page.*", *_ADDED)
 
 
-def _lower_case(host: Column) -> Column:
-    return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
-
-
 def _host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
@@ -99,11 +93,14 @@ def _sorted_together(urls: DataFrame, intervals: DataFrame) -> DataFrame:
     places = sorted(row.place for row in sample.collect())
     borders = [places[len(places) * number // count] for number in range(1, count)] if places else []
 
-    def locate(keys: pa.Array) -> dict:
-        return {"number": [bisect_right(borders, key) for key in as_numpy(keys)]}
-
     def range_of(key: Column) -> Column:
-        return map_texts(spark, key, locate, "number int").number
+        """The number of borders up to `key`, by bisection."""
+
+        def advance(passed: Column, step: Column) -> Column:
+            border = F.try_element_at(F.lit(borders).cast("array<string>"), passed + step)
+            return F.when(border <= key, passed + step).otherwise(passed)
+
+        return F.aggregate(F.lit([2**bit for bit in reversed(range(count.bit_length()))]), F.lit(0), advance)
 
     # A slash follows the dot in code order, so this is the first key after an interval.
     interval_end = F.expr("concat(left(key, length(key) - 1), '/')")

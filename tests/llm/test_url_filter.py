@@ -54,8 +54,8 @@ def test_odd_urls_and_rules(spark):
     }
 
 
-def test_one_hot_url_is_spread_over_tasks(spark):
-    pages = spark.range(8000).selectExpr("id AS page_id", "'http://hot.example/' AS url")
+def test_one_repeated_row_is_spread_over_tasks(spark):
+    pages = spark.range(8000, numPartitions=1).selectExpr("bigint(NULL) AS page_id", "'http://hot.example/' AS url")
     judged = judge_urls(pages, spark.createDataFrame([("example", "/", "block")], RULES))
     shares = bag(judged, "spark_partition_id()", "verdict")
     assert max(shares.values()) < 2000 and {verdict for _, verdict in shares} == {"block"}
