@@ -1,15 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return documents, with their columns unchanged whatever they are named. No documents give no rows.
+return documents, with all their columns whatever they are named. No documents give no rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglathe.llm.corpus import whole_text
 from loglathe.llm.decontamination import drop_contaminated
 from loglathe.llm.jaccard_join import drop_near_duplicates
-from loglathe.llm.language_id import identify_language, train_language_model
+from loglathe.llm.language_id import LanguageModel, identify_language, train_language_model
 from loglathe.llm.packing import pack_documents
 from loglathe.llm.quality_rules import apply_quality_rules
 from loglathe.llm.queries import PACKING_END_ID
@@ -17,32 +20,54 @@ from loglathe.llm.tokenizer import SharedTokenizer
 from loglathe.plans.lineage import scratch_folder
 from loglathe.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or lie far from every language that `lang` names.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the texts that are null, have no letter, or lie far from every known language, however long they are.
 
-    A document's own `lang` may be null. If all are, no language is known and nothing stays.
+    Without a fitted `model`, the languages are learned from the rows that have a `lang`. A null `lang` is filled
+    with the prediction, and repeated rows share their fate. If no language is known, none can be told from
+    another: that is logged, and every text with a letter stays.
     """
-    return identify_language(_wrapped(docs), train_language_model(docs)).where("NOT rejected").select("document.*")
+    model = model or train_language_model(docs)
+    if not len(model.languages):
+        _log.warning("no document has a language to learn from, so none is dropped for its language; pass a model")
+        return docs.where(whole_text().rlike(r"\p{L}"))
+    accepted = identify_language(_wrapped(docs), model).where("NOT rejected")
+    filled = F.col("document").withField("lang", F.coalesce("lang", "lang_pred"))
+    return accepted.select(filled.alias("document")).select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that break a quality rule, null and empty ones among them."""
+    """Drop the texts that break a quality rule, null and empty ones among them. Each row is judged alone and whole."""
     return apply_quality_rules(_wrapped(docs), language="lang").where("kept").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of repeated rows, copies and near copies."""
+    """Keep the document with the least id of each class of repeated rows, copies and near copies.
+
+    Texts of any length are compared whole. Null and empty ones are copies of nothing, and null ids come last.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`. Null and empty texts hold none."""
+    """Drop the documents that hold an item of the table `benchmark` anywhere in a text of any length.
+
+    Null and empty texts hold none, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their ids and their places in sequences of 2,048 tokens."""
+    """The pieces of all documents, with their ids and their places in sequences of 2,048 tokens.
+
+    A null or empty text is the end id alone, and a very long one takes many sequences. Repeated rows are all
+    packed, and rows with the same id are taken in the order of their texts' hashes.
+    """
     return pack_documents(docs, SharedTokenizer(spark), PACKING_END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
