@@ -101,7 +101,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, tolerance: float =
 
     A text is rejected if its cosine is below `tolerance` times the usual one for its language and length; it
     still names the nearest language. A null text, or one without a letter, is `und`, scores 0 and is rejected.
-    A tie goes to the first language in alphabetical order. Every row stays, repeated or not.
+    A tie goes to the first language in alphabetical order. Every row stays, repeated or not. Columns with
+    those three names are replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, rejected boolean"

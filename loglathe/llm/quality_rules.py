@@ -95,7 +95,8 @@ def apply_quality_rules(
     `n_stop_words` is null, and breaks no rule, where that column holds a language without a list.
 
     A null text is empty: all counts are 0 and it is too short. Each row is judged alone, repeated or not, in
-    time n log n for n words. There is no shuffle and no user function, so streams work too.
+    time n log n for n words. There is no shuffle and no user function, so streams work too. Columns named
+    like the added ones are replaced, and no rows give no rows.
     """
 
     def judged(counts: Column) -> Column:

@@ -1,3 +1,7 @@
+import re
+from functools import reduce
+
+import numpy as np
 import pytest
 
 from loglathe.llm import queries
@@ -54,3 +58,18 @@ def test_empty_tables(spark, model):
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")])
     assert bag(identify_language(docs, train_language_model(docs)), "lang_pred") == {("aa",): 2}
+
+
+def test_predictions_equal_a_loop_over_grams_and_centroids(spark, model):
+    def nearest(text):
+        letters, counts = re.sub(r"[\W\d_]+", " ", f" {text.lower()} "), np.zeros(len(model.idf))
+        for gram in (letters[start : start + size] for size in (1, 2, 3) for start in range(len(letters) - size + 1)):
+            hashed = reduce(lambda value, letter: (value ^ ord(letter)) * 0x9E3779B1 % 2**32, gram, 0)
+            counts[hashed * len(counts) >> 32] += 1
+        vector = np.sqrt(counts) * model.idf
+        cosines = [centroid @ vector / np.linalg.norm(vector) for centroid in model.centroids]
+        return model.languages[np.argmax(cosines)], pytest.approx(max(cosines), abs=1e-4)
+
+    texts = [f"{prose(-size, size, 'kor')}, 42 {prose(size, 20 - size, 'vel').upper()}!" for size in range(21)]
+    found = identify_language(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    assert tuples(found, "lang_pred", "score") == list(map(nearest, texts))

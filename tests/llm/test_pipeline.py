@@ -1,8 +1,11 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from loglathe.llm.language_id import train_language_model
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import tuples
+from tests.support import bag, tuples
 
 CLEAN = [(number, prose(number, 30 + number), "kor") for number in range(100, 160)] + [(160, prose(0, 30_000), None)]
 
@@ -21,19 +24,41 @@ def write_tables(spark, folder, rows):
     items.write.parquet(f"{folder}/benchmark.parquet")
 
 
-def test_each_stage_removes_its_own_rows_and_keeps_all_columns(spark, tmp_path):
+def test_each_stage_of_a_run_removes_its_own_rows_and_keeps_all_columns(spark, tmp_path, monkeypatch):
     rows = CLEAN + sum(PLANTED.values(), [])
     write_tables(spark, tmp_path, rows)
-    docs, left = spark.read.parquet(f"{tmp_path}/documents.parquet"), Counter(row[0] for row in rows)
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
-        before, docs = docs, spark.read.parquet(f"{tmp_path}/{name}")
+    monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda *_: str(tmp_path))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    given, left = spark.read.parquet(f"{tmp_path}/documents.parquet"), Counter(row[0] for row in rows)
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
         left -= Counter(row[0] for row in PLANTED[name])
-        assert docs.dtypes == before.dtypes and Counter(row[0] for row in tuples(docs, "doc_id")) == left
-    pieces = corpus_pipeline.pack(spark, docs, str(tmp_path))
+        assert docs.dtypes == given.dtypes and Counter(row[0] for row in tuples(docs, "doc_id")) == left
     assert {row[0] for row in tuples(pieces, "doc_id")} == {row[0] for row in CLEAN}
 
 
+@pytest.mark.parametrize(
+    "name, ids",
+    [
+        ("jaccard_join", [1, 2, 3, 4, 4, None, -5]),
+        ("decontamination", [row[0] for row in ODD_ROWS]),
+        ("packing", [row[0] for row in ODD_ROWS]),
+        ("quality_rules", []),
+    ],
+)
+def test_later_stages_take_odd_rows_directly(spark, tmp_path, name, ids):
+    write_tables(spark, tmp_path, ODD_ROWS)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert bag(kept.where("start = 0") if name == "packing" else kept, "doc_id") == Counter(zip(ids))
+
+
+def test_a_crawl_without_languages_takes_a_fitted_model_or_keeps_its_texts(spark, tmp_path):
+    crawl = documents(spark, [(20, prose(20)), *PLANTED["language_id"]])
+    model = train_language_model(documents(spark, CLEAN))
+    assert tuples(corpus_pipeline.keep_known_languages(spark, crawl, "", model), "doc_id", "lang") == [(20, "kor")]
+    assert bag(corpus_pipeline.keep_known_languages(spark, crawl, ""), "doc_id") == {(20,): 1, (10,): 1}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

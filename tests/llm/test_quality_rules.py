@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -66,3 +68,20 @@ def test_own_rules_on_odd_rows_and_empty_tables(spark):
     assert apply_quality_rules(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="n_typos"):
         Rule("typos", "n_typos")
+
+
+def test_counts_equal_plain_loops(spark):
+    def counts(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        times = Counter(windows)
+        repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(5)}
+        symbols = sum(character in "#*$%&|<>" for character in text)
+        return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(["a ", "b\t", "\n", "<é>\r", "😀"], [9, 5, 3, 1, 1], k=size)) for size in range(120)]
+    found = apply_quality_rules(documents(spark, enumerate(texts))).orderBy("doc_id")
+    names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    assert tuples(found, *names) == list(map(counts, texts))
