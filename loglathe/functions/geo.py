@@ -13,6 +13,12 @@ _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _GEOHASH_DIGITS = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 
+def ipv4_addresses(text: Column) -> Column:
+    """The distinct IPv4 addresses in a text, in order: whole runs of digits and dots, less any trailing dots."""
+    address = rf"(?<![0-9.])({_OCTET}(?:\.{_OCTET}){{3}})\.*+(?![0-9])"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(address), 1))
+
+
 def ipv4_number(address: Column) -> Column:
     """The address as a number; null unless it is four octets without leading zeros."""
     number = F.substring_index(address, ".", 1).try_cast("bigint")

@@ -14,6 +14,7 @@ from loglathe.operators.retention import retain_by_size
 from loglathe.plans.lineage import materialize
 from loglathe.sinks.archives import ArchiveStore
 from loglathe.sinks.event_table import EventTable
+from loglathe.sinks.search import may_be_among
 
 MB = 2**20
 GB = 2**30
@@ -96,7 +97,7 @@ class LogArchives:
         self.setup = setup
         self.store = ArchiveStore(spark, path, keys=["host", "sink"])
         self.expiry_lists = EventTable(spark, f"{path}/expired", partition_by=())
-        self._warnings = EventTable(spark, f"{path}/warnings", partition_by=())
+        self._warnings = EventTable(spark, f"{path}/warnings", partition_by=(), search_by=["host"])
 
     def run(self, records: DataFrame, load_id: str) -> None:
         """Archive a load, then store under its id the list of all files that are now past retention."""
@@ -116,7 +117,8 @@ class LogArchives:
         warning, identity = F.array(*(F.coalesce(key, F.lit("")) for key in WARNING_KEYS)), ["host", "sink", "warning"]
         firsts = first_of_each(routed.where(limited).withColumn("warning", warning), identity)
         if self._warnings.exists():
-            firsts = firsts.join(self._warnings.read(), identity, "left_anti")
+            earlier = self._warnings.read().where(may_be_among("host", routed.where(limited).select("host")))
+            firsts = firsts.join(earlier, identity, "left_anti")
         firsts = materialize(firsts)
         limits = F.map_from_arrays(F.lit(list(sinks)), F.lit([settings.max_bytes for settings in sinks.values()]))
         self.store.write(

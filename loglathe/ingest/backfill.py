@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.time import utc_date
+from loglathe.operators.combine import union_all
 from loglathe.operators.steps import Steps, run_steps
-from loglathe.sinks.event_table import EventTable
+from loglathe.sinks.event_table import BY_DAY, EventTable, rebalanced
 from loglathe.sources.log_files import LINE_COLUMNS
 from loglathe.storage import LOAD_COLUMN
 
+PARTS_PER_COMMIT = 2000
+
 
 @dataclass(frozen=True)
 class StepList:
@@ -22,52 +25,47 @@ class StepList:
 
 
 class ReprocessableEvents:
-    """An event table by day, in which each event keeps its `raw` line, with its stamps, and its `steps_version`.
+    """An event `table` by day, in which each event keeps its `raw` line, with its stamps, and its `steps_version`.
 
-    A load is stored as `<version>-<id>`, and readers see only the highest version of each. So one rename replaces
-    a load's events, and no other event is rewritten. All versions must give the same columns.
+    A new version may add columns and widen numbers, like any load.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = EventTable(spark, path)
+        self.table = EventTable(spark, path)
 
     def load(self, lines: DataFrame, step_list: StepList, load_id: str) -> None:
         """Store the events of stamped raw lines, unless this load is stored under any version."""
-        if load_id not in self._versions():
-            events = _processed(lines.select(F.struct(*LINE_COLUMNS, "dataset", "read_at").alias("raw")), step_list)
-            marks = {"reprocessed": F.lit(False), "changed": F.array().cast("array<string>")}
-            self._table.append(events.withColumns(marks), f"{step_list.version}-{load_id}")
+        events = _processed(lines.select(F.struct(*LINE_COLUMNS, "dataset", "read_at").alias("raw")), step_list)
+        marks = {"reprocessed": F.lit(False), "changed": F.array().cast("array<string>")}
+        self.table.append(events.withColumns(marks), load_id)
 
-    def backfill(self, step_list: StepList, watched: Sequence[str] = ()) -> int:
-        """Reprocess the events of older versions from their raw lines, and return the number of loads replaced.
+    def backfill(
+        self, step_list: StepList, watched: Sequence[str] = (), parts_per_commit: int = PARTS_PER_COMMIT
+    ) -> int:
+        """Replace the events of older versions by what their raw lines give now; return the number of parts replaced.
 
         They are marked `reprocessed`, and `changed` names those of the `watched` columns that came out different.
-        Each load commits on its own, so a backfill that was stopped goes on where it was.
+        Only the days of loads that hold such events are rewritten. One job takes `parts_per_commit` of them and swaps
+        them for all readers at once, so a backfill that was stopped goes on where it was.
         """
-        outdated = {name: version for name, version in self._versions().items() if version < step_list.version}
+        is_outdated = F.col("steps_version") < step_list.version
+        outdated = sorted(self.table.parts_holding(is_outdated), key=lambda part: part.partition)
         differing = (F.when(~F.col(name).eqNullSafe(F.col("_before")[name]), name) for name in sorted(watched))
         marks = {"reprocessed": F.lit(True), "changed": F.array_compact(F.array(*differing)).cast("array<string>")}
-        for load_id, version in outdated.items():
-            stored = self._table.read([f"{version}-{load_id}"]).select("raw", F.struct(*watched).alias("_before"))
-            events = _processed(stored, step_list).withColumns(marks).drop("_before")
-            self._table.append(events, f"{step_list.version}-{load_id}")
+        for start in range(0, len(outdated), parts_per_commit):
+            parts = outdated[start : start + parts_per_commit]
+            stored = self.table.read_parts(parts)
+            before = F.struct(*(name if name in stored.columns else F.lit(None).alias(name) for name in watched))
+            old = stored.where(is_outdated).select("raw", LOAD_COLUMN, before.alias("_before"))
+            renewed = _processed(old, step_list).withColumns(marks).drop("_before")
+            self.table.check(renewed.drop(LOAD_COLUMN).schema)
+            events = union_all([stored.where(~is_outdated), renewed])
+            self.table.swap_in(self.table.rewrite(parts, rebalanced(events, BY_DAY)))
         return len(outdated)
 
     def read(self) -> DataFrame:
         """The current events."""
-        return self._table.read(self._current()).drop(LOAD_COLUMN)
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that new readers no longer open, for housekeeping to archive or delete."""
-        current = set(self._current())
-        return [self._table.folder.load(name).path for name in self._table.load_ids() if name not in current]
-
-    def _current(self) -> list[str]:
-        return [f"{version}-{load_id}" for load_id, version in self._versions().items()]
-
-    def _versions(self) -> dict[str, int]:
-        stored = (name.partition("-") for name in self._table.load_ids())
-        return dict(sorted((load_id, int(version)) for version, _, load_id in stored))
+        return self.table.read().drop(LOAD_COLUMN)
 
 
 def _processed(rows: DataFrame, step_list: StepList) -> DataFrame:

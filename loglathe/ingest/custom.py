@@ -11,7 +11,7 @@ from loglathe.functions.time import utc_date
 from loglathe.ingest.job import RoutedIngest
 from loglathe.operators.routing import Routes
 from loglathe.operators.steps import Step, Steps, run_steps
-from loglathe.sinks.event_table import ROUTE_COLUMN
+from loglathe.sinks.warehouse import ROUTE_COLUMN
 from loglathe.streaming.runner import Store
 
 

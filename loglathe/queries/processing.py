@@ -22,7 +22,8 @@ from loglathe.operators.processors import (
 from loglathe.operators.routing import Routes
 from loglathe.operators.steps import run_steps
 from loglathe.plans.lineage import scratch_folder
-from loglathe.sinks.event_table import EventTable, Warehouse
+from loglathe.sinks.event_table import EventTable
+from loglathe.sinks.warehouse import Warehouse
 from loglathe.sources.tables import read_table
 
 LOGINS_AND_JOBS = PatternSet(

@@ -11,7 +11,7 @@ from loglathe.ingest.loads import DailyTraffic, append_hits, loads_by_arrival
 from loglathe.operators.buckets import count, sum_of
 from loglathe.operators.combine import union_all
 from loglathe.plans.lineage import scratch_folder
-from loglathe.sinks.event_table import Warehouse
+from loglathe.sinks.warehouse import Warehouse
 from loglathe.sources.generator import generate
 from loglathe.sources.tables import read_table
 

@@ -11,6 +11,8 @@ from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
 from loglathe.session import configured
 from loglathe.sinks.event_table import EventTable
+from loglathe.sinks.keyed_table import KeyedTable
+from loglathe.sinks.search import may_be_among
 from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
 
 
@@ -26,6 +28,7 @@ class ArchiveStore:
         self._log = [*keys, "period"]
         self._files = Location(spark, f"{path}/files")
         self._contents = EventTable(spark, f"{path}/contents", partition_by=())
+        self._totals = KeyedTable(spark, f"{path}/totals", self._log)
 
     def write(
         self, records: DataFrame, line: Column, load_id: str, max_bytes: Column | int, daily: Column | bool = True
@@ -37,14 +40,15 @@ class ArchiveStore:
         Borders are worked out from sizes alone, and the text is then shuffled once. Each file is one unit of
         work, so the busiest log is written by as many tasks as it has archives.
         """
-        if self._contents.has_load(load_id):
+        if self._totals.has_load(load_id):
             return
         period = F.coalesce(F.when(F.lit(daily), utc_date("ts").cast("string")), F.lit(""))
         lines = records.select(
             *self.keys, period.alias("period"), "ts", "record_id", line.alias("line"), F.lit(max_bytes).alias("limit")
         )
         sizes = materialize(lines.withColumn("size", F.expr("octet_length(line) + 1")).drop("line"))
-        borders, folders = broadcast_if_small(self._borders(sizes)), [*self.keys, "archive"]
+        logs = self._logs(sizes)
+        borders, folders = broadcast_if_small(self._borders(sizes, logs)), [*self.keys, "archive"]
         if not self._files.load(load_id).exists():
             with self._files.staging() as staged, configured(self.spark, WRITE_SETTINGS):
                 dealt = self._with_archive(lines, borders).repartition(*folders)
@@ -65,16 +69,20 @@ class ArchiveStore:
         listed = self._read([load_id], "binaryFile", columns)
         files = listed.selectExpr(*folders, "path AS file_name", "length AS bytes")
         self._contents.append(contents.join(files, folders, "left"), load_id)
+        self._totals.upsert(logs.selectExpr(*self._log, "stored + added AS stored"), load_id)
 
-    def _borders(self, sizes: DataFrame) -> DataFrame:
-        """Per log, the `number` of the archive that it goes on in, and the first records of `later` ones."""
+    def _logs(self, sizes: DataFrame) -> DataFrame:
+        """Per log of this load: the bytes `stored` so far and `added` now, and the `number` of its open archive."""
         logs = sizes.groupBy(*self._log).agg(F.expr("sum(size) AS added"), F.expr("min(limit) AS limit"))
-        if self._contents.exists():
-            totals = self.contents().groupBy(*self._log).agg(F.expr("sum(text_bytes) AS stored"))
+        if self._totals.exists():
+            totals = self._totals.read().where(may_be_among("period", sizes.select("period")))
             logs = logs.join(totals, self._log, "left").fillna(0, ["stored"])
         else:
             logs = logs.withColumn("stored", F.lit(0))
-        logs = materialize(logs.withColumn("number", F.expr("stored DIV limit + 1")))
+        return materialize(logs.withColumn("number", F.expr("stored DIV limit + 1")))
+
+    def _borders(self, sizes: DataFrame, logs: DataFrame) -> DataFrame:
+        """Per log, the `number` of the archive that it goes on in, and the first records of `later` ones."""
         rolling = logs.where("stored + added > number * limit").drop("limit")
         if rolling.isEmpty():
             return logs.selectExpr(*self._log, "number")

@@ -1,215 +1,243 @@
-"""Append-only event tables: plain Parquet under `load=<id>/event_date=<day>/`."""
+"""Event tables: Parquet under `load=<id>/event_date=<day>/`, with a manifest of the folders that are current."""
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+import time
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date
-from fnmatch import fnmatchcase
-from urllib.parse import quote, unquote
+from itertools import groupby
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglathe.functions.sql import identifier
-from loglathe.operators.combine import union_labelled
 from loglathe.session import configured
-from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
+from loglathe.sinks.manifest import Commit, Manifest, Part
+from loglathe.sinks.widening import widened
+from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location, is_hidden, listing_settings
 
 BY_DAY = ("event_date",)
-ROUTE_COLUMN = "route"
 
-_SCHEMA_FILE = "_columns.sql"
-_DAY_INDEX = "_days"
-_ANY_DAY = "any"
-_HIDDEN = ("", ".", "_")
+_SCHEMA_FILE = "_columns.json"
+_REWRITES = "_rewrites"
+_REWRITE_COLUMN = "_rewrite"
+_PART_OF_FILE = rf"/((?:{LOAD_COLUMN}|{_REWRITES}/{_REWRITE_COLUMN})=[^/]*(?:/[^/]*=[^/]*)*)/[^/]*$"
+
+# A search reads whole pages, and asks one Bloom filter per row group, which is sized to the values that it holds.
+_SEARCHABLE_FILES = {
+    "parquet.block.size": str(32 * 2**20),
+    "parquet.page.row.count.limit": "500",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """Written parts that no reader sees yet, and the parts whose place they are to take."""
+
+    schema: StructType
+    added: Sequence[Part]
+    replaced: Sequence[Part]
 
 
 class EventTable:
-    """A table that takes each load once, however often the load is retried."""
+    """A table that takes each load once, however often the load is retried.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = BY_DAY):
+    Loads may lack columns, bring new ones and widen numbers; all are read under the newest schema. Files are sorted
+    by the fields in `search_by` and have Bloom filters on them, so that a test for equality skips most data. A table
+    keeps the layout that it was created with. Any number of jobs may append, rewrite and read at the same time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = BY_DAY, search_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folder = Location(spark, path)
-        self.partition_by = tuple(partition_by)
+        self.manifest = Manifest(self.folder, Commit(list(partition_by), list(search_by)))
+        self._own_folders: dict[Part, Location] = {}
 
     def exists(self) -> bool:
-        return (self.folder / _SCHEMA_FILE).exists()
+        return self.manifest.head().number > 0
 
     def has_load(self, load_id: str) -> bool:
-        return self.folder.load(load_id).exists()
+        return self.manifest.has_load(load_id, self.manifest.head())
 
     def load_ids(self) -> list[str]:
-        return self.folder.load_ids()
+        """All loads that were ever stored, sorted."""
+        return self.manifest.load_ids()
 
     def schema(self) -> StructType:
-        if not self.exists():
+        head = self.manifest.head()
+        if not head.number:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        return StructType.fromDDL((self.folder / _SCHEMA_FILE).read_text())
+        return StructType(list(head.schema))
+
+    def schema_versions(self) -> list[StructType]:
+        """Each schema that the table has had, oldest first."""
+        return [schema for schema, _ in groupby(commit.schema for commit in self.manifest.snapshots())][::-1]
 
     def check(self, schema: StructType) -> None:
-        """Raise `ValueError` unless rows with these columns, in any order, can be appended."""
-        if LOAD_COLUMN in schema.names:
+        """Raise a `ValueError` that names the field, unless rows with these columns can be appended."""
+        if LOAD_COLUMN in map(str.lower, schema.names):
             raise ValueError(f"the column name {LOAD_COLUMN!r} is reserved for the load id")
-        if self.exists() and (differences := _described(self.schema()) ^ _described(schema)):
-            raise ValueError(f"the rows differ from {self.folder.path} in {', '.join(sorted(differences))}")
+        widened(self.manifest.head().schema, schema)
 
     def declare(self, schema: StructType) -> None:
-        """Create the table with these columns, or check that it has them."""
+        """Create the table with these columns, or check that it can take them."""
         self.check(schema)
         if not self.exists():
-            with self.folder.staging() as staged:
-                staged.write_text(schema.toNullable().toDDL())
-                staged.publish_as(self.folder / _SCHEMA_FILE)
+            self.manifest.commit(schema)
 
-    def append(self, events: DataFrame, load_id: str, attach: Callable[[Location], object] | None = None) -> bool:
-        """Store `events` as one load. Return False, and do nothing, if that load is stored.
-
-        `attach` may add files, whose names start with `_`, to the load's folder before it becomes visible.
-        """
+    def append(self, events: DataFrame, load_id: str) -> bool:
+        """Store `events` as one load. Return False, and do nothing, if that load is stored."""
         if self.has_load(load_id):
             return False
         self.declare(events.schema)
+        head = self.manifest.head()
         with self.folder.staging() as staged:
-            _write(events, staged, self.partition_by)
-            if attach:
-                attach(staged)
-            return self.publish(staged, load_id)
+            write_files(rebalanced(events, head.partition_by), staged, head.partition_by, head.search_by)
+            return self.publish(staged, load_id, events.schema)
 
-    def publish(self, staged: Location, load_id: str) -> bool:
-        """Make written files a load. Its days are noted first, so a crash cannot leave a load out of the index."""
-        if (self.folder / _DAY_INDEX).exists():
-            _note_days(self.folder / _DAY_INDEX, staged, load_id)
-        return staged.publish_as(self.folder.load(load_id))
+    def publish(self, staged: Location, load_id: str, schema: StructType) -> bool:
+        """Make written files a load. If an earlier attempt got as far as putting its own in place, those count."""
+        target, name = self.folder.load(load_id), f"{LOAD_COLUMN}={load_id}"
+        (staged / _SCHEMA_FILE).write_text(schema.json())
+        parts = self._move_in(staged, name)
+        written = StructType.fromJson(json.loads((target / _SCHEMA_FILE).read_text()))
+        return self.manifest.commit(written, parts, load_id=load_id)
 
     def read(self, load_ids: Sequence[str] | None = None) -> DataFrame:
-        """The events of all loads, or of the given ones, with the load's id in `load`."""
+        """The events of all loads, or of the given ones, with the id of the load that brought each in `load`."""
+        if load_ids is None:
+            return self.read_parts(self.parts())
+        folders = {f"{LOAD_COLUMN}={load_id}" for load_id in load_ids}
+        parts = [part for part in self.parts() if part.folder in folders or is_rewritten(part)]
+        return self.read_parts(parts).where(F.col(LOAD_COLUMN).isin(list(load_ids)))
+
+    def parts(self, days: Sequence[date] | None = None) -> list[Part]:
+        """The current parts, or those of them that may hold events whose `event_date` is one of `days`."""
+        head = self.manifest.head()
+        parts = self.manifest.live_parts(head)
+        if days is None or BY_DAY[0] not in head.partition_by:
+            return parts
+        wanted = {f"{BY_DAY[0]}={day}" for day in days}
+        return [part for part in parts if wanted.intersection(part.partition.split("/"))]
+
+    def paths(self, parts: Sequence[Part] | None = None) -> list[str]:
+        """The folders of these parts, by default the current ones, which is what other tools should read."""
+        return [f"{self.folder.path}/{part.path}" for part in (self.parts() if parts is None else parts)]
+
+    def read_parts(self, parts: Sequence[Part], file_column: str | None = None) -> DataFrame:
+        """The events in these parts, with `load` and, in `file_column`, the path of each one's file."""
         schema = self.schema().add(LOAD_COLUMN, "string")
-        folders = [self.folder] if load_ids is None else [self.folder.load(name) for name in load_ids]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(folder.path for folder in folders)).select(*map(identifier, schema.names))
+        columns = list(map(identifier, schema.names))
+        if file_column:
+            columns.append(f"_metadata.file_path AS {file_column}")
+        scans = []
+        # A load's id is in the name of its folder, while rewritten files hold it as a column.
+        for rewritten, own in groupby(sorted(parts, key=is_rewritten), is_rewritten):
+            base = self.folder / _REWRITES if rewritten else self.folder
+            with configured(self.spark, listing_settings(self.spark), override=False):
+                files = self.spark.read.load(self.paths(list(own)), "parquet", schema, basePath=base.path)
+            scans.append(files.selectExpr(*columns))
+        if not scans:
+            return self.spark.createDataFrame([], schema.add(file_column, "string") if file_column else schema).limit(0)
+        return scans[0].union(scans[1]) if len(scans) > 1 else scans[0]
+
+    def parts_holding(self, condition: Column) -> list[Part]:
+        """The current parts with at least one event that meets `condition`."""
+        parts = self.parts()
+        files = self.read_parts(parts, "_file").where(condition).select("_file").distinct()
+        found = files.select(F.regexp_extract("_file", _PART_OF_FILE, 1)).distinct()
+        paths = {unquote(path) for path, in found.collect()}
+        return [part for part in parts if part.path in paths]
+
+    def rewrite(self, parts: Sequence[Part], events: DataFrame) -> Rewrite:
+        """Write `events`, with their `load` and partitioned as they are, to stand for `parts` after `swap_in`."""
+        head, schema = self.manifest.head(), events.drop(LOAD_COLUMN).schema
+        self.check(schema)
+        (self.folder / _REWRITES).make_folder()
+        with self.folder.staging() as staged:
+            write_files(events, staged, head.partition_by, head.search_by)
+            return Rewrite(schema, self._move_in(staged, f"{_REWRITES}/{_REWRITE_COLUMN}=r{uuid.uuid4().hex}"), parts)
 
-    def loads_with(self, days: Sequence[date]) -> list[str]:
-        """The loads that may hold events whose `event_date` is one of `days`, found without listing any other.
+    def swap_in(self, rewrite: Rewrite) -> None:
+        """Switch all new readers over at once. Loads stored meanwhile stay; a rival rewrite raises `Conflict`."""
+        self.manifest.commit(rewrite.schema, rewrite.added, rewrite.replaced)
 
-        The first call builds an index from days to loads, and nobody may append meanwhile. Appends keep it current.
-        """
-        index = self.folder / _DAY_INDEX
-        if not index.exists():
-            with self.folder.staging() as staged:
-                staged.make_folder()
-                for load_id in self.load_ids():
-                    _note_days(staged, self.folder.load(load_id), load_id)
-                staged.publish_as(index)
-        noted = {load_id for day in (*days, _ANY_DAY) for load_id in (index / str(day)).load_ids()}
-        return sorted(filter(self.has_load, noted))
-
-    def compact_into(self, path: str) -> "EventTable":
-        """Copy all events as one load into a new table, which also refuses the loads seen so far.
-
-        A stream adds files with every batch. Stop it now and then, compact, and point it at the copy.
+    def replaced_paths(self, grace_seconds: float = 0) -> list[str]:
+        """The folders that have not been current for `grace_seconds`, for housekeeping to archive or delete."""
+        return self.paths(self._replaced(grace_seconds))
+
+    def remove_replaced(self, grace_seconds: float = 3600) -> list[str]:
+        """Remove those of `replaced_paths` that this very object wrote, and return the rest, which it never touches.
+
+        The grace period must outlast the longest query, since a reader keeps the files that it started with.
         """
-        loads, compacted = self.load_ids(), EventTable(self.spark, path, self.partition_by)
-        if compacted.exists():
-            raise FileExistsError(f"there is a table at {path} already")
-        compacted.append(self.read().drop(LOAD_COLUMN), "compacted")
-        for load_id in loads:
-            compacted.folder.load(load_id).make_folder()
-        return compacted
+        for part in self._own_folders.keys() & self._replaced(grace_seconds):
+            self._own_folders.pop(part).remove()
+        return self.replaced_paths(grace_seconds)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose non-null `keys` are not in the table yet; see `unseen_in`."""
         return unseen_in([self], rows, keys)
 
+    def _replaced(self, grace_seconds: float) -> list[Part]:
+        old = (commit for commit in self.manifest.snapshots() if commit.made_at <= time.time() - grace_seconds)
+        return [part for commit in old for part in commit.replaced if (self.folder / part.path).exists()]
+
+    def _move_in(self, staged: Location, name: str) -> list[Part]:
+        is_own = staged.publish_as(self.folder / name)
+        depth = len(self.manifest.head().partition_by)
+        parts = [Part(name, partition) for partition in _partitions_in(self.folder / name, depth)]
+        if is_own:
+            self._own_folders |= {part: self.folder / part.path for part in parts}
+        return parts
+
+
+def is_rewritten(part: Part) -> bool:
+    """Whether a compaction or a backfill wrote this part, and not a load."""
+    return part.folder.startswith(_REWRITES)
+
 
 def unseen_in(tables: Sequence[EventTable], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose non-null `keys`, of which the first is a day, are in none of the tables yet.
 
-    Only the days that `rows` have are read, and only the loads with those days are listed. So a straggler
-    costs one more day and not all days since.
+    Only the days that `rows` have are listed and read, so a straggler costs one more day and not all days since.
     """
     tables = [table for table in tables if table.exists()]
     days = [row[0] for row in rows.select(keys[0]).distinct().collect()] if tables else []
     for table in tables:
-        stored = table.read(table.loads_with(days) if keys[0] in BY_DAY else None).where(F.col(keys[0]).isin(days))
+        stored = table.read_parts(table.parts(days if keys[0] in BY_DAY else None)).where(F.col(keys[0]).isin(days))
         rows = rows.join(stored.select(*keys), list(keys), "left_anti")
     return rows
 
 
-class Warehouse:
-    """Named event tables side by side in one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Location(spark, path)
+def rebalanced(events: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal the events out so that a quiet day gets one file, and a busy day is split over many tasks."""
+    return events.hint("rebalance", *partition_by) if partition_by else events
 
-    def table(self, name: str, partition_by: Sequence[str] = BY_DAY) -> EventTable:
-        return EventTable(self.spark, self._folder_of(name).path, partition_by)
-
-    def _folder_of(self, name: str) -> Location:
-        if name[:1] in _HIDDEN:
-            raise ValueError(f"a table name must not be empty or start with '.' or '_': {name!r}")
-        return self.folder / quote(name, safe="")
-
-    def names(self, pattern: str = "*") -> list[str]:
-        """The tables whose names match a wildcard such as `logs-*`."""
-        visible = (unquote(name) for name in self.folder.names() if name[:1] not in _HIDDEN)
-        matching = (name for name in visible if fnmatchcase(name, pattern))
-        return [name for name in matching if (self._folder_of(name) / _SCHEMA_FILE).exists()]
-
-    def scan(self, pattern: str = "*", label: str = "table_name") -> DataFrame:
-        """Read all matching tables as one; a column that a table lacks is null in its rows."""
-        names = self.names(pattern)
-        if not names:
-            raise FileNotFoundError(f"no table in {self.folder.path} matches {pattern!r}")
-        return union_labelled(label, {name: self.table(name).read() for name in names})
-
-    def append_routed(
-        self, events: DataFrame, routes: Sequence[str], load_id: str, partition_by: Sequence[str] = BY_DAY
-    ) -> None:
-        """Append each event to the table that its `route` names, in one pass over the events.
-
-        A retry after a stop fills exactly those tables that did not get their share.
-        """
-        tables = {route: self.table(route, partition_by) for route in routes}
-        if all(table.has_load(load_id) for table in tables.values()):
-            return
-        schema = events.drop(ROUTE_COLUMN).schema
-        for table in tables.values():
-            table.declare(schema)
-        with self.folder.staging() as staged:
-            _write(events, staged, (ROUTE_COLUMN, *partition_by))
-            shares = {unquote(name.partition("=")[2]): staged / name for name in staged.names() if "=" in name}
-            if unknown := shares.keys() - tables.keys():
-                raise ValueError(f"events have undeclared routes: {', '.join(sorted(unknown))}")
-            for route, share in shares.items():
-                tables[route].publish(share, load_id)
 
-
-def _note_days(index: Location, files: Location, load_id: str) -> None:
-    for day in set(_days_in(files)):
-        (index / day).load(load_id).make_folder()
+def write_files(events: DataFrame, target: Location, partition_by: Sequence[str], search_by: Sequence[str]) -> None:
+    """Write one file per task and partition into a new folder."""
+    options = {}
+    if search_by:
+        events, options = events.sortWithinPartitions(*partition_by, *search_by), dict(_SEARCHABLE_FILES)
+    for name in search_by:
+        # Parquet writes no Bloom filter for a column with a dictionary, and a search would read all of that.
+        options |= {f"parquet.bloom.filter.enabled#{name}": "true", f"parquet.enable.dictionary#{name}": "false"}
+    with configured(events.sparkSession, WRITE_SETTINGS):
+        events.write.options(**options).partitionBy(*partition_by).parquet(target.path)
 
 
-def _days_in(folder: Location) -> Iterator[str]:
-    """The days that have a folder under `folder`. A file outside of those may hold any day."""
+def _partitions_in(folder: Location, depth: int) -> Iterator[str]:
+    """The relative paths of the folders that lie `depth` levels down."""
+    if not depth:
+        yield ""
+        return
     for name in folder.names():
-        column, is_partition, value = name.partition("=")
-        if column in BY_DAY:
-            yield value
-        elif is_partition:
-            yield from _days_in(folder / name)
-        elif name[:1] not in _HIDDEN:
-            yield _ANY_DAY
-
-
-def _described(schema: StructType) -> set[str]:
-    return {field.simpleString() for field in schema}
-
-
-def _write(events: DataFrame, target: Location, partition_by: Sequence[str]) -> None:
-    # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-    if partition_by:
-        events = events.hint("rebalance", *partition_by)
-    with configured(events.sparkSession, WRITE_SETTINGS):
-        events.write.partitionBy(*partition_by).parquet(target.path)
+        if not is_hidden(name):
+            yield from (f"{name}/{below}".rstrip("/") for below in _partitions_in(folder / name, depth - 1))

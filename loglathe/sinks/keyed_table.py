@@ -1,32 +1,22 @@
 """Tables with one current row per key, for running totals and statuses."""
 
-from bisect import bisect_left
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.sinks.event_table import EventTable
-from loglathe.storage import LOAD_COLUMN, Location
+from loglathe.sinks.manifest import Part
+from loglathe.storage import LOAD_COLUMN
 
-_NOTE_FILE = "_version"
-
-
-class _Version(NamedTuple):
-    """A version's number, that of the snapshot it builds on, and the last load that it holds."""
-
-    number: int = 0
-    base: int = 1
-    load_id: str = ""
+_VERSION = "_version"
 
 
 class KeyedTable:
     """An upsert appends the changed rows as a numbered version; a read takes each key's newest.
 
-    After `snapshot_every` upserts the current rows are stored as one version, where readers
-    start. The newest version is found by bisection and no folder is listed, so neither reading nor
-    writing gets slower as the table ages. One job at a time may write.
+    After `snapshot_every` upserts the current rows replace all versions, so neither reading nor writing gets
+    slower as the table ages. One job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 25):
@@ -38,57 +28,29 @@ class KeyedTable:
         return self._versions.exists()
 
     def has_load(self, load_id: str) -> bool:
-        return self._receipt(load_id).exists() or self._latest().load_id == load_id
+        return self._versions.has_load(load_id)
 
     def upsert(self, rows: DataFrame, load_id: str) -> bool:
         """Insert or replace `rows`, at most one per key. A load that was applied is skipped."""
-        if self.has_load(load_id):
+        version = F.lit(self._versions.manifest.head().number).cast("bigint")
+        if not self._versions.append(rows.withColumn(_VERSION, version), load_id):
             return False
-        number, base, last_load = self._latest()
-        if last_load:
-            self._receipt(last_load).make_folder()
-        self._add(rows, _Version(number + 1, base, load_id))
-        if number + 1 - base >= self.snapshot_every:
-            self._add(self.read(), _Version(number + 2, number + 2, load_id))
+        if len(parts := self._versions.parts()) > self.snapshot_every:
+            self._versions.swap_in(self._versions.rewrite(parts, self._newest(parts)))
         return True
 
     def read(self) -> DataFrame:
         """The current rows."""
-        latest = self._latest()
-        needed = list(map(_name, range(latest.base, latest.number + 1)))
-        rows = self._versions.read(needed)
-        if len(needed) <= 1:
-            return rows.drop(LOAD_COLUMN)
-        columns = [name for name in rows.columns if name != LOAD_COLUMN]
-        values = F.struct(*(name for name in columns if name not in self.keys))
-        newest = rows.groupBy(*self.keys).agg(F.max_by(values, LOAD_COLUMN).alias("newest"))
-        return newest.select(*self.keys, "newest.*").select(*columns)
+        return self._newest(self._versions.parts()).drop(_VERSION, LOAD_COLUMN)
 
     def superseded_paths(self) -> list[str]:
-        """The folders that new readers no longer open. Housekeeping may empty them, but must leave them there."""
-        return [self._folder(number).path for number in range(1, self._latest().base)]
-
-    def _folder(self, number: int) -> Location:
-        return self._versions.folder.load(_name(number))
-
-    def _receipt(self, load_id: str) -> Location:
-        """Exists for every applied load but the last, which the newest version names itself."""
-        return (self._versions.folder / "_applied").load(load_id)
-
-    def _latest(self) -> _Version:
-        beyond = 1
-        while self._folder(beyond).exists():
-            beyond *= 2
-        number = bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self._folder(at).exists())
-        if not number:
-            return _Version()
-        base, load_id = (self._folder(number) / _NOTE_FILE).read_text().split(" ", 1)
-        return _Version(number, int(base), load_id)
-
-    def _add(self, rows: DataFrame, version: _Version) -> None:
-        note = f"{version.base} {version.load_id}"
-        self._versions.append(rows, _name(version.number), lambda load: (load / _NOTE_FILE).write_text(note))
-
-
-def _name(number: int) -> str:
-    return f"{number:012d}"
+        """The folders that new readers no longer open, for housekeeping to delete."""
+        return self._versions.replaced_paths()
+
+    def _newest(self, parts: Sequence[Part]) -> DataFrame:
+        rows = self._versions.read_parts(parts)
+        if len(parts) <= 1:
+            return rows
+        values = F.struct(*(name for name in rows.columns if name not in self.keys))
+        newest = rows.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("newest"))
+        return newest.select(*self.keys, "newest.*").select(*rows.columns)

@@ -8,6 +8,7 @@ Like streaming checkpoints, this needs a file system on which renaming a folder
 import copy
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -103,7 +104,22 @@ class Location:
         try:
             yield staged
         finally:
-            self._fs.delete(staged._hadoop_path, True)
+            staged.remove()
+
+    def remove(self) -> None:
+        """Delete this file or folder. Only for what the caller has made itself in this run."""
+        self._fs.delete(self._hadoop_path, True)
+
+    def numbered(self, number: int) -> "Location":
+        """The entry with this number in a folder whose entries count from 1 without gaps."""
+        return self / f"{number:012d}"
+
+    def last_number(self, known: int = 0) -> int:
+        """The highest number of a `numbered` entry, at least `known`. It is found by bisection, with no listing."""
+        step = 1
+        while self.numbered(known + step).exists():
+            known, step = known + step, 2 * step
+        return known + bisect_left(range(1, step), True, key=lambda ahead: not self.numbered(known + ahead).exists())
 
     def load(self, load_id: str) -> "Location":
         """Where the load with this id is, or will be."""
@@ -117,6 +133,16 @@ class Location:
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Left to itself, Spark lists many folders with a task for each."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def is_valid_glob(spark: SparkSession, glob: str) -> bool:
     """Whether a path is well formed and its file system answers. Nothing has to match it yet."""
     try:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglathe.operators.buckets import cardinality, count
 from loglathe.operators.policy import enabled_kinds
-from loglathe.sinks.event_table import Warehouse
+from loglathe.sinks.warehouse import Warehouse
 from loglathe.streaming.runner import await_streams, start_all, start_stream
 
 _SUMMARY_SCHEMA = "dataset string, kind string, target string, events bigint, hosts bigint"

@@ -4,6 +4,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql.types import StructType
+
+from loglathe.sinks.manifest import Manifest
 from loglathe.storage import Location
 
 
@@ -25,16 +28,24 @@ def crash_before_publishing(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def crash_before_committing() -> Iterator[None]:
+    """Fail when new files are in their table's folder, but its manifest does not name them yet."""
+    with patch.object(Manifest, "commit", side_effect=Crash):
+        yield
+
+
 @contextmanager
 def crash_after_publishing() -> Iterator[None]:
-    """Fail when a load is visible but its stream has not yet noted that."""
-    publish = Location.publish_as
+    """Fail when events have become visible, but their job has not yet noted that."""
+    commit = Manifest.commit
 
-    def publish_and_crash(staged: Location, target: Location) -> bool:
-        published = publish(staged, target)
-        if "/load=" in target.path:
+    def commit_and_crash(manifest: Manifest, schema: StructType, added=(), *others, **named) -> bool:
+        committed = commit(manifest, schema, added, *others, **named)
+        # A stream's notes on its files come first, and are no events.
+        if added and "digest" not in schema.names:
             raise Crash
-        return published
+        return committed
 
-    with patch.object(Location, "publish_as", publish_and_crash):
+    with patch.object(Manifest, "commit", commit_and_crash):
         yield

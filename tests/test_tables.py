@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from loglathe.ingest.loads import DailyTraffic, append_hits, merge_deliveries
 from loglathe.operators.filters import TimeRange, within
-from loglathe.sinks.event_table import EventTable, Warehouse
+from loglathe.sinks.event_table import EventTable
 from loglathe.sinks.keyed_table import KeyedTable
+from loglathe.sinks.warehouse import Warehouse
 from loglathe.sources.generator import RUN_LENGTH, generate
 from tests.crashes import Crash, crash_before_publishing
 from tests.rows import NOON, hits
@@ -26,18 +27,6 @@ def test_a_load_is_stored_once_and_late_events_join_their_day(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(within(table.read(), TimeRange(NOON, NOON)))
 
 
-def test_compaction_keeps_the_events_and_the_memory_of_loads(spark, tmp_path):
-    table = EventTable(spark, f"{tmp_path}/many")
-    for load in range(3):
-        append_hits(table, hits(spark, [{"hit_id": load}]), str(load))
-    compacted = table.compact_into(f"{tmp_path}/few")
-    assert not append_hits(compacted, hits(spark, [{"hit_id": 2}]), "2")
-    assert bag(compacted.read().drop("load")) == bag(table.read().drop("load"))
-    assert len(compacted.read().inputFiles()) == 1
-    with pytest.raises(FileExistsError):
-        table.compact_into(f"{tmp_path}/few")
-
-
 def test_a_failed_load_leaves_nothing_behind(spark, tmp_path):
     table = EventTable(spark, str(tmp_path), partition_by=())
     with pytest.raises(Exception, match="made-up fault"):
@@ -128,12 +117,12 @@ def test_a_look_for_repeats_lists_only_the_loads_of_its_days(spark, tmp_path, pa
     table, keys = EventTable(spark, str(tmp_path), partition_by), ["event_date", "id"]
     rows = spark.range(4).selectExpr("id", "'k' AS kind", "date_add(date'2015-05-01', int(id)) AS event_date")
     table.append(rows.where("id < 2"), "early")
-    assert table.loads_with([date(2015, 5, 2)]) == ["early"]
+    assert [part.folder for part in table.parts([date(2015, 5, 2)])] == ["load=early"]
     table.append(rows.where("id = 2"), "later")
     with pytest.raises(Crash), crash_before_publishing(tmp_path.name):
         table.append(rows.where("id = 3"), "crashed")
     with patch.object(EventTable, "load_ids", side_effect=AssertionError):
-        assert table.loads_with([date(2015, 5, 3), date(2015, 5, 4)]) == ["later"]
+        assert [part.folder for part in table.parts([date(2015, 5, 3), date(2015, 5, 4)])] == ["load=later"]
         for batch in (rows, rows.where("id = 3")):
             assert tuples(table.unseen(batch, keys), "id") == [(3,)]
     assert spark.read.parquet(str(tmp_path)).count() == 3
