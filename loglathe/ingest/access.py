@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.time import utc_date
 from loglathe.ingest.job import IngestJob
+from loglathe.ingest.text_files import shipped_lines
 from loglathe.operators.agents import add_useragent, invalid_rules
 from loglathe.operators.filters import Match, TimeRange
 from loglathe.operators.geo_ranges import GeoLookup, audit_ranges, disjoint_segments
@@ -16,9 +17,10 @@ from loglathe.parsers.access import COMMON, EXTENDED, parse_access
 from loglathe.parsers.failures import raw_text_of_failures_only
 from loglathe.plans.lineage import cached
 from loglathe.reports.panels import dashboard
-from loglathe.sinks.dead_letters import DeadLetterQueue, dead_letters
-from loglathe.sinks.event_table import Warehouse
+from loglathe.sinks.dead_letters import DeadLetterQueue, dead_letters, offset_column
+from loglathe.sinks.warehouse import Warehouse
 from loglathe.sources import schemas
+from loglathe.sources.landing import Source
 from loglathe.sources.log_files import LINE_COLUMNS
 from loglathe.streaming.runner import Store
 
@@ -30,20 +32,28 @@ _log = logging.getLogger(__name__)
 class HitStore:
     """The table `hits` in the folder `output`, and the `dead_letters` of the lines that failed.
 
-    A hit's `geoip` is null without a `geo` lookup, and its `useragent` without `agent_rules`.
+    A hit's `geoip` is null without a `geo` lookup, and its `useragent` without `agent_rules`. With `keep_lines`,
+    a hit keeps its raw line as `original`. Both tables have `log_offset` if the lines do.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, geo: GeoLookup | None = None, agent_rules: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        output: str,
+        geo: GeoLookup | None = None,
+        agent_rules: DataFrame | None = None,
+        keep_lines: bool = False,
     ):
         self.hits = Warehouse(spark, output).table("hits")
         self.dead_letters = DeadLetterQueue(spark, f"{output}/dead_letters")
         self._geo = geo
         self._agent_rules = agent_rules
+        self._keep_lines = keep_lines
 
     def load(self, lines: DataFrame, load_id: str) -> None:
         """Store every line once: as a hit, or as a dead letter with its raw text and reason."""
-        with cached(raw_text_of_failures_only(parse_access(lines.select(*LINE_COLUMNS)))) as parsed:
+        parsed = parse_access(lines.select(*LINE_COLUMNS, *offset_column(lines)))
+        with cached(parsed if self._keep_lines else raw_text_of_failures_only(parsed)) as parsed:
             self.hits.append(self._enriched(parsed), load_id)
             self.dead_letters.add(dead_letters(parsed, FAMILY), load_id)
 
@@ -56,7 +66,7 @@ class HitStore:
         return parse_access(self.dead_letters.lines(FAMILY))
 
     def _enriched(self, parsed: DataFrame) -> DataFrame:
-        hits = parsed.where("failure IS NULL").drop("failure", "original", "reason")
+        hits = parsed.where("failure IS NULL").drop("failure", "reason", *(() if self._keep_lines else ["original"]))
         if self._agent_rules is None:
             hits = hits.withColumn("useragent", F.lit(None).cast(schemas.USERAGENT))
         else:
@@ -76,16 +86,23 @@ class AccessLogIngest(IngestJob):
     them never stop a run: with `audit`, they are logged and listed in the tables `range_problems`
     and `rule_problems`, once for each version of a lookup table. The ranges are also prepared for
     joining once per version, in the table `geo_segments`.
-    """
 
-    caches_batches = False
+    With `keep_lines`, the tables can stand in for the files: every row has its raw line, without the
+    line ending, and its byte offset. Blank lines are then numbered but not stored.
+    """
 
     geo_ranges: str | None = None
     agent_rules: str | None = None
     audit: bool = True
+    keep_lines: bool = False
+
+    @property
+    def input(self) -> Source:
+        return replace(super().input, offsets=True) if self.keep_lines else super().input
 
     def prepare(self, spark: SparkSession) -> Store:
-        return self._enriching_store(spark).load
+        store = self._enriching_store(spark)
+        return lambda lines, load_id: store.load(shipped_lines(lines) if self.keep_lines else lines, load_id)
 
     def replay(self, spark: SparkSession, shapes: Sequence[str] = (COMMON, EXTENDED)) -> None:
         """Recover the dead letters that fit one of `shapes`, enriched like all other hits."""
@@ -107,7 +124,8 @@ class AccessLogIngest(IngestJob):
             self._report("range_problems", ranges, audit_ranges)
         if self.audit and rules is not None:
             self._report("rule_problems", rules, invalid_rules)
-        return HitStore(spark, self.output, None if ranges is None else self._geo_lookup(ranges), rules)
+        geo = None if ranges is None else self._geo_lookup(ranges)
+        return HitStore(spark, self.output, geo, rules, self.keep_lines)
 
     def _geo_lookup(self, ranges: DataFrame) -> GeoLookup:
         segments, version = self.tables(ranges.sparkSession).table("geo_segments", partition_by=()), _version(ranges)

@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglathe.operators.combine import union_labelled
 from loglathe.operators.routing import Routes
-from loglathe.plans.lineage import cached
 from loglathe.session import configured
-from loglathe.sinks.event_table import BY_DAY, ROUTE_COLUMN, Warehouse
+from loglathe.sinks.event_table import BY_DAY
+from loglathe.sinks.warehouse import ROUTE_COLUMN, Warehouse
 from loglathe.sources.landing import Source
 from loglathe.sources.log_files import LogFiles
+from loglathe.storage import listing_settings
 from loglathe.streaming.runner import Store, await_streams, start_all, start_stream
 
 UNREADABLE_TABLE = "unreadable"
@@ -27,13 +27,10 @@ class IngestJob(ABC):
 
     Progress is kept in the folder `state`. A later run picks up new files only, and a run that
     follows a crash finishes the interrupted batch without loss or repeats. Records that the
-    source cannot read are set aside in the table `unreadable`. A log file that changes after it
-    was read stops the job; `collect_rotating` is for those.
+    source cannot read are set aside in the table `unreadable`. A log file whose content changes after
+    it was read stops the job; `collect_rotating` is for those.
     """
 
-    # A job that passes over its records only once turns this off: its files are then read twice, and never copied.
-    caches_batches: ClassVar[bool] = True
-
     source: Source | str
     output: str
     state: str
@@ -47,6 +44,11 @@ class IngestJob(ABC):
         """The job's name among the session's streams."""
         return type(self).__name__
 
+    @property
+    def event_start(self) -> str | None:
+        """What the first line of an event begins with, if events span lines."""
+        return None
+
     @property
     def input(self) -> Source:
         return self.source if isinstance(self.source, Source) else self.source_at(str(self.source))
@@ -61,17 +63,13 @@ class IngestJob(ABC):
     def start(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
         """Start taking in what has landed; with `every`, such as "10 seconds", keep watching."""
         source = self.input
-        source.check_progress(spark, self.state)
-        store = self.prepare(spark)
+        records, store = source.resume(spark, self.state, watching=bool(every)), self.prepare(spark)
 
         def store_batch(batch: DataFrame, load_id: str) -> None:
-            if every:
-                source.check_progress(spark, self.state)
-            with cached(batch) if self.caches_batches else nullcontext():
-                unreadable = source.unreadable(batch)
-                if unreadable is not None and unreadable.count():
-                    self.tables(spark).table(UNREADABLE_TABLE, partition_by=()).append(unreadable, load_id)
-                store(source.records(batch), load_id)
+            unreadable = source.unreadable(batch)
+            if unreadable is not None and unreadable.count():
+                self.tables(spark).table(UNREADABLE_TABLE, partition_by=()).append(unreadable, load_id)
+            store(records(batch, load_id), load_id)
 
         return start_stream(source.stream(spark), self.label, self.state, store_batch, every)
 
@@ -136,5 +134,5 @@ def file_settings(spark: SparkSession) -> dict[str, str]:
     return {
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.files.maxPartitionBytes": "64m",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        **listing_settings(spark),
     }

@@ -24,7 +24,7 @@ class TextFileShipping(TableIngest):
 
     def transform(self, records: DataFrame) -> DataFrame:
         lines = shipped_lines(records).withColumn("event_date", utc_date("read_at"))
-        return lines.select("file_id", "path", "line_no", "log_offset", "message", "event_date")
+        return lines.select("file_id", "host", "path", "line_no", "log_offset", "message", "event_date")
 
 
 def shipped_lines(records: DataFrame) -> DataFrame:

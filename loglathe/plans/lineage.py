@@ -39,6 +39,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Plan `df` once, so that every pass over it meets the same partitions. Nothing is stored, and lineage is kept."""
+    spark, rows = df.sparkSession, df._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, df._jdf.schema(), False), spark)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` inside a block. Lineage is kept, so lost partitions are recomputed."""

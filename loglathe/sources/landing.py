@@ -1,6 +1,7 @@
 """What all sources that watch a folder for new files have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,13 @@ class Source(ABC):
         """The rest of the batch, or None for a source that can read anything."""
         return None
 
-    def check_progress(self, spark: SparkSession, state: str) -> None:
-        """Raise an error if going on from the stream's progress in `state` would lose or repeat records."""
+    def resume(self, spark: SparkSession, state: str, watching: bool) -> Callable[[DataFrame, str], DataFrame]:
+        """Take up a stream's progress in `state`; return what gives the `records` of a batch with a load id.
+
+        A source that cannot go on without losing or repeating records raises an error, here or, while it keeps
+        `watching`, with a batch.
+        """
+        return lambda batch, load_id: self.records(batch)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}

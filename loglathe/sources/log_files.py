@@ -1,16 +1,17 @@
 """Plain and compressed text files as numbered lines."""
 
-import re
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from loglathe.plans.joins import broadcast_if_small
-from loglathe.plans.lineage import materialize
+from loglathe.plans.lineage import materialize, pinned
+from loglathe.sinks.event_table import EventTable
 from loglathe.sources.landing import Source
 from loglathe.sources.schemas import STAMPED_LINES
 from loglathe.storage import Location
@@ -34,7 +35,7 @@ class LogFiles(Source):
     `message` is the line without its line feed or the file's byte order mark, `line_no` counts from
     1, `file_id` is a hash of `path` and `read_at` is the file's modification time. `host` is what the
     group in `host_pattern` finds in the path, by default the name of the file's folder. Every line
-    is stamped with `dataset`.
+    is stamped with `dataset`. A path like `/logs/**/*.json` finds files by name at any depth.
 
     With `offsets`, which costs a shuffle, `log_offset` is the number of bytes before the line and
     `terminated` says whether a line feed follows it; in a compressed file that is taken for granted.
@@ -48,77 +49,114 @@ class LogFiles(Source):
         return STAMPED_LINES + (", log_offset bigint, terminated boolean" if self.offsets else "")
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._scan(self._reader(spark), self.path)
+        return self._scan(self._reader(spark))
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """`path`, `size` and `modified` of the files that are there now and not empty. None is opened."""
-        paths = [self.path] if Location(spark, self.path).has_matches() else []
-        files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where("length > 0")
-        return files.selectExpr("_metadata.file_path AS path", "length AS size", "modificationTime AS modified")
-
-    def check_progress(self, spark: SparkSession, state: str) -> None:
-        """A stream knows files by path alone, so refuse to go on if a path that it has read has other content."""
-        log = Location(spark, f"{state}/sources/0")
-        batches = sorted((name for name in log.names() if name[0].isdigit()), key=lambda name: int(name.split(".")[0]))
-        if not batches:
+        root, options = self._lookup()
+        files = spark.read.load([root] if Location(spark, root).has_matches() else [], "binaryFile", **options)
+        named = files.selectExpr("_metadata.file_path AS path", "length AS size", "modificationTime AS modified")
+        return named.where("size > 0")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All lines of the files that are there now, in batch."""
+        # Numbering takes two passes, which must split the files alike. A stream's batch is
+        # planned once; a plain scan would be planned again, perhaps for fewer executors.
+        return self.records(pinned(self._scan(spark.read)))
+
+    def records(self, batch: DataFrame) -> DataFrame:
+        return self._numbered(batch, self._splits(batch))
+
+    def resume(self, spark: SparkSession, state: str, watching: bool) -> Callable[[DataFrame, str], DataFrame]:
+        """A stream knows files by path alone, so note what each held, and refuse to go on if that changes.
+
+        All files are checked at the start. While watching, only those modified since the batch before are.
+        """
+        noted, checked_at = EventTable(spark, f"{state}/files", partition_by=()), time.time()
+        if noted.exists():
+            self._check(self.listing(spark), noted)
+
+        def records(batch: DataFrame, load_id: str) -> DataFrame:
+            nonlocal checked_at
+            splits = self._splits(batch)
+            if watching and noted.exists():
+                since, checked_at = F.timestamp_seconds(F.lit(int(checked_at))), time.time()
+                self._check(self.listing(spark).where(F.col("modified") >= since).join(splits, "path", "anti"), noted)
+            noted.append(_contents(splits), load_id)
+            return self._numbered(batch, splits)
+
+        return records
+
+    def host(self) -> Column:
+        """The host that the column `path` names."""
+        return F.regexp_extract(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), self.host_pattern, 1)
+
+    def stamped(self, lines: DataFrame) -> DataFrame:
+        """Numbered lines, with `dataset`, in the columns of `record_schema`."""
+        dataset = F.lit(self.dataset).cast("string").alias("dataset")
+        return lines.select(*LINE_COLUMNS, dataset, "read_at", *(("log_offset", "terminated") if self.offsets else ()))
+
+    def _check(self, listed: DataFrame, noted: EventTable) -> None:
+        """Read again those `listed` files that were `noted` with another time. One that was merely touched passes."""
+        if listed.isEmpty():
+            return
+        known = noted.read()
+        touched = listed.join(known, "path", "semi").join(known, ["path", "size", "modified"], "anti")
+        earliest, latest = touched.selectExpr("unix_micros(min(modified))", "unix_micros(max(modified))").first()
+        if earliest is None:
             return
-        whole_from = max((at for at, name in enumerate(batches) if name.endswith(".compact")), default=0)
-        seen = spark.read.json([(log / name).path for name in batches[whole_from:]], "path string, timestamp bigint")
-        bare = F.regexp_replace("path", "^[^/]*/+", "/")
-        both = seen.withColumn("path", bare).join(self.listing(spark).withColumn("path", bare), "path")
-        if changed := both.where("timestamp != unix_millis(modified)").first():
+        again = self._scan(listed.sparkSession.read).where(F.unix_micros("read_at").between(earliest, latest))
+        now = materialize(_contents(self._splits(again)).join(touched, "path", "semi"))
+        if changed := now.join(known, ["path", "size", "digest"], "anti").first():
             raise ReusedName(
                 f"{changed.path} has changed since it was read. Give rotated files names of their own, "
                 "or collect them with collect_rotating, which follows files that grow and are renamed."
             )
+        noted.append(now, f"touched-{uuid.uuid4().hex}")
 
-    def read(self, spark: SparkSession, only: Sequence[str] | None = None) -> DataFrame:
-        """All lines of the files that are there now, or of `only` these paths of `listing`, in batch."""
-        paths = self.path if only is None else [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in only]
-        # Numbering takes two passes, which must split the files alike. A stream's batch is
-        # planned once; a plain scan would be planned again, perhaps for fewer executors.
-        return self.records(materialize(self._scan(spark.read.option("recursiveFileLookup", True), paths)))
-
-    def records(self, batch: DataFrame) -> DataFrame:
+    def _numbered(self, batch: DataFrame, splits: DataFrame) -> DataFrame:
         """Number the lines without shuffling them.
 
         Row ids are consecutive within a split of a file. Counting each split's lines gives one
         shift per split that turns those ids into line numbers.
         """
-        rows = batch.selectExpr("*", "monotonically_increasing_id() AS row_id", "octet_length(message) + 1L AS bytes")
-        lines = rows.join(broadcast_if_small(self._splits(rows)), ["file_id", "split_start"]).withColumns(
-            {"line_no": F.expr("row_id + shift"), "dataset": F.lit(self.dataset).cast("string")}
-        )
-        columns = (*LINE_COLUMNS, "dataset", "read_at")
-        if not self.offsets:
-            return lines.select(*columns)
-        in_split = Window.partitionBy("file_id", "split_start").orderBy("line_no")
-        return lines.withColumn("stop", F.sum("bytes").over(in_split) + lines["bytes_before"]).selectExpr(
-            *columns, "stop - bytes AS log_offset", "coalesce(stop <= text_size, true) AS terminated"
-        )
+        shifts = splits.select("file_id", "split_start", "text_size", "shift", "bytes_before", "host")
+        lines = _with_row_ids(batch).join(shifts, ["file_id", "split_start"])
+        lines = lines.withColumn("line_no", F.expr("row_id + shift"))
+        if self.offsets:
+            stop = F.sum("bytes").over(Window.partitionBy("file_id", "split_start").orderBy("line_no"))
+            lines = lines.withColumn("stop", stop + lines["bytes_before"]).selectExpr(
+                "*", "stop - bytes AS log_offset", "coalesce(stop <= text_size, true) AS terminated"
+            )
+        return self.stamped(lines)
 
-    def _splits(self, rows: DataFrame) -> DataFrame:
-        """One row per split, with what its lines need to know about the rest of their file."""
+    def _splits(self, batch: DataFrame) -> DataFrame:
+        """One row per split, with a `digest` of its lines and what they need to know about the rest of their file."""
         mark_size = len(BYTE_ORDER_MARK.encode())
         so_far = "OVER (PARTITION BY file_id ORDER BY split_start)"
         # Spark drops a byte order mark silently; it shows as bytes that no line accounts for.
         marked = "text_size > sum(bytes) OVER (PARTITION BY file_id)"
-        return (
-            rows.groupBy("file_id", "split_start", "path", "file_size")
-            .agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_id"), F.expr("sum(bytes) AS bytes"))
-            .withColumn("text_size", F.expr(f"if({_COMPRESSED}, NULL, file_size)"))
-            .select(
-                "file_id",
-                "split_start",
-                "text_size",
-                F.expr(f"sum(lines) {so_far} - last_id AS shift"),
-                F.expr(f"sum(bytes) {so_far} - bytes + if({marked}, {mark_size}, 0) AS bytes_before"),
-                F.regexp_extract("path", self.host_pattern, 1).alias("host"),
+        totals = "count(*) AS lines", "max(row_id) AS last_id", "sum(bytes) AS bytes", "sum(hash(message)) AS digest"
+        return broadcast_if_small(
+            _with_row_ids(batch)
+            .groupBy("file_id", "split_start", "path", "file_size", "read_at")
+            .agg(*map(F.expr, totals))
+            .withColumns({"text_size": F.expr(f"if({_COMPRESSED}, NULL, file_size)"), "host": self.host()})
+            .selectExpr(
+                "*",
+                f"sum(lines) {so_far} - last_id AS shift",
+                f"sum(bytes) {so_far} - bytes + if({marked}, {mark_size}, 0) AS bytes_before",
             )
         )
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-        return reader.text(paths, lineSep="\n").selectExpr(
+    def _lookup(self) -> tuple[str, dict]:
+        """Where the search for files starts, and the reader's options for it."""
+        root, is_deep, name = self.path.partition("/**/")
+        return root, {"recursiveFileLookup": True} | ({"pathGlobFilter": name} if is_deep else {})
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        root, options = self._lookup()
+        return reader.text(root, lineSep="\n", **options).selectExpr(
             "xxhash64(_metadata.file_path) AS file_id",
             "_metadata.file_block_start AS split_start",
             "_metadata.file_path AS path",
@@ -126,3 +164,12 @@ class LogFiles(Source):
             "_metadata.file_size AS file_size",
             "value AS message",
         )
+
+
+def _with_row_ids(batch: DataFrame) -> DataFrame:
+    return batch.selectExpr("*", "monotonically_increasing_id() AS row_id", "octet_length(message) + 1L AS bytes")
+
+
+def _contents(splits: DataFrame) -> DataFrame:
+    """`path`, `size`, `modified` and `digest` of each file, however it was split."""
+    return splits.groupBy("path", "file_size", "read_at").sum("digest").toDF("path", "size", "modified", "digest")

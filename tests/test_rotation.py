@@ -1,15 +1,26 @@
-"""Files that grow, rotate and reuse names. All lines are made up."""
+"""Files that grow, rotate and reuse names. All lines, sound or damaged, are made up."""
 
 import gzip
+import math
 import os
+import re
+import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from loglathe.ingest.access import AccessLogIngest
+from loglathe.ingest.logs import ServerTextIngest
 from loglathe.ingest.rotating import collect_rotating
 from loglathe.ingest.text_files import TextFileShipping
-from loglathe.sources.log_files import ReusedName
+from loglathe.parsers.server_text import parse_server_text
+from loglathe.sources.byte_ranges import RotatedWhileReading, read_lines, survey
+from loglathe.sources.log_files import LogFiles, ReusedName
+from loglathe.sources.rotation import FollowedFiles, LostFiles, empty_ledger
 from tests.crashes import Crash, crash_before_publishing
-from tests.support import tuples
+from tests.rows import access_line
+from tests.support import bag, tuples
 
 
 @pytest.fixture
@@ -18,37 +29,141 @@ def logs(tmp_path):
     return tmp_path / "web [1]"
 
 
+def following(job_type, tmp_path):
+    return job_type(f"{tmp_path}/web*/server*", f"{tmp_path}/output", f"{tmp_path}/state")
+
+
 @pytest.fixture
 def job(tmp_path):
-    return TextFileShipping(f"{tmp_path}/web*/server.log*", f"{tmp_path}/output", f"{tmp_path}/state")
+    return following(TextFileShipping, tmp_path)
 
 
-def test_growth_renames_and_reused_names_lose_and_repeat_nothing(spark, logs, job):
-    def collected():
-        number = collect_rotating(spark, job)
-        run = job.events(spark).where(f"load = 'run-{number:09d}'")
-        return sorted(tuples(run, "substring_index(path, 'server', -1)", "line_no", "message"))
+def collected(spark, job, *fields, **options):
+    """Run once, and return what that run has stored."""
+    number = collect_rotating(spark, job, **options)
+    run = job.events(spark).where(f"endswith(load, '-{number:09d}')")
+    return sorted(tuples(run, "substring_index(path, 'server', -1)", "line_no", "message", *fields))
+
+
+def append(file, text):
+    with file.open("a") as stream:
+        stream.write(text)
+
 
+def test_growth_renames_and_reused_names_lose_and_repeat_nothing(spark, logs, job):
     (logs / "server.log.1").write_text("same\n")
     (logs / "server.log").write_text("same\nunfini")
-    assert collected() == [(".log", 1, "same"), (".log.1", 1, "same")]
+    assert collected(spark, job) == [(".log", 1, "same"), (".log.1", 1, "same")]
 
     (logs / "server.log.1").rename(logs / "server.log.2")
     (logs / "server.log.1.gz").write_bytes(gzip.compress(b"same\nunfinished\n"))
     (logs / "server.log").write_text("same\nnew\n")
     with pytest.raises(Crash), crash_before_publishing("text_events"):
         collect_rotating(spark, job)
-    assert collected() == [(".log", 1, "same"), (".log", 2, "new"), (".log.1.gz", 2, "unfinished")]
-    assert collected() == []
+    assert collected(spark, job) == []
+    second = job.events(spark).where("endswith(load, '2')")
+    found = sorted(tuples(second, "substring_index(path, 'server', -1)", "line_no", "message"))
+    assert found == [(".log", 1, "same"), (".log", 2, "new"), (".log.1.gz", 2, "unfinished")]
     assert job.events(spark).select("file_id").distinct().count() == 3
 
 
-def test_a_stream_stops_loudly_when_a_name_is_reused(spark, logs, job):
+def test_a_lost_mount_a_touch_and_a_dated_rename_repeat_nothing(spark, tmp_path, logs, job):
+    (logs / "server.log").write_text("one\nlast words")
+    (logs / "server.log.1.gz").write_bytes(gzip.compress(b"old\n"))
+    assert collected(spark, job, "host") == [(".log", 1, "one", "web [1]"), (".log.1.gz", 1, "old", "web [1]")]
+    logs.rename(tmp_path / "away")
+    assert collected(spark, job) == []
+    (tmp_path / "away").rename(logs)
+    (logs / "server.log.1.gz").touch()
+    (logs / "server.log").rename(logs / "server-2015-05-01.log")
+    (logs / "server-2015-05-01.log.gz").write_bytes(gzip.compress(b"one\nlast words")[:12])
+    assert collected(spark, job, "log_offset") == [("-2015-05-01.log", 2, "last words", 4)]
+
+
+def test_old_bytes_are_not_read_again(spark, logs, job):
+    old = "".join(f"line {number}\n" for number in range(5000))
+    (logs / "server.log").write_text(old)
+    assert len(collected(spark, job)) == 5000
+    # Anything that read the middle again would now count other lines, or take this for another file.
+    (logs / "server.log").write_text(old[:1024] + "\n" * (len(old) - 2048) + old[-1024:] + "new\n")
+    assert collected(spark, job, "log_offset") == [(".log", 5001, "new", len(old))]
+
+
+def test_a_trace_written_over_three_runs_is_the_event_of_a_batch_read(spark, tmp_path, logs):
+    job, live = following(ServerTextIngest, tmp_path), logs / "server.log"
+    header = "[2015-05-05T10:00:01,042][WARN ][a.B] [node] "
+    append(live, f"{header}failed\n\tat one\n\tat tw")
+    assert collected(spark, job) == []
+    append(live, "o\n[not a header]\n")
+    assert collected(spark, job) == []
+    append(live, f"\tat three\n{header}next\n{header}open\n")
+    assert collected(spark, job, "line_count") == [(".log", 1, "failed", 5), (".log", 6, "next", 1)]
+    (logs / "server-2015-05-05-1.log.gz").write_bytes(gzip.compress(live.read_bytes() + b"\tat last"))
+    live.write_text(f"{header}quiet\n\tat rest\n")
+    assert collected(spark, job, "line_count") == [("-2015-05-05-1.log.gz", 7, "open", 2)]
+    assert collected(spark, job, now=time.time() + 3600) == [(".log", 1, "quiet")]
+    fields = "line_no", "ts", "message", "stack_trace"
+    assert bag(job.events(spark), *fields) == bag(parse_server_text(job.input.read(spark)), *fields)
+
+
+def test_a_stop_between_two_tables_is_completed_although_the_file_has_moved_on(spark, tmp_path, logs):
+    job = following(AccessLogIngest, tmp_path)
+    (logs / "server.log").write_text(f"{access_line()}\njunk 1\n")
+    with pytest.raises(Crash), crash_before_publishing("dead_letters"):
+        collect_rotating(spark, job)
+    append(logs / "server.log", f"{access_line()}\njunk 2\n")
+    (logs / "server.log").rename(tmp_path / "elsewhere")
+    with pytest.raises(LostFiles):
+        collect_rotating(spark, job)
+    (tmp_path / "elsewhere").rename(logs / "server.log.1")
+    collect_rotating(spark, job)
+    assert bag(job.stored(spark).hits.read(), "line_no") == {(1,): 1, (3,): 1}
+    assert bag(job.stored(spark).dead_letters.read(), "position", "original") == {(2, "junk 1"): 1, (4, "junk 2"): 1}
+
+
+def test_a_large_file_is_read_by_many_tasks_and_equals_a_batch_read(spark, logs):
+    text = "\N{BYTE ORDER MARK}" + "".join(f"{'é' * (number * 37 % 300)}\r\n" for number in range(200))
+    (logs / "server.log.1").write_bytes(text.encode() + b"not \xff UTF-8, and cut")
+    files = LogFiles(f"{logs.parent}/**/server*", offsets=True)
+    followed = FollowedFiles(files, range_bytes=400)
+    lines = followed.lines(followed.next_ledger(empty_ledger(spark), "run"))
+    fields = "host", "path", "line_no", "log_offset", "terminated", "hex(message)"
+    assert bag(lines, *fields) == bag(files.read(spark), *fields) and len(bag(lines, "spark_partition_id()")) > 4
+
+
+@settings(database=None, deadline=None, derandomize=True, max_examples=300)
+@given(st.lists(st.sampled_from([b"H", b"a", b"\n", b"\r"])).map(b"".join), st.integers(1, 9), st.booleans())
+def test_ranges_of_any_size_hold_each_line_once(tmp_path_factory, content, step, finished):
+    file = tmp_path_factory.getbasetemp() / "ranges.log"
+    file.write_bytes(content)
+    lines = re.finditer(b".*\n|.+" if finished else b".*\n", content)
+    expected = [(line.start(), line[0].rstrip(b"\n")) for line in lines]
+    lows, path = range(0, len(content), step), file.as_uri()
+    ranges = [survey(path, low, min(low + step, len(content)), not low, finished, re.compile("H")) for low in lows]
+    blocks = (block for one in ranges for block in read_lines(path, one["start"], one["stop"], one["checksum"]))
+    assert [(line["log_offset"], line["message"]) for block in blocks for line in block.to_pylist()] == expected
+    assert sum(one["lines"] for one in ranges) == len(expected)
+    headers = [one["header_at"] for one in ranges if one["header_at"] is not None]
+    assert headers[-1:] == [offset for offset, line in expected if line.startswith(b"H")][-1:]
+
+
+def test_a_range_that_changes_between_counting_and_reading_is_refused(tmp_path):
+    (tmp_path / "a.log").write_text("counted\n")
+    found = survey((tmp_path / "a.log").as_uri(), 0, math.inf, True, False, None)
+    (tmp_path / "a.log").write_text("another\n")
+    with pytest.raises(RotatedWhileReading):
+        list(read_lines((tmp_path / "a.log").as_uri(), 0, found["stop"], found["checksum"]))
+
+
+def test_a_stream_goes_on_after_a_touch_and_stops_loudly_when_a_name_is_reused(spark, logs, job):
     (logs / "server.log.1").write_text("day one\n")
     os.utime(logs / "server.log.1", (10**9, 10**9))
     job.run(spark)
+    os.utime(logs / "server.log.1", (10**9 + 5, 10**9 + 5))
+    (logs / "server-other.log").write_text("more\n")
+    job.run(spark)
     (logs / "server.log.1").rename(logs / "server.log.2")
     (logs / "server.log.1").write_text("day two\n")
     with pytest.raises(ReusedName, match="server.log.1"):
         job.run(spark)
-    assert tuples(job.events(spark), "message") == [("day one",)]
+    assert sorted(tuples(job.events(spark), "message")) == [("day one",), ("more",)]
