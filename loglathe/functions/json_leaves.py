@@ -4,8 +4,8 @@ Each function gives an array of structs, or null where the text is not a JSON ob
 value but an object, at any depth, and its `field` is its path of keys joined by dots. Of duplicate
 keys the last counts.
 
-Numbers and types are read in the JVM. Only the texts that a variant cannot stand for go on to Python:
-malformed ones, very deep ones, and those with a key or path twice. Values as written always need Python.
+Ordinary texts are read in the JVM, as variants. Only those that a variant cannot stand for go on to Python:
+malformed ones, very deep ones, those with a key or path twice, and those with numbers that it would alter.
 """
 
 import sys
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglathe.functions.json_text import Number, decode_object, encode, leaves, strict_decoder
-from loglathe.plans.barrier import compute_once
+from loglathe.functions.sql import identifier
+from loglathe.plans.barrier import compute_once, let
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -56,6 +57,55 @@ def leaf_json(text: Column | str) -> Column:
     return _per_object(text, choose, "path", "json", pa.string())
 
 
+def with_leaf_values(df: DataFrame, text: str, target: str) -> DataFrame:
+    """Add `target`: the `leaf_values`, from the JVM wherever a variant keeps the spelling of all of them."""
+    as_written = "schema_of_variant(leaf.value) IN ('STRING', 'BOOLEAN', 'BIGINT', 'VOID', 'ARRAY<STRING>')"
+    value = r"coalesce(array_join(try_cast(leaf.value AS array<string>), '\n'), string(leaf.value))"
+    present = "filter(_leaves, leaf -> NOT is_variant_null(leaf.value))"
+    native = rf"""CASE WHEN forall(_leaves, leaf -> {as_written}) AND {identifier(text)} NOT RLIKE r':\s*-0'
+        THEN transform({present}, leaf -> struct(leaf.field AS field, {value} AS value)) END"""
+    return _with_leaves(df, text, target, native, leaf_values)
+
+
+def with_leaf_json(df: DataFrame, text: str, target: str) -> DataFrame:
+    """Add `target`: the `leaf_json`. Leaves keep the order of the text only where two of them claim one path."""
+    native = compute_once(df, "_native", variant_leaf_json(F.col(text)))
+    return _completed(native, text, target, leaf_json)
+
+
+def variant_leaf_json(text: Column) -> Column:
+    """`leaf_json` in the JVM, or null for a text that has to be left to Python."""
+
+    def spelled(leaf: Column) -> Column:
+        return F.struct(F.concat(leaf.field, F.lit(KEY_END)).alias("path"), F.to_json(leaf.value).alias("json"))
+
+    def if_ordinary(found: Column) -> Column:
+        expanded = F.transform(found.path, lambda path: F.replace(path, F.lit("."), F.lit(KEY_END)))
+        needs_escapes = F.array_join(found.path, "").rlike(r'["\\\x00\x02-\x1f]') | text.contains(r"\u0001")
+        return F.when(~needs_escapes & ~any_path_within_another(expanded), found)
+
+    def exactly(found: Column) -> Column:
+        present = F.filter(found, lambda leaf: ~F.is_variant_null(leaf.value))
+        return F.when(~F.exists(found, lambda leaf: holds_rounded_number(leaf.value)), F.transform(present, spelled))
+
+    return let(let(variant_leaves(text, KEY_END), exactly), if_ordinary)
+
+
+def holds_rounded_number(variant: Column) -> Column:
+    """Whether a number had an exponent or over 38 digits, so that it became a double."""
+    return F.schema_of_variant(variant).contains("DOUBLE")
+
+
+def any_path_within_another(paths: Column) -> Column:
+    """Whether one of the paths begins with another. If so, two such are neighbours once sorted."""
+
+    def among_neighbours(ordered: Column) -> Column:
+        nested = F.filter(ordered, lambda path, at: path.startswith(F.get(ordered, at - 1)))
+        return F.size(nested) > 0
+
+    return let(F.sort_array(paths), among_neighbours)
+
+
 def with_leaf_numbers(df: DataFrame, text: str, target: str) -> DataFrame:
     """Add `target`: `field` and `value` of every number outside arrays. Of two spellings the last counts."""
 
@@ -84,7 +134,7 @@ def with_leaf_types(df: DataFrame, text: str, target: str) -> DataFrame:
     return _with_leaves(df, text, target, native, in_python)
 
 
-def variant_leaves(text: Column) -> Column:
+def variant_leaves(text: Column, separator: str = ".") -> Column:
     """`field` and variant `value` of every leaf, or null for a text that has to be left to Python."""
 
     def members(prefix: Column, inner: Column) -> Column:
@@ -95,7 +145,7 @@ def variant_leaves(text: Column) -> Column:
         return F.transform(F.map_entries(inner), member)
 
     def opened(node: Column) -> Column:
-        return F.coalesce(members(F.concat(node.field, F.lit(".")), node.inner), F.array(node))
+        return F.coalesce(members(F.concat(node.field, F.lit(separator)), node.inner), F.array(node))
 
     def one_level_down(found: Column) -> Column:
         has_objects = F.exists(found, lambda node: node.inner.isNotNull())
@@ -111,13 +161,17 @@ def variant_leaves(text: Column) -> Column:
     whole = F.filter(F.array(pair), lambda both: F.get(both, 1).try_cast("string") == mark)
     found = members(F.lit(""), F.get(whole, 0)[0].try_cast("map<string, variant>"))
     for _ in range(_NATIVE_DEPTH - 1):
-        found = F.transform(F.array(found), one_level_down)[0]
-    return F.transform(F.array(found), if_finished)[0]
+        found = let(found, one_level_down)
+    return let(found, if_finished)
 
 
 def _with_leaves(df: DataFrame, text: str, target: str, native: str, rest: Callable[[Column], Column]) -> DataFrame:
     walked = compute_once(df, "_leaves", variant_leaves(F.col(text)))
-    chosen = compute_once(walked, "_native", F.expr(native)).drop("_leaves")
+    return _completed(compute_once(walked, "_native", F.expr(native)).drop("_leaves"), text, target, rest)
+
+
+def _completed(chosen: DataFrame, text: str, target: str, rest: Callable[[Column], Column]) -> DataFrame:
+    """Python is given null in place of each text that has its `_native` result."""
     left_over = F.when(F.col("_native").isNull(), F.col(text))
     return compute_once(chosen, target, F.coalesce("_native", rest(left_over))).drop("_native")
 

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglathe.functions.json_leaves import holds_rounded_number
 from loglathe.functions.time import utc_date
 from loglathe.ingest.job import TableIngest
 from loglathe.operators.open_events import OpenStep, copy, decode, expand_dots, join_array, remove, run_open_steps
 from loglathe.parsers.server_json import DEFAULT_SERVICE, ORIGIN_KEYS
+from loglathe.plans.barrier import compute_once
 from loglathe.sources.log_files import LINE_COLUMNS
 
 # Moves the keys of older server versions to where newer ones put them.
@@ -34,13 +36,28 @@ def whole_events(lines: DataFrame, steps: Sequence[OpenStep] = SERVER_STEPS) ->
     return run_open_steps(raw, stamps, steps).withColumn("event_date", utc_date("read_at"))
 
 
+def as_variants(events: DataFrame) -> DataFrame:
+    """Turn the `event` of `whole_events` into a variant, from which `variant_get` takes fields without parsing.
+
+    The few events that a variant cannot hold, or only with rounded numbers, also keep their text as `exact_json`.
+    """
+    parsed = compute_once(events.withColumnRenamed("event", "exact_json"), "event", F.try_parse_json("exact_json"))
+    is_inexact = F.coalesce(holds_rounded_number(F.col("event")), F.lit(True))
+    return parsed.withColumn("exact_json", F.when(is_inexact, F.col("exact_json")))
+
+
+def event_json() -> Column:
+    """The whole event of a row of `as_variants`, as JSON text."""
+    return F.coalesce("exact_json", F.to_json("event"))
+
+
 @dataclass(frozen=True)
 class SchemalessIngest(TableIngest):
-    """Stores JSON lines as whole nested events that keep every field the steps do not touch."""
+    """Stores JSON lines as whole nested events, in a variant column, that keep every field the steps do not touch."""
 
     table_name = "json_events"
 
     steps: Sequence[OpenStep] = SERVER_STEPS
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return whole_events(records, self.steps)
+        return as_variants(whole_events(records, self.steps))

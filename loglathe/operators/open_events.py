@@ -1,19 +1,34 @@
 """Steps for events whose fields are not known in advance.
 
 Between steps an event is the array `leaves`, with the `path` and `json` text of each value that is not an
-object. Any fields of any types fit, and all steps but decoding are array expressions. Where a value and an
-object claim one path, the later write wins.
+object. Any fields of any types fit, and the steps are array expressions that take time n log n for n fields.
+Where a value and an object claim one path, the later write wins.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglathe.functions.json_leaves import KEY_END, leaf_json
+from loglathe.functions.json_leaves import KEY_END, any_path_within_another, with_leaf_json
 from loglathe.parsers.failures import JSON_FAILURE
-from loglathe.plans.barrier import compute_once
+from loglathe.plans.barrier import compute_once, let
+
+_LEAVES = "array<struct<path: string, json: string>>"
+
+
+@dataclass(frozen=True)
+class _Decode:
+    """A step that needs the leaves of its `column` in the column `_decoded`."""
+
+    column: str
+
+    def __call__(self, leaves: Column) -> Column:
+        malformed = _text_leaves({"message": F.col(self.column), "error.message": F.lit(JSON_FAILURE)})
+        return _settled(F.concat(leaves, F.coalesce("_decoded", malformed)))
+
 
 # Turns an event's leaves into its new leaves.
 OpenStep = Callable[[Column], Column]
@@ -21,12 +36,7 @@ OpenStep = Callable[[Column], Column]
 
 def decode(column: str) -> OpenStep:
     """Merge the JSON object in a column into the event. Other text becomes `message`, with an `error.message`."""
-
-    def step(leaves: Column) -> Column:
-        malformed = _text_leaves({"message": F.col(column), "error.message": F.lit(JSON_FAILURE)})
-        return _written(leaves, F.coalesce(leaf_json(column), malformed))
-
-    return step
+    return _Decode(column)
 
 
 def expand_dots() -> OpenStep:
@@ -36,9 +46,9 @@ def expand_dots() -> OpenStep:
         dotted = F.filter(leaves, lambda leaf: leaf.path.contains("."))
         ranked = F.transform(dotted, lambda leaf, at: F.struct(-F.size(_keys(leaf)), at, leaf.alias("leaf")))
         in_order = F.sort_array(ranked).leaf
-        moved = F.transform(in_order, lambda leaf: _leaf(F.translate(leaf.path, ".", KEY_END), leaf.json))
+        moved = F.transform(in_order, lambda leaf: _leaf(F.replace(leaf.path, F.lit("."), F.lit(KEY_END)), leaf.json))
         plain = F.filter(leaves, lambda leaf: ~leaf.path.contains("."))
-        return F.aggregate(moved, plain, lambda event, leaf: _written(event, F.array(leaf)))
+        return _settled(F.concat(plain, moved))
 
     return step
 
@@ -68,7 +78,7 @@ def copy(source: str, target: str) -> OpenStep:
             others = F.filter(leaves, lambda leaf: ~_clash(leaf.path, F.lit(_path(target))))
             return F.when(F.size(copies) > 0, F.concat(others, copies)).otherwise(leaves)
 
-        return F.transform(F.array(F.transform(F.filter(leaves, is_copied), moved)), replacing)[0]
+        return let(F.transform(F.filter(leaves, is_copied), moved), replacing)
 
     return step
 
@@ -90,8 +100,9 @@ def run_open_steps(rows: DataFrame, start: Mapping[str, Column], steps: Sequence
     rows = rows.withColumn("leaves", _text_leaves(start))
     for step in (*steps, F.sort_array):
         before = rows.withColumnRenamed("leaves", "_before")
-        after = step(F.col("_before")).cast("array<struct<path: string, json: string>>")
-        rows = compute_once(before, "leaves", after).drop("_before")
+        if isinstance(step, _Decode):
+            before = with_leaf_json(before, step.column, "_decoded")
+        rows = compute_once(before, "leaves", step(F.col("_before")).cast(_LEAVES)).drop("_before", "_decoded")
     quoted = F.transform("leaves", lambda leaf: F.concat(F.lit('"'), F.array_join(_keys(leaf), "."), F.lit('"')))
     fields = F.from_json(F.concat(F.lit("["), F.array_join(quoted, ","), F.lit("]")), "array<string>")
     return rows.withColumns({"event": _nested_json(F.col("leaves")), "fields": F.sort_array(fields)}).drop("leaves")
@@ -115,20 +126,55 @@ def _json_string(text: Column) -> Column:
 
 def _text_leaves(fields: Mapping[str, Column]) -> Column:
     leaves = F.array(*(_leaf(F.lit(_path(field)), _json_string(text)) for field, text in fields.items()))
-    return F.filter(leaves.cast("array<struct<path: string, json: string>>"), lambda leaf: leaf.json.isNotNull())
+    return F.filter(leaves.cast(_LEAVES), lambda leaf: leaf.json.isNotNull())
 
 
 def _clash(path: Column, other: Column) -> Column:
     return path.startswith(other) | other.startswith(path)
 
 
-def _written(leaves: Column, writes: Column) -> Column:
-    """The leaves with `writes` added, less those that lie at, above or beneath one of them."""
+def _settled(writes: Column) -> Column:
+    """Those of `writes`, which are in order, that no later one lies at, above or beneath."""
+
+    def survivors(leaves: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(leaves) - 1), let(_sorted_claims(leaves), _overruled))
+        kept = F.transform(places, lambda at: F.get(leaves, at))
+        return F.when(any_path_within_another(leaves.path), kept).otherwise(leaves)
+
+    return let(writes, survivors)
+
+
+def _sorted_claims(leaves: Column) -> Column:
+    """A leaf claims its `path` as a value, and those above it as objects. Each path's latest claim comes first."""
+
+    def claim(leaf: Column, at: Column, depth: Column) -> Column:
+        path = F.concat(F.call_function("substring_index", leaf.path, F.lit(KEY_END), depth), F.lit(KEY_END))
+        made = F.struct(path.alias("path"), at.alias("at"), (path == leaf.path).alias("is_value"))
+        return F.when(leaf.path.startswith(path), made)
+
+    def claims_at(depths: Column) -> Column:
+        claims = F.transform(leaves, lambda leaf, at: F.transform(depths, lambda depth: claim(leaf, at, depth)))
+        return F.sort_array(F.array_compact(F.flatten(claims)), asc=False)
+
+    # Only a depth at which some leaf ends can be contested.
+    return let(F.array_distinct(F.transform(leaves, lambda leaf: F.size(_keys(leaf)))), claims_at)
+
+
+def _overruled(claims: Column) -> Column:
+    """The leaves that lose a path: all that are older than its latest value, and that too if an object follows."""
+
+    def losers(rivals: Column) -> Column:
+        value_at = F.array_position(rivals.is_value, True)
+        return F.slice(rivals.at, F.greatest(value_at, F.lit(2)), F.when(value_at > 0, F.size(rivals)).otherwise(0))
+
+    def by_path(starts: Column) -> Column:
+        def rivals(start: Column, number: Column) -> Column:
+            return F.slice(claims, start + 1, F.coalesce(F.get(starts, number + 1), F.size(claims)) - start)
 
-    def merged(new: Column) -> Column:
-        return F.concat(F.filter(leaves, lambda old: ~F.exists(new, lambda leaf: _clash(leaf.path, old.path))), new)
+        return F.flatten(F.transform(F.transform(starts, rivals), losers))
 
-    return F.transform(F.array(writes), merged)[0]
+    opens = F.transform(claims, lambda claim, at: F.when(~claim.path.eqNullSafe(F.get(claims, at - 1).path), at))
+    return let(F.array_compact(opens), by_path)
 
 
 def _nested_json(leaves: Column) -> Column:

@@ -1,6 +1,9 @@
 """Single evaluation of costly expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loglathe.functions.sql import identifier
 
@@ -15,3 +18,8 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """
     # The value is computed in a projection of its own, where repeated parts are shared.
     return df.withColumn("_once", value).selectExpr("* EXCEPT (_once)", f"explode(array(_once)) AS {identifier(name)}")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of `value`, which is evaluated once however often `body` uses it, also inside its loops."""
+    return F.transform(F.array(value), body)[0]

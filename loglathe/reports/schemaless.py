@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglathe.functions.json_leaves import leaf_values, with_leaf_types
+from loglathe.functions.json_leaves import with_leaf_types, with_leaf_values
 from loglathe.parsers.failures import JSON_FAILURE
 
 
@@ -16,7 +16,7 @@ def merged_fields(lines: DataFrame) -> DataFrame:
     unreadable = _leaves_sql({"message": "message", "error.message": f"'{JSON_FAILURE}'"})
     stamps = _leaves_sql({"event.dataset": "dataset", "host.name": "host"})
     return (
-        lines.withColumn("leaves", leaf_values("message"))
+        with_leaf_values(lines, "message", "leaves")
         .withColumns({"leaves": F.expr(f"coalesce(leaves, {unreadable})"), "stamps": F.expr(stamps)})
         .selectExpr(
             "file_id",

@@ -1,18 +1,26 @@
 """Replays, backfills and events without a schema. All lines, sound or broken, are made up."""
 
 import json
+import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from loglathe.ingest.backfill import ReprocessableEvents
+from loglathe.functions.json_leaves import variant_leaf_json
+from loglathe.ingest.backfill import ReprocessableEvents, StepList
 from loglathe.ingest.families import FamilyStore
-from loglathe.ingest.schemaless import whole_events
-from loglathe.operators.open_events import copy, decode, remove, run_open_steps
+from loglathe.ingest.schemaless import as_variants, event_json, whole_events
+from loglathe.operators.open_events import copy, decode, expand_dots, remove, run_open_steps
+from loglathe.operators.processors import Set
 from loglathe.queries.reprocessing import CURRENT_SERVER_STEPS, FIRST_SERVER_STEPS
+from loglathe.sinks.compaction import compact
+from loglathe.sinks.event_table import EventTable
+from loglathe.sinks.warehouse import Warehouse
+from loglathe.sources.tables import read_table
 from tests.crashes import Crash, crash_after_publishing, crash_before_publishing
 from tests.rows import lines
-from tests.support import bag, tuples, utc
+from tests.support import bag, data_folder, tuples, utc
 
 TIME = "2015-05-01T10:00:00Z"
 
@@ -37,12 +45,12 @@ def test_an_interrupted_replay_moves_each_mended_line_once(spark, tmp_path):
 
 
 def test_an_interrupted_backfill_replaces_only_outdated_events(spark, tmp_path):
-    table, texts = ReprocessableEvents(spark, str(tmp_path)), ['{"level": "WARN"}', "cut {"]
+    table, texts = ReprocessableEvents(spark, f"{tmp_path}/events"), ['{"level": "WARN"}', "cut {"]
     for number, steps in enumerate([FIRST_SERVER_STEPS, FIRST_SERVER_STEPS, CURRENT_SERVER_STEPS]):
         table.load(lines(spark, texts, file_id=number), steps, f"load-{number}")
-    current = set(tmp_path.glob("load=2-*/*/*.parquet"))
+    current = set(table.table.read(["load-2"]).inputFiles())
     with pytest.raises(Crash), crash_after_publishing():
-        table.backfill(CURRENT_SERVER_STEPS, ["log_level", "component"])
+        table.backfill(CURRENT_SERVER_STEPS, ["log_level", "component"], parts_per_commit=1)
     assert [table.backfill(CURRENT_SERVER_STEPS, ["log_level", "component"]) for _ in range(2)] == [1, 0]
     assert bag(table.read(), "log_level", "steps_version", "reprocessed", "changed") == {
         ("WARN", 2, True, ("log_level",)): 2,
@@ -50,7 +58,21 @@ def test_an_interrupted_backfill_replaces_only_outdated_events(spark, tmp_path):
         ("WARN", 2, False, ()): 1,
         (None, 2, False, ()): 1,
     }
-    assert current < set(tmp_path.glob("load=2-*/*/*.parquet")) and len(table.superseded_paths()) == 2
+    assert current < set(table.read().inputFiles()) and len(table.table.replaced_paths()) == 2
+    assert Warehouse(spark, str(tmp_path)).scan().count() == spark.read.parquet(f"{tmp_path}/events").count() == 6
+
+
+def test_a_backfill_adds_a_column_and_keeps_the_current_events_of_a_compacted_day(spark, tmp_path):
+    table = ReprocessableEvents(spark, str(tmp_path))
+    newest = StepList(3, [*CURRENT_SERVER_STEPS.steps, Set("site", "north")])
+    table.load(lines(spark, ["{}"]), FIRST_SERVER_STEPS, "old")
+    assert table.backfill(newest, ["site"]) == 1
+    table.load(lines(spark, ["{}"]), FIRST_SERVER_STEPS, "straggler")
+    table.load(lines(spark, ["{}"]), newest, "new")
+    compact(table.table)
+    assert table.backfill(newest, ["site"]) == 1
+    changes = {"old": ("site",), "straggler": ("site",), "new": ()}
+    assert bag(table.table.read(), "load", "changed", "site") == {(*change, "north"): 1 for change in changes.items()}
 
 
 def test_events_keep_unknown_fields_and_later_writes_win(spark):
@@ -77,3 +99,40 @@ def test_open_steps_run_in_the_order_given(spark):
     steps = [decode("message"), copy("a", "b"), remove("a"), copy("a", "c")]
     found = run_open_steps(lines(spark, ['{"a": 1, "x.y": 2}', "{}"]), {"absent": F.lit(None).cast("string")}, steps)
     assert tuples(found, "event") == [('{"b":1,"x.y":2}',), ("{}",)]
+
+
+def test_clashing_dotted_keys_end_as_if_written_one_by_one(spark):
+    def written(members):
+        event = {}
+        for key, value in sorted(members.items(), key=lambda member: "." in member[0]):
+            *parents, last = key.split(".")
+            inner = event
+            for name in parents:
+                inner[name] = inner[name] if isinstance(inner.get(name), dict) else {}
+                inner = inner[name]
+            inner[last] = value
+        return event
+
+    draw = random.Random(1)
+    keys = [".".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 4))) for _ in range(99)]
+    cases = [{key: at for at, key in enumerate(draw.sample(keys, size % 12))} for size in range(300)]
+    found = run_open_steps(lines(spark, map(json.dumps, cases)), {}, [decode("message"), expand_dots()])
+    assert [json.loads(event) for event, in tuples(found, "event")] == list(map(written, cases))
+
+
+def test_a_line_with_very_many_clashing_keys_takes_no_quadratic_time(spark):
+    members = {f"k{number}": number for number in range(20_000)} | {f"k{number}.v": 0 for number in range(20_000)}
+    began = time.monotonic()
+    ((event,),) = tuples(whole_events(lines(spark, [json.dumps(members)], dataset=None, host=None)), "event")
+    assert json.loads(event) == {f"k{number}": {"v": 0} for number in range(20_000)}
+    assert time.monotonic() - began < 90
+
+
+def test_ordinary_lines_stay_in_the_jvm_and_variants_lose_no_digit(spark, tmp_path):
+    given = read_table(spark, data_folder("sf0.01"), "server_json_lines").where("dataset = 'search.server'")
+    assert given.agg(F.avg(variant_leaf_json(F.col("message")).isNotNull().cast("int"))).first()[0] > 0.9
+    table, huge = EventTable(spark, str(tmp_path)), 10**50 + 1
+    for load, text in enumerate(['{"n": 1.5}', '{"n": {"m": "x"}}', f'{{"n": {huge}}}']):
+        table.append(as_variants(whole_events(lines(spark, [text]), [decode("original")])), str(load))
+    stored = table.read().orderBy("load").select(event_json(), F.try_variant_get("event", "$.n.m", "string"))
+    assert [(json.loads(text)["n"], m) for text, m in tuples(stored)] == [(1.5, None), ({"m": "x"}, "x"), (huge, None)]
