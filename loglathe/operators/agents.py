@@ -4,13 +4,12 @@ The table has `rule_id`, `attribute` (`os` or `device`), `priority`, `pattern` a
 each attribute, the matching rule with the lowest priority wins, then the lowest id.
 """
 
-import itertools
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from loglathe.functions.regex_literals import is_valid_regex
 from loglathe.functions.sql import string_literal
+from loglathe.operators.catalogue import Catalogue
 from loglathe.operators.patterns import regex_errors
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
@@ -18,25 +17,28 @@ from loglathe.plans.parallelism import spread
 
 ATTRIBUTES = ("os", "device")
 UNKNOWN = "Other"
-RULES_PER_PASS = 500
+MAX_INLINED_RULES = 500
 
 
 def add_useragent(
-    events: DataFrame, rules: DataFrame, agent_field: str = "agent", rules_per_pass: int = RULES_PER_PASS
+    events: DataFrame, rules: DataFrame, agent_field: str = "agent", max_inlined: int = MAX_INLINED_RULES
 ) -> DataFrame:
     """Add the struct `useragent` with `os` and `device`; each is `Other` if no rule matches.
 
-    The patterns run once per distinct agent, not once per event, and are compiled into the plan
-    `rules_per_pass` at a time. A longer table takes further passes, each filling the labels that
-    the better rules left open. An invalid pattern matches nothing.
+    The patterns run once per distinct agent, not once per event, in a single pass. Up to `max_inlined` rules are
+    compiled into the plan, and a longer table is joined as a `Catalogue`. An invalid pattern matches nothing.
     """
     agent = F.col(agent_field)
     agents = spread(events.select(agent.alias("_agent")).where("_agent IS NOT NULL").distinct())
-    labelled = agents.selectExpr("_agent", *(f"string(NULL) AS _{name}" for name in ATTRIBUTES))
-    for number, (page, errors) in enumerate(_rule_pages(rules, rules_per_pass)):
-        usable = [rule for rule in page if rule.pattern not in errors]
-        labelled = materialize(labelled) if number else labelled
-        labelled = labelled.withColumns({f"_{name}": _first_label(name, usable) for name in ATTRIBUTES})
+    best = rules.orderBy("priority", "rule_id").take(max_inlined + 1)
+    if len(best) <= max_inlined:
+        errors = regex_errors(rules.sparkSession, [rule.pattern for rule in best])
+        usable = [rule for rule in best if rule.pattern not in errors]
+        labelled = agents.withColumns({f"_{name}": _first_label(name, usable) for name in ATTRIBUTES})
+    else:
+        winner = "min_by(label, struct(priority, rule_id)) FILTER (WHERE attribute = '{0}') AS _{0}"
+        matches = Catalogue(rules).matches(materialize(agents), "_agent", ["_agent"])
+        labelled = matches.groupBy("_agent").agg(*(F.expr(winner.format(name)) for name in ATTRIBUTES))
     labels = ", ".join(f"coalesce(_{name}, '{UNKNOWN}') AS {name}" for name in ATTRIBUTES)
     return (
         events.join(broadcast_if_small(labelled), agent == F.col("_agent"), "left")
@@ -62,25 +64,16 @@ def rule_usage(events: DataFrame, rules: DataFrame, agent_field: str = "agent")
 
 def invalid_rules(rules: DataFrame) -> DataFrame:
     """The rules whose pattern is not a regular expression, each with its `problem`."""
-    errors = {pattern: why for _, found in _rule_pages(rules, RULES_PER_PASS) for pattern, why in found.items()}
+    rejected = rules.where(~is_valid_regex("pattern")).select("pattern").dropna()
+    errors = regex_errors(rules.sparkSession, [pattern for pattern, in rejected.collect()])
     reasons = F.create_map(*(F.lit(text) for error in errors.items() for text in error)).cast("map<string, string>")
     return rules.withColumn("problem", F.try_element_at(reasons, "pattern")).where("problem IS NOT NULL")
 
 
-def _rule_pages(rules: DataFrame, size: int) -> Iterator[tuple[list[Row], dict[str, str]]]:
-    """All rules, best first and `size` at a time, each page with the errors of its patterns."""
-    ordered = rules.orderBy("priority", "rule_id")
-    for skipped in itertools.count(step=size):
-        page = ordered.offset(skipped).limit(size).collect()
-        yield page, regex_errors(rules.sparkSession, [rule.pattern for rule in page])
-        if len(page) < size:
-            return
-
-
 def _first_label(attribute: str, rules: list[Row]) -> Column:
     cases = "".join(
         f" WHEN _agent RLIKE {string_literal(rule.pattern)} THEN {string_literal(rule.label)}"
         for rule in rules
         if rule.attribute == attribute
     )
-    return F.expr(f"CASE WHEN _{attribute} IS NOT NULL THEN _{attribute}{cases} END")
+    return F.expr(f"CASE{cases} END" if cases else "string(NULL)")

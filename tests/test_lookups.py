@@ -80,8 +80,8 @@ RULES = [
 ]
 
 
-@pytest.mark.parametrize(("rules_per_pass", "settings"), [(500, {}), (2, NO_BROADCASTS)])
-def test_the_best_rule_wins_for_each_attribute(spark, rules_per_pass, settings):
+@pytest.mark.parametrize(("max_inlined", "settings"), [(500, {}), (2, NO_BROADCASTS)])
+def test_the_best_rule_wins_for_each_attribute(spark, max_inlined, settings):
     expected = {
         "Fone; Pomelo OS 8.1 BOT/2": ("Pomelo's", "Spider"),
         "Fone; Pomelo": ("later id", "Phone"),
@@ -90,7 +90,7 @@ def test_the_best_rule_wins_for_each_attribute(spark, rules_per_pass, settings):
     events = spark.createDataFrame([(agent,) for agent in expected] * 3, "agent string")
     rules = spark.createDataFrame(RULES, schemas.AGENT_RULES)
     with configured(spark, settings):
-        found = bag(add_useragent(events, rules, rules_per_pass=rules_per_pass))
+        found = bag(add_useragent(events, rules, max_inlined=max_inlined))
     assert found == dict.fromkeys(expected.items(), 3)
 
 
