@@ -10,9 +10,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loglathe.ingest.access import AccessLogIngest, HitStore
+from loglathe.ingest.addresses import AddressStore
 from loglathe.ingest.archiving import LogArchives
 from loglathe.ingest.families import FamilyIngest, FamilyStore
-from loglathe.ingest.job import IngestJob, TableIngest, run_jobs
+from loglathe.ingest.job import IngestJob, run_jobs
 from loglathe.ingest.logs import (
     AppLogIngest,
     MultilineIngest,
@@ -23,18 +24,25 @@ from loglathe.ingest.logs import (
 )
 from loglathe.ingest.metrics import MetricIngest
 from loglathe.ingest.policy_files import FileCollection
+from loglathe.ingest.review import MessageReview
 from loglathe.ingest.rotating import collect_rotating
 from loglathe.ingest.schemaless import SchemalessIngest
 from loglathe.ingest.text_files import TextFileShipping
 from loglathe.operators.filters import Match, TimeRange
+from loglathe.operators.inactivity import INACTIVITY_TIMEOUT
 from loglathe.queries.catalog import all_queries
 from loglathe.reports.panels import dashboard
 from loglathe.session import build_session
+from loglathe.sinks.compaction import TARGET_BYTES, Compaction
+from loglathe.sinks.event_table import EventTable
+from loglathe.sources.log_files import LogFiles
+from loglathe.sources.rotation import IDLE_SECONDS
 from loglathe.sources.schemas import METRIC_SNAPSHOTS, STAMPED_LINES
 from loglathe.sources.tables import ParquetRecords
 from loglathe.streaming.collection import Collection, collected_lines, collected_snapshots
 from loglathe.streaming.live import bytes_view, node_health_view, non_200_view, source_status_view, unique_visitors_view
 from loglathe.streaming.runner import await_streams
+from loglathe.streaming.silence import SilenceWatch
 
 INGEST_JOBS: dict[str, type[IngestJob]] = {
     "access": AccessLogIngest,
@@ -60,8 +68,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new log files into tables."""
     job = _job(INGEST_JOBS[args.kind], args)
-    if getattr(args, "rotating", False):
-        collect_rotating(spark, job)
+    if args.rotating:
+        collect_rotating(spark, job, args.idle_seconds, args.skip_lost)
     else:
         job.run(spark, args.every)
 
@@ -78,7 +86,11 @@ def recover(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def policy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse and store the raw log files of every dataset that a policy with globs enables."""
-    FileCollection(args.output, args.state, args.namespace).run(spark.read.parquet(args.policy), args.every)
+    collection = FileCollection(args.output, args.state, args.namespace, host_pattern=args.host_pattern)
+    if args.rotating:
+        collection.follow(spark.read.parquet(args.policy))
+    else:
+        collection.run(spark.read.parquet(args.policy), args.every)
 
 
 def jobs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,6 +132,44 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(archives.expiry_lists.read([args.load_id]), args)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small loads of a table into few files per day, while other jobs go on using it."""
+    _deliver(Compaction.begin(EventTable(spark, args.table), args.target_bytes).commit(), args)
+
+
+def replaced(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a table that a compaction or backfill has replaced, and that no reader needs any more."""
+    for path in EventTable(spark, args.table).replaced_paths(args.grace_seconds):
+        print(path)
+
+
+def silence(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Raise an alert when a host in a stream of Parquet records falls silent, and another when it returns."""
+    watch = SilenceWatch(args.output, args.state, args.timeouts)
+    sightings = ParquetRecords(args.source).stream(spark).withColumnRenamed(args.time_field, "seen_at")
+    await_streams([watch.start(sightings, args.every)])
+    _deliver(watch.alerts(spark), args)
+
+
+def index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store log files so that their lines can be searched by address."""
+    AddressStore(spark, args.output).add(LogFiles(args.source).read(spark), args.load_id)
+
+
+def trace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the lines that name some addresses, in what `index` has stored."""
+    found = AddressStore(spark, args.output).search(args.addresses)
+    _deliver(found.rows, args)
+    print(f"read {found.rows_read} of {found.rows_stored} stored lines ({found.share_read:.1%})")
+
+
+def review(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hold log files against a table of known patterns, and show the lines that none explains."""
+    tables = MessageReview(spark, args.output)
+    tables.scan(LogFiles(args.source).read(spark), spark.read.parquet(args.rules), args.load_id)
+    _deliver(tables.unexplained.read([args.load_id]), args)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     _deliver(all_queries()[args.name](spark, args.data), args)
@@ -139,10 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
     for family, job_type in INGEST_JOBS.items():
         options = families.add_parser(family, **_described(job_type))
         _add_job_options(options, job_type)
-        modes = options.add_mutually_exclusive_group()
-        _add_trigger_option(modes)
-        if issubclass(job_type, TableIngest):
-            modes.add_argument("--rotating", action="store_true", help="follow files that grow and are renamed")
+        _add_mode_options(options)
+        options.add_argument("--idle-seconds", type=float, default=IDLE_SECONDS, help="when a file's last event ends")
+        options.add_argument("--skip-lost", action="store_true", help="finish a stopped run without its missing files")
 
     _add_job_options(add(replay), AccessLogIngest)
     _add_required(add(recover), "--output")
@@ -150,7 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(policy)
     _add_required(options, "--policy", "--output", "--state")
     options.add_argument("--namespace", default="default")
-    _add_trigger_option(options)
+    options.add_argument("--host-pattern", default=LogFiles.host_pattern, help="its group finds the host in a path")
+    _add_mode_options(options)
 
     options = add(jobs)
     options.add_argument("definitions", help="a function that returns the jobs, as module:function")
@@ -183,6 +233,33 @@ def build_parser() -> argparse.ArgumentParser:
     _add_required(options, "--records", "--output", "--load-id")
     _add_result_options(options)
 
+    options = add(compact)
+    _add_required(options, "--table")
+    options.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+    _add_result_options(options)
+
+    options = add(replaced)
+    _add_required(options, "--table")
+    options.add_argument("--grace-seconds", type=float, default=3600, help="how long the longest query runs")
+
+    options = add(silence)
+    _add_required(options, "--source", "--output", "--state")
+    options.add_argument("--time-field", default="seen_at")
+    options.add_argument("--timeouts", type=int, nargs="+", default=[INACTIVITY_TIMEOUT], metavar="SECONDS")
+    _add_trigger_option(options)
+    _add_result_options(options)
+
+    _add_required(add(index), "--source", "--output", "--load-id")
+
+    options = add(trace)
+    options.add_argument("addresses", nargs="+")
+    _add_required(options, "--output")
+    _add_result_options(options)
+
+    options = add(review)
+    _add_required(options, "--source", "--rules", "--output", "--load-id")
+    _add_result_options(options)
+
     names = add(query).add_subparsers(dest="name", required=True, metavar="name")
     for name, function in all_queries().items():
         options = names.add_parser(name, **_described(function))
@@ -222,6 +299,12 @@ def _add_required(options: argparse.ArgumentParser, *names: str) -> None:
         options.add_argument(name, required=True)
 
 
+def _add_mode_options(options: argparse.ArgumentParser) -> None:
+    modes = options.add_mutually_exclusive_group()
+    _add_trigger_option(modes)
+    modes.add_argument("--rotating", action="store_true", help="follow raw log files that grow and are renamed")
+
+
 def _add_trigger_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--every", help='keep watching at this interval, such as "10 seconds"')
 

@@ -1,27 +1,43 @@
 """Watching over the collection itself: what arrived, what failed and who fell silent."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loglathe.ingest.addresses import AddressStore
+from loglathe.ingest.review import MessageReview
 from loglathe.operators import inactivity
+from loglathe.operators.catalogue import rules_from_messages
 from loglathe.operators.combine import union_all, union_labelled
+from loglathe.operators.patterns import extract
 from loglathe.parsers.access import parse_access
 from loglathe.parsers.app import parse_app
 from loglathe.parsers.server_json import triage_server_json
 from loglathe.parsers.syslog import parse_syslog
 from loglathe.plans.lineage import scratch_folder
+from loglathe.queries.processing import LOGINS_AND_JOBS
 from loglathe.reports import operations
 from loglathe.sinks.dead_letters import DeadLetterQueue, dead_letters
 from loglathe.sources.tables import read_table
 
 SAVED_PHRASE = "connection lost"
+SUSPECTS = 10
 
 # The column that says when a row of each table came in.
-_ARRIVAL_TIMES = {"syslog_envelopes": "shipped_at", "server_json_lines": "read_at", "metric_snapshots": "polled_at"}
+ARRIVAL_TIMES = {"syslog_envelopes": "shipped_at", "server_json_lines": "read_at", "metric_snapshots": "polled_at"}
+
+_log = logging.getLogger(__name__)
+
+
+def _raw_lines(spark: SparkSession, data_dir: str, *families: str) -> DataFrame:
+    tables = {family: read_table(spark, data_dir, f"{family}_lines") for family in families}
+    return union_labelled("family", tables).select("family", "file_id", "line_no", "host", "message")
 
 
 def _arrivals(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     return union_all(
-        read_table(spark, data_dir, name).withColumnRenamed(_ARRIVAL_TIMES[name], "seen_at") for name in tables
+        read_table(spark, data_dir, name).withColumnRenamed(ARRIVAL_TIMES[name], "seen_at") for name in tables
     )
 
 
@@ -58,7 +74,7 @@ def policy_stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each host last sent anything, and whether that is over 14 days ago."""
-    return inactivity.silent_sources(_arrivals(spark, data_dir, *_ARRIVAL_TIMES))
+    return inactivity.silent_sources(_arrivals(spark, data_dir, *ARRIVAL_TIMES))
 
 
 def arrival_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +101,29 @@ def message_phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("family", found).selectExpr(
         "family", "file_id", "coalesce(log_offset, line_no) AS position", "host", "occurrences", "message"
     )
+
+
+def address_trace_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of any log that names one of the ten addresses with the most failed logins."""
+    syslog = read_table(spark, data_dir, "syslog_envelopes").selectExpr(
+        "'syslog' AS family", "file_id", "log_offset AS position", "host", "message"
+    ).distinct()
+    others = _raw_lines(spark, data_dir, "access", "server_json", "server_text", "app")
+    store = AddressStore(spark, scratch_folder(spark, "addresses"))
+    store.add(syslog.union(others), "all")
+    failed = extract(syslog, syslog["message"], LOGINS_AND_JOBS).where("outcome = 'failed' AND source_ip IS NOT NULL")
+    suspects = dict(failed.groupBy("source_ip").count().orderBy(F.desc("count"), "source_ip").take(SUSPECTS))
+    found = store.search(list(suspects))
+    _log.info("the search read %d of %d lines (%.1f%%)", found.rows_read, found.rows_stored, 100 * found.share_read)
+    failures = F.map_from_arrays(F.lit(list(suspects)), F.lit(list(suspects.values()))).cast("map<string, bigint>")
+    return found.rows.withColumn("failed_logins", failures[F.col("address")]).select(
+        "address", "family", "file_id", "position", "failed_logins", "host", "message"
+    )
+
+
+def known_message_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the messages that the services are known to log each raw server and application line holds."""
+    keys, review = ["family", "file_id", "line_no"], MessageReview(spark, scratch_folder(spark, "review"))
+    rules = rules_from_messages(read_table(spark, data_dir, "log_records"))
+    review.scan(_raw_lines(spark, data_dir, "server_text", "app"), rules, "all", keys)
+    return review.verdicts().select(*keys, "matches", "rule_id")

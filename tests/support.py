@@ -58,6 +58,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in an in-process DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        # These caches now and then fail an internal assertion after a join on dictionary-coded text.
+        connection.execute("SET enable_caching_operators = false")
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")

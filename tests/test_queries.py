@@ -3,6 +3,7 @@
 import inspect
 import json
 import math
+import re
 from collections import defaultdict
 
 import pytest
@@ -154,3 +155,19 @@ def test_schemaless_json_ingest(spark, data):
         assert (event["node_name"], event["stack_trace"]) == (
             fields.get("search.node.name"), fields.get("error.stack_trace")
         )
+
+
+def test_known_message_scan(spark):
+    data, rules = data_folder("sf0.001"), {}
+    for row in sql_rows("SELECT record_id, message FROM log_records WHERE message IS NOT NULL ORDER BY 1", data):
+        pieces = re.split("([A-Za-z0-9]+)", row["message"].partition("\n")[0])
+        if any(word.isalpha() for word in pieces[1::2]):
+            pattern = "".join("[A-Za-z0-9]+" if re.search("[0-9]", piece) else re.escape(piece) for piece in pieces)
+            rules.setdefault(re.compile(pattern), row["record_id"])
+    expected = {}
+    for family in ("server_text", "app"):
+        for row in sql_rows(f"FROM {family}_lines", data):
+            matching = [rule_id for pattern, rule_id in rules.items() if pattern.search(row["message"])]
+            expected[family, row["file_id"], row["line_no"]] = len(matching), min(matching, default=None)
+    found = [tuple(row.values()) for row in records(QUERIES["known_message_scan"](spark, data))]
+    assert sorted(found) == sorted((*key, *result) for key, result in expected.items())
