@@ -46,8 +46,8 @@ GROUP_TOKENS = 500_000
 # Step 2 looks at this many times the share of its tokens that a linked set may have to itself.
 _SCREENING_MARGIN = 1.75
 _MEETINGS_PER_BATCH = 256
-# Meetings per group in the first trials. Later ones get this many times more, and are held only if meeting
-# all pairs would cost as many times more again.
+# Meetings per group and deal in the first trials. Later ones get this many times more. A trial is held only if
+# meeting all pairs would cost as many times more than one deal.
 _FIRST_TRIAL_MEETINGS = 2
 _TRIAL_GROWTH = 4
 _GROUP_KEY = ("group_id", "block", "family", "is_settled")
@@ -330,15 +330,18 @@ def _crowded_leads(groups: DataFrame, budget: int) -> DataFrame:
 
 
 def _trial_leads(groups: DataFrame, crowded: DataFrame, seed: int) -> DataFrame:
-    """Each group's most crowded lead, with a token that only the groups of the same lot share."""
+    """Each group's most crowded lead, with a token that only the groups of the same lot share.
+
+    The groups are dealt twice, so that the lots overlap and their links join up.
+    """
     return (
         _leads(groups)
         .where(_STARTS_PAIRS)
         .join(crowded, "token")
         .groupBy("group_id", "block", "family")
         .agg(F.max(F.struct("lots", *_LEAD_FIELDS)).alias("lead"))
-        .select("group_id", "block", "family", "lead.*")
-        .withColumn("token", F.expr(f"xxhash64(token, pmod(xxhash64(group_id, {seed}), lots))"))
+        .selectExpr("group_id", "block", "family", "lead.*", "explode(array(1, 2)) AS deal")
+        .withColumn("token", F.expr(f"xxhash64(token, deal, pmod(xxhash64(group_id, deal, {seed}), lots))"))
     )
 
 

@@ -107,7 +107,7 @@ def test_most_groups_of_a_loose_family_never_meet_and_no_link_is_lost(spark, mee
         least, before = np.array([least[linked].min() for linked in neighbours]), least
     found = jaccard_classes(documents(spark, enumerate(texts)), group_members=64)
     assert dict(tuples(found, "doc_id", "component_id")) == dict(enumerate(least)) and len(set(least)) > 1
-    assert meetings["between"] < math.comb(len(set(texts)) // 64, 2) / 2
+    assert meetings["between"] < math.comb(len(set(texts)) // 64, 2) / 3
 
 
 def test_a_passage_too_short_to_link_makes_no_groups_meet(spark, meetings):
