@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglathe.functions.regex_literals import is_valid_regex, required_literals
 from loglathe.functions.text import ascii_lower
-from loglathe.plans.barrier import compute_once
+from loglathe.plans.barrier import compute_once, let
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
 from loglathe.plans.parallelism import spread
@@ -39,16 +39,15 @@ class Catalogue:
 
         The keys identify a row and are not null. A null text and an invalid pattern match nothing.
         """
-        texts = compute_once(rows.select(*keys, F.col(field).alias("_text")), "_folded", ascii_lower("_text"))
-        in_bytes = compute_once(texts, "_bytes", F.col("_folded").cast("binary"))
+        texts = spread(rows.select(*keys, F.col(field).alias("_text")).dropna(), *keys)
+        texts = compute_once(texts, "_folded", ascii_lower("_text"))
         widths = F.explode(F.lit(self._widths).cast("array<int>"))
-        runs = in_bytes.withColumn("_width", widths).select(*keys, F.explode(_runs(F.col("_bytes"))).alias("_run"))
+        own_runs = let(F.col("_folded").cast("binary"), _runs)
+        runs = texts.withColumn("_width", widths).select(*keys, F.explode(own_runs).alias("_run"))
         candidates = runs.join(self._index, "_run").groupBy(*keys).agg(F.collect_set("rule_id").alias("_ids"))
         has_literals = "exists(_branches, literals -> forall(literals, literal -> contains(_folded, literal)))"
         return (
-            rows.select(*keys, F.col(field).alias("_text"))
-            .join(candidates, list(keys))
-            .transform(compute_once, "_folded", ascii_lower("_text"))
+            texts.join(candidates, list(keys))
             .select(*keys, "_text", "_folded", F.explode("_ids").alias("rule_id"))
             .join(self._rules, "rule_id")
             .where(f"CASE WHEN {has_literals} THEN _text RLIKE pattern END")
