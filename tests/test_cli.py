@@ -1,9 +1,12 @@
+from datetime import timedelta
+
 import pytest
 
 from loglathe.cli import build_parser, main
 from loglathe.ingest.access import HitStore
+from loglathe.sinks.event_table import EventTable
 from loglathe.sources import schemas
-from tests.rows import access_line, lines, log_records
+from tests.rows import NOON, access_line, lines, log_records, snapshots
 from tests.support import data_folder, tuples
 
 
@@ -65,3 +68,40 @@ def test_records_are_archived(spark, tmp_path):
     log_records(spark, [{"message": "kept"}]).write.parquet(f"{tmp_path}/records")
     main(f"archive --records {tmp_path}/records --output {tmp_path}/archives --load-id 1".split())
     assert len(list(tmp_path.rglob("*.gz"))) == 2
+
+
+def test_a_policy_follows_a_live_file_and_its_table_is_compacted(spark, tmp_path, capsys):
+    # Made-up lines, under the folder of their host.
+    live, table = tmp_path / "hosts/node-1/var/log/a_server.json", f"{tmp_path}/out/logs-search.server-default"
+    live.parent.mkdir(parents=True)
+    policy = [("search.server", "logs", True, f"{tmp_path}/hosts/**/*_server.json")]
+    spark.createDataFrame(policy, f"{schemas.STREAM_POLICY}, glob string").write.parquet(f"{tmp_path}/policy")
+    places = f"--policy {tmp_path}/policy --output {tmp_path}/out --state {tmp_path}/state"
+    for count in (1, 2):
+        live.write_text('{"@timestamp": "2015-05-01T10:00:00Z", "message": "again"}\n' * count)
+        main(f"policy {places} --rotating --host-pattern /hosts/([^/]+)/".split())
+    main(f"compact --table {table} --save {tmp_path}/report".split())
+    assert tuples(spark.read.parquet(f"{tmp_path}/report"), "files_before", "files_after") == [(2, 1)]
+    assert sorted(tuples(EventTable(spark, table).read(), "host", "line_no")) == [("node-1", 1), ("node-1", 2)]
+    main(f"replaced --table {table} --grace-seconds 0".split())
+    assert capsys.readouterr().out.count("event_date=2015-05-01") == 2
+
+
+def test_log_files_are_traced_by_address_and_reviewed(spark, tmp_path, capsys):
+    # Made-up lines.
+    (tmp_path / "a.log").write_text("login failed from 10.0.0.7\nsomething new\n")
+    source = f"--source {tmp_path}/*.log --load-id 1"
+    main(f"index {source} --output {tmp_path}/index".split())
+    main(f"trace 10.0.0.7 --output {tmp_path}/index".split())
+    assert "login failed" in (shown := capsys.readouterr().out) and "of 2 stored lines" in shown
+    spark.createDataFrame([(1, r"login \w+")], "rule_id long, pattern string").write.parquet(f"{tmp_path}/rules")
+    main(f"review {source} --rules {tmp_path}/rules --output {tmp_path}/review --save {tmp_path}/new".split())
+    assert tuples(spark.read.parquet(f"{tmp_path}/new"), "message") == [("something new",)]
+
+
+def test_silence_is_watched(spark, tmp_path):
+    polls = [{"host": "gone"}, {"host": "here", "polled_at": NOON + timedelta(hours=2)}]
+    snapshots(spark, polls).write.parquet(f"{tmp_path}/polls")
+    places = f"--source {tmp_path}/polls --output {tmp_path}/out --state {tmp_path}/state --save {tmp_path}/alerts"
+    main(f"silence {places} --time-field polled_at --timeouts 3600 86400".split())
+    assert tuples(spark.read.parquet(f"{tmp_path}/alerts"), "timeout_seconds", "host") == [(3600, "gone")]
