@@ -21,6 +21,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 _DOCUMENT = ("text_hash", "doc_id")
 # A line is split once it has about this part of the rows of a range.
 _SHARES_PER_RANGE = 16
+_STRIPES_PER_DOCUMENT = 3
 
 
 def drop_repeated_lines(
@@ -111,12 +112,14 @@ def _with_slices(lines: DataFrame, count: int, min_documents: int) -> DataFrame:
     ranges = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stride = max(1, count // (ranges * _SHARES_PER_RANGE * min_documents))
     document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    # The first documents of different stripes are different documents, and a line has only few stripes to gather.
     witnesses = (
         lines.where(F.pmod(F.xxhash64(*lines.columns), stride) == 0)
-        .select("hash", document.alias("witness"))
-        .distinct()
-        .withColumn("number", F.row_number().over(Window.partitionBy("hash").orderBy("witness")))
-        .where(F.col("number") == min_documents)
+        .groupBy("hash", F.pmod(F.xxhash64(*_DOCUMENT), _STRIPES_PER_DOCUMENT * min_documents))
+        .agg(F.min(document).alias("first"))
+        .groupBy("hash")
+        .agg(F.get(F.sort_array(F.collect_list("first")), min_documents - 1).alias("witness"))
+        .where("witness IS NOT NULL")
     )
     own_slice = F.when(document > F.col("witness"), F.xxhash64(*_DOCUMENT))
     return lines.join(broadcast_if_small(witnesses), "hash", "left").select(*lines.columns, own_slice.alias("slice"))
