@@ -5,6 +5,7 @@ import math
 import os
 import re
 import time
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,7 @@ from loglathe.ingest.logs import ServerTextIngest
 from loglathe.ingest.rotating import collect_rotating
 from loglathe.ingest.text_files import TextFileShipping
 from loglathe.parsers.server_text import parse_server_text
+from loglathe.sinks.event_table import EventTable
 from loglathe.sources.byte_ranges import RotatedWhileReading, read_lines, survey
 from loglathe.sources.log_files import LogFiles, ReusedName
 from loglathe.sources.rotation import FollowedFiles, LostFiles, empty_ledger
@@ -167,3 +169,35 @@ def test_a_stream_goes_on_after_a_touch_and_stops_loudly_when_a_name_is_reused(s
     with pytest.raises(ReusedName, match="server.log.1"):
         job.run(spark)
     assert sorted(tuples(job.events(spark), "message")) == [("day one",), ("more",)]
+
+
+def test_a_watching_stream_reads_its_history_only_for_a_file_that_was_modified(spark, logs, job):
+    def batch_of(name):
+        (logs / ".incoming").write_text(f"{name}\n")
+        os.utime(logs / ".incoming", (10**9, 10**9))
+        (logs / ".incoming").rename(logs / name)
+        # The first wait may end with a look at the folder that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+
+    query = job.start(spark, every="100 milliseconds")
+    try:
+        with patch.object(EventTable, "read", side_effect=AssertionError):
+            batch_of("server-a.log")
+            batch_of("server-b.log")
+        append(logs / "server-a.log", "grown\n")
+        with pytest.raises(Exception, match="server-a.log has changed"):
+            batch_of("server-c.log")
+    finally:
+        query.stop()
+    assert job.events(spark).count() == 2
+
+
+def test_a_stopped_run_can_go_on_without_a_file_that_is_lost(spark, tmp_path, logs, job):
+    (logs / "server-a.log").write_text("lost\n")
+    (logs / "server-b.log").write_text("kept\n")
+    with pytest.raises(Crash), crash_before_publishing("text_events"):
+        collect_rotating(spark, job)
+    (logs / "server-a.log").rename(tmp_path / "elsewhere")
+    collect_rotating(spark, job, skip_lost=True)
+    assert tuples(job.events(spark), "message") == [("kept",)]
