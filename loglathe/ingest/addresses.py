@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.functions.geo import ipv4_addresses
-from loglathe.sinks.search import Search, is_among, may_be_among, search
+from loglathe.sinks.compaction import TARGET_BYTES, compact
+from loglathe.sinks.search import Search, few_values, search
 from loglathe.sinks.warehouse import Warehouse
 
 
@@ -29,11 +30,15 @@ class AddressStore:
         pairs = self.lines.read([load_id]).select(F.explode("addresses").alias("address"), "filed_under")
         self.mentions.append(pairs.where("address != filed_under").distinct(), load_id)
 
+    def compact(self, target_bytes: int = TARGET_BYTES) -> None:
+        """Merge the loads so far into files by ranges of addresses, of which a search opens only the few that fit."""
+        for table in self.lines, self.mentions:
+            compact(table, target_bytes)
+
     def search(self, addresses: Sequence[str]) -> Search:
         """One row per `address` and line that names it, however often; the counts are those of the table `lines`."""
         wanted = F.lit(list(addresses)).cast("array<string>")
-        elsewhere = self.mentions.read().where(is_among("address", addresses)).select("filed_under")
-        is_near = may_be_among("filed_under", elsewhere, addresses)
-        found = search(self.lines, is_near & F.arrays_overlap("addresses", wanted))
+        elsewhere = search(self.mentions, F.lit(True), among=addresses).rows.select("filed_under")
+        found = search(self.lines, F.arrays_overlap("addresses", wanted), among=few_values(elsewhere, addresses))
         rows = found.rows.withColumn("address", F.explode(F.array_intersect("addresses", wanted)))
         return replace(found, rows=rows.drop("addresses", "filed_under"))

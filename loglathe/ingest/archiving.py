@@ -14,11 +14,15 @@ from loglathe.operators.retention import retain_by_size
 from loglathe.plans.lineage import materialize
 from loglathe.sinks.archives import ArchiveStore
 from loglathe.sinks.event_table import EventTable
-from loglathe.sinks.search import may_be_among
+from loglathe.sinks.keyed_table import KeyedTable
+from loglathe.storage import LOAD_COLUMN
 
 MB = 2**20
 GB = 2**30
 
+_WARNING = ["host", "sink", "warning"]
+_ARCHIVE = ["host", "sink", "archive"]
+
 
 @dataclass(frozen=True)
 class ArchiveSink:
@@ -91,20 +95,45 @@ STANDARD_SETUP = LoggingSetup(
 
 
 class LogArchives:
-    """Each host's archives, per sink, in the folder `path`."""
+    """Each host's archives, per sink, in the folder `path`.
+
+    A load reads the warnings and the retained files of its own hosts only. Retention bounds the latter, so the work
+    for a load does not grow with the archives that came before it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, setup: LoggingSetup = STANDARD_SETUP):
         self.setup = setup
         self.store = ArchiveStore(spark, path, keys=["host", "sink"])
         self.expiry_lists = EventTable(spark, f"{path}/expired", partition_by=())
-        self._warnings = EventTable(spark, f"{path}/warnings", partition_by=(), search_by=["host"])
+        self._warnings = KeyedTable(spark, f"{path}/warnings", _WARNING, search_by="host")
+        self._retained = KeyedTable(spark, f"{path}/retained", ["host", "file_name"], search_by="host")
 
     def run(self, records: DataFrame, load_id: str) -> None:
-        """Archive a load, then store under its id the list of all files that are now past retention."""
-        self.write(records, load_id)
-        self.expiry_lists.append(self.expired(), load_id)
+        """Archive a load, then store under its id the list of the files that it has pushed past retention.
+
+        A listed file counts as gone: it is never listed again, and takes up none of its host's budget.
+        """
+        if not self._retained.has_load(load_id):
+            self._write(records, load_id)
+            self._expire(load_id)
+
+    def daily_contents(self) -> DataFrame:
+        """How many records the archives hold per host, sink and day, and from when to when."""
+        return (
+            self.store.contents()
+            .groupBy("host", "sink", "day")
+            .agg(
+                F.sum("records").alias("records"),
+                F.min("first_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+            )
+        )
 
-    def write(self, records: DataFrame, load_id: str) -> None:
+    def expired(self) -> DataFrame:
+        """The files that any load has found past retention. They are listed, not deleted."""
+        return self.expiry_lists.read().drop(LOAD_COLUMN)
+
+    def _write(self, records: DataFrame, load_id: str) -> None:
         """Filter by level, route by logger, suppress repeats and write the archives.
 
         Of a repeated warning, the earliest in the first load that has it is kept.
@@ -114,11 +143,11 @@ class LogArchives:
         routed = fan_out(filter_levels(records, self.setup.services), self.setup.services)
         routed = routed.select(*records.columns, "sink").where(sink.isin(list(sinks)))
         limited = sink.isin([name for name, settings in sinks.items() if settings.first_only])
-        warning, identity = F.array(*(F.coalesce(key, F.lit("")) for key in WARNING_KEYS)), ["host", "sink", "warning"]
-        firsts = first_of_each(routed.where(limited).withColumn("warning", warning), identity)
+        warning = F.array(*(F.coalesce(key, F.lit("")) for key in WARNING_KEYS))
+        firsts = first_of_each(routed.where(limited).withColumn("warning", warning), _WARNING)
         if self._warnings.exists():
-            earlier = self._warnings.read().where(may_be_among("host", routed.where(limited).select("host")))
-            firsts = firsts.join(earlier, identity, "left_anti")
+            earlier = self._warnings.read(among=routed.where(limited).select("host"))
+            firsts = firsts.join(earlier, _WARNING, "left_anti")
         firsts = materialize(firsts)
         limits = F.map_from_arrays(F.lit(list(sinks)), F.lit([settings.max_bytes for settings in sinks.values()]))
         self.store.write(
@@ -128,28 +157,30 @@ class LogArchives:
             max_bytes=limits[sink],
             daily=sink.isin([name for name, settings in sinks.items() if settings.daily]),
         )
-        self._warnings.append(firsts.select(*identity), load_id)
-
-    def daily_contents(self) -> DataFrame:
-        """How many records the archives hold per host, sink and day, and from when to when."""
-        return (
-            self.store.contents()
-            .groupBy("host", "sink", "day")
-            .agg(
-                F.sum("records").alias("records"),
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-            )
-        )
-
-    def expired(self) -> DataFrame:
-        """The files of the archives that are past retention. They are listed, not deleted."""
-        keep, files, identity = self.setup.retention, self.store.listing(), ["host", "sink", "archive"]
-        totals = files.groupBy(*identity).agg(F.sum("bytes").alias("bytes"), F.max("modified").alias("modified"))
+        self._warnings.upsert(firsts.select(*_WARNING), load_id)
+
+    def _expire(self, load_id: str) -> None:
+        """The list is stored before the retained files move on, so a retry starts from the same state."""
+        files = self.store.listing([load_id]).withColumn("is_new", F.lit(True))
+        if self._retained.exists():
+            earlier = self._retained.read(among=files.select("host")).withColumn("is_new", F.lit(False))
+            files = files.unionByName(earlier.select(*files.columns))
+        files = materialize(files)
+        judged = materialize(files.join(self._past_retention(files), _ARCHIVE, "left").fillna(False, ["expired"]))
+        listed = judged.where("expired").select("host", "sink", "file_name", "modified", "bytes")
+        self.expiry_lists.append(listed, load_id)
+        keep = self.setup.retention
+        changed = judged.where("is_new != expired").where(F.col("sink").isin([*keep.sized_sinks, *keep.counted_sinks]))
+        self._retained.upsert(changed.drop("is_new"), load_id, remove_if=F.col("expired"))
+
+    def _past_retention(self, files: DataFrame) -> DataFrame:
+        """The archives of `files` that have `expired`."""
+        keep = self.setup.retention
+        totals = files.groupBy(*_ARCHIVE).agg(F.sum("bytes").alias("bytes"), F.max("modified").alias("modified"))
         archives = materialize(totals.withColumn("file_name", F.concat_ws("/", "archive", "sink")))
         sized = retain_by_size(archives.where(F.col("sink").isin(list(keep.sized_sinks))), ["host"], keep.max_bytes)
         # Archives are numbered as they are filled, so one that holds only stragglers still counts as new.
         recency = F.row_number().over(Window.partitionBy("host", "sink").orderBy(F.desc("archive")))
         counted = archives.where(F.col("sink").isin(list(keep.counted_sinks)))
-        flagged = union_all([sized, counted.withColumn("expired", recency > keep.max_files)]).where("expired")
-        return files.join(flagged, identity, "left_semi").select("host", "sink", "file_name", "modified", "bytes")
+        flagged = union_all([sized, counted.withColumn("expired", recency > keep.max_files)])
+        return flagged.where("expired").select(*_ARCHIVE, "expired").distinct()

@@ -12,7 +12,6 @@ from loglathe.plans.lineage import materialize
 from loglathe.session import configured
 from loglathe.sinks.event_table import EventTable
 from loglathe.sinks.keyed_table import KeyedTable
-from loglathe.sinks.search import may_be_among
 from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
 
 
@@ -28,7 +27,7 @@ class ArchiveStore:
         self._log = [*keys, "period"]
         self._files = Location(spark, f"{path}/files")
         self._contents = EventTable(spark, f"{path}/contents", partition_by=())
-        self._totals = KeyedTable(spark, f"{path}/totals", self._log)
+        self._totals = KeyedTable(spark, f"{path}/totals", self._log, search_by="period")
 
     def write(
         self, records: DataFrame, line: Column, load_id: str, max_bytes: Column | int, daily: Column | bool = True
@@ -75,7 +74,7 @@ class ArchiveStore:
         """Per log of this load: the bytes `stored` so far and `added` now, and the `number` of its open archive."""
         logs = sizes.groupBy(*self._log).agg(F.expr("sum(size) AS added"), F.expr("min(limit) AS limit"))
         if self._totals.exists():
-            totals = self._totals.read().where(may_be_among("period", sizes.select("period")))
+            totals = self._totals.read(among=sizes.select("period"))
             logs = logs.join(totals, self._log, "left").fillna(0, ["stored"])
         else:
             logs = logs.withColumn("stored", F.lit(0))
@@ -111,12 +110,12 @@ class ArchiveStore:
         """Every archived `line`, with its load, keys and `archive`."""
         return self._read(self._files.load_ids(), "text", "line string", lineSep="\n")
 
-    def listing(self) -> DataFrame:
+    def listing(self, load_ids: Sequence[str] | None = None) -> DataFrame:
         """One row per file: its `archive`, `file_name`, compressed `bytes`, and its last record's time as `modified`.
 
-        It comes from the table of contents; no folder is listed.
+        It comes from the table of contents, for all loads or the given ones; no folder of archives is listed.
         """
-        files = self.contents().groupBy(*self.keys, "archive", "file_name")
+        files = self._contents.read(load_ids).groupBy(*self.keys, "archive", "file_name")
         return files.agg(F.max("bytes").alias("bytes"), F.max("last_ts").alias("modified"))
 
     def _read(self, load_ids: Sequence[str], file_format: str, columns: str, **options: str) -> DataFrame:

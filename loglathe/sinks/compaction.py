@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.session import configured
-from loglathe.sinks.event_table import EventTable, Rewrite
+from loglathe.sinks.event_table import EventTable, Rewrite, is_rewritten, part_of_file
 from loglathe.sinks.manifest import Part
 from loglathe.storage import listing_settings
 
@@ -35,28 +35,28 @@ class Compaction:
 
     @classmethod
     def begin(cls, table: EventTable, target_bytes: int = TARGET_BYTES, min_parts: int = 2) -> "Compaction":
-        """Merge each partition that has at least `min_parts` parts into files of about `target_bytes`.
+        """Merge the loose parts of each partition that has at least `min_parts` into files of about `target_bytes`.
 
-        Each new file is one task's work, made of whole old ones, so a busy day is spread over many tasks. Events
-        keep their `load`. Other partitions, and loads that are stored from now on, are left as they are.
+        A part is loose while its files are under half that size on average, so a straggler never causes its whole
+        day to be written again. In a searchable table every load is loose, and each new file takes a range of the
+        first field of `search_by`. A new file is one task's work, so a busy day is spread over many tasks. Events
+        keep their `load`. Other parts, and loads that are stored from now on, are left as they are.
         """
-        parts = table.parts()
-        counts = Counter(part.partition for part in parts)
-        chosen = [part for part in parts if counts[part.partition] >= min_parts]
+        chosen = _crowded(_loose(table, _crowded(table.parts(), min_parts), target_bytes), min_parts)
         if not chosen:
             return cls(table, None, {})
-        files = _files(table, chosen)
+        head, files, events = table.manifest.head(), _files(table, chosen), table.read_parts(chosen, "_file")
         before = _totals(files)
-        *firsts, count = accumulate((size // target_bytes + 1 for _, size in before.values()), initial=0)
-        first = F.map_from_arrays(F.lit(list(before)), F.lit(firsts))[F.col("partition")]
-        bytes_before = F.sum("size").over(Window.partitionBy("partition").orderBy("_file")) - F.col("size")
-        targets = files.select("_file", (first + F.floor(bytes_before / target_bytes)).cast("int").alias("_target"))
-        events = table.read_parts(chosen, "_file").join(broadcast_if_small(targets), "_file", "left")
-        merged = events.repartitionById(count, "_target").drop("_file", "_target")
-        return cls(table, table.rewrite(chosen, merged), before)
+        if head.search_by:
+            count = sum(size for _, size in before.values()) // target_bytes + 1
+            # A value that fills more than one new file is cut between the old ones.
+            merged = events.repartitionByRange(count, *head.partition_by, head.search_by[0], "_file")
+        else:
+            merged = _by_whole_files(events, files, before, target_bytes)
+        return cls(table, table.rewrite(chosen, merged.drop("_file")), before)
 
     def commit(self) -> DataFrame:
-        """Switch all readers to the merged files. Returns each merged partition's files and bytes, before and after.
+        """Switch all readers to the merged files. Returns, per partition, their number and bytes before and after.
 
         The old files stay for readers that have begun; see `EventTable.replaced_paths`.
         """
@@ -68,6 +68,31 @@ class Compaction:
         return self.table.spark.createDataFrame(rows, _REPORT)
 
 
+def _crowded(parts: Sequence[Part], min_parts: int) -> list[Part]:
+    counts = Counter(part.partition for part in parts)
+    return [part for part in parts if counts[part.partition] >= min_parts]
+
+
+def _loose(table: EventTable, parts: Sequence[Part], target_bytes: int) -> list[Part]:
+    measured = list(filter(is_rewritten, parts)) if table.manifest.head().search_by else parts
+    if not measured:
+        return list(parts)
+    sizes = _files(table, measured).groupBy(part_of_file("_file")).agg(F.avg("size"))
+    settled = {unquote(path) for path, size in sizes.collect() if 2 * size >= target_bytes}
+    return [part for part in parts if part.path not in settled]
+
+
+def _by_whole_files(
+    events: DataFrame, files: DataFrame, totals: dict[str, tuple[int, int]], target_bytes: int
+) -> DataFrame:
+    """Give each task the events of consecutive old files of one partition, about `target_bytes` of them."""
+    *firsts, count = accumulate((size // target_bytes + 1 for _, size in totals.values()), initial=0)
+    first = F.map_from_arrays(F.lit(list(totals)), F.lit(firsts))[F.col("partition")]
+    bytes_before = F.sum("size").over(Window.partitionBy("partition").orderBy("_file")) - F.col("size")
+    targets = files.select("_file", (first + F.floor(bytes_before / target_bytes)).cast("int").alias("_target"))
+    return events.join(broadcast_if_small(targets), "_file", "left").repartitionById(count, "_target").drop("_target")
+
+
 def _files(table: EventTable, parts: Sequence[Part]) -> DataFrame:
     """`_file`, `size` and `partition` of the files in these parts. None is opened."""
     with configured(table.spark, listing_settings(table.spark), override=False):

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from loglathe.functions.sql import identifier
 from loglathe.session import configured
+from loglathe.sinks.file_ranges import write_ranges
 from loglathe.sinks.manifest import Commit, Manifest, Part
 from loglathe.sinks.widening import widened
 from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location, is_hidden, listing_settings
@@ -151,8 +152,7 @@ class EventTable:
         """The current parts with at least one event that meets `condition`."""
         parts = self.parts()
         files = self.read_parts(parts, "_file").where(condition).select("_file").distinct()
-        found = files.select(F.regexp_extract("_file", _PART_OF_FILE, 1)).distinct()
-        paths = {unquote(path) for path, in found.collect()}
+        paths = {unquote(path) for path, in files.select(part_of_file("_file")).distinct().collect()}
         return [part for part in parts if part.path in paths]
 
     def rewrite(self, parts: Sequence[Part], events: DataFrame) -> Rewrite:
@@ -162,6 +162,8 @@ class EventTable:
         (self.folder / _REWRITES).make_folder()
         with self.folder.staging() as staged:
             write_files(events, staged, head.partition_by, head.search_by)
+            if head.search_by:
+                write_ranges(self.spark, staged, schema, head.search_by[0], len(head.partition_by))
             return Rewrite(schema, self._move_in(staged, f"{_REWRITES}/{_REWRITE_COLUMN}=r{uuid.uuid4().hex}"), parts)
 
     def swap_in(self, rewrite: Rewrite) -> None:
@@ -203,6 +205,11 @@ def is_rewritten(part: Part) -> bool:
     return part.folder.startswith(_REWRITES)
 
 
+def part_of_file(column: str) -> Column:
+    """The path of the part that a file lies in, quoted as in the file's URI."""
+    return F.regexp_extract(column, _PART_OF_FILE, 1)
+
+
 def unseen_in(tables: Sequence[EventTable], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose non-null `keys`, of which the first is a day, are in none of the tables yet.
 

@@ -2,27 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglathe.sinks.event_table import EventTable
-from loglathe.sinks.manifest import Part
+from loglathe.sinks.search import read_among
 from loglathe.storage import LOAD_COLUMN
 
+SNAPSHOT_EVERY = 25
+
 _VERSION = "_version"
+_REMOVED = "_removed"
 
 
 class KeyedTable:
     """An upsert appends the changed rows as a numbered version; a read takes each key's newest.
 
     After `snapshot_every` upserts the current rows replace all versions, so neither reading nor writing gets
-    slower as the table ages. One job at a time may write.
+    slower as the table ages. One job at a time may write. With `search_by`, one of the keys, rows are stored in the
+    order of that key, and those of a few values are read without the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 25):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+        search_by: str | None = None,
+    ):
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self._versions = EventTable(spark, path, partition_by=())
+        self._versions = EventTable(spark, path, partition_by=(), search_by=[search_by] if search_by else ())
 
     def exists(self) -> bool:
         return self._versions.exists()
@@ -30,27 +41,41 @@ class KeyedTable:
     def has_load(self, load_id: str) -> bool:
         return self._versions.has_load(load_id)
 
-    def upsert(self, rows: DataFrame, load_id: str) -> bool:
-        """Insert or replace `rows`, at most one per key. A load that was applied is skipped."""
-        version = F.lit(self._versions.manifest.head().number).cast("bigint")
-        if not self._versions.append(rows.withColumn(_VERSION, version), load_id):
+    def upsert(self, rows: DataFrame, load_id: str, remove_if: Column | None = None) -> bool:
+        """Insert or replace `rows`, at most one per key; a row that meets `remove_if` takes its key out instead.
+
+        A load that was applied is skipped.
+        """
+        head = self._versions.manifest.head()
+        marks = {_VERSION: F.lit(head.number).cast("bigint")} | ({} if remove_if is None else {_REMOVED: remove_if})
+        if not self._versions.append(rows.withColumns(marks), load_id):
             return False
         if len(parts := self._versions.parts()) > self.snapshot_every:
-            self._versions.swap_in(self._versions.rewrite(parts, self._newest(parts)))
+            current = _present(self._newest(self._versions.read_parts(parts)))
+            if head.search_by:
+                current = current.repartitionByRange(*dict.fromkeys([*head.search_by, *self.keys]))
+            self._versions.swap_in(self._versions.rewrite(parts, current))
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest(self._versions.parts()).drop(_VERSION, LOAD_COLUMN)
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of them whose `search_by` is in the one column of `among`."""
+        if among is not None:
+            rows = self._newest(read_among(self._versions, among))
+        elif len(parts := self._versions.parts()) > 1:
+            rows = self._newest(self._versions.read_parts(parts))
+        else:
+            rows = self._versions.read_parts(parts)
+        return _present(rows).drop(_VERSION, _REMOVED, LOAD_COLUMN)
 
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer open, for housekeeping to delete."""
         return self._versions.replaced_paths()
 
-    def _newest(self, parts: Sequence[Part]) -> DataFrame:
-        rows = self._versions.read_parts(parts)
-        if len(parts) <= 1:
-            return rows
+    def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
         newest = rows.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("newest"))
         return newest.select(*self.keys, "newest.*").select(*rows.columns)
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{_REMOVED} IS NOT TRUE") if _REMOVED in rows.columns else rows

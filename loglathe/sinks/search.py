@@ -5,9 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from loglathe.plans.lineage import materialize
-from loglathe.sinks.event_table import EventTable
+from loglathe.sinks.event_table import EventTable, is_rewritten
+from loglathe.sinks.file_ranges import has_ranges, read_ranges
+from loglathe.sinks.manifest import Part
 
 MAX_PUSHED_VALUES = 1000
 
@@ -17,29 +20,41 @@ _VALUES_PER_LIST = 10
 
 @dataclass(frozen=True)
 class Search:
-    """The `rows` that were found, how many the readers had to decode for that, and how many are stored."""
+    """The `rows` that were found, how many were decoded for that and are stored, and how many files were opened."""
 
     rows: DataFrame
     rows_read: int
     rows_stored: int
+    files_opened: int
 
     @property
     def share_read(self) -> float:
         return self.rows_read / max(1, self.rows_stored)
 
 
-def search(table: EventTable, condition: Column) -> Search:
+def search(table: EventTable, condition: Column, among: Sequence | None = None) -> Search:
     """Fetch the events that meet `condition`, such as `is_among("clientip", ...)`, and measure what that took.
 
-    Parquet's statistics, Bloom filters and page indexes only ever rule data out, so no match is lost.
+    With `among`, the first field of `search_by` must also have one of those values, and compacted files whose range
+    has none are not even opened. Ranges, Bloom filters and page indexes only ever rule data out, so no match is lost.
     """
-    stored = table.read()
-    wanted = stored.where(condition)
+    stored, is_wanted, rows_ruled_out = _narrowed(table, among)
+    wanted = stored.where(is_wanted & condition)
     found = materialize(wanted)
     # A scan counts the rows that it could not skip, before the condition itself is applied to them.
     scans = wanted._jdf.queryExecution().executedPlan().collectLeaves()
     decoded = sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
-    return Search(found, decoded, stored.count())
+    return Search(found, decoded, stored.count() + rows_ruled_out, len(stored.inputFiles()))
+
+
+def read_among(table: EventTable, values: DataFrame) -> DataFrame:
+    """The events whose first field of `search_by` is in the one column of `values`, which may have any size."""
+    listed = few_values(values)
+    stored, is_wanted, _ = _narrowed(table, listed)
+    if listed is not None:
+        return stored.where(is_wanted)
+    field = table.manifest.head().search_by[0]
+    return stored.join(values.distinct().toDF("_wanted"), F.col(field) == F.col("_wanted"), "left_semi")
 
 
 def is_among(field: str, values: Sequence) -> Column:
@@ -49,10 +64,33 @@ def is_among(field: str, values: Sequence) -> Column:
     return is_among(field, values[::2]) | is_among(field, values[1::2])
 
 
-def may_be_among(field: str, values: DataFrame, others: Sequence = ()) -> Column:
-    """A condition that scans can skip by, and that holds wherever `field` is in the one column of `values` or `others`.
-
-    More than `MAX_PUSHED_VALUES` would skip little, and give a condition that always holds.
-    """
+def few_values(values: DataFrame, others: Sequence = ()) -> list | None:
+    """The distinct values of one column, and `others`; or None for over `MAX_PUSHED_VALUES`, which would skip little."""
     listed = [value for value, in values.distinct().take(MAX_PUSHED_VALUES + 1)]
-    return F.lit(True) if len(listed) > MAX_PUSHED_VALUES else is_among(field, [*listed, *others])
+    return None if len(listed) > MAX_PUSHED_VALUES else [*listed, *others]
+
+
+def _narrowed(table: EventTable, values: Sequence | None) -> tuple[DataFrame, Column, int]:
+    """The files that may hold one of `values`, the test for those, and the number of rows in all other files."""
+    if values is None:
+        return table.read(), F.lit(True), 0
+    if not (fields := table.manifest.head().search_by):
+        raise ValueError(f"{table.folder.path} was created without search_by")
+    parts, rows_ruled_out = table.parts(), 0
+    rewrites = {part.folder for part in parts if is_rewritten(part)}
+    if described := {folder: table.folder / folder for folder in rewrites if has_ranges(table.folder / folder)}:
+        kind = table.read_parts([]).select(fields[0]).schema[0].dataType
+        wanted = F.lit(list(values)).cast(ArrayType(kind))
+        may_hold = F.exists(wanted, lambda value: value.between(F.col("least"), F.col("greatest")))
+        verdicts = (
+            read_ranges(table.spark, list(described.values()), kind)
+            .groupBy("folder_name", "partition")
+            .agg(F.collect_list(F.when(may_hold, F.col("name"))), F.sum(F.when(may_hold, 0).otherwise(F.col("rows"))))
+        )
+        live = {(part.folder.rpartition("/")[2], part.partition): part for part in parts}
+        parts = [part for part in parts if part.folder not in described]
+        for folder_name, partition, names, rows in verdicts.collect():
+            if part := live.get((folder_name, partition)):
+                parts += [Part(part.path, name) for name in names]
+                rows_ruled_out += rows
+    return table.read_parts(parts), is_among(fields[0], values), rows_ruled_out

@@ -2,6 +2,7 @@ import gzip
 import json
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from loglathe.parsers.app import parse_app
 from loglathe.parsers.server_text import parse_server_text
 from loglathe.sinks.archives import ArchiveStore
 from tests.brute_force import rolled_archives
+from tests.crashes import Crash, crash_before_publishing
 from tests.rows import NOON, lines, log_records
 from tests.support import bag, tuples
 
@@ -154,7 +156,35 @@ def test_archives_go_on_across_loads(spark, tmp_path):
     )
     for load in range(6):
         warning = {"logger": DEPRECATION_LOGGER, "log_level": "warn", "message": "old"}
-        archives.write(log_records(spark, [warning, {}, {}]), str(load))
+        archives.run(log_records(spark, [warning, {}, {}]), str(load))
     held = dict(tuples(archives.store.contents().groupBy(F.concat("sink", "archive")).sum("records")))
     assert held == {"deprecation000001": 1, **{f"server_json00000{number}": 3 for number in (1, 2, 3, 4)}}
     assert bag(archives.expired(), "sink", "contains(file_name, 'archive=000001')") == {("server_json", True): 2}
+
+
+def test_each_load_expires_what_a_look_at_the_remaining_files_would_and_judges_no_others(spark, tmp_path, monkeypatch):
+    sinks = {"server_json": ArchiveSink(json_line, 10**6, daily=True)}
+    setup = LoggingSetup(STANDARD_SETUP.services, sinks, Retention(list(sinks), 400))
+    archives = LogArchives(spark, str(tmp_path), setup)
+    judged, past_retention = [], archives._past_retention
+
+    def counted(files):
+        judged.append(files.count())
+        return past_retention(files)
+
+    monkeypatch.setattr(archives, "_past_retention", counted)
+    for day in range(5):
+        hosts = ["busy", "busy"] if day else ["busy", "quiet"]
+        records = log_records(spark, [{"host": host, "ts": NOON + timedelta(days=day)} for host in hosts])
+        if day == 3:
+            with pytest.raises(Crash), crash_before_publishing("retained"):
+                archives.run(records, str(day))
+        archives.run(records, str(day))
+        left = sorted(tmp_path.glob("files/*/host=busy/*/*/*.gz"), reverse=True)
+        over_budget = [file for at, file in enumerate(left) if sum(f.stat().st_size for f in left[: at + 1]) > 400]
+        listed = tuples(archives.expiry_lists.read([str(day)]), "file_name")
+        assert [Path(name.removeprefix("file:")) for name, in listed] == over_budget
+        assert judged[-1] == len(left) + hosts.count("quiet")
+        for file in over_budget:
+            file.unlink()
+    assert archives.expired().count() == 5 - len(list(tmp_path.glob("files/*/host=busy/*/*/*.gz"))) >= 2

@@ -1,5 +1,6 @@
 """Manifests, compaction, growing schemas and searches that skip data."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
@@ -12,8 +13,9 @@ from pyspark.sql.types import StructType
 from loglathe.ingest.addresses import AddressStore
 from loglathe.sinks.compaction import Compaction, compact
 from loglathe.sinks.event_table import EventTable
+from loglathe.sinks.keyed_table import KeyedTable
 from loglathe.sinks.manifest import SNAPSHOT_EVERY, Conflict, Part
-from loglathe.sinks.search import is_among, search
+from loglathe.sinks.search import MAX_PUSHED_VALUES, is_among, read_among, search
 from loglathe.sinks.warehouse import Warehouse
 from loglathe.sinks.widening import IncompatibleField
 from loglathe.storage import Location
@@ -67,6 +69,16 @@ def test_a_stopped_or_overtaken_compaction_changes_nothing_and_a_large_day_gets_
     assert compact(table).count() == 0
 
 
+def test_stragglers_are_merged_without_writing_their_day_again(spark, tmp_path):
+    table = filled(spark, tmp_path, [1] * 4)
+    target = max(size for size, in tuples(compact(table), "bytes_after")) * 3 // 2
+    settled = set(table.read().inputFiles())
+    for load, merged_files in (4, []), (5, [(2,)]):
+        table.append(events(spark, load, 1).where("id % 10000 = 1"), str(load))
+        assert tuples(compact(table, target), "files_before") == merged_files
+    assert settled < set(table.read().inputFiles()) and table.read().count() == 802
+
+
 def test_a_load_that_stops_before_its_commit_is_unseen_and_then_stored_once(spark, tmp_path):
     table = filled(spark, tmp_path, [1])
     with pytest.raises(Crash), crash_before_committing():
@@ -134,6 +146,34 @@ def test_a_search_reads_a_small_share_also_after_compaction(spark, tmp_path):
     assert bag(found.rows, "client") == {(client,): 40 for client in clients} and 0.005 <= found.share_read < 0.1
 
 
+def test_a_lookup_opens_only_the_compacted_files_whose_range_fits(spark, tmp_path):
+    table = EventTable(spark, f"{tmp_path}/a+b c", partition_by=["site"], search_by=["client.number"])
+    client = "named_struct('number', int(if(id % 3 = 0, 500, nullif(id * 7 % 1000, 1)))) AS client"
+    rows = spark.range(24_000, numPartitions=6).selectExpr("sha(string(id)) AS text", client, "'x+y/é z' AS site")
+    for load in "12":
+        table.append(rows.withColumn("text", F.sha(F.concat("text", F.lit(load)))), load)
+    compact(table, target_bytes=table.folder.size() // 12)
+    compacted = len(table.read().inputFiles())
+    table.append(rows.limit(1).withColumn("client", F.expr("named_struct('number', 42L)")), "wider")
+    for values, most_files in ([42], 2), ([500], 4), ([999, 0, -1, None], 3), ([], 1):
+        found = search(table, F.lit(True), among=values)
+        assert bag(found.rows) == bag(table.read().where(F.col("client.number").isin(values)))
+        assert found.files_opened <= most_files < compacted / 2 and found.rows_stored == 48_001
+    many = spark.range(2 * MAX_PUSHED_VALUES).selectExpr("2 * id")
+    assert read_among(table, many).count() == table.read().where("client.number % 2 = 0").count()
+
+
+def test_a_keyed_table_with_removals_equals_a_dictionary_and_forgets_removed_keys(spark, tmp_path):
+    table, draw, expected = KeyedTable(spark, str(tmp_path), ["key"], 2, search_by="key"), random.Random(1), {}
+    for load in range(5):
+        changes = {key: draw.choice([None, load, load]) for key in draw.sample(range(20), 9)}
+        table.upsert(spark.createDataFrame(changes.items(), "key long, value int"), str(load), F.isnull("value"))
+        expected = {key: value for key, value in (expected | changes).items() if value is not None}
+        assert sorted(tuples(table.read())) == sorted(expected.items())
+        assert dict(tuples(table.read(among=spark.range(8)))) == {key: expected[key] for key in expected if key < 8}
+    assert EventTable(spark, str(tmp_path)).read().count() == len(expected)
+
+
 def test_a_line_is_found_by_each_address_that_it_names(spark, tmp_path):
     texts = ["1.2.3.4 then 5.6.7.8... and 5.6.7.8", "v5.6.7.8:80", "5.6.7.8.9 .5.6.7.8 05.6.7.8 5.6.7.80"]
     texts += [None, "256.1.1.1"]
@@ -142,3 +182,7 @@ def test_a_line_is_found_by_each_address_that_it_names(spark, tmp_path):
     assert bag(store.search(["5.6.7.8", "256.1.1.1"]).rows, "line_no") == {(1,): 1, (2,): 1}
     assert bag(store.search(["1.2.3.4", "5.6.7.8"]).rows, "line_no") == {(1,): 2, (2,): 1}
     assert store.search([]).rows.count() == 0 and store.lines.read().count() == len(texts)
+    store.add(lines(spark, texts), "2")
+    store.compact()
+    found = store.search(["5.6.7.8"])
+    assert bag(found.rows, "line_no") == {(1,): 2, (2,): 2} and found.files_opened == 1
