@@ -8,8 +8,9 @@ The plain products of a tall matrix have a single cell or a single column of the
 a square grid, on which each has a cell, and thereby a task, to itself.
 """
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
@@ -25,6 +26,7 @@ from pyspark.sql.types import IntegralType, StructType
 from loglathe.functions.sql import identifier
 from loglathe.llm.corpus import unused_name, with_fields, working_tables
 from loglathe.plans.lineage import cached, materialize
+from loglathe.storage import Location
 
 BLOCK_ROWS = 8192
 
@@ -57,6 +59,18 @@ class Whitening:
         """Each component's share of the variance in all directions."""
         return self.variances / np.trace(self.moments.covariance)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, without rounding, so that later vectors land in the same space."""
+        Location(spark, path).write_text(json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        saved = json.loads(Location(spark, path).read_text())
+        count, sums, mean, covariance = (saved["moments"][name] for name in ("count", "sums", "mean", "covariance"))
+        width, variances = len(sums), np.array(saved["variances"])
+        moments = Moments(count, tuple(sums), np.array(mean), np.reshape(covariance, (width, width)))
+        return cls(moments, np.reshape(saved["components"], (width, len(variances))), variances)
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has entries, all of them finite numbers."""

@@ -1,8 +1,10 @@
+from dataclasses import asdict
+
 import numpy as np
 import pytest
 
 from loglathe.llm import whitening
-from loglathe.llm.whitening import audit_whitening, fit_whitening, whiten
+from loglathe.llm.whitening import Whitening, audit_whitening, fit_whitening, whiten
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, records, tuples
 
@@ -32,7 +34,7 @@ def test_integers_far_from_the_origin_equal_a_local_decomposition(spark):
     assert {(row["n"], row["count"], 0 < row["identity_error"] < 1e-9) for row in found} == {(300, "mine", True)}
 
 
-def test_every_block_has_a_task_to_itself_and_odd_rows_stay(spark, monkeypatch):
+def test_every_block_has_a_task_to_itself_and_odd_rows_stay(spark, monkeypatch, tmp_path):
     vectors = np.random.default_rng(2).normal(size=(400, 3)) * [5, 1, 0.1]
     rows = [*enumerate(vectors.tolist()), *((None, vector) for vector in ODD_VECTORS), (0, vectors[0].tolist())]
     df = spark.createDataFrame(rows, "vec_id long, `a.b` array<double>")
@@ -44,7 +46,11 @@ def test_every_block_has_a_task_to_itself_and_odd_rows_stay(spark, monkeypatch):
         return cells(product)
 
     monkeypatch.setattr(whitening, "_cells", counted)
-    result = whiten(df, fit_whitening(df, "a.b", block_rows=30), "a.b", block_rows=30)
+    model = fit_whitening(df, "a.b", block_rows=30)
+    model.save(spark, f"{tmp_path}/model.json")
+    restored = Whitening.load(spark, f"{tmp_path}/model.json")
+    np.testing.assert_equal(asdict(restored), asdict(model))
+    result = whiten(df, restored, "a.b", block_rows=30)
     assert [(len(load), max(load.values())) for load in loads] == [(16, 1), (16, 1)]
     assert result.columns == df.columns
     assert bag(result.where("vec_id IS NULL"), "whitened", "row") == {(None, 7): len(ODD_VECTORS)}
@@ -61,7 +67,8 @@ def test_directions_without_variance_are_left_out_and_ties_are_whitened(spark):
 
 
 @pytest.mark.parametrize("vectors", [[], [None], [[1.0, 2.0]] * 3])
-def test_fewer_than_two_distinct_vectors_give_no_components(spark, vectors):
+def test_fewer_than_two_distinct_vectors_give_no_components(spark, tmp_path, vectors):
     df = spark.createDataFrame(enumerate(vectors), "vec_id long, embedding array<float>")
     assert audit_whitening(df).count() == 0
-    assert tuples(whiten(df, fit_whitening(df)), "whitened") == [(None,)] * len(vectors)
+    fit_whitening(df).save(spark, f"{tmp_path}/model.json")
+    assert tuples(whiten(df, Whitening.load(spark, f"{tmp_path}/model.json")), "whitened") == [(None,)] * len(vectors)
