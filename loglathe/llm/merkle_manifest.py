@@ -161,6 +161,33 @@ class MerkleManifest:
         listed = self._read("entries").select(F.col("digest").alias(name)).distinct()
         return docs.join(listed, self.layout.leaf() == F.col(name), "left_anti")
 
+    def changes_since(self, earlier: "MerkleManifest") -> DataFrame:
+        """Per `doc_id` whose rows differ between two releases: `n_added`, `n_removed` and the kind of `change`.
+
+        That is `added`, `removed`, or `changed` if the id has both. Repeated rows count each, and all null ids count
+        as one. No text is read, and the entries of shards that have kept their subroot are not shuffled.
+        """
+        if list(self.layout.fields) != list(earlier.layout.fields):
+            raise ValueError("the leaves of the two manifests cover different fields")
+        gained, lost = self._entries_outside(earlier), earlier._entries_outside(self)
+        kind = "CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'changed' END"
+        return (
+            gained.withColumn("copies", F.lit(1))
+            .union(lost.withColumn("copies", F.lit(-1)))
+            .groupBy("doc_id", "digest")
+            .agg(F.sum("copies").alias("net"))
+            .where("net != 0")
+            .groupBy("doc_id")
+            .agg(F.expr("sum(greatest(net, 0)) AS n_added"), F.expr("sum(greatest(-net, 0)) AS n_removed"))
+            .withColumn("change", F.expr(kind))
+        )
+
+    def _entries_outside(self, other: "MerkleManifest") -> DataFrame:
+        """`doc_id` and `digest` in the shards whose subroot `other` lacks."""
+        own, known = (each._read("branches").where("tile = 0").select("tree", "subroot") for each in (self, other))
+        differing = broadcast_if_small(own.join(known, "subroot", "left_anti").select("tree"))
+        return self._read("entries").join(differing, "tree", "left_semi").select("doc_id", "digest")
+
     @property
     def _location(self) -> Location:
         return Location(self.spark, self.folder) / "manifest"
@@ -176,6 +203,23 @@ class MerkleManifest:
         return _tiles(entries, self.layout, *carried).join(self._read("branches"), _TILE)
 
 
+def is_proven(proof: Column, root: str | None, layout: TreeLayout = TreeLayout()) -> Column:
+    """Whether a `proof` of `MerkleManifest.proofs` leads from the row's own fields to the published `root`.
+
+    So whoever gets part of a corpus with its proofs can check it without the manifest, in one pass with no shuffle.
+    A proof that is null, malformed or another document's gives false, and so does a root of None.
+    """
+
+    def parent(node: Column, level: Column) -> Column:
+        count = F.array_size(level.siblings)
+        are_digests = F.forall(level.siblings, lambda sibling: sibling.rlike(r"\A[0-9a-f]{64}\z"))
+        children = F.array_insert(level.siblings, level.slot + 1, node)
+        is_sound = level.slot.between(0, count) & (count < layout.arity) & are_digests & node.isNotNull()
+        return F.when(is_sound, F.sha2(F.array_join(children, ""), 256))
+
+    return F.coalesce(F.aggregate(proof, layout.leaf(), parent) == F.lit(root), F.lit(False))
+
+
 def _placed(leaves: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The leaves with the number `tree` and the `width` of their shard and their `index` in it; and the shards."""
     ordered = _numbered(leaves, "position", ["shard", F.col("doc_id").asc_nulls_last(), "digest"], store)

@@ -1,8 +1,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from loglathe.llm.merkle_manifest import MerkleManifest, TreeLayout
+from loglathe.llm.merkle_manifest import MerkleManifest, TreeLayout, is_proven
 from loglathe.llm.midstates import Parent
 from tests.llm.corpus import ODD_ROWS, prose, with_clashing_columns
 from tests.llm.hash_trees import digest, entries_of, leaf_of, verdicts_of
@@ -47,6 +48,34 @@ def test_a_lone_leaf_is_the_root_and_missing_and_added_rows_are_found(spark, tmp
         manifest.write(others)
 
 
+def test_a_proof_alone_shows_that_a_row_belongs_to_the_root(spark):
+    root, entries = entries_of(sharded_rows())
+    cases = [(*altered(row), proof, altered(row) == row) for row, _, proof in entries]
+    row, _, ((slot, siblings), *above) = entries[100]
+    # Made-up forgeries.
+    levels = [(-1, siblings), (99, siblings), (None, siblings), (slot, None), (slot, (*siblings, None)), None]
+    forged = [None, [], above, entries[101][2], *([level, *above] for level in levels)]
+    cases += [(*row, proof, False) for proof in forged]
+    schema = f"{SCHEMA}, proof array<struct<slot: int, siblings: array<string>>>, expected boolean"
+    docs = with_clashing_columns(spark.createDataFrame(cases, schema))
+    found = docs.select("expected", is_proven(F.col("proof"), root), is_proven(F.col("proof"), None))
+    assert set(bag(found)) == {(True, True, False), (False, False, False)}
+
+
+def test_changes_between_releases_equal_a_comparison_of_their_rows(spark, tmp_path):
+    old = sharded_rows()
+    new = [altered(row) if row[2] == "f" else row for row in old if row[2] != "d"]
+    new += [old[0], (None, None, None, None, None), (5000, "web", "new", 0, "")]
+    releases = [MerkleManifest(spark, f"{tmp_path}/{name}") for name in ("old", "new")]
+    for manifest, rows in zip(releases, (old, new)):
+        manifest.write(spark.createDataFrame(rows, SCHEMA))
+    added = Counter(row[0] for row in (Counter(new) - Counter(old)).elements())
+    removed = Counter(row[0] for row in (Counter(old) - Counter(new)).elements())
+    kinds = dict.fromkeys(added, "added") | dict.fromkeys(removed, "removed") | dict.fromkeys(added & removed, "changed")
+    expected = Counter((doc_id, added[doc_id], removed[doc_id], kind) for doc_id, kind in kinds.items())
+    assert bag(releases[1].changes_since(releases[0])) == expected and len(set(kinds.values())) == 3
+
+
 def test_folding_does_not_read_the_left_siblings_again():
     children = [digest([letter]) for letter in "abcde"]
     parent = Parent(children)
@@ -57,3 +86,4 @@ def test_folding_does_not_read_the_left_siblings_again():
 def test_empty_table(spark, tmp_path):
     empty, manifest = spark.createDataFrame([], SCHEMA), MerkleManifest(spark, str(tmp_path))
     assert manifest.write(empty) is None and manifest.verify(empty).count() == 0
+    assert manifest.changes_since(manifest).count() == 0
