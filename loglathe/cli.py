@@ -25,7 +25,7 @@ from loglathe.ingest.logs import (
 from loglathe.ingest.metrics import MetricIngest
 from loglathe.ingest.policy_files import FileCollection
 from loglathe.ingest.review import MessageReview
-from loglathe.ingest.rotating import collect_rotating
+from loglathe.ingest.rotating import collect_rotating, collection_status
 from loglathe.ingest.schemaless import SchemalessIngest
 from loglathe.ingest.text_files import TextFileShipping
 from loglathe.operators.filters import Match, TimeRange
@@ -69,11 +69,16 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new log files into tables."""
     job = _job(INGEST_JOBS[args.kind], args)
     if args.rotating:
-        collect_rotating(spark, job, args.idle_seconds, args.skip_lost)
+        collect_rotating(spark, job, args.idle_seconds, args.skip_lost, archive_folders=args.archive_folders)
     else:
         job.run(spark, args.every)
 
 
+def status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the files of an `ingest --rotating` that are waiting, unreadable, or gone with lines uncollected."""
+    _deliver(collection_status(spark, args.state).where("state NOT IN ('collected', 'gone')"), args)
+
+
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recover the dead letters of an access log ingest that fit a looser line shape."""
     _job(AccessLogIngest, args).replay(spark)
@@ -192,6 +197,11 @@ def build_parser() -> argparse.ArgumentParser:
         _add_mode_options(options)
         options.add_argument("--idle-seconds", type=float, default=IDLE_SECONDS, help="when a file's last event ends")
         options.add_argument("--skip-lost", action="store_true", help="finish a stopped run without its missing files")
+        options.add_argument("--archive-folders", help="a regular expression for subfolders that files rotate into")
+
+    options = add(status)
+    _add_required(options, "--state")
+    _add_result_options(options)
 
     _add_job_options(add(replay), AccessLogIngest)
     _add_required(add(recover), "--output")

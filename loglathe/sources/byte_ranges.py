@@ -31,6 +31,11 @@ def codec_of(path: str) -> str | None:
     return CODECS.get(path.rpartition(".")[2].lower())
 
 
+def exists(path: str) -> bool:
+    system, name = _resolved(path)
+    return system.get_file_info(name).is_file
+
+
 def size_of(path: str) -> int:
     """The bytes that a file has now; none if it is gone."""
     system, name = _resolved(path)

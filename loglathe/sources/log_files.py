@@ -87,9 +87,9 @@ class LogFiles(Source):
 
         return records
 
-    def host(self) -> Column:
-        """The host that the column `path` names."""
-        return F.regexp_extract(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), self.host_pattern, 1)
+    def host(self, path: Column | str = "path") -> Column:
+        """The host that `path` names."""
+        return F.regexp_extract(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), self.host_pattern, 1)
 
     def stamped(self, lines: DataFrame) -> DataFrame:
         """Numbered lines, with `dataset`, in the columns of `record_schema`."""

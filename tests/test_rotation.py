@@ -3,17 +3,20 @@
 import gzip
 import math
 import os
+import random
 import re
 import time
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loglathe.cli import main
 from loglathe.ingest.access import AccessLogIngest
 from loglathe.ingest.logs import ServerTextIngest
-from loglathe.ingest.rotating import collect_rotating
+from loglathe.ingest.rotating import collect_rotating, collection_status
 from loglathe.ingest.text_files import TextFileShipping
 from loglathe.parsers.server_text import parse_server_text
 from loglathe.sinks.event_table import EventTable
@@ -82,6 +85,78 @@ def test_a_lost_mount_a_touch_and_a_dated_rename_repeat_nothing(spark, tmp_path,
     assert collected(spark, job, "log_offset") == [("-2015-05-01.log", 2, "last words", 4)]
 
 
+def test_damaged_archives_hold_up_no_other_file_and_are_taken_once_they_are_whole(spark, tmp_path, logs, job, capsys):
+    def states():
+        return dict(tuples(collection_status(spark, job.state), "substring_index(path, 'server', -1)", "state"))
+
+    early, late = ("".join(f"{name} {number}\n" for number in range(30_000)) for name in ("early", "late"))
+    (logs / "server.log").write_text(early)
+    (logs / "server-other.log").write_text("whole\nhal")
+    assert len(collected(spark, job)) == 30_001 and states() == {".log": "collected", "-other.log": "waiting"}
+    archives = {".log.1.gz": gzip.compress((early + late).encode()), ".log.2.gz": gzip.compress(b"old\n")}
+    for name, content in archives.items():
+        (logs / f"server{name}").write_bytes(content[:-12])
+    (logs / "server.log").write_text("fresh\n")
+    (logs / "server-other.log").rename(tmp_path / "elsewhere")
+    assert collected(spark, job) == [(".log", 1, "fresh")]
+    assert states() == {".log": "collected", "-other.log": "lost", **dict.fromkeys(archives, "unreadable")}
+    main(["status", "--state", job.state])
+    assert capsys.readouterr().out.count("unreadable") == 2
+    for name, content in archives.items():
+        (logs / f"server{name}").write_bytes(content)
+    rest = [(".log.1.gz", 30_001 + number, f"late {number}") for number in range(30_000)]
+    assert collected(spark, job) == [*rest, (".log.2.gz", 1, "old")] and "unreadable" not in states().values()
+
+
+def test_a_name_that_ends_in_a_date_is_an_archive_only_beside_its_live_file(spark, logs):
+    for name, text in {"a.log": "", "a.log-20150501": "one\nlast", "b.log-20150501": "two\nhal"}.items():
+        (logs / name).write_text(text)
+    followed = FollowedFiles(LogFiles(f"{logs.parent}/*/*"))
+    lines = followed.lines(followed.next_ledger(empty_ledger(spark), "run"))
+    assert sorted(tuples(lines, "message")) == [("last",), ("one",), ("two",)]
+
+
+def rotate(live, style, count):
+    """Set the live file aside for the `count`th time, in one of the ways that loggers and rotation tools have."""
+    name, packed = style
+    if name == "numbered":
+        for number in range(count - 1, 0, -1):
+            live.with_name(f"server.log.{number}{packed}").rename(live.with_name(f"server.log.{number + 1}{packed}"))
+        name = "server.log.1"
+    archive = live.parent / f"{name.format(count)}{packed}"
+    archive.parent.mkdir(exist_ok=True)
+    archive.write_bytes(gzip.compress(live.read_bytes()) if packed else live.read_bytes())
+    live.write_text("")
+
+
+def test_hosts_that_write_and_rotate_at_random_have_each_line_stored_once(spark, tmp_path):
+    names = "numbered", "server-2015-05-01-{}.log", "server.log-201505{:02d}", "old/server.log.2015-05-{:02d}"
+    styles = [(name, packed) for name in names for packed in ("", ".gz")]
+    job = TextFileShipping(f"{tmp_path}/web*/{{server*,old/server*}}", f"{tmp_path}/output", f"{tmp_path}/state")
+    draw, files = random.Random(1), {f"web{number}": [""] for number in range(240)}
+    for _ in range(5):
+        for number, (host, texts) in enumerate(files.items()):
+            live = tmp_path / host / "server.log"
+            live.parent.mkdir(exist_ok=True)
+            for _ in range(draw.randrange(5)):
+                if texts[-1] and draw.random() < 0.35:
+                    rotate(live, styles[number % len(styles)], len(texts))
+                    texts.append("")
+                else:
+                    piece = draw.choice(["same\n", "same\n", "half", f"{draw.random()}\n"])
+                    texts[-1] += piece
+                    append(live, piece)
+        collect_rotating(spark, job, archive_folders="old")
+    expected = Counter(
+        (host, line_no, line)
+        for host, (*finished, live) in files.items()
+        for text in (*finished, live.rpartition("\n")[0])
+        for line_no, line in enumerate(text.splitlines(), start=1)
+    )
+    stored = bag(job.events(spark), "host", "line_no", "message")
+    assert (stored - expected, expected - stored) == ({}, {})
+
+
 def test_old_bytes_are_not_read_again(spark, logs, job):
     old = "".join(f"line {number}\n" for number in range(5000))
     (logs / "server.log").write_text(old)
