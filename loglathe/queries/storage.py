@@ -11,11 +11,14 @@ from loglathe.ingest.loads import DailyTraffic, append_hits, loads_by_arrival
 from loglathe.operators.buckets import count, sum_of
 from loglathe.operators.combine import union_all
 from loglathe.plans.lineage import scratch_folder
+from loglathe.sinks.compaction import compact
+from loglathe.sinks.search import search
 from loglathe.sinks.warehouse import Warehouse
 from loglathe.sources.generator import generate
 from loglathe.sources.tables import read_table
 
 LOAD_TEST_COPIES = 10
+FAILING_CLIENTS = 10
 # The UTC days on which a new load of hits begins.
 APPEND_DAYS = (date(2015, 5, 16),)
 ROLLUP_DAYS = (date(2015, 5, 11), date(2015, 5, 21))
@@ -43,6 +46,18 @@ def event_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failing_client_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit of the ten clients with the most failed requests, looked up in a table compacted by client."""
+    table = _new_warehouse(spark).table("hits", partition_by=(), search_by=["clientip"])
+    for number, load in loads_by_arrival(read_table(spark, data_dir, "web_hits"), APPEND_DAYS):
+        table.append(load, str(number))
+    compact(table)
+    failures = table.read().where("response >= 400 AND clientip IS NOT NULL").groupBy("clientip").count()
+    clients = [row.clientip for row in failures.orderBy(F.desc("count"), "clientip").take(FAILING_CLIENTS)]
+    found = search(table, F.lit(True), among=clients)
+    return found.rows.select("clientip", "hit_id", "ts", "request", "response", "bytes")
+
+
 def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily traffic summary after three loads, late hits included."""
     summary = DailyTraffic(spark, scratch_folder(spark, "daily-traffic"))
