@@ -71,7 +71,8 @@ def test_changes_between_releases_equal_a_comparison_of_their_rows(spark, tmp_pa
         manifest.write(spark.createDataFrame(rows, SCHEMA))
     added = Counter(row[0] for row in (Counter(new) - Counter(old)).elements())
     removed = Counter(row[0] for row in (Counter(old) - Counter(new)).elements())
-    kinds = dict.fromkeys(added, "added") | dict.fromkeys(removed, "removed") | dict.fromkeys(added & removed, "changed")
+    kinds = dict.fromkeys(added, "added") | dict.fromkeys(removed, "removed")
+    kinds |= dict.fromkeys(added & removed, "changed")
     expected = Counter((doc_id, added[doc_id], removed[doc_id], kind) for doc_id, kind in kinds.items())
     assert bag(releases[1].changes_since(releases[0])) == expected and len(set(kinds.values())) == 3
 
