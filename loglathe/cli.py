@@ -69,7 +69,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new log files into tables."""
     job = _job(INGEST_JOBS[args.kind], args)
     if args.rotating:
-        collect_rotating(spark, job, args.idle_seconds, args.skip_lost, archive_folders=args.archive_folders)
+        collect_rotating(spark, job, **_following(args))
     else:
         job.run(spark, args.every)
 
@@ -93,7 +93,7 @@ def policy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse and store the raw log files of every dataset that a policy with globs enables."""
     collection = FileCollection(args.output, args.state, args.namespace, host_pattern=args.host_pattern)
     if args.rotating:
-        collection.follow(spark.read.parquet(args.policy))
+        collection.follow(spark.read.parquet(args.policy), **_following(args))
     else:
         collection.run(spark.read.parquet(args.policy), args.every)
 
@@ -195,9 +195,6 @@ def build_parser() -> argparse.ArgumentParser:
         options = families.add_parser(family, **_described(job_type))
         _add_job_options(options, job_type)
         _add_mode_options(options)
-        options.add_argument("--idle-seconds", type=float, default=IDLE_SECONDS, help="when a file's last event ends")
-        options.add_argument("--skip-lost", action="store_true", help="finish a stopped run without its missing files")
-        options.add_argument("--archive-folders", help="a regular expression for subfolders that files rotate into")
 
     options = add(status)
     _add_required(options, "--state")
@@ -313,6 +310,13 @@ def _add_mode_options(options: argparse.ArgumentParser) -> None:
     modes = options.add_mutually_exclusive_group()
     _add_trigger_option(modes)
     modes.add_argument("--rotating", action="store_true", help="follow raw log files that grow and are renamed")
+    options.add_argument("--idle-seconds", type=float, default=IDLE_SECONDS, help="when a file's last event ends")
+    options.add_argument("--skip-lost", action="store_true", help="finish a stopped run without its missing files")
+    options.add_argument("--archive-folders", help="a regular expression for subfolders that files rotate into")
+
+
+def _following(args: argparse.Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("idle_seconds", "skip_lost", "archive_folders")}
 
 
 def _add_trigger_option(options: argparse.ArgumentParser) -> None:

@@ -65,7 +65,7 @@ def is_among(field: str, values: Sequence) -> Column:
 
 
 def few_values(values: DataFrame, others: Sequence = ()) -> list | None:
-    """The distinct values of one column, and `others`; or None for over `MAX_PUSHED_VALUES`, which would skip little."""
+    """The distinct values of one column, and `others`; None for over `MAX_PUSHED_VALUES`, which skip little."""
     listed = [value for value, in values.distinct().take(MAX_PUSHED_VALUES + 1)]
     return None if len(listed) > MAX_PUSHED_VALUES else [*listed, *others]
 
