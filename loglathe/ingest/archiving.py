@@ -13,6 +13,7 @@ from loglathe.operators.repeats import WARNING_KEYS, first_of_each
 from loglathe.operators.retention import retain_by_size
 from loglathe.plans.lineage import materialize
 from loglathe.sinks.archives import ArchiveStore
+from loglathe.sinks.compaction import MERGE_AT, keep_compact
 from loglathe.sinks.event_table import EventTable
 from loglathe.sinks.keyed_table import KeyedTable
 from loglathe.storage import LOAD_COLUMN
@@ -98,12 +99,13 @@ class LogArchives:
     """Each host's archives, per sink, in the folder `path`.
 
     A load reads the warnings and the retained files of its own hosts only. Retention bounds the latter, so the work
-    for a load does not grow with the archives that came before it.
+    for a load does not grow with the archives that came before it. The tables of contents and of expired files are
+    merged whenever they have reached `merge_at` small parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, setup: LoggingSetup = STANDARD_SETUP):
+    def __init__(self, spark: SparkSession, path: str, setup: LoggingSetup = STANDARD_SETUP, merge_at: int = MERGE_AT):
         self.setup = setup
-        self.store = ArchiveStore(spark, path, keys=["host", "sink"])
+        self.store = ArchiveStore(spark, path, keys=["host", "sink"], merge_at=merge_at)
         self.expiry_lists = EventTable(spark, f"{path}/expired", partition_by=())
         self._warnings = KeyedTable(spark, f"{path}/warnings", _WARNING, search_by="host")
         self._retained = KeyedTable(spark, f"{path}/retained", ["host", "file_name"], search_by="host")
@@ -168,6 +170,7 @@ class LogArchives:
         files = materialize(files)
         judged = materialize(files.join(self._past_retention(files), _ARCHIVE, "left").fillna(False, ["expired"]))
         listed = judged.where("expired").select("host", "sink", "file_name", "modified", "bytes")
+        keep_compact(self.expiry_lists, self.store.merge_at)
         self.expiry_lists.append(listed, load_id)
         keep = self.setup.retention
         changed = judged.where("is_new != expired").where(F.col("sink").isin([*keep.sized_sinks, *keep.counted_sinks]))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from loglathe.functions.time import utc_date
 from loglathe.ingest.access import HitStore
 from loglathe.ingest.loads import DailyTraffic, append_hits, loads_by_arrival
+from loglathe.ingest.summaries import Summary
 from loglathe.operators.buckets import count, sum_of
-from loglathe.operators.combine import union_all
+from loglathe.operators.combine import union_all, union_labelled
 from loglathe.plans.lineage import scratch_folder
 from loglathe.sinks.compaction import compact
+from loglathe.sinks.history import changes, read_at
+from loglathe.sinks.removal import expire_days, remove_events
 from loglathe.sinks.search import search
 from loglathe.sinks.warehouse import Warehouse
 from loglathe.sources.generator import generate
@@ -22,6 +25,7 @@ FAILING_CLIENTS = 10
 # The UTC days on which a new load of hits begins.
 APPEND_DAYS = (date(2015, 5, 16),)
 ROLLUP_DAYS = (date(2015, 5, 11), date(2015, 5, 21))
+FIRST_RETAINED_DAY = date(2015, 5, 4)
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -66,6 +70,41 @@ def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
+def retained_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per day, country and response, kept current while hits are loaded, compacted, cleaned and expired."""
+    table = _new_warehouse(spark).table("hits")
+    keys = {"day": F.col("event_date"), "country": F.col("geoip.country_name"), "response": F.col("response")}
+    summary = Summary(table, scratch_folder(spark, "traffic-summary"), keys, {"bytes": F.col("bytes")})
+    for number, load in loads_by_arrival(read_table(spark, data_dir, "web_hits"), APPEND_DAYS):
+        append_hits(table, load, str(number))
+        summary.refresh()
+    compact(table)
+    expire_days(table, FIRST_RETAINED_DAY)
+    remove_events(table, F.col("useragent.device") == "Spider")
+    summary.refresh()
+    return summary.read().withColumnRenamed("events", "hits")
+
+
+def late_hit_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a report in mid-May said of each day, read from the table's history, and what late hits have added since."""
+    table, commits = _new_warehouse(spark).table("hits"), []
+    for number, load in loads_by_arrival(read_table(spark, data_dir, "web_hits"), APPEND_DAYS):
+        append_hits(table, load, str(number))
+        compact(table)
+        commits.append(table.manifest.head().number)
+    hits = union_labelled("late", {False: read_at(table, commits[0]), True: changes(table, commits[0], commits[-1])})
+    return (
+        hits.where(F.col("event_date") < APPEND_DAYS[0])
+        .groupBy("event_date")
+        .agg(
+            F.expr("count_if(NOT late) AS reported_hits"),
+            F.expr("count_if(late) AS added_hits"),
+            F.expr("coalesce(sum(bytes) FILTER (WHERE NOT late), 0) AS reported_bytes"),
+            F.expr("coalesce(sum(bytes) FILTER (WHERE late), 0) AS added_bytes"),
+        )
+    )
+
+
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each access line ends up after a load and a replay of its failures with looser shapes."""
     store = HitStore(spark, scratch_folder(spark, "hit-store"))

@@ -10,6 +10,7 @@ from loglathe.operators.rollover import with_byte_offsets
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
 from loglathe.session import configured
+from loglathe.sinks.compaction import MERGE_AT, keep_compact
 from loglathe.sinks.event_table import EventTable
 from loglathe.sinks.keyed_table import KeyedTable
 from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
@@ -18,12 +19,14 @@ from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
 class ArchiveStore:
     """Archives under `files/load=<id>/<keys>/archive=<day>-<number>/`, and a table of their contents.
 
-    An archive that several loads fill has a file in each. Gzip files can be joined end to end.
+    An archive that several loads fill has a file in each. Gzip files can be joined end to end. The table of contents
+    is merged whenever it has reached `merge_at` small parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), merge_at: int = MERGE_AT):
         self.spark = spark
         self.keys = list(keys)
+        self.merge_at = merge_at
         self._log = [*keys, "period"]
         self._files = Location(spark, f"{path}/files")
         self._contents = EventTable(spark, f"{path}/contents", partition_by=())
@@ -67,6 +70,7 @@ class ArchiveStore:
         columns = "path string, modificationTime timestamp, length bigint, content binary"
         listed = self._read([load_id], "binaryFile", columns)
         files = listed.selectExpr(*folders, "path AS file_name", "length AS bytes")
+        keep_compact(self._contents, self.merge_at)
         self._contents.append(contents.join(files, folders, "left"), load_id)
         self._totals.upsert(logs.selectExpr(*self._log, "stored + added AS stored"), load_id)
 

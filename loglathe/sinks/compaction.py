@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.session import configured
 from loglathe.sinks.event_table import EventTable, Rewrite, is_rewritten, part_of_file
-from loglathe.sinks.manifest import Part
+from loglathe.sinks.manifest import Conflict, Part
 from loglathe.storage import listing_settings
 
 TARGET_BYTES = 256 * 2**20
+MERGE_AT = 25
 
 _REPORT = "partition string, files_before bigint, bytes_before bigint, files_after bigint, bytes_after bigint"
 
@@ -25,6 +27,18 @@ def compact(table: EventTable, target_bytes: int = TARGET_BYTES, min_parts: int
     return Compaction.begin(table, target_bytes, min_parts).commit()
 
 
+def keep_compact(table: EventTable, merge_at: int = MERGE_AT) -> None:
+    """Merge the partitions that have reached `merge_at` loose parts. It is cheap enough to call with every load.
+
+    If another job rewrites the same parts first, that one counts.
+    """
+    if merge_at < 2:
+        raise ValueError("it takes at least two parts to merge")
+    if rewrite := Compaction.begin(table, min_parts=merge_at).rewrite:
+        with suppress(Conflict):
+            table.swap_in(rewrite, keeps_events=True)
+
+
 @dataclass(frozen=True)
 class Compaction:
     """Merged files that are written but not yet in use. One that is stopped before `commit` changes nothing."""
@@ -62,7 +76,7 @@ class Compaction:
         """
         after = {}
         if self.rewrite:
-            self.table.swap_in(self.rewrite)
+            self.table.swap_in(self.rewrite, keeps_events=True)
             after = _totals(_files(self.table, self.rewrite.added))
         rows = [(unquote(name), *totals, *after.get(name, (0, 0))) for name, totals in self.before.items()]
         return self.table.spark.createDataFrame(rows, _REPORT)

@@ -114,8 +114,11 @@ class EventTable:
         """The events of all loads, or of the given ones, with the id of the load that brought each in `load`."""
         if load_ids is None:
             return self.read_parts(self.parts())
-        folders = {f"{LOAD_COLUMN}={load_id}" for load_id in load_ids}
-        parts = [part for part in self.parts() if part.folder in folders or is_rewritten(part)]
+        folders, live = {f"{LOAD_COLUMN}={load_id}" for load_id in load_ids}, self.parts()
+        # Parts are listed in the order of their commits, and what was rewritten before a load holds none of it.
+        places = {part.folder: place for place, part in enumerate(live)}
+        first = min((places.get(folder, 0) for folder in folders), default=len(live))
+        parts = [*(part for part in live if part.folder in folders), *filter(is_rewritten, live[first:])]
         return self.read_parts(parts).where(F.col(LOAD_COLUMN).isin(list(load_ids)))
 
     def parts(self, days: Sequence[date] | None = None) -> list[Part]:
@@ -166,9 +169,12 @@ class EventTable:
                 write_ranges(self.spark, staged, schema, head.search_by[0], len(head.partition_by))
             return Rewrite(schema, self._move_in(staged, f"{_REWRITES}/{_REWRITE_COLUMN}=r{uuid.uuid4().hex}"), parts)
 
-    def swap_in(self, rewrite: Rewrite) -> None:
-        """Switch all new readers over at once. Loads stored meanwhile stay; a rival rewrite raises `Conflict`."""
-        self.manifest.commit(rewrite.schema, rewrite.added, rewrite.replaced)
+    def swap_in(self, rewrite: Rewrite, keeps_events: bool = False) -> None:
+        """Switch all new readers over at once. Loads stored meanwhile stay; a rival rewrite raises `Conflict`.
+
+        `keeps_events` promises that the events have only moved, so that whoever follows changes can pass them over.
+        """
+        self.manifest.commit(rewrite.schema, rewrite.added, rewrite.replaced, keeps_events=keeps_events)
 
     def replaced_paths(self, grace_seconds: float = 0) -> list[str]:
         """The folders that have not been current for `grace_seconds`, for housekeeping to archive or delete."""

@@ -41,6 +41,9 @@ class KeyedTable:
     def has_load(self, load_id: str) -> bool:
         return self._versions.has_load(load_id)
 
+    def last_load(self) -> str | None:
+        return self._versions.manifest.last_load()
+
     def upsert(self, rows: DataFrame, load_id: str, remove_if: Column | None = None) -> bool:
         """Insert or replace `rows`, at most one per key; a row that meets `remove_if` takes its key out instead.
 
