@@ -5,9 +5,10 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import MISSING, Field, fields
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglathe.ingest.access import AccessLogIngest, HitStore
 from loglathe.ingest.addresses import AddressStore
@@ -25,7 +26,7 @@ from loglathe.ingest.logs import (
 from loglathe.ingest.metrics import MetricIngest
 from loglathe.ingest.policy_files import FileCollection
 from loglathe.ingest.review import MessageReview
-from loglathe.ingest.rotating import collect_rotating, collection_status
+from loglathe.ingest.rotating import collection_status, follow_jobs
 from loglathe.ingest.schemaless import SchemalessIngest
 from loglathe.ingest.text_files import TextFileShipping
 from loglathe.operators.filters import Match, TimeRange
@@ -35,6 +36,8 @@ from loglathe.reports.panels import dashboard
 from loglathe.session import build_session
 from loglathe.sinks.compaction import TARGET_BYTES, Compaction
 from loglathe.sinks.event_table import EventTable
+from loglathe.sinks.history import commit_at, read_at, recent_commits
+from loglathe.sinks.removal import expire_days, remove_events
 from loglathe.sources.log_files import LogFiles
 from loglathe.sources.rotation import IDLE_SECONDS
 from loglathe.sources.schemas import METRIC_SNAPSHOTS, STAMPED_LINES
@@ -69,7 +72,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new log files into tables."""
     job = _job(INGEST_JOBS[args.kind], args)
     if args.rotating:
-        collect_rotating(spark, job, **_following(args))
+        follow_jobs(spark, [job], **_following(args))
     else:
         job.run(spark, args.every)
 
@@ -148,6 +151,22 @@ def replaced(spark: SparkSession, args: argparse.Namespace) -> None:
         print(path)
 
 
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a table's latest commits, or the events that it held at an earlier moment."""
+    table = EventTable(spark, args.table)
+    _deliver(read_at(table, commit_at(table, args.at)) if args.at else recent_commits(table, args.rows), args)
+
+
+def expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the days past retention out of a table. `replaced` then lists their folders."""
+    print(f"{expire_days(EventTable(spark, args.table), args.before)} parts expired")
+
+
+def remove(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the events that meet a condition out of a table. `replaced` then lists the folders that still hold them."""
+    print(f"{remove_events(EventTable(spark, args.table), F.expr(args.where))} parts rewritten")
+
+
 def silence(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise an alert when a host in a stream of Parquet records falls silent, and another when it returns."""
     watch = SilenceWatch(args.output, args.state, args.timeouts)
@@ -249,6 +268,19 @@ def build_parser() -> argparse.ArgumentParser:
     _add_required(options, "--table")
     options.add_argument("--grace-seconds", type=float, default=3600, help="how long the longest query runs")
 
+    options = add(history)
+    _add_required(options, "--table")
+    options.add_argument("--at", type=_instant, help="ISO 8601; UTC unless it names a zone")
+    _add_result_options(options)
+
+    options = add(expire)
+    _add_required(options, "--table")
+    options.add_argument("--before", required=True, type=date.fromisoformat, help="the first day to keep")
+
+    options = add(remove)
+    _add_required(options, "--table")
+    options.add_argument("--where", required=True, help="a condition in Spark SQL")
+
     options = add(silence)
     _add_required(options, "--source", "--output", "--state")
     options.add_argument("--time-field", default="seen_at")
@@ -307,16 +339,16 @@ def _add_required(options: argparse.ArgumentParser, *names: str) -> None:
 
 
 def _add_mode_options(options: argparse.ArgumentParser) -> None:
-    modes = options.add_mutually_exclusive_group()
-    _add_trigger_option(modes)
-    modes.add_argument("--rotating", action="store_true", help="follow raw log files that grow and are renamed")
+    _add_trigger_option(options)
+    options.add_argument("--rotating", action="store_true", help="follow raw log files that grow and are renamed")
     options.add_argument("--idle-seconds", type=float, default=IDLE_SECONDS, help="when a file's last event ends")
     options.add_argument("--skip-lost", action="store_true", help="finish a stopped run without its missing files")
     options.add_argument("--archive-folders", help="a regular expression for subfolders that files rotate into")
+    options.add_argument("--merge-at", type=int, help="with --rotating, compact a day once it has this many parts")
 
 
 def _following(args: argparse.Namespace) -> dict:
-    return {name: getattr(args, name) for name in ("idle_seconds", "skip_lost", "archive_folders")}
+    return {name: getattr(args, name) for name in ("every", "idle_seconds", "skip_lost", "archive_folders", "merge_at")}
 
 
 def _add_trigger_option(options: argparse.ArgumentParser) -> None:

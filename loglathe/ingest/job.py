@@ -122,11 +122,17 @@ class RoutedIngest(IngestJob):
 
 def run_jobs(spark: SparkSession, jobs: Iterable[IngestJob], every: str | None = None) -> None:
     """Run jobs side by side until all have ended, or one has failed."""
+    jobs = with_own_states(jobs)
+    with configured(spark, file_settings(spark), override=False):
+        await_streams(start_all(job.start(spark, every) for job in jobs))
+
+
+def with_own_states(jobs: Iterable[IngestJob]) -> list[IngestJob]:
+    """The jobs, once it is checked that no two share a state folder."""
     jobs = list(jobs)
     if len({str(job.state) for job in jobs}) < len(jobs):
         raise ValueError("each job needs a state folder of its own")
-    with configured(spark, file_settings(spark), override=False):
-        await_streams(start_all(job.start(spark, every) for job in jobs))
+    return jobs
 
 
 def file_settings(spark: SparkSession) -> dict[str, str]:

@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -105,3 +105,15 @@ def test_silence_is_watched(spark, tmp_path):
     places = f"--source {tmp_path}/polls --output {tmp_path}/out --state {tmp_path}/state --save {tmp_path}/alerts"
     main(f"silence {places} --time-field polled_at --timeouts 3600 86400".split())
     assert tuples(spark.read.parquet(f"{tmp_path}/alerts"), "timeout_seconds", "host") == [(3600, "gone")]
+
+
+def test_events_are_expired_removed_and_still_found_in_the_history(spark, tmp_path, capsys):
+    table = EventTable(spark, f"{tmp_path}/table")
+    table.append(spark.range(1, 4).selectExpr("id", "make_date(2015, 5, int(id)) AS event_date"), "1")
+    named, moment = f"--table {tmp_path}/table", datetime.now(UTC).isoformat()
+    main(f"expire {named} --before 2015-05-02".split())
+    main(f"remove {named} --where id=3".split())
+    main(f"history {named}".split())
+    assert capsys.readouterr().out.count("remove|") == 2 and tuples(table.read(), "id") == [(2,)]
+    main(f"history {named} --at {moment} --save {tmp_path}/earlier".split())
+    assert spark.read.parquet(f"{tmp_path}/earlier").count() == 3

@@ -7,6 +7,7 @@ import random
 import re
 import time
 from collections import Counter
+from threading import Event
 from unittest.mock import patch
 
 import pytest
@@ -14,9 +15,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loglathe.cli import main
+from loglathe.ingest import rotating
 from loglathe.ingest.access import AccessLogIngest
 from loglathe.ingest.logs import ServerTextIngest
-from loglathe.ingest.rotating import collect_rotating, collection_status
+from loglathe.ingest.rotating import collect_rotating, collection_status, start_following
 from loglathe.ingest.text_files import TextFileShipping
 from loglathe.parsers.server_text import parse_server_text
 from loglathe.sinks.event_table import EventTable
@@ -276,3 +278,34 @@ def test_a_stopped_run_can_go_on_without_a_file_that_is_lost(spark, tmp_path, lo
     (logs / "server-a.log").rename(tmp_path / "elsewhere")
     collect_rotating(spark, job, skip_lost=True)
     assert tuples(job.events(spark), "message") == [("kept",)]
+
+
+def test_a_following_stream_outlives_a_rotation_in_mid_run_and_merges_its_loads(spark, logs, job):
+    (logs / "server.log").write_text("before\n")
+    lines_of, merged = FollowedFiles.lines, Event()
+
+    def rotate_once_counted(files, ledger):
+        if not (logs / "server.log.1").exists():
+            (logs / "server.log").rename(logs / "server.log.1")
+            (logs / "server.log").write_text("afterwards\n")
+        return lines_of(files, ledger)
+
+    def collect_until_merged(*arguments, **options):
+        if not merged.is_set() and collect_rotating(*arguments, **options) == 2:
+            merged.set()
+
+    with patch.object(FollowedFiles, "lines", rotate_once_counted):
+        with patch.object(rotating, "collect_rotating", collect_until_merged):
+            stream = start_following(spark, job, "1 second", merge_at=2)
+            while stream.isActive and not merged.wait(1):
+                assert len(stream.recentProgress) < 5
+            assert stream.exception() is None
+            stream.stop()
+    assert bag(job.events(spark), "message") == {("before",): 1, ("afterwards",): 1}
+    assert len(job.events(spark).inputFiles()) == 1
+
+
+def test_a_following_stream_stops_at_any_other_error(spark, job):
+    with patch.object(rotating, "collect_rotating", lambda *_: spark.sql("SELECT raise_error('disk full')").collect()):
+        with pytest.raises(Exception, match="disk full"):
+            start_following(spark, job, "1 second").awaitTermination(60)
