@@ -45,6 +45,17 @@ class Moments:
     mean: np.ndarray
     covariance: np.ndarray
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets together. Only the gap between the means is squared, so no digits cancel."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        count, pairs = self.count + other.count, list(zip(self.sums, other.sums, strict=True))
+        sums = tuple(own + theirs for own, theirs in pairs)
+        gap = np.array([(own * other.count - theirs * self.count) / (self.count * other.count) for own, theirs in pairs])
+        share, rest = self.count / count, other.count / count
+        covariance = share * self.covariance + rest * other.covariance + share * rest * np.outer(gap, gap)
+        return Moments(count, sums, np.array([total / count for total in sums]), covariance)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -54,6 +65,14 @@ class Whitening:
     components: np.ndarray
     variances: np.ndarray
 
+    @classmethod
+    def of(cls, moments: Moments, components: int | None = None) -> "Whitening":
+        """The `components` strongest directions of these moments, or all that have variance."""
+        variances, directions = np.linalg.eigh(moments.covariance)
+        strongest = np.flatnonzero(variances > _LEAST_VARIANCE * variances.max(initial=0))[::-1][:components]
+        signs = [np.sign(max(direction, key=abs)) for direction in directions.T[strongest]]
+        return cls(moments, directions[:, strongest] * signs, variances[strongest])
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance in all directions."""
@@ -88,11 +107,28 @@ def fit_whitening(
     give fewer than n components, and an empty table none. A component's largest entry is positive, and equal
     variances give any basis of their space. `block_rows` sets a task's memory and has no effect on the result.
     """
-    moments = moments_of(df.select(identifier(column)).distinct(), column, block_rows)
-    variances, directions = np.linalg.eigh(moments.covariance)
-    strongest = np.flatnonzero(variances > _LEAST_VARIANCE * variances.max(initial=0))[::-1][:components]
-    signs = [np.sign(max(direction, key=abs)) for direction in directions.T[strongest]]
-    return Whitening(moments, directions[:, strongest] * signs, variances[strongest])
+    return Whitening.of(moments_of(df.select(identifier(column)).distinct(), column, block_rows), components)
+
+
+def extend_whitening(
+    model: Whitening,
+    df: DataFrame,
+    column: str = "embedding",
+    components: int | None = None,
+    seen: DataFrame | None = None,
+    block_rows: int = BLOCK_ROWS,
+) -> Whitening:
+    """Fit on the model's vectors and those of `df` together, while multiplying only the new ones.
+
+    Given the model's own vectors as `seen`, the result is that of `fit_whitening` on both tables. Without them, a
+    vector that is in both counts twice. Those that are not usable or have another length than the model's are left
+    out, and an empty table adds nothing. The axes move, so vectors that were whitened before have to be whitened again.
+    """
+    vector = F.col(identifier(column))
+    new = df.select(vector).distinct() if seen is None else df.select(vector).subtract(seen.select(vector))
+    if model.moments.count:
+        new = new.where(F.array_size(vector) == len(model.components))
+    return Whitening.of(model.moments + moments_of(new, column, block_rows), components)
 
 
 def whiten(df: DataFrame, model: Whitening, column: str = "embedding", block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -101,16 +137,19 @@ def whiten(df: DataFrame, model: Whitening, column: str = "embedding", block_row
     Every row stays, repeated or not, with its other columns; one named `whitened` is replaced. The result is null
     if the vector is not usable or has another length than the model's, or if the model has no components.
     """
-    if not len(model.variances):
-        return df.withColumn("whitened", F.lit(None).cast("array<double>"))
-    key, found, vector = unused_name(), unused_name(), F.col(identifier(column))
-    with working_tables(df.sparkSession) as store:
-        rows = store(df.withColumn(key, F.monotonically_increasing_id()))
-        fitting = rows.where(is_usable(vector) & (F.array_size(vector) == len(model.components)))
-        grid = _Grid.of(fitting.select(key, vector).toDF("row", "vector"), block_rows)
-        projected = grid.project(model.moments.mean, model.components / np.sqrt(model.variances))
-        joined = rows.join(projected.toDF(key, found), key, "left")
-        return materialize(joined.withColumn("whitened", F.col(found)).drop(key, found))
+    weights = model.components / np.sqrt(model.variances)
+    return _with_product(df, column, "whitened", model.moments.mean, weights, block_rows)
+
+
+def unwhiten(df: DataFrame, model: Whitening, column: str = "whitened", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add `restored`: the vector that was whitened, less whatever lay outside of the model's components.
+
+    Odd rows, other columns and a clashing name are treated as by `whiten`.
+    """
+    weights, origin = (model.components * np.sqrt(model.variances)).T, np.zeros(len(model.variances))
+    centred = _with_product(df, column, "restored", origin, weights, block_rows)
+    mean = F.lit(model.moments.mean.tolist()).cast("array<double>")
+    return centred.withColumn("restored", F.zip_with("restored", mean, lambda offset, centre: offset + centre))
 
 
 def moments_of(df: DataFrame, column: str, block_rows: int = BLOCK_ROWS) -> Moments:
@@ -158,6 +197,21 @@ def audit_whitening(df: DataFrame, column: str = "embedding", components: int |
     return with_fields(coordinates.drop(vector), per_component).drop(place, value)
 
 
+def _with_product(
+    df: DataFrame, column: str, target: str, mean: np.ndarray, weights: np.ndarray, block_rows: int
+) -> DataFrame:
+    """Add `target`: the vector less `mean`, times `weights`. It is null where the vector does not fit."""
+    if not weights.size:
+        return df.withColumn(target, F.lit(None).cast("array<double>"))
+    key, found, vector = unused_name(), unused_name(), F.col(identifier(column))
+    with working_tables(df.sparkSession) as store:
+        rows = store(df.withColumn(key, F.monotonically_increasing_id()))
+        fitting = rows.where(is_usable(vector) & (F.array_size(vector) == len(mean)))
+        projected = _Grid.of(fitting.select(key, vector).toDF("row", "vector"), block_rows).project(mean, weights)
+        joined = rows.join(projected.toDF(key, found), key, "left")
+        return materialize(joined.withColumn(target, F.col(found)).drop(key, found))
+
+
 @dataclass(frozen=True)
 class _Grid:
     """Vectors with a unique `row`, dealt into `side` times `side` blocks of at most `height` rows."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from loglathe.llm import whitening
-from loglathe.llm.whitening import Whitening, audit_whitening, fit_whitening, whiten
+from loglathe.llm.whitening import Whitening, audit_whitening, extend_whitening, fit_whitening, unwhiten, whiten
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, records, tuples
 
@@ -58,6 +58,25 @@ def test_every_block_has_a_task_to_itself_and_odd_rows_stay(spark, monkeypatch,
     assert np.allclose(found, locally_whitened(vectors, 3)[0][[0, *range(400)]])
 
 
+def test_an_extended_model_equals_a_fit_on_all_vectors_and_restores_their_projections(spark):
+    draw = np.random.default_rng(3)
+    vectors = (draw.normal(size=(90, 3)) * [900, 300, 40] + np.arange(90)[:, None] * 7).astype(np.int64)
+    odd = [(90, None), (91, []), (92, [1, None, 3]), *((number, [number] * 2) for number in range(93, 200))]
+    df = spark.createDataFrame([*enumerate((vectors + 10**9).tolist()), *odd], "vec_id long, embedding array<long>")
+    first = df.where("vec_id < 40")
+    model = extend_whitening(fit_whitening(first), df.where("vec_id >= 25"), components=2, seen=first)
+    assert (model.moments.count, model.moments.sums) == (90, tuple((vectors + 10**9).sum(axis=0)))
+    assert np.allclose(model.moments.covariance, np.cov(vectors.T, bias=True), rtol=1e-12)
+    assert extend_whitening(model, df.limit(0)).moments is model.moments
+
+    result = unwhiten(whiten(df.selectExpr("*", "'old' AS restored"), model), model).orderBy("vec_id")
+    whitened, restored = zip(*tuples(result, "whitened", "restored"))
+    assert np.allclose(whitened[:90], locally_whitened(vectors, 2)[0], atol=1e-6)
+    left, singular, right = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
+    nearest = left[:, :2] * singular[:2] @ right[:2] + vectors.mean(axis=0)
+    assert np.allclose(np.array(restored[:90]) - 10**9, nearest, atol=1e-4) and restored[90:] == (None,) * len(odd)
+
+
 def test_directions_without_variance_are_left_out_and_ties_are_whitened(spark):
     square = [(number, [x, y, x + y, 3]) for number, (x, y) in enumerate([(0, 0), (1, 0), (0, 1), (1, 1)])]
     cross = [(number, vector) for number, vector in enumerate([[1, 0], [-1, 0], [0, 1], [0, -1]])]
@@ -70,5 +89,7 @@ def test_directions_without_variance_are_left_out_and_ties_are_whitened(spark):
 def test_fewer_than_two_distinct_vectors_give_no_components(spark, tmp_path, vectors):
     df = spark.createDataFrame(enumerate(vectors), "vec_id long, embedding array<float>")
     assert audit_whitening(df).count() == 0
-    fit_whitening(df).save(spark, f"{tmp_path}/model.json")
+    model = fit_whitening(df)
+    assert tuples(unwhiten(whiten(df, model), model), "restored") == [(None,)] * len(vectors)
+    model.save(spark, f"{tmp_path}/model.json")
     assert tuples(whiten(df, Whitening.load(spark, f"{tmp_path}/model.json")), "whitened") == [(None,)] * len(vectors)
