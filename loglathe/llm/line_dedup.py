@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglathe.llm.corpus import bulk_ascii_lower, unused_name, whole_text, working_tables
+from loglathe.plans.barrier import let
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize
 
@@ -89,6 +90,35 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return joined.withColumns({"text": text, "n_lines": bitmap.n_lines, "n_dropped": bitmap.n_dropped}).drop(name)
 
 
+def removed_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """What the bitmaps take out of `docs`, to be looked through before they are applied.
+
+    Per `line`, in the form in which lines are compared: the `n_documents` that lose it, `n_removed` occurrences, the
+    `n_bytes` of those as written, and the least of the documents' ids as `first_doc_id`. Repeated rows count once,
+    rows without a bitmap not at all, and other columns are ignored. Counts are summed before they are shuffled.
+    """
+    texts = docs.select(F.struct(*_document_key()).alias("document"), whole_text().alias("text"))
+    cuts = bitmaps.where("n_dropped > 0").select(F.struct(*_DOCUMENT).alias("document"), "n_lines", "keep_runs")
+    starts = F.expr("array(0) || transform(keep_runs, run -> run.start + run.length)")
+    stops = F.expr("keep_runs.start || array(int(n_lines))")
+
+    def between_runs(lines: Column) -> Column:
+        return F.flatten(F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start)))
+
+    return (
+        texts.join(cuts, "document")
+        .select("document", F.posexplode(let(_lines(), between_runs)).alias("place", "written"))
+        .distinct()
+        .groupBy(_line_key(F.col("written")).alias("line"))
+        .agg(
+            F.count_distinct("document").alias("n_documents"),
+            F.count("*").alias("n_removed"),
+            F.sum(F.octet_length("written")).alias("n_bytes"),
+            F.min("document.doc_id").alias("first_doc_id"),
+        )
+    )
+
+
 def _document_key() -> tuple[Column, Column]:
     return F.xxhash64(whole_text()).alias("text_hash"), F.col("doc_id").cast("long").alias("doc_id")
 
@@ -97,9 +127,13 @@ def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
+def _line_key(line: Column) -> Column:
+    return F.btrim(bulk_ascii_lower(line), F.lit(WHITE_SPACE))
+
+
 def _line_hashes(min_chars: int) -> Column:
     """A hash per line, or null for a line that is too short to count."""
-    keys = F.transform(_lines(), lambda line: F.btrim(bulk_ascii_lower(line), F.lit(WHITE_SPACE)))
+    keys = F.transform(_lines(), _line_key)
     return F.transform(keys, lambda key: F.when(F.length(key) >= min_chars, F.unhex(F.md5(key))))
 
 

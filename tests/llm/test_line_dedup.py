@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglathe.llm import line_dedup, queries
-from loglathe.llm.line_dedup import apply_keep_bitmaps, drop_repeated_lines, keep_bitmaps
+from loglathe.llm.line_dedup import apply_keep_bitmaps, drop_repeated_lines, keep_bitmaps, removed_lines
 from loglathe.queries.definitions import defining_sql
 from loglathe.session import configured
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -76,5 +76,17 @@ def test_a_line_in_every_document_is_spread_over_the_ranges_of_one_shuffle(spark
     assert not any(node in plan + plan_of(cleaned) for node in ("Python", "Arrow", "Pandas"))
 
 
+@pytest.mark.parametrize(
+    "keep_first, expected",
+    [(False, [("ad", 3, 5, 12, 11), ("été", 2, 2, 10, 11)]), (True, [("ad", 3, 4, 10, 11), ("été", 1, 1, 5, None)])],
+)
+def test_removed_lines_are_reported_once_per_document(spark, keep_first, expected):
+    rows = [(11, "ad\nown\n AD\r\nété\nmine\nad"), (12, "ad"), (12, "ad"), (None, "Ad\nété"), *ODD_ROWS]
+    docs = with_clashing_columns(documents(spark, rows))
+    bitmaps = keep_bitmaps(docs, min_documents=2, keep_first=keep_first)
+    assert sorted(tuples(removed_lines(docs, bitmaps))) == expected
+    assert removed_lines(documents(spark, []), bitmaps).count() == 0
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
