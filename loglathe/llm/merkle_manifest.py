@@ -104,33 +104,36 @@ class MerkleManifest:
     def layout(self) -> TreeLayout:
         return TreeLayout(**self._header["layout"])
 
-    def proofs(self) -> DataFrame:
+    def proofs(self, among: DataFrame | None = None) -> DataFrame:
         """Per entry: `doc_id`, `leaf`, `subroot` and the `proof` with which anyone can get from the leaf to the root.
 
         A proof has, for each level, the node's `slot` in its run and the run's other digests from left to right.
+        With `among`, only the entries with one of its `doc_id`s, null included, are proven, from their tiles alone.
         """
         layout = self.layout
 
         def prove(tile: dict) -> Iterator[tuple]:
-            for node, path in _paths(tile, layout):
+            for node, path in _wanted_paths(tile, layout):
                 proof = [(slot, parent.siblings(slot)) for parent, slot in path]
                 yield node["doc_id"], node["digest"], tile["subroot"], proof
 
         schema = f"doc_id long, leaf string, subroot string, proof {_PROOF_TYPE}"
-        return _map_tiles(self._leaf_tiles(self._read("entries"), "doc_id"), prove, schema)
+        return _map_tiles(self._leaf_tiles(self._entries_around(among), "doc_id"), prove, schema)
 
-    def verify(self, docs: DataFrame) -> DataFrame:
+    def verify(self, docs: DataFrame, partial: bool = False) -> DataFrame:
         """Per entry: `doc_id`, `leaf`, `subroot`, `root`, `proof_sha256`, `folded_root` and `verified`.
 
         `folded_root` is what the root becomes with the document as in `docs`, and `verified` says that it stays the
         same. `proof_sha256` is the digest of all siblings in the entry's proof. An entry takes the row that is
         unchanged, if there is one, and else the one with the least digest of the rows with its id. Without any such
-        row, `folded_root` is null. One row vouches for all entries of its repeats; `unlisted` finds added rows.
+        row, `folded_root` is null. One row vouches for all entries of its repeats; `changes_in` counts those, and
+        `unlisted` finds added rows. A `partial` delivery is held only against the entries with its ids, so that no
+        other tiles are shuffled or rebuilt.
         """
         layout = self.layout
 
         def check(tile: dict) -> Iterator[tuple]:
-            for node, path in _paths(tile, layout):
+            for node, path in _wanted_paths(tile, layout):
                 folded = node["presented"] and fold(node["presented"], path)
                 yield node["doc_id"], node["digest"], tile["subroot"], proof_digest(path), folded
 
@@ -138,7 +141,7 @@ class MerkleManifest:
         rows = materialize(rows.distinct())
         namesakes = rows.groupBy("row_id").agg(F.min("unchanged")).toDF("namesake_id", "namesake")
         entries = (
-            self._read("entries")
+            self._entries_around(rows.selectExpr("row_id AS doc_id") if partial else None)
             .join(rows, F.expr("digest = unchanged AND doc_id <=> row_id"), "left")
             .join(materialize(namesakes), F.expr("doc_id <=> namesake_id"), "left")
             .withColumn("presented", F.coalesce("unchanged", "namesake"))
@@ -169,18 +172,23 @@ class MerkleManifest:
         """
         if list(self.layout.fields) != list(earlier.layout.fields):
             raise ValueError("the leaves of the two manifests cover different fields")
-        gained, lost = self._entries_outside(earlier), earlier._entries_outside(self)
-        kind = "CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'changed' END"
-        return (
-            gained.withColumn("copies", F.lit(1))
-            .union(lost.withColumn("copies", F.lit(-1)))
-            .groupBy("doc_id", "digest")
-            .agg(F.sum("copies").alias("net"))
-            .where("net != 0")
-            .groupBy("doc_id")
-            .agg(F.expr("sum(greatest(net, 0)) AS n_added"), F.expr("sum(greatest(-net, 0)) AS n_removed"))
-            .withColumn("change", F.expr(kind))
-        )
+        return _changes(self._entries_outside(earlier), earlier._entries_outside(self))
+
+    def changes_in(self, docs: DataFrame) -> DataFrame:
+        """How `docs` differ from this manifest, as in `changes_since`. A repeat that was lost or gained shows too."""
+        leaves = docs.select(F.col("doc_id").cast("long"), self.layout.leaf()).toDF("doc_id", "digest")
+        return _changes(leaves, self._read("entries").select("doc_id", "digest"))
+
+    def _entries_around(self, ids: DataFrame | None) -> DataFrame:
+        """The entries that have one of the `doc_id`s, or all, as `wanted`, and the others of their tiles."""
+        entries = self._read("entries")
+        if ids is None:
+            return entries.withColumn("wanted", F.lit(True))
+        asked = ids.select(F.col("doc_id").cast("long").alias("asked"), F.lit(True).alias("wanted")).distinct()
+        marked = entries.join(broadcast_if_small(asked), F.expr("doc_id <=> asked"), "left")
+        marked = marked.withColumn("tile", F.expr(f"index div {self.layout.tile_nodes}"))
+        tiles = broadcast_if_small(marked.where("wanted").select(*_TILE).distinct())
+        return marked.join(tiles, _TILE, "left_semi").select(*entries.columns, "wanted")
 
     def _entries_outside(self, other: "MerkleManifest") -> DataFrame:
         """`doc_id` and `digest` in the shards whose subroot `other` lacks."""
@@ -200,7 +208,7 @@ class MerkleManifest:
         return self.spark.read.parquet((self._location / name).path)
 
     def _leaf_tiles(self, entries: DataFrame, *carried: str) -> DataFrame:
-        return _tiles(entries, self.layout, *carried).join(self._read("branches"), _TILE)
+        return _tiles(entries, self.layout, "wanted", *carried).join(self._read("branches"), _TILE)
 
 
 def is_proven(proof: Column, root: str | None, layout: TreeLayout = TreeLayout()) -> Column:
@@ -220,6 +228,21 @@ def is_proven(proof: Column, root: str | None, layout: TreeLayout = TreeLayout()
     return F.coalesce(F.aggregate(proof, layout.leaf(), parent) == F.lit(root), F.lit(False))
 
 
+def _changes(gained: DataFrame, lost: DataFrame) -> DataFrame:
+    """Per `doc_id`, the leaves that remain once equal ones have cancelled out."""
+    kind = "CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'changed' END"
+    return (
+        gained.withColumn("copies", F.lit(1))
+        .union(lost.withColumn("copies", F.lit(-1)))
+        .groupBy("doc_id", "digest")
+        .agg(F.sum("copies").alias("net"))
+        .where("net != 0")
+        .groupBy("doc_id")
+        .agg(F.expr("sum(greatest(net, 0)) AS n_added"), F.expr("sum(greatest(-net, 0)) AS n_removed"))
+        .withColumn("change", F.expr(kind))
+    )
+
+
 def _placed(leaves: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The leaves with the number `tree` and the `width` of their shard and their `index` in it; and the shards."""
     ordered = _numbered(leaves, "position", ["shard", F.col("doc_id").asc_nulls_last(), "digest"], store)
@@ -291,6 +314,10 @@ def _paths(tile: dict, layout: TreeLayout) -> Iterator[tuple[dict, Path]]:
     return ((node, subtree.path(place) + above) for place, node in enumerate(tile["nodes"]))
 
 
+def _wanted_paths(tile: dict, layout: TreeLayout) -> Iterator[tuple[dict, Path]]:
+    return ((node, path) for node, path in _paths(tile, layout) if node["wanted"])
+
+
 def _map_tiles(tiles: DataFrame, function: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
     names = StructType.fromDDL(schema).names
 

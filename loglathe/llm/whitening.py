@@ -50,8 +50,8 @@ class Moments:
         if not (self.count and other.count):
             return self if self.count else other
         count, pairs = self.count + other.count, list(zip(self.sums, other.sums, strict=True))
-        sums = tuple(own + theirs for own, theirs in pairs)
-        gap = np.array([(own * other.count - theirs * self.count) / (self.count * other.count) for own, theirs in pairs])
+        sums = tuple(own + added for own, added in pairs)
+        gap = np.array([(own * other.count - added * self.count) / (self.count * other.count) for own, added in pairs])
         share, rest = self.count / count, other.count / count
         covariance = share * self.covariance + rest * other.covariance + share * rest * np.outer(gap, gap)
         return Moments(count, sums, np.array([total / count for total in sums]), covariance)

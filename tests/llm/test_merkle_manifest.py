@@ -75,6 +75,21 @@ def test_changes_between_releases_equal_a_comparison_of_their_rows(spark, tmp_pa
     kinds |= dict.fromkeys(added & removed, "changed")
     expected = Counter((doc_id, added[doc_id], removed[doc_id], kind) for doc_id, kind in kinds.items())
     assert bag(releases[1].changes_since(releases[0])) == expected and len(set(kinds.values())) == 3
+    assert bag(releases[0].changes_in(with_clashing_columns(spark.createDataFrame(new, SCHEMA)))) == expected
+
+
+def test_part_of_a_corpus_is_proven_and_verified_from_its_own_tiles(spark, tmp_path):
+    rows, manifest = sharded_rows(), MerkleManifest(spark, str(tmp_path))
+    manifest.write(spark.createDataFrame(rows, SCHEMA), TreeLayout(tile_levels=2))
+    ids = {None, 4, next(row[0] for row in rows if row[2] == "f" and altered(row) != row)}
+    delivery = [*(altered(row) for row in rows if row[0] in ids), (9999, None, None, None, None)]
+    part = spark.createDataFrame(delivery, SCHEMA).selectExpr("*", "false AS wanted", "1 AS tile")
+    proofs = Counter((row[0], leaf_of(row), *rest) for row, *rest in entries_of(rows)[1] if row[0] in ids)
+    assert bag(manifest.proofs(among=part)) == proofs
+    verdicts = Counter(verdict for verdict in verdicts_of(rows, altered, 8) if verdict[0] in ids)
+    assert bag(manifest.verify(part, partial=True)) == verdicts
+    assert manifest._entries_around(part).count() <= 64 + len(ODD_ROWS)
+    assert manifest.proofs(among=part.limit(0)).count() == 0
 
 
 def test_folding_does_not_read_the_left_siblings_again():
@@ -87,4 +102,4 @@ def test_folding_does_not_read_the_left_siblings_again():
 def test_empty_table(spark, tmp_path):
     empty, manifest = spark.createDataFrame([], SCHEMA), MerkleManifest(spark, str(tmp_path))
     assert manifest.write(empty) is None and manifest.verify(empty).count() == 0
-    assert manifest.changes_since(manifest).count() == 0
+    assert manifest.changes_since(manifest).count() == manifest.changes_in(empty).count() == 0
