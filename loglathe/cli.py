@@ -74,7 +74,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.rotating:
         follow_jobs(spark, [job], **_following(args))
     else:
-        job.run(spark, args.every)
+        job.run(spark, args.every, args.merge_at)
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,7 +98,7 @@ def policy(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.rotating:
         collection.follow(spark.read.parquet(args.policy), **_following(args))
     else:
-        collection.run(spark.read.parquet(args.policy), args.every)
+        collection.run(spark.read.parquet(args.policy), args.every, args.merge_at)
 
 
 def jobs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -344,7 +344,7 @@ def _add_mode_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--idle-seconds", type=float, default=IDLE_SECONDS, help="when a file's last event ends")
     options.add_argument("--skip-lost", action="store_true", help="finish a stopped run without its missing files")
     options.add_argument("--archive-folders", help="a regular expression for subfolders that files rotate into")
-    options.add_argument("--merge-at", type=int, help="with --rotating, compact a day once it has this many parts")
+    options.add_argument("--merge-at", type=int, help="compact a day once it has this many parts")
 
 
 def _following(args: argparse.Namespace) -> dict:

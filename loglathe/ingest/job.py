@@ -60,8 +60,11 @@ class IngestJob(ABC):
     def tables(self, spark: SparkSession) -> Warehouse:
         return Warehouse(spark, self.output)
 
-    def start(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
-        """Start taking in what has landed; with `every`, such as "10 seconds", keep watching."""
+    def start(self, spark: SparkSession, every: str | None = None, merge_at: int | None = None) -> StreamingQuery:
+        """Start taking in what has landed; with `every`, such as "10 seconds", keep watching.
+
+        Each batch adds a part to every day that it has events of. With `merge_at`, a day with that many is compacted.
+        """
         source = self.input
         records, store = source.resume(spark, self.state, watching=bool(every)), self.prepare(spark)
 
@@ -70,12 +73,14 @@ class IngestJob(ABC):
             if unreadable is not None and unreadable.count():
                 self.tables(spark).table(UNREADABLE_TABLE, partition_by=()).append(unreadable, load_id)
             store(records(batch, load_id), load_id)
+            if merge_at:
+                self.tables(spark).keep_compact(load_id, merge_at)
 
         return start_stream(source.stream(spark), self.label, self.state, store_batch, every)
 
-    def run(self, spark: SparkSession, every: str | None = None) -> None:
+    def run(self, spark: SparkSession, every: str | None = None, merge_at: int | None = None) -> None:
         """Start the job and wait for it to end."""
-        run_jobs(spark, [self], every)
+        run_jobs(spark, [self], every, merge_at)
 
 
 class TableIngest(IngestJob):
@@ -120,11 +125,13 @@ class RoutedIngest(IngestJob):
         return union_labelled(ROUTE_COLUMN, {name: tables.table(name).read() for name in self.routes.names})
 
 
-def run_jobs(spark: SparkSession, jobs: Iterable[IngestJob], every: str | None = None) -> None:
+def run_jobs(
+    spark: SparkSession, jobs: Iterable[IngestJob], every: str | None = None, merge_at: int | None = None
+) -> None:
     """Run jobs side by side until all have ended, or one has failed."""
     jobs = with_own_states(jobs)
     with configured(spark, file_settings(spark), override=False):
-        await_streams(start_all(job.start(spark, every) for job in jobs))
+        await_streams(start_all(job.start(spark, every, merge_at) for job in jobs))
 
 
 def with_own_states(jobs: Iterable[IngestJob]) -> list[IngestJob]:

@@ -26,11 +26,10 @@ class HistoryGone(FileNotFoundError):
 
 def recent_commits(table: EventTable, count: int = 50) -> DataFrame:
     """The last `count` commits, newest first. Their `kind` is create, load, compact, rewrite or remove."""
-    last = table.manifest.head().number
-    rows = [
-        (one.number, datetime.fromtimestamp(one.made_at, UTC), _kind(one, new), one.load_id, len(new), len(one.replaced))
-        for one, new in _steps(table, max(0, last - count), last)
-    ]
+    last, rows = table.manifest.head().number, []
+    for commit, added in _steps(table, max(0, last - count), last):
+        made_at = datetime.fromtimestamp(commit.made_at, UTC)
+        rows.append((commit.number, made_at, _kind(commit, added), commit.load_id, len(added), len(commit.replaced)))
     return table.spark.createDataFrame(rows[::-1], _COMMITS)
 
 

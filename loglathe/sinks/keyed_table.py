@@ -64,7 +64,8 @@ class KeyedTable:
         """The current rows, or those of them whose `search_by` is in the one column of `among`."""
         if among is not None:
             rows = self._newest(read_among(self._versions, among))
-        elif len(parts := self._versions.parts()) > 1:
+        elif len(parts := self._versions.parts()) > 1 or self._versions.manifest.head().keeps_events:
+            # A compaction leaves a single part too, but with all versions in it.
             rows = self._newest(self._versions.read_parts(parts))
         else:
             rows = self._versions.read_parts(parts)

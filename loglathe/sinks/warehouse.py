@@ -7,6 +7,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from loglathe.operators.combine import union_labelled
+from loglathe.sinks.compaction import keep_compact
 from loglathe.sinks.event_table import BY_DAY, EventTable, rebalanced, write_files
 from loglathe.storage import Location, is_hidden
 
@@ -38,6 +39,12 @@ class Warehouse:
             raise FileNotFoundError(f"no table in {self.folder.path} matches {pattern!r}")
         return union_labelled(label, {name: self.table(name).read() for name in names})
 
+    def keep_compact(self, load_id: str, merge_at: int) -> None:
+        """In the tables that got this load, merge the partitions that have reached `merge_at` loose parts."""
+        for table in map(self.table, self.names()):
+            if table.has_load(load_id):
+                keep_compact(table, merge_at)
+
     def append_routed(
         self, events: DataFrame, routes: Sequence[str], load_id: str, partition_by: Sequence[str] = BY_DAY
     ) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from loglathe.plans.joins import broadcast_if_small
 from loglathe.plans.lineage import materialize, pinned
+from loglathe.sinks.compaction import keep_compact
 from loglathe.sinks.event_table import EventTable
 from loglathe.sources.landing import Source
 from loglathe.sources.schemas import STAMPED_LINES
@@ -83,6 +84,7 @@ class LogFiles(Source):
                 since, checked_at = F.timestamp_seconds(F.lit(int(checked_at))), time.time()
                 self._check(self.listing(spark).where(F.col("modified") >= since).join(splits, "path", "anti"), noted)
             noted.append(_contents(splits), load_id)
+            keep_compact(noted)
             return self._numbered(batch, splits)
 
         return records

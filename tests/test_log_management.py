@@ -165,7 +165,7 @@ def test_archives_go_on_across_loads(spark, tmp_path):
 def test_each_load_expires_what_a_look_at_the_remaining_files_would_and_judges_no_others(spark, tmp_path, monkeypatch):
     sinks = {"server_json": ArchiveSink(json_line, 10**6, daily=True)}
     setup = LoggingSetup(STANDARD_SETUP.services, sinks, Retention(list(sinks), 400))
-    archives = LogArchives(spark, str(tmp_path), setup)
+    archives = LogArchives(spark, str(tmp_path), setup, merge_at=3)
     judged, past_retention = [], archives._past_retention
 
     def counted(files):
@@ -188,3 +188,4 @@ def test_each_load_expires_what_a_look_at_the_remaining_files_would_and_judges_n
         for file in over_budget:
             file.unlink()
     assert archives.expired().count() == 5 - len(list(tmp_path.glob("files/*/host=busy/*/*/*.gz"))) >= 2
+    assert len(archives.expiry_lists.parts()) == len(archives.store._contents.parts()) == 3

@@ -3,16 +3,20 @@
 import shutil
 from collections import Counter
 from datetime import UTC, date, datetime
+from functools import partial
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from loglathe.ingest.summaries import Summary
+from loglathe.ingest.text_files import TextFileShipping
 from loglathe.sinks.compaction import compact, keep_compact
 from loglathe.sinks.event_table import EventTable
 from loglathe.sinks.history import HistoryGone, changes, commit_at, read_at, recent_commits
+from loglathe.sinks.keyed_table import KeyedTable
 from loglathe.sinks.removal import expire_days, remove_events
+from loglathe.sources import log_files
 from tests.crashes import Crash, crash_after_publishing, crash_before_committing
 from tests.support import bag, tuples
 
@@ -123,3 +127,22 @@ def test_a_table_that_is_kept_compact_has_few_parts_and_reads_a_new_load_alone(s
         load(table, number)
         assert len(table.parts()) <= 3 and len(table.read([str(number)]).inputFiles()) == 1
     assert bag(table.read(["0", "4"]), "load") == {("0",): 60, ("4",): 60} and table.read().count() == 300
+
+
+def test_a_stream_merges_its_loads_and_its_notes_on_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_files, "keep_compact", partial(keep_compact, merge_at=2))
+    job = TextFileShipping(f"{tmp_path}/*.log", f"{tmp_path}/output", f"{tmp_path}/state")
+    for name in "ab":
+        (tmp_path / f"{name}.log").write_text(f"{name}\n")
+        job.run(spark, merge_at=2)
+    assert bag(job.events(spark), "message") == {("a",): 1, ("b",): 1} and len(job.events(spark).inputFiles()) == 1
+    notes = EventTable(spark, f"{job.state}/files")
+    assert len(notes.parts()) == 1 and notes.read().count() == 2
+
+
+def test_a_compacted_keyed_table_still_has_one_row_per_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for version in "12":
+        table.upsert(spark.range(1).withColumn("value", F.lit(version)), version)
+    compact(EventTable(spark, str(tmp_path)))
+    assert tuples(table.read()) == [(0, "2")] and table.last_load() == "2"
