@@ -3,6 +3,9 @@
 A rule cannot match unless its literal parts occur in the text. So each rule is indexed under one short run of bytes
 from them, the one that the fewest other rules have. The runs of each text are joined with that index, and a pattern
 runs only where all of its literals are present. A rule without any literal is tried on every text.
+
+Only the index, a few bytes per rule, is ever broadcast. Patterns, their runs and texts are many times the size that
+Spark estimates from compressed files, so their joins are told to shuffle.
 """
 
 from collections.abc import Sequence
@@ -19,6 +22,8 @@ from loglathe.plans.parallelism import spread
 
 # A rule is indexed by a run of the greatest of these lengths that one of its literals has.
 _RUN_BYTES = (0, 1, 4, 12)
+# Any run finds all of its rule's matches, so a long rule chooses among so many: those with the least hashes.
+_RUNS_TO_CHOOSE_FROM = 1024
 
 _WORD = "[A-Za-z0-9]"
 
@@ -30,7 +35,7 @@ class Catalogue:
         checked = materialize(spread(rules, "rule_id").withColumn("_is_valid", is_valid_regex("pattern")))
         self.invalid_rules = checked.where("NOT _is_valid").drop("_is_valid")
         valid = checked.where("_is_valid").drop("_is_valid")
-        self._rules = broadcast_if_small(valid.withColumn("_branches", required_literals("pattern")))
+        self._rules = materialize(valid.withColumn("_branches", required_literals("pattern")))
         self._index = broadcast_if_small(_index_of(self._rules))
         self._widths = [width for width, in self._index.select("_width").distinct().collect()]
 
@@ -44,12 +49,15 @@ class Catalogue:
         widths = F.explode(F.lit(self._widths).cast("array<int>"))
         own_runs = let(F.col("_folded").cast("binary"), _runs)
         runs = texts.withColumn("_width", widths).select(*keys, F.explode(own_runs).alias("_run"))
-        candidates = runs.join(self._index, "_run").groupBy(*keys).agg(F.collect_set("rule_id").alias("_ids"))
+        entries = F.collect_list(F.struct("rule_id", "_probe")).alias("_entries")
+        candidates = runs.join(self._index, "_run").groupBy(*keys).agg(entries)
+        # A text travels once to each rule that is left, so the probes first thin out the rules that share a run.
+        probed = F.expr("array_distinct(filter(_entries, entry -> contains(_folded, entry._probe)).rule_id)")
         has_literals = "exists(_branches, literals -> forall(literals, literal -> contains(_folded, literal)))"
         return (
-            texts.join(candidates, list(keys))
-            .select(*keys, "_text", "_folded", F.explode("_ids").alias("rule_id"))
-            .join(self._rules, "rule_id")
+            texts.join(candidates.hint("merge"), list(keys))
+            .select(*keys, "_text", "_folded", F.explode(probed).alias("rule_id"))
+            .join(self._rules.hint("merge"), "rule_id")
             .where(f"CASE WHEN {has_literals} THEN _text RLIKE pattern END")
             .drop("_text", "_folded", "_branches")
         )
@@ -82,18 +90,30 @@ def _runs(text: Column) -> Column:
 
 
 def _index_of(rules: DataFrame) -> DataFrame:
-    """`rule_id`, `_width` and the hash `_run`, once for each alternative of each rule."""
+    """`rule_id`, `_width`, the hash `_run` and a `_probe`, once for each alternative of each rule.
+
+    The probe is the rarest beginning of one of the literals, or empty if there is none.
+    """
+    branches = rules.select("rule_id", F.posexplode("_branches").alias("branch", "literals"))
     longest = "coalesce(array_max(transform(literals, literal -> octet_length(literal))), 0)"
     held = F.flatten(F.transform(F.array_append("literals", "").cast("array<binary>"), _runs))
-    runs = (
-        rules.select("rule_id", F.posexplode("_branches").alias("branch", "literals"))
-        .withColumn("_width", F.expr(f"array_max(filter(array{_RUN_BYTES}, width -> width <= {longest}))"))
-        .select("rule_id", "branch", "_width", F.explode(F.array_distinct(held)).alias("_run"))
-    )
-    runs = materialize(runs)
+    choice = F.slice(F.sort_array(F.array_distinct(held)), 1, _RUNS_TO_CHOOSE_FROM)
+    width = F.expr(f"array_max(filter(array{_RUN_BYTES}, width -> width <= {longest}))")
+    runs = branches.withColumn("_width", width).select("rule_id", "branch", "_width", F.explode(choice).alias("_run"))
+    beginnings = f"explode(transform(literals, literal -> left(literal, {max(_RUN_BYTES)}))) AS _probe"
+    probes = _rarest(branches.selectExpr("rule_id", "branch", beginnings), "_probe")
     return (
-        runs.join(runs.groupBy("_run").count(), "_run")
-        .groupBy("rule_id", "branch", "_width")
-        .agg(F.expr("min(struct(count, _run))._run AS _run"))
+        _rarest(materialize(runs), "_run")
+        .join(probes.hint("merge"), ["rule_id", "branch"], "left")
+        .fillna("", ["_probe"])
         .drop("branch")
     )
+
+
+def _rarest(rows: DataFrame, field: str) -> DataFrame:
+    """For each combination of the other columns, its value of `field` that is in the fewest of all rows."""
+    return (
+        rows.join(rows.groupBy(field).count().hint("merge"), field)
+        .groupBy(*rows.drop(field).columns)
+        .agg(F.expr(f"min(struct(count, {field})).{field} AS {field}"))
+    )

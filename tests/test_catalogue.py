@@ -8,6 +8,8 @@ import pytest
 from loglathe.functions.regex_literals import literals_by_branch
 from loglathe.ingest.review import MessageReview
 from loglathe.operators.catalogue import Catalogue, rules_from_messages
+from loglathe.plans.joins import BROADCAST_LIMIT_SETTING
+from loglathe.session import configured
 from tests.rows import lines, log_records
 from tests.support import bag, plan_of, tuples
 
@@ -57,3 +59,18 @@ def test_lines_that_no_known_message_explains_are_kept_for_review(spark, tmp_pat
     assert tuples(review.known.read(), "line_no", "matches", "rule_id") == [(1, 2, 1)]
     assert bag(review.unexplained.read(), "message") == {(text,): 1 for text in texts[1:]}
     assert tuples(review.invalid_rules.read(), "rule_id") == [(9,)]
+
+
+@pytest.mark.parametrize("limit, broadcasts", [("1000000", 1), ("0", 0)])
+def test_nothing_but_a_small_index_is_broadcast(spark, tmp_path, monkeypatch, limit, broadcasts):
+    """Patterns and texts come from compressed files, which makes them look small to Spark."""
+    messages = [f"{'long ' * 400}{name}" for name in ("disk", "heap", "queue")]
+    spark.createDataFrame(enumerate(messages, start=1), RULES).write.parquet(f"{tmp_path}/rules")
+    lines(spark, messages).write.parquet(f"{tmp_path}/lines")
+    rules, texts = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("rules", "lines"))
+    plans, checkpoint = [], type(rules).checkpoint
+    monkeypatch.setattr(type(rules), "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    with configured(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        found = Catalogue(rules).matches(texts, "message", ["line_no"])
+    assert "".join([*plans, plan_of(found)]).count("BroadcastExchange") == broadcasts
+    assert bag(found, "line_no", "rule_id") == {(1, 1): 1, (2, 2): 1, (3, 3): 1}
