@@ -1,15 +1,19 @@
 """Plain text files shipped line by line."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loglathe.functions.text import without_carriage_return
 from loglathe.functions.time import utc_date
-from loglathe.ingest.job import TableIngest
+from loglathe.ingest.job import TableIngest, file_settings
+from loglathe.session import configured
 from loglathe.sources.landing import Source
-from loglathe.sources.log_files import BYTE_ORDER_MARK
+from loglathe.sources.log_files import BYTE_ORDER_MARK, ReusedName
 
 
 @dataclass(frozen=True)
@@ -26,6 +30,35 @@ class TextFileShipping(TableIngest):
         lines = shipped_lines(records).withColumn("event_date", utc_date("read_at"))
         return lines.select("file_id", "host", "path", "line_no", "log_offset", "message", "event_date")
 
+    def start(self, spark: SparkSession, every: str | None = None, merge_at: int | None = None) -> StreamingQuery:
+        self._finish_interrupted(spark, merge_at)
+        return super().start(spark, every, merge_at)
+
+    def run(self, spark: SparkSession, every: str | None = None, merge_at: int | None = None) -> None:
+        """A single run over a folder needs no stream, and so takes millions of files. Both ways share their state."""
+        if every or not self.input.can_sweep(spark):
+            return super().run(spark, every, merge_at)
+        try:
+            with configured(spark, file_settings(spark), override=False):
+                self._finish_interrupted(spark, merge_at)
+                self._store_all(spark, self.input.sweep(spark, self.state), merge_at)
+        except ReusedName:
+            raise
+        except Exception as error:
+            # Callers catch one kind of error for a failed batch of any job, however its files were found.
+            raise StreamingQueryException(f"{self.label} failed: {error!r}") from error
+
+    def _finish_interrupted(self, spark: SparkSession, merge_at: int | None) -> None:
+        stored = self.tables(spark).table(self.table_name).load_ids()
+        self._store_all(spark, self.input.unfinished(spark, self.state, stored), merge_at)
+
+    def _store_all(self, spark: SparkSession, batches: Iterable[tuple[DataFrame, str]], merge_at: int | None) -> None:
+        store = self.prepare(spark)
+        for records, load_id in batches:
+            store(records, load_id)
+            if merge_at:
+                self.tables(spark).keep_compact(load_id, merge_at)
+
 
 def shipped_lines(records: DataFrame) -> DataFrame:
     """The lines, read with offsets, that are not blank: without their endings, and otherwise unchanged."""

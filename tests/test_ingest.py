@@ -31,9 +31,9 @@ from loglathe.operators.processors import Rename, Set
 from loglathe.operators.routing import Routes
 from loglathe.session import configured
 from loglathe.sinks.warehouse import Warehouse
-from loglathe.sources import schemas
+from loglathe.sources import log_files, schemas
 from loglathe.sources.envelopes import SyslogEnvelopes
-from loglathe.sources.log_files import LogFiles
+from loglathe.sources.log_files import LogFiles, ReusedName
 from tests.crashes import Crash, crash_after_publishing, crash_before_publishing
 from tests.rows import NOON, access_line, lines
 from tests.support import bag, records, tuples, utc
@@ -91,6 +91,48 @@ def test_text_files_are_shipped_once_with_their_positions(spark, folders, land):
     assert sorted(tuples(job.events(spark), "line_no", "log_offset", "message")) == sorted(expected)
 
 
+def test_a_folder_of_small_files_is_shipped_without_a_listing_in_the_driver(spark, folders, land, monkeypatch):
+    for name in ("stream", "listing"):
+        monkeypatch.setattr(LogFiles, name, lambda *_: pytest.fail("the driver would hold an entry for each file"))
+    job = TextFileShipping(LogFiles(folders[0], max_files=30), *folders[1:])
+    for numbers in range(40), range(40, 50):
+        for number in numbers:
+            land(f"{number % 3}/{number % 2}/{number}.txt", [number])
+        job.run(spark)
+    assert bag(job.events(spark), "message") == {(str(number),): 1 for number in range(50)}
+    assert sorted(bag(job.events(spark), "load").values()) == [10, 10, 30]
+
+
+def test_single_runs_and_streams_store_the_same_and_finish_each_others_work(spark, folders, land, monkeypatch):
+    monkeypatch.setattr(log_files, "SMALL_BYTES", 100)
+    odd = "a+b %41 [é]\N{NO-BREAK SPACE}#?{x}*"
+    land(f"{odd}/{odd}.txt", "\N{BYTE ORDER MARK}one\r\n\ntwo\r")
+    land(f"{odd}/{odd}.log", ["x" * 99] * 3)
+    land("mark.txt", "\N{BYTE ORDER MARK}")
+    land("latin.txt", "").write_bytes(b"caf\xe9\nend\n")
+    for name in "packed.gz", ".hidden", "_hidden/a.txt", "_day=1/a.txt", "a.txt._COPYING_":
+        land(name, [name])
+    job, streamed = TextFileShipping(*folders), TextFileShipping(folders[0], f"{folders[1]}2", f"{folders[2]}2")
+    with pytest.raises(StreamingQueryException), crash_before_publishing("output"):
+        job.run(spark)
+    land("second.txt", "second")
+    run_jobs(spark, [job])
+    land("third.txt", "third")
+    with pytest.raises(StreamingQueryException), crash_before_publishing("output"):
+        run_jobs(spark, [job])
+    last = land("fourth.txt", "fourth")
+    job.run(spark)
+    run_jobs(spark, [streamed])
+    os.utime(last, (10**9, 10**9))
+    job.run(spark)
+    columns = "file_id", "host", "path", "line_no", "log_offset", "binary(message)", "event_date"
+    assert bag(job.events(spark), *columns) == bag(streamed.events(spark), *columns)
+    assert job.events(spark).count() == 12
+    land("fourth.txt", "FOURTH")
+    with pytest.raises(ReusedName):
+        job.run(spark)
+
+
 @pytest.fixture
 def access_job(spark, tmp_path, folders):
     ranges = [(1, 0, 2**28, "Land", "Town", 0.0, 0.0), (2, 9, 1, None, None, None, None)]
