@@ -1,6 +1,7 @@
 """Rolled, gzip-compressed archives of rendered log records."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,14 @@ from loglathe.plans.lineage import materialize
 from loglathe.session import configured
 from loglathe.sinks.compaction import MERGE_AT, keep_compact
 from loglathe.sinks.event_table import EventTable
+from loglathe.sinks.gzip_files import write_gzip_files
 from loglathe.sinks.keyed_table import KeyedTable
+from loglathe.sources.byte_ranges import is_reachable
 from loglathe.storage import LOAD_COLUMN, WRITE_SETTINGS, Location
 
+# A table of the files of a load, inside its folder and so published together with them.
+_WRITTEN = "_written/files"
+
 
 class ArchiveStore:
     """Archives under `files/load=<id>/<keys>/archive=<day>-<number>/`, and a table of their contents.
@@ -55,7 +61,7 @@ class ArchiveStore:
             with self._files.staging() as staged, configured(self.spark, WRITE_SETTINGS):
                 dealt = self._with_archive(lines, borders).repartition(*folders)
                 ordered = dealt.sortWithinPartitions(*folders, "ts", "record_id")
-                ordered.select(*folders, "line").write.partitionBy(*folders).text(staged.path, compression="gzip")
+                _write_files(ordered.select(*folders, "line"), folders, staged)
                 staged.publish_as(self._files.load(load_id))
         contents = (
             self._with_archive(sizes, borders)
@@ -67,13 +73,19 @@ class ArchiveStore:
                 cut_to_millis(F.max("ts")).alias("last_ts"),
             )
         )
-        columns = "path string, modificationTime timestamp, length bigint, content binary"
-        listed = self._read([load_id], "binaryFile", columns)
-        files = listed.selectExpr(*folders, "path AS file_name", "length AS bytes")
         keep_compact(self._contents, self.merge_at)
-        self._contents.append(contents.join(files, folders, "left"), load_id)
+        self._contents.append(contents.join(self._written(load_id).hint("merge"), folders, "left"), load_id)
         self._totals.upsert(logs.selectExpr(*self._log, "stored + added AS stored"), load_id)
 
+    def _written(self, load_id: str) -> DataFrame:
+        """The keys, `archive`, `file_name` and `bytes` of each file of a load, listed only if they were not noted."""
+        load, folders = self._files.load(load_id), [*self.keys, "archive"]
+        if (load / _WRITTEN).exists():
+            file_name = F.concat_ws("/", F.lit(unquote(load.uri().replace(":///", ":/"))), "name").alias("file_name")
+            return self.spark.read.parquet((load / _WRITTEN).path).select(*folders, file_name, "bytes")
+        columns = "path string, modificationTime timestamp, length bigint, content binary"
+        return self._read([load_id], "binaryFile", columns).selectExpr(*folders, "path AS file_name", "length AS bytes")
+
     def _logs(self, sizes: DataFrame) -> DataFrame:
         """Per log of this load: the bytes `stored` so far and `added` now, and the `number` of its open archive."""
         logs = sizes.groupBy(*self._log).agg(F.expr("sum(size) AS added"), F.expr("min(limit) AS limit"))
@@ -129,3 +141,12 @@ class ArchiveStore:
         if not loads:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.load(loads, file_format, schema, basePath=self._files.path, **options)
+
+
+def _write_files(lines: DataFrame, folders: Sequence[str], target: Location) -> None:
+    """Spark's own writer is far slower for each file, and serves the file systems that Arrow does not reach."""
+    target.make_folder()
+    if is_reachable(target.uri()):
+        write_gzip_files(lines, folders, target.uri()).write.parquet((target / _WRITTEN).path)
+    else:
+        lines.write.mode("append").partitionBy(*folders).text(target.path, compression="gzip")

@@ -21,6 +21,7 @@ from loglathe.operators.retention import retain_by_size, retain_newest
 from loglathe.operators.rollover import plan_rollover
 from loglathe.parsers.app import parse_app
 from loglathe.parsers.server_text import parse_server_text
+from loglathe.session import configured
 from loglathe.sinks.archives import ArchiveStore
 from tests.brute_force import rolled_archives
 from tests.crashes import Crash, crash_before_publishing
@@ -115,6 +116,25 @@ def test_json_archives_restore_odd_records_exactly(spark, tmp_path):
     assert len(gzip.decompress(archive.read_bytes()).decode().splitlines()) == len(rows)
 
 
+def test_archives_are_written_and_measured_by_tasks_as_spark_would_lay_them_out(spark, tmp_path, monkeypatch):
+    hosts = ["007", "a/b=c:d %41+é", "..", "[x]{y}*?#'\"\\^\t"]
+    records = log_records(spark, [{"host": host, "message": f"{at}\né"} for host in hosts for at in range(5)])
+
+    def archived(folder):
+        store = ArchiveStore(spark, str(folder), keys=["host"])
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+            store.write(records, server_text(), "1", max_bytes=10**6)
+        files = list(folder.rglob("*.gz"))
+        assert bag(store.listing(), "file_name", "bytes") == {(f"file:{f}", f.stat().st_size): 1 for f in files}
+        return {file.parent.relative_to(folder): gzip.decompress(file.read_bytes()) for file in files}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ArchiveStore, "_read", lambda *_: pytest.fail("the driver would list every archive"))
+        by_tasks = archived(tmp_path / "by tasks")
+    monkeypatch.setattr("loglathe.sinks.archives.is_reachable", lambda _: False)
+    assert by_tasks == archived(tmp_path / "by spark") and len(by_tasks) == len(hosts)
+
+
 def test_archives_roll_keep_order_expire_and_are_written_once(spark, tmp_path):
     draw = random.Random(3)
     rows = [{"host": "007", "ts": NOON + timedelta(minutes=draw.randrange(1440)), "message": "m"} for _ in range(80)]
