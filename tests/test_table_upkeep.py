@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglathe.ingest.addresses import AddressStore
+from loglathe.session import configured
+from loglathe.sinks import compaction
 from loglathe.sinks.compaction import Compaction, compact
 from loglathe.sinks.event_table import EventTable
 from loglathe.sinks.keyed_table import KeyedTable
@@ -163,6 +165,28 @@ def test_a_lookup_opens_only_the_compacted_files_whose_range_fits(spark, tmp_pat
     assert read_among(table, many).count() == table.read().where("client.number % 2 = 0").count()
 
 
+def test_no_task_sorts_much_of_a_searchable_table_however_well_it_compresses(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "SORT_BYTES", 2**20, raising=False)
+    table = EventTable(spark, str(tmp_path), partition_by=(), search_by=["client.number"])
+    rows = spark.range(4000, numPartitions=1).selectExpr("struct(id AS number) AS client", "repeat('x', 1000) AS text")
+
+    def most_rows_in_a_file():
+        return max(bag(table.read_parts(table.parts(), "_file"), "_file").values())
+
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        for load in "12":
+            table.append(rows, load)
+    assert most_rows_in_a_file() < 1500
+    compact(table)
+    assert most_rows_in_a_file() < 1500
+    assert bag(table.read(), "client.number") == {(number,): 2 for number in range(4000)}
+    (settled,) = table.parts()
+    for load in "34":
+        table.append(rows.limit(1), load)
+    compact(table)
+    assert settled in table.parts() and len(table.parts()) == 2
+
+
 def test_a_keyed_table_with_removals_equals_a_dictionary_and_forgets_removed_keys(spark, tmp_path):
     table, draw, expected = KeyedTable(spark, str(tmp_path), ["key"], 2, search_by="key"), random.Random(1), {}
     for load in range(5):
